@@ -1,0 +1,14 @@
+"""Every job that has a DuckDB statement returns that statement's columns and rows."""
+
+import pytest
+
+from lateline.plans import sql
+from lateline.plans.catalog import JOBS
+from tests.support.compare import assert_matches_sql
+
+each_job = pytest.mark.parametrize("name", sql.names())
+
+
+@each_job
+def test_on_sample_tables(spark, sample_dir, name):
+    assert_matches_sql(JOBS[name](spark, sample_dir), name, sample_dir)
