@@ -24,11 +24,14 @@ def delay_profiles(stop_updates: DataFrame, min_obs: int) -> DataFrame:
 def station_delay_clusters(stop_updates: DataFrame, k: int = 4, min_obs: int = 10) -> DataFrame:
     """Each station's profile and its k-means `cluster`, numbered from the least late one."""
     profiles = materialize(delay_profiles(stop_updates, min_obs))
-    if profiles.isEmpty():
+    features = array_to_vector(F.array(*SHARES))
+    distinct = profiles.groupBy(*SHARES).count().withColumn("features", features)
+    k = distinct.limit(k).count()
+    if k < 2:
         return profiles.withColumn("cluster", F.lit(0))
-    points = profiles.withColumn("features", array_to_vector(F.array(*SHARES)))
-    model = KMeans(k=k, seed=0, tol=1e-3).fit(points)
+    model = KMeans(k=k, initSteps=k, weightCol="count", seed=0, tol=1e-3).fit(distinct)
     mean_band = [centre @ range(len(SHARES)) for centre in model.clusterCenters()]
-    by_lateness = sorted(range(len(mean_band)), key=mean_band.__getitem__)
+    by_lateness = sorted(range(k), key=mean_band.__getitem__)
     cluster = F.array_position(F.lit(by_lateness), F.col("prediction")) - 1
-    return model.transform(points).select(*profiles.columns, cluster.cast("int").alias("cluster"))
+    assigned = model.transform(profiles.withColumn("features", features))
+    return assigned.select(*profiles.columns, cluster.cast("int").alias("cluster"))

@@ -12,12 +12,13 @@ from lateline.analytics.observations import RUN
 from lateline.analytics.punctuality import dated_run_tallies
 from lateline.models.holdout import FIRST_SCORED_DAY, is_training_day
 from lateline.sources.tables import Timetable
-from lateline.storage.scratch import materialize
+from lateline.storage.scratch import broadcast_if_small, materialize
 
 # With fewer late or fewer punctual training runs, every run gets the overall late share.
 MIN_RUNS = 20
 # The groups whose past late share is a feature, and how many average runs temper each share.
 TRACK_RECORDS = {"trip_id": 5, "route_id": 10, "feed_id": 20}
+DAY_PRIOR = 50
 # The hours in which a departure counts as one in the rush hour.
 RUSH_HOURS = (6, 7, 8, 16, 17, 18)
 
@@ -39,34 +40,56 @@ def _described_runs(stop_updates: DataFrame, timetable: Timetable) -> DataFrame:
     return runs.join(trips, "trip_id", "left")
 
 
-def _with_track_record(runs: DataFrame, group: str, is_training: Column, usual: float) -> DataFrame:
-    """Add the log odds of lateness in each run's group, over the training days but its own.
+def _outcomes(runs: DataFrame, keys: list[str], is_training: Column) -> DataFrame:
+    """Per key, the numbers of `late` and of `punctual` training runs."""
+    return runs.groupBy(*keys).agg(
+        F.count_if(is_training & F.col("was_late")).alias("late"),
+        F.count_if(is_training & ~F.col("was_late")).alias("punctual"),
+    )
+
+
+def _log_odds(prior: int, usual: float) -> Column:
+    """The log odds of `_outcomes` against the usual ones, tempered by `prior` usual runs."""
+    return F.log((F.col("late") / usual + prior) / (F.col("punctual") / (1 - usual) + prior))
+
+
+def _track_record(runs: DataFrame, group: str, is_training: Column, usual: float) -> DataFrame:
+    """Per group and day, the log odds of lateness over all training days but that one.
 
     Leaving its own day out shows the model a training run as it will later see a new one.
     """
     day = [group, "service_date"]
-    days = runs.groupBy(*day).agg(
-        F.count_if(is_training & F.col("was_late")).alias("late"),
-        F.count_if(is_training & ~F.col("was_late")).alias("punctual"),
-    )
     # With one row per day, the calendar bounds what the window holds for a group.
     others = {n: F.sum(n).over(Window.partitionBy(group)) - F.col(n) for n in ("late", "punctual")}
-    recorded = runs.join(days.withColumns(others), day, "left").fillna(0, list(others))
-    prior = TRACK_RECORDS[group]
-    odds = (F.col("late") + prior * usual) / (F.col("punctual") + prior * (1 - usual))
-    return recorded.withColumn(f"odds_by_{group}", F.log(odds)).drop(*others)
+    odds = _log_odds(TRACK_RECORDS[group], usual).alias(f"odds_by_{group}")
+    return _outcomes(runs, day, is_training).withColumns(others).select(*day, odds)
+
+
+def _is_weekend() -> Column:
+    return F.weekday("service_date") >= 5
+
+
+def _day_record(runs: DataFrame, is_training: Column, usual: float) -> DataFrame:
+    """The log odds of lateness on each training day, and those of a typical day for the rest.
+
+    On a few days the whole network is late. Knowing them keeps the model from blaming the trips
+    or the weekdays involved. A day to come is taken to be the median working day or weekend day.
+    """
+    seen = F.when(is_training, _log_odds(DAY_PRIOR, usual))
+    typical = F.median("seen").over(Window.partitionBy(_is_weekend()))
+    days = _outcomes(runs, ["service_date"], is_training).withColumn("seen", seen)
+    return days.select("service_date", F.coalesce("seen", typical).alias("odds_by_day"))
 
 
 def _features() -> Column:
-    weekend = F.weekday("service_date") >= 5
     rush_hour = F.pmod(F.floor(F.col("start_s") / 3600), F.lit(24)).isin(*RUSH_HOURS)
     features = [
         *(F.col(f"odds_by_{group}") for group in TRACK_RECORDS),
         F.isnull("n_calls"),
         F.log1p("n_calls"),
         F.log1p("duration_s"),
-        weekend,
-        rush_hour & ~weekend,
+        F.col("odds_by_day"),
+        rush_hour & ~_is_weekend(),
     ]
     return array_to_vector(F.array(*(F.zeroifnull(value.cast("double")) for value in features)))
 
@@ -82,9 +105,11 @@ def late_run_risk(
     if min(n_late, n_runs - n_late) < MIN_RUNS:
         return runs.where(~is_training).select(*RUN, "was_late", F.lit(usual).alias("p_late"))
 
+    known = runs.join(broadcast_if_small(_day_record(runs, is_training, usual)), "service_date")
     for group in TRACK_RECORDS:
-        runs = _with_track_record(runs, group, is_training, usual)
-    runs = materialize(runs).withColumn("features", _features())
+        record = _track_record(runs, group, is_training, usual)
+        known = known.join(record, [group, "service_date"], "left")
+    runs = materialize(known).withColumn("features", _features())
     training = runs.where(is_training).withColumn("label", F.col("was_late").cast("double"))
     model = LogisticRegression(regParam=10 / n_runs, tol=1e-4).fit(training)
     p_late = vector_to_array("probability")[1].alias("p_late")

@@ -64,9 +64,10 @@ def bodies_of(chosen: DataFrame, downloads: DataFrame) -> DataFrame:
     return downloads.join(chosen, "archive_id", "left_semi")
 
 
-def _unpacked(chosen: DataFrame, downloads: DataFrame) -> Editions:
-    feeds = chosen.select("feed_id", *EDITION_ORDER, F.col("byte_length").alias("stored_length"))
-    return Editions(feeds, unpack_timetable(bodies_of(chosen, downloads)))
+def _unpacked(archives: DataFrame) -> Editions:
+    """The editions in some usable archives, at most one per feed."""
+    size = F.octet_length("content").cast("bigint").alias("stored_length")
+    return Editions(archives.select("feed_id", *EDITION_ORDER, size), unpack_timetable(archives))
 
 
 def ingest_archives(downloads: DataFrame, store: ArchiveStore) -> None:
@@ -82,7 +83,8 @@ def load_newer_editions(downloads: DataFrame, store: TimetableStore) -> None:
     held = held.select("feed_id", F.struct(*EDITION_ORDER).alias("held"))
     offered = newest_per_feed(usable(check_archives(downloads))).join(held, "feed_id", "left")
     newer = offered.where(F.isnull("held") | (F.struct(*EDITION_ORDER) > F.col("held")))
-    store.replace(_unpacked(materialize(newer), downloads))
+    delivered_once = bodies_of(newer, downloads).dropDuplicates(["archive_id"])
+    store.replace(_unpacked(materialize(delivered_once)))
 
 
 def refresh_timetable(
@@ -102,9 +104,10 @@ def refresh_timetable(
         initial = Editions(materialize(initial.feeds), initial.timetable)
     newest = newest_per_feed(downloads)
     sizes = initial.feeds if starts_from_initial else store.feeds()
-    changed = changed_archives(newest, sizes, force)
-    verdicts = materialize(check_archives(bodies_of(changed, downloads)))
-    loaded = _unpacked(usable(verdicts), downloads)
+    # The changed bodies are set aside once, so that no table's reader scans all downloads.
+    changed = materialize(bodies_of(changed_archives(newest, sizes, force), downloads))
+    verdicts = materialize(check_archives(changed))
+    loaded = _unpacked(bodies_of(usable(verdicts), changed))
     store.replace(loaded.replacing(initial) if starts_from_initial else loaded)
 
     outcomes = verdicts.select("feed_id", F.coalesce("problem", F.lit("loaded")).alias("status"))

@@ -3,14 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from lateline.functions.delays import LATE_S
-from lateline.operators import alerts, board, editions, messages, replay, report, schedule, status
+from lateline.operators import alerts, board, messages, replay, report, schedule, status
 from lateline.operators import updates as polled
-from lateline.operators.schedule import WatchedLines
 from lateline.plans.inputs import Inputs
+from lateline.reporter import Reporter
 from lateline.sources import realtime
 from lateline.storage.outbox import Outbox
 from lateline.storage.scratch import broadcast_if_small, new_folder
-from lateline.storage.timetables import TimetableStore
 
 
 def refresh_and_alert(
@@ -23,12 +22,9 @@ def refresh_and_alert(
     """Do the whole run: refresh the timetable, derive the schedules and fill the outbox."""
     inputs = Inputs(spark, data_dir)
     output_dir = output_dir or new_folder(spark, "refresh_and_alert")
-    store = TimetableStore(spark, f"{output_dir}/timetable")
-    outbox = Outbox(spark, f"{output_dir}/alerts")
-    editions.refresh_timetable(inputs.downloads, store, inputs.stored_editions, force)
-    lines = WatchedLines.of(editions.as_one_timetable(store.timetable()), inputs.watches)
-    alerts.publish_alerts(inputs.responses, lines, outbox, threshold_s)
-    return outbox.alerts()
+    reporter = Reporter(inputs.watches, output_dir, threshold_s)
+    reporter.refresh(inputs.downloads, inputs.stored_editions, force)
+    return reporter.alert(inputs.responses)
 
 
 def delay_alerts(

@@ -8,12 +8,17 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lateline.scaling.joins import union_all
+from lateline.scaling.series import Series, crowded_groups
 from lateline.sources.schemas import FILE_NAMES, NEEDED_COLUMNS, TIMETABLE_COLUMNS
 from lateline.sources.tables import Timetable
 from lateline.storage.filesystem import Folder
 from lateline.storage.scratch import broadcast_if_small, materialize
 
-_SPLIT = ("table_name", "file", "block")
+# Any number of complete fields, and then a quoted one that is never closed.
+_QUOTED = r'"(?:[^"]++|"")*+'
+_ENDS_IN_QUOTES = rf'\A(?:(?:{_QUOTED}"|(?!"))[^,]*+,)*+{_QUOTED}\z'
+
+_BLOCK = ["table_name", "file", "block"]
 
 
 class TimetableError(ValueError):
@@ -29,16 +34,19 @@ def _place() -> list[Column]:
     ]
 
 
+def _ends_in_quotes(line: Column) -> Column:
+    return line.contains('"') & line.rlike(_ENDS_IN_QUOTES)
+
+
 def _file_layouts(spark: SparkSession, folder: str, table: str) -> DataFrame:
     """Per file, its header line and whether any record runs over several lines."""
     line = F.col("value")
-    n_quotes = F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))
-    # Only a line that names a needed column can be a valid header; the others shrink to one row.
     lines = spark.read.text(f"{folder}/{FILE_NAMES[table]}").where(line != "")
+    # Only a line that names a needed column can be a valid header; the others shrink to one row.
     candidates = lines.select(
         *_place(),
         F.when(line.contains(NEEDED_COLUMNS[table][0]), line).alias("header"),
-        (n_quotes % 2 == 1).alias("multiline"),
+        _ends_in_quotes(line).alias("multiline"),
     )
     per_block = candidates.groupBy("file", "block", "header").agg(
         F.min("counter").alias("counter"), F.max("multiline").alias("multiline")
@@ -50,32 +58,58 @@ def _file_layouts(spark: SparkSession, folder: str, table: str) -> DataFrame:
     )
 
 
+def _join_lines(lines: DataFrame) -> DataFrame:
+    """Put placed lines together into each file's records, numbered in `counter` from 1.
+
+    Spark's own `multiLine` mode would read a whole file in one task. But a line can only keep,
+    flip or settle whether a quoted field is open, so running aggregates give that state anywhere.
+    """
+    line = F.col("value")
+    opens, stays_open = _ends_in_quotes(line), _ends_in_quotes(F.concat(F.lit('"'), line))
+    in_file = Series(["file"], ["block", "counter"], crowded_groups(lines, ["file"]))
+    lines = in_file.with_running(lines, "n_flips", F.sum, (opens & ~stays_open).cast("int"))
+    settled = F.struct("block", "counter", (opens.cast("int") - F.col("n_flips")).alias("offset"))
+    lines = in_file.with_running(lines, "settled", F.max, F.when(opens == stays_open, settled))
+    is_open = F.pmod(F.zeroifnull("settled.offset") + F.col("n_flips"), F.lit(2))
+    lines = lines.where((is_open == 1) | ~line.isin("", "\r"))
+    lines = in_file.with_running(lines, "n_ended", F.sum, 1 - is_open)
+    in_order = F.sort_array(F.collect_list(F.struct("block", "counter", line)))["value"]
+    record = F.regexp_replace(F.array_join(in_order, "\n"), r"\r\z", "")
+    number = (F.col("n_ended") + is_open).alias("counter")
+    return lines.groupBy("file", number).agg(record.alias("record"))
+
+
 def _read_files(
     spark: SparkSession, table: str, header: str | None, multiline: bool, files: list[str]
 ) -> DataFrame:
-    """The records of files that share a header, with their columns picked by name."""
+    """The placed records of files that share a header, with their columns picked by name."""
     names = next(csv.reader([header or ""]))
     if lacking := [name for name in NEEDED_COLUMNS[table] if name not in names]:
         raise TimetableError(f"{files[0]} lacks the column {lacking[0]}")
     by_position = ", ".join(f"c{position} string" for position in range(len(names)))
-    records = spark.read.csv(files, by_position, header=True, escape='"', multiLine=multiline)
+    if multiline:
+        joined = _join_lines(spark.read.text(files, lineSep="\n").select(*_place(), "value"))
+        fields = F.from_csv("record", by_position, {"escape": '"'})
+        parsed = joined.where(F.col("counter") > 1).withColumn("fields", fields)
+        records = parsed.select("file", F.lit(0).alias("block"), "counter", "fields.*")
+    else:
+        records = spark.read.csv(files, by_position, header=True, escape='"').select(*_place(), "*")
 
     def column(name: str) -> Column:
         text = F.col(f"c{names.index(name)}") if name in names else F.lit("")
         return F.nullif(text, F.lit("")).alias(name)
 
     columns = map(column, TIMETABLE_COLUMNS[table])
-    return records.select(F.lit(table).alias("table_name"), *_place(), *columns)
+    return records.select(F.lit(table).alias("table_name"), "file", "block", "counter", *columns)
 
 
 def _numbered(records: DataFrame) -> DataFrame:
     """Add `src_pos`. Only one count per block is sorted; the records are not shuffled."""
-    blocks = records.groupBy(*_SPLIT).agg(F.count("*").alias("n"), F.max("counter").alias("last"))
+    blocks = records.groupBy(*_BLOCK).agg(F.count("*").alias("n"), F.max("counter").alias("last"))
     plain_name = F.url_decode(F.replace("file", F.lit("+"), F.lit("%2B")))
     so_far = F.sum("n").over(Window.partitionBy("table_name").orderBy(plain_name, "block"))
-    offsets = broadcast_if_small(blocks.select(*_SPLIT, (so_far - F.col("last")).alias("offset")))
-    position = F.col("counter") + F.col("offset")
-    return records.join(offsets, list(_SPLIT)).withColumn("src_pos", position)
+    offsets = broadcast_if_small(blocks.select(*_BLOCK, (so_far - F.col("last")).alias("offset")))
+    return records.join(offsets, _BLOCK).withColumn("src_pos", F.col("counter") + F.col("offset"))
 
 
 def scan_timetable(spark: SparkSession, folder: str) -> Timetable:
@@ -83,8 +117,8 @@ def scan_timetable(spark: SparkSession, folder: str) -> Timetable:
 
     Each may itself be a folder of files, which count in name order and may order their columns
     differently. Columns are picked by header name and stay text; only an empty field is null.
-    `src_pos` numbers each table's records from 1. A file is read by many tasks, unless a quoted
-    field in it holds a line break: then a task could not tell where its first record starts.
+    `src_pos` numbers each table's records from 1. A large file is read by many tasks, even if
+    its quoted fields hold line breaks.
 
     Raises `TimetableError` if a file or a needed column is missing.
     """
@@ -92,6 +126,7 @@ def scan_timetable(spark: SparkSession, folder: str) -> Timetable:
     if missing := [name for name in FILE_NAMES.values() if name not in present]:
         raise TimetableError(f"{folder} lacks {', '.join(missing)}")
 
+    # One row per file, which is no more than Spark holds to plan any scan of them.
     files_by_layout = defaultdict(list)
     layouts = union_all(_file_layouts(spark, folder, table) for table in FILE_NAMES)
     for file, *layout in layouts.collect():
@@ -110,6 +145,6 @@ def scan_timetable(spark: SparkSession, folder: str) -> Timetable:
 
 
 def timetable_records(spark: SparkSession, folder: str) -> DataFrame:
-    """The tables of `scan_timetable` as one: `table_name`, `record_no` and the needed columns."""
+    """Read the four CSV files of an extracted timetable into one table of numbered records."""
     records = scan_timetable(spark, folder).records("src_pos")
     return records.withColumnRenamed("src_pos", "record_no")

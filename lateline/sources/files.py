@@ -1,11 +1,11 @@
 """Inputs that a poller has left as plain files: `<folder>/<feed_id>/<any name>`.
 
-A file's id is a hash of its feed and name, and its time is its modification time.
+A file's time is its modification time, and its id is a hash of its feed, name and time.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lateline.sources.schemas import TABLE_SCHEMAS
@@ -20,7 +20,10 @@ def _feed_files(spark: SparkSession, folder: str, streaming: bool) -> DataFrame:
     files = reader.format("binaryFile").schema(_BINARY_FILE).load(f"{folder}/*")
     feed_and_name = F.substring_index("path", "/", -2)
     return files.withColumns(
-        {"id": F.xxhash64(feed_and_name), "feed_id": F.substring_index(feed_and_name, "/", 1)}
+        {
+            "id": F.xxhash64(feed_and_name, "modificationTime"),
+            "feed_id": F.substring_index(feed_and_name, "/", 1),
+        }
     )
 
 
@@ -52,7 +55,7 @@ def watch_files(spark: SparkSession, path: str) -> DataFrame:
     files = spark.read.json(str(path), _WATCH_FILE, multiLine=True, mode="FAILFAST")
     name = F.col("_metadata.file_name")
 
-    def required(key: str):
+    def required(key: str) -> Column:
         return F.coalesce(key, F.raise_error(F.concat(name, F.lit(f" lacks {key}"))))
 
     return files.select(

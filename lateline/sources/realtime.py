@@ -99,13 +99,17 @@ def _feed_message_class() -> type:
     return message_factory.GetMessages([file])["FeedMessage"]
 
 
+def _absent(messages: list) -> pa.Array:
+    return pa.array([each is None for each in messages], pa.bool_())
+
+
 def _field_array(parents: list, name: str, kind: pa.DataType) -> pa.Array:
     """One field of many messages as an Arrow array; null where it or its message is absent."""
     if pa.types.is_list(kind):
         lists = [() if parent is None else getattr(parent, name) for parent in parents]
         offsets = pa.array(accumulate(map(len, lists), initial=0), pa.int32())
         items = _struct_array(list(chain.from_iterable(lists)), kind.value_type)
-        return pa.ListArray.from_arrays(offsets, items)
+        return pa.ListArray.from_arrays(offsets, items, mask=_absent(parents))
     values = [
         getattr(parent, name) if parent is not None and parent.HasField(name) else None
         for parent in parents
@@ -115,8 +119,7 @@ def _field_array(parents: list, name: str, kind: pa.DataType) -> pa.Array:
 
 def _struct_array(messages: list, kind: pa.DataType) -> pa.Array:
     children = [_field_array(messages, field.name, field.type) for field in kind]
-    absent = pa.array([each is None for each in messages], pa.bool_())
-    return pa.StructArray.from_arrays(children, fields=list(kind), mask=absent)
+    return pa.StructArray.from_arrays(children, fields=list(kind), mask=_absent(messages))
 
 
 def _parse(feed_message: type, status: int | None, body: bytes | None) -> tuple[object, str | None]:
@@ -198,10 +201,8 @@ def _with_default_ids(entity: Column) -> Column:
 
 def decode_snapshots(responses: DataFrame) -> DataFrame:
     """One nested row per poll. Absent ids are empty text; absent events and delays stay null."""
-    return decode_responses(distinct_responses(responses)).select(
-        "snapshot_id",
-        "captured_at",
-        F.isnotnull("error").alias("failed"),
-        F.transform("entity", _with_default_ids).alias("entity"),
-        "error",
-    )
+    decoded = decode_responses(distinct_responses(responses))
+    # The cast keeps all fields nullable; Arrow rejects required fields inside an absent struct.
+    entities = F.transform("entity", _with_default_ids).cast(decoded.schema["entity"].dataType)
+    failed = F.isnotnull("error").alias("failed")
+    return decoded.select("snapshot_id", "captured_at", failed, entities.alias("entity"), "error")

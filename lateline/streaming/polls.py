@@ -1,6 +1,6 @@
 """Streaming jobs on raw realtime responses. A response is one row, so no batch splits a poll."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lateline.functions.delays import LATE_S, is_late
@@ -134,7 +134,7 @@ class FeedGaps(StreamJob):
             "feed_id", F.col("ended_at").alias("gap_start"), following.alias("gap_end")
         )
 
-        def hour(instant: str):
+        def hour(instant: str) -> Column:
             return F.floor(F.unix_seconds(instant) / 3600)
 
         hours = F.explode(F.sequence(hour("gap_start"), hour("gap_end")))

@@ -3,9 +3,11 @@ from contextlib import contextmanager
 
 import pytest
 
+from lateline.scaling.series import GROUP_LIMIT_SETTING
 from lateline.session import build_session
-
-pytest.register_assert_rewrite("tests.support")
+from lateline.storage.scratch import BROADCAST_LIMIT_SETTING
+from tests.support.builders import write_tables
+from tests.support.messy import write_messy_tables
 
 
 @pytest.fixture(scope="session")
@@ -31,6 +33,18 @@ def tiny_dir() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
 
 
+@pytest.fixture(scope="session")
+def messy_dir(spark, tmp_path_factory) -> str:
+    """A small data folder full of ties, nulls, copies and extreme values."""
+    return write_messy_tables(tmp_path_factory.mktemp("messy"), seed=1)
+
+
+@pytest.fixture(scope="session")
+def empty_dir(spark, tmp_path_factory) -> str:
+    """A data folder whose tables have no rows."""
+    return write_tables(tmp_path_factory.mktemp("empty"))
+
+
 @pytest.fixture
 def settings(spark):
     """A context manager that changes session settings for the length of a block."""
@@ -50,3 +64,18 @@ def settings(spark):
                     spark.conf.set(key, value)
 
     return changed
+
+
+@pytest.fixture
+def as_if_large(settings):
+    """Broadcast nothing, slice all but the smallest groups, and use a far-off session zone."""
+    with settings(
+        {
+            BROADCAST_LIMIT_SETTING: 0,
+            GROUP_LIMIT_SETTING: 3,
+            "spark.sql.autoBroadcastJoinThreshold": -1,
+            "spark.sql.adaptive.coalescePartitions.enabled": "false",
+            "spark.sql.session.timeZone": "America/St_Johns",
+        }
+    ):
+        yield
