@@ -15,16 +15,34 @@ from lateline.functions.times import (
     real_time,
 )
 from lateline.operators.updates import UPDATE_KEY, aligned_updates, explode_trips
+from lateline.scaling.crowding import crowded_groups, either
 from lateline.scaling.groups import last_per_group
-from lateline.scaling.joins import look_up, union_all
-from lateline.scaling.series import Series, crowded_groups, either
+from lateline.scaling.joins import splittable_join, union_all
+from lateline.scaling.series import Series
 from lateline.sources.realtime import MARK_FIELDS, STOP_MARKS, TRIP_MARKS, decode_responses
 from lateline.sources.tables import Timetable
+from lateline.storage.scratch import broadcast_if_small, materialize
 
 # Absolute times outside this range of epoch seconds are placeholders or milliseconds.
 CREDIBLE_EPOCH_S = (1, 4_000_000_000)
 
 
+def _visits(stop_times: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each trip's `first_visit` to a station and, where it makes several, each `numbered_visit`."""
+    calls = parsed_calls(stop_times).withColumn("visit", F.struct("src_pos", "arrival_s"))
+    stops = materialize(
+        calls.groupBy(*TRIP_STATION).agg(
+            F.min("visit").alias("first_visit"), (F.count("*") > 1).alias("revisited")
+        )
+    )
+    numbered = (
+        splittable_join(calls, stops.where("revisited"), TRIP_STATION, "left_semi")
+        .groupBy(*TRIP_STATION, "stop_sequence")
+        .agg(F.min("visit").alias("numbered_visit"))
+    )
+    return stops.drop("revisited"), broadcast_if_small(numbered)
+
+
 def service_day_arrivals(
     stop_updates: DataFrame, stop_times: DataFrame, zone: str = TIME_ZONE
 ) -> DataFrame:
@@ -42,26 +60,18 @@ def service_day_arrivals(
         "arrival_delay",
     )
     matched = updates.dropna(subset=["day", *TRIP_STATION]).distinct()
-    calls = parsed_calls(stop_times)
-    for name, keys, how in (
-        ("first_visit", TRIP_STATION, "inner"),
-        ("this_visit", [*TRIP_STATION, "stop_sequence"], "left"),
-    ):
-        first = calls.groupBy(*keys).agg(
-            F.struct(
-                F.min("src_pos").alias("pos"), F.min_by("arrival_s", "src_pos").alias("arrival_s")
-            ).alias(name)
-        )
-        matched = look_up(matched, first, keys, how)
+    first_visits, numbered_visits = _visits(stop_times)
+    matched = splittable_join(matched, first_visits, TRIP_STATION)
+    matched = matched.join(numbered_visits, [*TRIP_STATION, "stop_sequence"], "left")
 
-    call = F.coalesce("this_visit", "first_visit")
+    call = F.coalesce("numbered_visit", "first_visit")
     scheduled = after_midnight("day", call["arrival_s"])
     epoch_s = F.when(F.col("epoch_s").between(*CREDIBLE_EPOCH_S), F.col("epoch_s"))
     announced = local_time(F.timestamp_seconds(epoch_s), zone)
     return matched.select(
         *UPDATE_KEY,
         *TRIP_STATION,
-        call["pos"].alias("call_pos"),
+        call["src_pos"].alias("call_pos"),
         scheduled.alias("scheduled_arrival"),
         F.coalesce(announced, real_time(scheduled, "arrival_delay")).alias("expected_arrival"),
     )

@@ -7,10 +7,12 @@ from lateline.analytics.lookups import TRIP_STATION, parsed_calls, trip_lines
 from lateline.functions.ids import station_id
 from lateline.functions.times import TIME_ZONE, seconds_between, service_date
 from lateline.operators.updates import UPDATE_KEY, aligned_updates, board_updates
-from lateline.scaling.joins import look_up, union_all
-from lateline.scaling.series import Series, crowded_groups
+from lateline.scaling.crowding import crowded_groups
+from lateline.scaling.joins import splittable_join, union_all
+from lateline.scaling.series import Series
 from lateline.sources.realtime import decode_responses
 from lateline.sources.tables import Timetable
+from lateline.storage.scratch import broadcast_if_small
 
 # A poll that takes longer than this to be stored comes after the next one is due.
 STORED_LATE_S = 15 * 60
@@ -45,40 +47,44 @@ def realtime_coverage(stop_updates: DataFrame, timetable: Timetable) -> DataFram
     return lines.withColumn("coverage", F.try_divide("n_calls_seen", "n_calls"))
 
 
-def unmatched_realtime_ids(stop_updates: DataFrame, timetable: Timetable) -> DataFrame:
-    """Per feed, the ids for which updates find no call, why not, how often and when."""
-    sent = (
-        board_updates(stop_updates)
-        .groupBy("feed_id", *TRIP_STATION)
-        .agg(
-            F.count_distinct(*UPDATE_KEY).alias("n_updates"),
-            F.min("captured_at").alias("first_seen"),
-            F.max("captured_at").alias("last_seen"),
-        )
-    )
+def _unmatched_pairs(sent: DataFrame, timetable: Timetable) -> DataFrame:
+    """Of some pairs of trip and station, those that find no call, with the first reason why."""
     for flag, known in (
         ("has_call", parsed_calls(timetable.stop_times).select(*TRIP_STATION)),
         ("has_trip", timetable.trips.select("trip_id")),
         ("has_station", timetable.stops.select(station_id("stop_id").alias("station_id"))),
     ):
-        sent = look_up(sent, known.distinct().withColumn(flag, F.lit(True)), known.columns, "left")
-
+        flagged = known.distinct().withColumn(flag, F.lit(True))
+        sent = splittable_join(sent, flagged, known.columns, "left")
     problem = (
         F.when((F.col("trip_id") == "") | (F.col("station_id") == ""), "missing_id")
         .when(F.isnull("has_trip"), "unknown_trip")
         .when(F.isnull("has_station"), "unknown_station")
         .when(F.isnull("has_call"), "off_route")
     )
+    return sent.select(*TRIP_STATION, problem.alias("problem")).dropna()
+
+
+def unmatched_realtime_ids(stop_updates: DataFrame, timetable: Timetable) -> DataFrame:
+    """Per feed, the ids for which updates find no call, why not, how often and when.
+
+    Each pair of ids is judged once, and only the updates of unmatched pairs are then counted.
+    """
+    updates = board_updates(stop_updates)
+    unmatched = _unmatched_pairs(updates.select(*TRIP_STATION).distinct(), timetable)
     culprit = (
         F.when(F.col("problem") == "missing_id", "")
         .when(F.col("problem") == "unknown_station", F.col("station_id"))
         .otherwise(F.col("trip_id"))
     )
-    unmatched = sent.withColumn("problem", problem).where(F.isnotnull("problem"))
-    return unmatched.groupBy("feed_id", "problem", culprit.alias("unmatched_id")).agg(
-        F.sum("n_updates").alias("n_updates"),
-        F.min("first_seen").alias("first_seen"),
-        F.max("last_seen").alias("last_seen"),
+    return (
+        updates.join(broadcast_if_small(unmatched), TRIP_STATION)
+        .groupBy("feed_id", "problem", culprit.alias("unmatched_id"))
+        .agg(
+            F.count_distinct(*UPDATE_KEY).alias("n_updates"),
+            F.min("captured_at").alias("first_seen"),
+            F.max("captured_at").alias("last_seen"),
+        )
     )
 
 

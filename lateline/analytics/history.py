@@ -8,8 +8,9 @@ from lateline.functions.delays import is_late
 from lateline.functions.ids import id_or_empty
 from lateline.functions.times import seconds_between
 from lateline.operators.updates import NEWS_ORDER, UPDATE_KEY, aligned_updates, board_updates
-from lateline.scaling.joins import among_values_of, look_up, union_all
-from lateline.scaling.series import Series, crowded_groups
+from lateline.scaling.crowding import collapse_floods, crowded_groups, distinct_for_groups
+from lateline.scaling.joins import among_values_of, union_all
+from lateline.scaling.series import Series
 from lateline.storage.store import Store, Table, upsert_by
 
 LEAD_STEP_MIN = 15
@@ -26,7 +27,8 @@ LATEST_DELAYS = Table(
 def final_delays(stop_updates: DataFrame) -> DataFrame:
     """Per run and station, the first, last and greatest forecast and how many there were."""
     news = F.struct(*NEWS_ORDER)
-    distinct = forecasts(stop_updates).select(*RUN_STATION, *NEWS_ORDER, "delay_s").distinct()
+    sent = forecasts(stop_updates).select(*RUN_STATION, *NEWS_ORDER, "delay_s")
+    distinct = distinct_for_groups(sent, RUN_STATION, crowded_groups(sent, RUN_STATION))
     return distinct.groupBy(*RUN_STATION).agg(
         F.min_by("delay_s", news).alias("first_delay_s"),
         F.max_by("delay_s", news).alias("delay_s"),
@@ -82,11 +84,8 @@ def delay_changes(stop_updates: DataFrame) -> DataFrame:
     delays = ["arrival_delay", "departure_delay"]
     updates = board_updates(stop_updates).select(*UPDATE_KEY, "captured_at", *RUN_STATION, *delays)
     crowded = crowded_groups(updates, RUN_STATION)
-    if crowded is not None:
-        # No slice boundary can run between copies, so a flood of them is collapsed first.
-        updates = union_all([updates.where(~crowded), updates.where(crowded).distinct()])
     series = Series(RUN_STATION, NEWS_ORDER, crowded)
-    compared = series.with_previous(updates, "previous", F.struct(*delays))
+    compared = series.with_previous(collapse_floods(updates, crowded), "previous", F.struct(*delays))
     return compared.where(~F.struct(*delays).eqNullSafe(F.col("previous"))).select(
         *updates.columns, F.col("previous.arrival_delay").alias("previous_arrival_delay")
     )
@@ -115,12 +114,16 @@ def delay_episodes(stop_updates: DataFrame) -> DataFrame:
 
 def prediction_error(stop_updates: DataFrame) -> DataFrame:
     """Per feed and lead time, how far earlier forecasts were from the final observation."""
-    columns = [*RUN_STATION, *NEWS_ORDER, "feed_id", "delay_s"]
-    distinct = forecasts(stop_updates).select(*columns).distinct()
-    final = observations(stop_updates, "captured_at").withColumnsRenamed(
-        {"delay_s": "final_s", "captured_at": "final_at"}
+    sent = forecasts(stop_updates).select(*RUN_STATION, *NEWS_ORDER, "feed_id", "delay_s")
+    crowded = crowded_groups(sent, RUN_STATION)
+    # Going back in time, the observation is the newest news seen once its instant is passed.
+    backwards = Series(RUN_STATION, [-F.unix_micros("captured_at"), *UPDATE_KEY], crowded)
+    distinct = distinct_for_groups(sent, RUN_STATION, crowded)
+    earlier = (
+        backwards.with_running(distinct, "final", F.max, F.struct(*NEWS_ORDER, "delay_s"))
+        .withColumns({"final_at": F.col("final.captured_at"), "final_s": F.col("final.delay_s")})
+        .where("captured_at < final_at")
     )
-    earlier = look_up(distinct, final, RUN_STATION).where("captured_at < final_at")
 
     steps = F.floor(seconds_between("captured_at", "final_at") / (LEAD_STEP_MIN * 60))
     lead = F.least(steps * LEAD_STEP_MIN, F.lit(LONGEST_LEAD_MIN)).cast("int")

@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from lateline.functions.ids import sequence_number, station_id
 from lateline.functions.times import service_seconds
+from lateline.scaling.crowding import crowded_groups
 from lateline.scaling.groups import first_per_group
-from lateline.scaling.joins import look_up
-from lateline.scaling.series import Series, crowded_groups
+from lateline.scaling.joins import splittable_join
+from lateline.scaling.series import Series
 from lateline.sources.tables import Timetable
 
 TRIP_STATION = ["trip_id", "station_id"]
@@ -29,7 +30,7 @@ def trip_lines(timetable: Timetable) -> DataFrame:
     """The `line_name` of each trip that has one: the short name of its route."""
     routes = timetable.routes.withColumnRenamed("route_short_name", "line_name")
     names = first_per_group(routes, ["route_id"], ["src_pos"], ["line_name"])
-    named = look_up(trip_routes(timetable.trips), names.where(F.isnotnull("line_name")), "route_id")
+    named = splittable_join(trip_routes(timetable.trips), names.where(F.isnotnull("line_name")), "route_id")
     return named.select("trip_id", "line_name")
 
 
@@ -51,18 +52,24 @@ def first_calls(stop_times: DataFrame, *values: str) -> DataFrame:
     return first_per_group(parsed_calls(stop_times), TRIP_STATION, ["src_pos"], values)
 
 
-def sequenced_calls(stop_times: DataFrame) -> DataFrame:
+def _sequenced_calls(stop_times: DataFrame) -> DataFrame:
     """The `parsed_calls` whose place along their trip is known."""
     return parsed_calls(stop_times).where(F.isnotnull("sequence")).drop("stop_sequence")
 
 
-def along_trips(stop_times: DataFrame) -> Series:
-    """The series of each trip's `sequenced_calls`."""
+def _along_trips(stop_times: DataFrame) -> Series:
+    """The series of each trip's `_sequenced_calls`."""
     crowded = crowded_groups(stop_times.where(F.isnotnull("trip_id")), ["trip_id"])
     return Series(["trip_id"], CALL_ORDER, crowded)
 
 
+def placed_calls(stop_times: DataFrame) -> DataFrame:
+    """The calls with a valid sequence, with their times and their `place` along the trip."""
+    numbered = _along_trips(stop_times).with_number(_sequenced_calls(stop_times), "place")
+    return numbered.drop(*CALL_ORDER)
+
+
 def calls_with_previous_station(stop_times: DataFrame) -> DataFrame:
     """Each sequenced call's station, and the `previous` one of its trip."""
-    calls = sequenced_calls(stop_times).select(*TRIP_STATION, *CALL_ORDER)
-    return along_trips(stop_times).with_previous(calls, "previous", "station_id")
+    calls = _sequenced_calls(stop_times).select(*TRIP_STATION, *CALL_ORDER)
+    return _along_trips(stop_times).with_previous(calls, "previous", "station_id")

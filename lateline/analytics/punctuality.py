@@ -15,7 +15,7 @@ from lateline.scaling.groups import (
     top_per_group,
     with_percentile_marks,
 )
-from lateline.scaling.joins import look_up
+from lateline.scaling.joins import splittable_join
 from lateline.sources.tables import Timetable
 
 
@@ -80,7 +80,7 @@ def weekday_hour_profile(stop_updates: DataFrame, timetable: Timetable) -> DataF
     """Punctuality per line and scheduled weekday (Monday is 1) and hour."""
     calls = first_calls(timetable.stop_times, "arrival_s").join(trip_lines(timetable), "trip_id")
     due = after_midnight(calendar_date("start_date"), "arrival_s")
-    arrivals = look_up(observations(stop_updates), calls, TRIP_STATION).withColumn("due", due)
+    arrivals = splittable_join(observations(stop_updates), calls, TRIP_STATION).withColumn("due", due)
     return (
         arrivals.where(F.isnotnull("due"))
         .groupBy(

@@ -10,8 +10,9 @@ from lateline.analytics.lookups import (
     trip_lines,
     trip_routes,
 )
-from lateline.scaling.joins import look_up
-from lateline.scaling.series import Series, crowded_groups
+from lateline.scaling.crowding import crowded_groups
+from lateline.scaling.joins import splittable_join
+from lateline.scaling.series import Series
 from lateline.sources.tables import Timetable
 from lateline.storage.scratch import materialize
 
@@ -46,7 +47,7 @@ def scheduled_headways(trips: DataFrame, stop_times: DataFrame) -> DataFrame:
     """
     service = ["route_id", "service_id", "direction_id", "station_id"]
     leaving = parsed_calls(stop_times).where(F.isnotnull("departure_s"))
-    routed = look_up(leaving, trip_routes(trips, "service_id", "direction_id"), "trip_id")
+    routed = splittable_join(leaving, trip_routes(trips, "service_id", "direction_id"), "trip_id")
     # Distinct seconds of a service day: the window holds fewer than 360,000 rows for a group.
     departures = routed.select(*service, "departure_s").distinct()
     before = F.lag("departure_s").over(Window.partitionBy(*service).orderBy("departure_s"))

@@ -15,9 +15,10 @@ from lateline.operators.schedule import (
     watched_names,
     watched_stops,
 )
+from lateline.scaling.crowding import crowded_groups
 from lateline.scaling.groups import first_per_group
-from lateline.scaling.joins import look_up, once_per_setting, union_all
-from lateline.scaling.series import Series, crowded_groups
+from lateline.scaling.joins import splittable_join, once_per_setting, union_all
+from lateline.scaling.series import Series
 from lateline.sources.archives import check_archives, unpack_table
 from lateline.sources.schemas import NEEDED_COLUMNS
 from lateline.sources.tables import Timetable
@@ -57,13 +58,13 @@ def _faults_within_rows(table: str, rows: DataFrame) -> DataFrame:
 
 def _repeated_keys(rows: DataFrame, key: list[str]) -> DataFrame:
     uses = rows.groupBy(*key).agg(F.min("src_pos").alias("first"), F.count("*").alias("n"))
-    repeats = look_up(rows, uses.where(F.col("n") > 1), key)
+    repeats = splittable_join(rows, uses.where(F.col("n") > 1), key)
     return _flagged(repeats, {"repeated_key": F.col("src_pos") > F.col("first")})
 
 
 def _dangling_ids(rows: DataFrame, column: str, target: DataFrame, problem: str) -> DataFrame:
     known = target.select(column).distinct()
-    unknown = look_up(rows.where(F.isnotnull(column)), known, column, "left_anti")
+    unknown = splittable_join(rows.where(F.isnotnull(column)), known, column, "left_anti")
     return unknown.select("src_pos", F.lit(problem).alias("problem"))
 
 

@@ -51,13 +51,14 @@ def local_time(instant: ColumnOrName, zone: str = TIME_ZONE) -> Column:
     """What the clocks of `zone` show at an instant."""
     # Counting from the epoch avoids a cast through the session's zone, where an hour can repeat.
     epoch = F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
-    in_utc = epoch + F.expr("INTERVAL '0.000001' SECOND") * F.unix_micros(instant)
-    return F.convert_timezone(F.lit("UTC"), F.lit(zone), in_utc)
+    micros = F.unix_micros(F.from_utc_timestamp(instant, zone))
+    return epoch + F.expr("INTERVAL '0.000001' SECOND") * micros
 
 
 def service_date(captured_at: ColumnOrName, zone: str = TIME_ZONE) -> Column:
     """The local date of a poll. It stands in for "today", so that replays give the same result."""
-    return local_time(captured_at, zone).cast("date")
+    seconds = F.unix_seconds(F.from_utc_timestamp(captured_at, zone))
+    return F.date_from_unix_date(F.floor(seconds / 86_400).cast("int"))
 
 
 def calendar_date(start_date: ColumnOrName) -> Column:

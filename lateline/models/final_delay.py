@@ -12,7 +12,7 @@ from lateline.functions.delays import LATE_S, PLAUSIBLE_S, is_plausible
 from lateline.functions.times import calendar_date
 from lateline.models.holdout import FIRST_SCORED_DAY, is_training_day
 from lateline.operators.updates import NEWS_ORDER
-from lateline.scaling.joins import look_up
+from lateline.scaling.joins import splittable_join
 from lateline.storage.scratch import materialize
 
 # With fewer training examples, the feed's own forecast is passed on.
@@ -49,7 +49,7 @@ def examples(stop_updates: DataFrame) -> DataFrame:
             F.min_by("delay_s", "update_pos").alias("current_delay_s"),
         )
     )
-    return look_up(sound, state, _ENTITY).select(
+    return splittable_join(sound, state, _ENTITY).select(
         *(*RUN_STATION, "service_date", "first_delay_s", "final_delay_s", "current_delay_s"),
         (F.col("update_pos").cast("bigint") - F.col("current_pos")).alias("stops_ahead"),
     )

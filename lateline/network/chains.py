@@ -7,9 +7,10 @@ from lateline.analytics.observations import RUN, forecasts
 from lateline.functions.delays import is_late
 from lateline.functions.times import seconds_between
 from lateline.operators.updates import NEWS_ORDER, UPDATE_KEY
+from lateline.scaling.crowding import crowded_groups
 from lateline.scaling.groups import first_per_group, last_per_group
-from lateline.scaling.joins import look_up, union_all
-from lateline.scaling.series import Series, crowded_groups
+from lateline.scaling.joins import splittable_join, union_all
+from lateline.scaling.series import Series
 from lateline.storage.scratch import materialize
 
 # How long after a late report at a station another run's lateness there is put down to it.
@@ -28,7 +29,7 @@ def _parents(stop_updates: DataFrame, within_s: int) -> DataFrame:
     )
     recent = moments.where(seconds_between("before.captured_at", "captured_at") <= within_s)
     parents = recent.select(*moment, F.col("before.run").alias("parent"))
-    return look_up(onsets, parents, moment, "left")
+    return splittable_join(onsets, parents, moment, "left")
 
 
 def knock_on_chains(stop_updates: DataFrame, within_s: int = KNOCK_ON_S) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from lateline.analytics.lookups import TRIP_STATION, parsed_calls
 from lateline.functions.ids import station_id
-from lateline.scaling.joins import look_up, union_all
+from lateline.scaling.joins import splittable_join, union_all
 from lateline.storage.scratch import materialize
 
 
@@ -55,12 +55,12 @@ def network_components(stops: DataFrame, stop_times: DataFrame) -> DataFrame:
     # Tying every call to one station of its trip connects as much as all pairs of calls would.
     calls = parsed_calls(stop_times).select(*TRIP_STATION)
     anchors = calls.groupBy("trip_id").agg(F.min("station_id").alias("anchor"))
-    links = _simple_links(look_up(calls, anchors, "trip_id"), "station_id", "anchor")
+    links = _simple_links(splittable_join(calls, anchors, "trip_id"), "station_id", "anchor")
 
     labels = materialize(component_labels(mentioned.dropna().distinct(), links))
     components = labels.groupBy("label").agg(
         F.min("node").alias("component_id"), F.count("*").alias("n_stations")
     )
-    return look_up(labels, components, "label").select(
+    return splittable_join(labels, components, "label").select(
         F.col("node").alias("station_id"), "component_id", "n_stations"
     )

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lateline.analytics.lookups import calls_with_previous_station
-from lateline.scaling.joins import look_up
-from lateline.scaling.series import crowded_groups
+from lateline.scaling.crowding import crowded_groups
+from lateline.scaling.joins import splittable_join
 from lateline.storage.scratch import materialize
 
 # Steps of the walk between two writes of the scores.
@@ -27,7 +27,7 @@ def _transitions(stop_times: DataFrame) -> DataFrame:
     links = materialize(links)
     totals = links.groupBy("source").agg(F.sum("weight").alias("total"))
     share = F.col("weight") / F.greatest("total", F.lit(1))
-    return look_up(links, totals, "source").select("source", "target", share.alias("share"))
+    return splittable_join(links, totals, "source").select("source", "target", share.alias("share"))
 
 
 def station_rank(stop_times: DataFrame, damping: float = 0.85, tolerance: float = 0.01) -> DataFrame:
@@ -41,7 +41,7 @@ def station_rank(stop_times: DataFrame, damping: float = 0.85, tolerance: float
     if not (0 <= damping < 1 and tolerance > 0):
         raise ValueError("damping must lie in [0, 1) and tolerance must be positive")
     links = materialize(_transitions(stop_times))
-    join = DataFrame.join if crowded_groups(links, ["source"]) is None else look_up
+    join = DataFrame.join if crowded_groups(links, ["source"]) is None else splittable_join
     stays = F.col("source") == F.col("target")
     jump = 1 - damping
     score = jump + damping * F.sum(F.col("share") * F.col("score"))

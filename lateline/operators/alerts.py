@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from lateline.functions.delays import LATE_S
 from lateline.functions.text import ERROR_MESSAGE, fill, json_payload
 from lateline.functions.times import TIME_ZONE
-from lateline.operators.board import live_board
+from lateline.operators.board import watched_updates
 from lateline.operators.messages import MESSAGE_KEY, delay_messages
 from lateline.operators.report import delay_report
 from lateline.operators.schedule import WatchedLines
@@ -27,7 +27,7 @@ def delay_alerts(
     updates: DataFrame, errors: DataFrame, lines: WatchedLines, threshold_s: int = LATE_S
 ) -> DataFrame:
     """One payload per watch and snapshot that shows a delay or has failed; none if it is quiet."""
-    report = delay_report(live_board(updates, lines.stations, lines.schedule), threshold_s)
+    report = delay_report(watched_updates(updates, lines.stations), lines.schedule, threshold_s)
     delays = delay_messages(report, lines.watches).withColumn("kind", F.lit("delay"))
     failures = once_per_setting(errors, lines.watches.select("watch_id"))
     return union_all([delays, failures.withColumn("kind", F.lit("error"))]).select(

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from lateline.functions.times import TIME_ZONE, local_time, real_time, scheduled_time
 from lateline.operators.updates import NEWS_ORDER, UPDATE_KEY
 from lateline.scaling.groups import first_per_group, top_per_group
+from lateline.scaling.joins import splittable_join
 
 # The order of board rows that are due at the same time: as sent, then as in the timetable files.
 INPUT_ORDER = ["entity_pos", "update_pos", "stop_pos", "call_pos"]
@@ -29,18 +30,22 @@ def attach_stop_names(updates: DataFrame, stops: DataFrame) -> DataFrame:
     return updates.join(stops, "station_id", "left")
 
 
+def watched_updates(updates: DataFrame, stops: DataFrame) -> DataFrame:
+    """The updates, of any line, for which `attach_stop_names` finds a stop.
+
+    Pass `watched_stops` to see every platform's row. Reports keep one row per station anyway, so
+    they pass `watched_stations` and avoid multiplying the updates.
+    """
+    return attach_stop_names(updates, stops).where(F.isnotnull("watch_id"))
+
+
 def attach_schedule(updates: DataFrame, schedule: DataFrame) -> DataFrame:
     """Pair each update with its trip's calls at that station in its watch's schedule.
 
     Trips of other lines and degenerate trips have no such call; they stay, with null times.
     """
     calls = schedule.withColumnRenamed("src_pos", "call_pos")
-    return updates.join(calls, ["watch_id", "trip_id", "station_id"], "left")
-
-
-def watched_updates(updates: DataFrame) -> DataFrame:
-    """The rows for which `attach_stop_names` found a stop, whatever their line."""
-    return updates.where(F.isnotnull("watch_id"))
+    return splittable_join(updates, calls, ["watch_id", "trip_id", "station_id"], "left")
 
 
 def with_times(updates: DataFrame) -> DataFrame:
@@ -52,13 +57,9 @@ def with_times(updates: DataFrame) -> DataFrame:
     return updates
 
 
-def live_board(updates: DataFrame, stops: DataFrame, schedule: DataFrame) -> DataFrame:
-    """One row per watch, update, row of `stops` and scheduled call.
-
-    Pass `watched_stops` to see every platform's row. Reports keep one row per station anyway, so
-    they pass `watched_stations` and avoid multiplying the updates.
-    """
-    return with_times(attach_schedule(watched_updates(attach_stop_names(updates, stops)), schedule))
+def live_board(watched: DataFrame, schedule: DataFrame) -> DataFrame:
+    """The `watched_updates`, once for each scheduled call, with scheduled and real times."""
+    return with_times(attach_schedule(watched, schedule))
 
 
 def next_departures(board: DataFrame, n: int = 3, zone: str = TIME_ZONE) -> DataFrame:

@@ -9,8 +9,9 @@ from lateline.operators.alerts import delay_alerts, snapshot_errors
 from lateline.operators.editions import EDITION_ORDER, bodies_of, usable
 from lateline.operators.schedule import WatchedLines
 from lateline.operators.updates import flatten_updates
+from lateline.scaling.crowding import crowded_groups
 from lateline.scaling.joins import union_all
-from lateline.scaling.series import Series, crowded_groups
+from lateline.scaling.series import Series
 from lateline.sources.archives import check_archives, unpack_timetable
 from lateline.sources.realtime import decode_responses
 from lateline.storage.scratch import materialize

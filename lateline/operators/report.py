@@ -9,13 +9,16 @@ from pyspark.sql import functions as F
 
 from lateline.functions.delays import LATE_S, delay_minutes, is_late
 from lateline.functions.times import clock_label
-from lateline.operators.board import INPUT_ORDER
+from lateline.operators.board import INPUT_ORDER, live_board
 from lateline.operators.schedule import WATCH_TRIP
-from lateline.scaling.joins import look_up
+from lateline.scaling.joins import splittable_join
 
 POLLED_TRIP = ["watch_id", "snapshot_id", "trip_id"]
 SWEEP_THRESHOLDS_S = (60, 120, 180, 300, 600)
 
+# The same key led by its most varied column, by which Spark settles most comparisons of a sort.
+_SORT_KEY = ["snapshot_id", "watch_id", "trip_id"]
+
 
 def _report_order() -> list[Column]:
     """By real arrival with unknown times last, then in input order."""
@@ -34,38 +37,37 @@ def delayed_trip_ids(late: DataFrame) -> DataFrame:
 
 def rows_of_delayed_trips(board: DataFrame, delayed: DataFrame) -> DataFrame:
     """All board rows of the `delayed_trip_ids`, the punctual ones too."""
-    return look_up(board, delayed, POLLED_TRIP, "left_semi").select(*board.columns)
+    return splittable_join(board, delayed, POLLED_TRIP, "left_semi").select(*board.columns)
 
 
 def rows_of_line(rows: DataFrame, line_trips: DataFrame) -> DataFrame:
     """The board or report rows of each watch's own `line_trip_ids`."""
-    return look_up(rows, line_trips, WATCH_TRIP, "left_semi").select(*rows.columns)
+    return splittable_join(rows, line_trips, WATCH_TRIP, "left_semi").select(*rows.columns)
 
 
 def earliest_per_stop(board: DataFrame) -> DataFrame:
-    """Per trip and station, the row that arrives first, and the `max_delay_s` of all its rows."""
+    """Per watch, snapshot, trip and station, the board row that arrives first."""
     earliest = F.min(F.struct(*_report_order(), "stop_name", "arrival_delay"))
-    stops = board.groupBy(*POLLED_TRIP, "station_id").agg(
-        earliest.alias("earliest"), F.max("arrival_delay").alias("max_delay_s")
-    )
-    return stops.select(*POLLED_TRIP, "station_id", "earliest.*", "max_delay_s").drop("no_time")
+    stops = board.groupBy(*_SORT_KEY, "station_id").agg(earliest.alias("earliest"))
+    return stops.select(*POLLED_TRIP, "station_id", "earliest.*").drop("no_time")
 
 
 def order_report(stops: DataFrame) -> DataFrame:
     """Number each trip's `earliest_per_stop` rows, at most one per watched station, in order."""
-    in_order = Window.partitionBy(*POLLED_TRIP).orderBy(*_report_order())
+    in_order = Window.partitionBy(*_SORT_KEY).orderBy(*_report_order())
     return stops.withColumn("stop_rank", F.row_number().over(in_order))
 
 
-def delay_report(board: DataFrame, threshold_s: int = LATE_S) -> DataFrame:
+def delay_report(watched: DataFrame, schedule: DataFrame, threshold_s: int = LATE_S) -> DataFrame:
     """Every watched station of every trip that is late at one of them, in order of arrival.
 
-    A trip is judged by all its rows, so it is reported even if its only late row gives way to an
-    earlier one at the same station.
+    A trip is judged by all its `watched_updates`, so it is reported even if its only late row
+    gives way to an earlier one at the same station. That takes no schedule, so only the rows of
+    delayed trips are joined with it, timed and sorted.
     """
-    trip_delay = F.max("max_delay_s").over(Window.partitionBy(*POLLED_TRIP))
-    stops = earliest_per_stop(board).withColumn("trip_delay_s", trip_delay)
-    return order_report(stops.where(is_late("trip_delay_s", threshold_s))).select(
+    delayed = delayed_trip_ids(late_arrivals(watched, threshold_s))
+    board = live_board(rows_of_delayed_trips(watched, delayed), schedule)
+    return order_report(earliest_per_stop(board)).select(
         *POLLED_TRIP,
         "station_id",
         "stop_rank",
@@ -75,9 +77,9 @@ def delay_report(board: DataFrame, threshold_s: int = LATE_S) -> DataFrame:
     )
 
 
-def delayed_trips(updates: DataFrame, stations: DataFrame, threshold_s: int = LATE_S) -> DataFrame:
-    """The trips of the report with their worst delay, found without the schedule."""
-    late = late_arrivals(updates, threshold_s).join(stations, "station_id")
+def delayed_trips(watched: DataFrame, threshold_s: int = LATE_S) -> DataFrame:
+    """The trips of the report, each with its number of late stations and its worst delay."""
+    late = late_arrivals(watched, threshold_s)
     return late.groupBy(*POLLED_TRIP).agg(
         F.count_distinct("station_id").alias("n_late_stations"),
         F.max("arrival_delay").alias("max_delay_s"),
@@ -85,14 +87,11 @@ def delayed_trips(updates: DataFrame, stations: DataFrame, threshold_s: int = LA
 
 
 def threshold_sweep(
-    updates: DataFrame,
-    stations: DataFrame,
-    watches: DataFrame,
-    thresholds_s: tuple[int, ...] = SWEEP_THRESHOLDS_S,
+    watched: DataFrame, watches: DataFrame, thresholds_s: tuple[int, ...] = SWEEP_THRESHOLDS_S
 ) -> DataFrame:
     """Per watch and threshold, how many messages, trip alerts and distinct trips it would give."""
     each_threshold = F.explode(F.lit(sorted(set(thresholds_s))))
-    late = late_arrivals(updates, min(thresholds_s)).join(stations, "station_id")
+    late = late_arrivals(watched, min(thresholds_s))
     worst = late.groupBy(*POLLED_TRIP).agg(F.max("arrival_delay").alias("delay_s"))
     hits = worst.withColumn("threshold_s", each_threshold).where("delay_s >= threshold_s")
     counts = hits.groupBy("watch_id", "threshold_s").agg(

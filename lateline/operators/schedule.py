@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from lateline.functions.ids import station_id
 from lateline.scaling.groups import first_per_group
-from lateline.scaling.joins import look_up
+from lateline.scaling.joins import splittable_join
 from lateline.sources.tables import Timetable
 from lateline.storage.scratch import broadcast_if_small
 
@@ -74,7 +74,7 @@ def station_calls(stop_times: DataFrame) -> DataFrame:
 def _for_watches(calls: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     """The calls whose `key` a watch wants. Calls without a watch get a row for each such watch."""
     keys = ["watch_id", key] if "watch_id" in calls.columns else [key]
-    matched = calls.join(wanted.select("watch_id", key), keys)
+    matched = splittable_join(calls, wanted.select("watch_id", key), keys)
     return matched.select("watch_id", *calls.drop("watch_id").columns)
 
 
@@ -85,7 +85,7 @@ def calls_at_stops(calls: DataFrame, stations: DataFrame) -> DataFrame:
 
 def calls_of_trips(calls: DataFrame, trip_ids: DataFrame) -> DataFrame:
     """The calls of each watch's `line_trip_ids`."""
-    return _for_watches(calls, trip_ids.hint("rebalance"), "trip_id")
+    return _for_watches(calls, trip_ids, "trip_id")
 
 
 def trip_endpoints(calls: DataFrame) -> DataFrame:
@@ -106,21 +106,20 @@ def degenerate_trips(endpoints: DataFrame) -> DataFrame:
     return endpoints.where(_goes_nowhere()).select(*WATCH_TRIP)
 
 
-def drop_degenerate_trips(calls: DataFrame, degenerate: DataFrame) -> DataFrame:
-    """The calls of all other trips."""
-    return look_up(calls, degenerate, WATCH_TRIP, "left_anti").select(*calls.columns)
-
-
-def line_calls(timetable: Timetable, watches: DataFrame, stations: DataFrame) -> DataFrame:
-    """The calls of each watch's line at its stations, degenerate trips included."""
-    at_stations = calls_at_stops(station_calls(timetable.stop_times), stations)
-    return calls_of_trips(at_stations, line_trip_ids(timetable, watches))
+def drop_degenerate_trips(rows: DataFrame, degenerate: DataFrame) -> DataFrame:
+    """The rows, calls or trips, of all other trips."""
+    return splittable_join(rows, degenerate, WATCH_TRIP, "left_anti").select(*rows.columns)
 
 
 def line_schedule(timetable: Timetable, watches: DataFrame, stations: DataFrame) -> DataFrame:
-    """Each watch's schedule: its `line_calls` without degenerate trips, with times as written."""
-    calls = line_calls(timetable, watches, stations)
-    return drop_degenerate_trips(calls, degenerate_trips(trip_endpoints(calls)))
+    """Each watch's schedule: its line's calls at its stations, without degenerate trips.
+
+    The trips to keep are settled on one row per trip, so the calls are shuffled at most once.
+    """
+    calls = calls_at_stops(station_calls(timetable.stop_times), stations)
+    degenerate = degenerate_trips(trip_endpoints(calls))
+    kept = drop_degenerate_trips(line_trip_ids(timetable, watches), degenerate)
+    return calls_of_trips(calls, kept)
 
 
 def line_trip_overview(timetable: Timetable, watches: DataFrame) -> DataFrame:

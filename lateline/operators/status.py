@@ -2,11 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lateline.functions.delays import LATE_S, is_late
 from lateline.operators.updates import UPDATE_KEY, board_updates, explode_updates
+from lateline.scaling.crowding import collapse_floods, crowded_groups
 from lateline.scaling.groups import top_per_group
 from lateline.scaling.joins import once_per_setting
 
@@ -61,9 +62,11 @@ def preview_rows(
 def update_preview(updates: DataFrame, n: int = PREVIEW_ROWS) -> DataFrame:
     """The first updates of every snapshot, to see what a feed sends."""
     shown = ["trip_id", "station_id", "arrival_delay", "departure_delay"]
-    distinct = updates.select(*UPDATE_KEY, *shown).distinct()
-    first = preview_rows(distinct, "snapshot_id", ["entity_pos", "update_pos"], n)
-    return first.select("snapshot_id", "row_no", *shown)
+    rows = updates.select(*UPDATE_KEY, *shown)
+    # Copies share their rank, so they can wait until each task has dropped all but the first rows.
+    row_no = F.dense_rank().over(Window.partitionBy("snapshot_id").orderBy(*UPDATE_KEY))
+    ranked = collapse_floods(rows, crowded_groups(rows, UPDATE_KEY)).withColumn("row_no", row_no)
+    return ranked.where(F.col("row_no") <= n).select("snapshot_id", "row_no", *shown).distinct()
 
 
 def quiet_schedule_preview(

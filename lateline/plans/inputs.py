@@ -4,7 +4,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame
 
-from lateline.operators.board import live_board
+from lateline.operators.board import live_board, watched_updates
 from lateline.operators.schedule import WatchedLines, line_schedule, watched_stations
 from lateline.operators.updates import board_updates
 from lateline.sources.realtime import decode_responses
@@ -41,7 +41,12 @@ class Inputs(Tables):
         """The history of updates as the reporter reads them. Copies stay."""
         return board_updates(self.stop_updates)
 
+    @cached_property
+    def watched(self) -> DataFrame:
+        """The history's updates at each watch's stations."""
+        return watched_updates(self.updates, self.stations)
+
     @cached_property
     def board(self) -> DataFrame:
         """The live board of the history, with one stop row per station."""
-        return live_board(self.updates, self.stations, self.lines.schedule)
+        return live_board(self.watched, self.lines.schedule)

@@ -86,8 +86,8 @@ def live_board(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     stops = broadcast_if_small(schedule.watched_stops(inputs.timetable.stops, inputs.watches))
     calls = schedule.line_schedule(inputs.timetable, inputs.watches, schedule.stations_of(stops))
-    updates = board.distinct_updates_at(inputs.updates, stops)
-    return board.live_board(updates, stops, calls).select(*board.BOARD_COLUMNS)
+    watched = board.watched_updates(board.distinct_updates_at(inputs.updates, stops), stops)
+    return board.live_board(watched, calls).select(*board.BOARD_COLUMNS)
 
 
 def next_departures(spark: SparkSession, data_dir: str, n: int = 3) -> DataFrame:
@@ -97,26 +97,27 @@ def next_departures(spark: SparkSession, data_dir: str, n: int = 3) -> DataFrame
 
 def delay_report(spark: SparkSession, data_dir: str, threshold_s: int = LATE_S) -> DataFrame:
     """List, per watch and snapshot, the late trips and when they reach each watched stop."""
-    return report.delay_report(Inputs(spark, data_dir).board, threshold_s)
+    inputs = Inputs(spark, data_dir)
+    return report.delay_report(inputs.watched, inputs.lines.schedule, threshold_s)
 
 
 def line_only_report(spark: SparkSession, data_dir: str, threshold_s: int = LATE_S) -> DataFrame:
     """Give the delay report without the trips of other lines that share the watched stations."""
     inputs = Inputs(spark, data_dir)
     own_trips = schedule.line_trip_ids(inputs.timetable, inputs.watches)
-    return report.delay_report(report.rows_of_line(inputs.board, own_trips), threshold_s)
+    own_updates = report.rows_of_line(inputs.watched, broadcast_if_small(own_trips))
+    return report.delay_report(own_updates, inputs.lines.schedule, threshold_s)
 
 
 def delayed_trips(spark: SparkSession, data_dir: str, threshold_s: int = LATE_S) -> DataFrame:
     """Find the late trips of every watch and snapshot, with their worst delay."""
-    inputs = Inputs(spark, data_dir)
-    return report.delayed_trips(inputs.updates, inputs.stations, threshold_s)
+    return report.delayed_trips(Inputs(spark, data_dir).watched, threshold_s)
 
 
 def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how many alerts each watch would have sent at thresholds from one to ten minutes."""
     inputs = Inputs(spark, data_dir)
-    return report.threshold_sweep(inputs.updates, inputs.stations, inputs.watches)
+    return report.threshold_sweep(inputs.watched, inputs.watches)
 
 
 def delay_messages(spark: SparkSession, data_dir: str, threshold_s: int = LATE_S) -> DataFrame:

@@ -1,8 +1,7 @@
 -- uses: live_board
 SELECT watch_id, snapshot_id, trip_id, station_id, real_arrival,
-       entity_pos, update_pos, stop_pos, call_pos, stop_name, arrival_delay,
-       max(arrival_delay) OVER same_stop AS max_delay_s
+       entity_pos, update_pos, stop_pos, call_pos, stop_name, arrival_delay
 FROM live_board
-WINDOW same_stop AS (PARTITION BY watch_id, snapshot_id, trip_id, station_id)
 QUALIFY row_number() OVER (
-    same_stop ORDER BY real_arrival NULLS LAST, entity_pos, update_pos, stop_pos, call_pos) = 1
+    PARTITION BY watch_id, snapshot_id, trip_id, station_id
+    ORDER BY real_arrival NULLS LAST, entity_pos, update_pos, stop_pos, call_pos) = 1

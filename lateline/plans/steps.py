@@ -53,8 +53,7 @@ def calls_at_stops(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def degenerate_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the line trips that end at the watched station where they start."""
-    inputs = Inputs(spark, data_dir)
-    calls = schedule.line_calls(inputs.timetable, inputs.watches, inputs.stations)
+    calls = schedule.calls_of_trips(calls_at_stops(spark, data_dir), line_trip_ids(spark, data_dir))
     return schedule.degenerate_trips(schedule.trip_endpoints(calls))
 
 
@@ -103,10 +102,10 @@ def attach_stop_names(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def watched_updates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep the updates that were paired with a watched stop row."""
+    """Pair every update at a watched station with the watched stop rows there."""
     stops = broadcast_if_small(watched_stops(spark, data_dir))
     updates = board.distinct_updates_at(Inputs(spark, data_dir).updates, stops).drop("captured_at")
-    return board.watched_updates(board.attach_stop_names(updates, stops))
+    return board.watched_updates(updates, stops)
 
 
 def attach_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -146,9 +145,7 @@ def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def delayed_trip_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the trips with a late arrival, per watch and snapshot."""
-    inputs = Inputs(spark, data_dir)
-    watched = board.watched_updates(board.attach_stop_names(inputs.updates, inputs.stations))
-    return report.delayed_trip_ids(report.late_arrivals(watched))
+    return report.delayed_trip_ids(report.late_arrivals(Inputs(spark, data_dir).watched))
 
 
 def rows_of_delayed_trips(spark: SparkSession, data_dir: str) -> DataFrame:

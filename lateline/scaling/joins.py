@@ -18,15 +18,20 @@ def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), tables)
 
 
-def look_up(
-    rows: DataFrame, lookup: DataFrame, keys: str | Sequence[str], how: str = "inner"
+def splittable_join(
+    left: DataFrame, right: DataFrame, keys: str | Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Join rows to a table that was aggregated by the same keys, so that hot keys can be split.
+    """An equi-join whose hot keys adaptive execution is free to split over many tasks.
 
-    Adaptive execution splits a hot key only if both sides come straight from a shuffle, but an
-    aggregate passes its own partitioning on to the join. Rebalancing drops that partitioning.
+    It declines to if a side arrives already partitioned by the keys, as an aggregate does, or if
+    a later step counts on that partitioning. Joining on the keys' hash as well gives the join a
+    partitioning that no other step shares, and a cheap first key to sort by.
     """
-    return rows.join(lookup.hint("rebalance"), keys if isinstance(keys, str) else list(keys), how)
+    keys = [keys] if isinstance(keys, str) else list(keys)
+    if left.select(*keys).dtypes != right.select(*keys).dtypes:
+        raise TypeError(f"the keys {keys} must have the same types on both sides to hash alike")
+    left, right = (side.withColumn("_key_hash", F.xxhash64(*keys)) for side in (left, right))
+    return left.join(right, ["_key_hash", *keys], how).drop("_key_hash")
 
 
 def once_per_setting(rows: DataFrame, settings: DataFrame) -> DataFrame:

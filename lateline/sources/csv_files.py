@@ -7,8 +7,9 @@ from urllib.parse import unquote
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from lateline.scaling.crowding import crowded_groups
 from lateline.scaling.joins import union_all
-from lateline.scaling.series import Series, crowded_groups
+from lateline.scaling.series import Series
 from lateline.sources.schemas import FILE_NAMES, NEEDED_COLUMNS, TIMETABLE_COLUMNS
 from lateline.sources.tables import Timetable
 from lateline.storage.filesystem import Folder

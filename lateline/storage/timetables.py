@@ -6,7 +6,7 @@ from typing import Self
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lateline.scaling.joins import look_up, union_all
+from lateline.scaling.joins import splittable_join, union_all
 from lateline.sources.schemas import NEEDED_COLUMNS, TABLE_SCHEMAS
 from lateline.sources.tables import Timetable
 from lateline.storage.store import Store, Table, upsert_by
@@ -88,7 +88,7 @@ class TimetableStore(Store):
             return super().read(table)
         latest = self.changes(FEEDS).groupBy("feed_id").agg(F.max("commit").alias("commit"))
         rows = self.changes(table)
-        current = look_up(rows, latest, ["feed_id", "commit"], "left_semi")
+        current = splittable_join(rows, latest, ["feed_id", "commit"], "left_semi")
         return current.select(*rows.columns).drop("commit")
 
 

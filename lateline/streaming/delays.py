@@ -9,7 +9,7 @@ from lateline.functions.delays import LATE_S, is_late
 from lateline.functions.times import seconds_between, slot_start
 from lateline.operators.updates import NEWS_ORDER, UPDATE_KEY, aligned_updates, board_updates
 from lateline.scaling.groups import first_per_group, last_per_group
-from lateline.scaling.joins import among_values_of, look_up, union_all
+from lateline.scaling.joins import among_values_of, splittable_join, union_all
 from lateline.scaling.periods import as_periods, merge_periods
 from lateline.sources.tables import Timetable
 from lateline.storage.scratch import broadcast_if_small
@@ -98,7 +98,7 @@ def all_clear_notices(readings: DataFrame) -> DataFrame:
     waited_s = seconds_between("late_at", "captured_at")
     clears = ~F.col("late") & (waited_s > 0) & (waited_s <= ALL_CLEAR_WITHIN_S)
     return (
-        look_up(readings, onsets, RUN_STATION)
+        splittable_join(readings, onsets, RUN_STATION)
         .groupBy(*RUN_STATION, "late_at")
         .agg(F.min(F.when(clears, F.col("captured_at"))).alias("cleared_at"))
     )
@@ -123,7 +123,7 @@ class AllClear(StreamJob):
             if self.commits():
                 same_days = among_values_of(self.read(READINGS), readings, "start_date")
                 touched = readings.select(*RUN_STATION).distinct()
-                earlier = look_up(same_days, touched, RUN_STATION, "left_semi")
+                earlier = splittable_join(same_days, touched, RUN_STATION, "left_semi")
                 readings = union_all([earlier, readings])
             commit.write(NOTICES, all_clear_notices(readings))
 

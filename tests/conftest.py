@@ -3,7 +3,7 @@ from contextlib import contextmanager
 
 import pytest
 
-from lateline.scaling.series import GROUP_LIMIT_SETTING
+from lateline.scaling.crowding import GROUP_LIMIT_SETTING
 from lateline.session import build_session
 from lateline.storage.scratch import BROADCAST_LIMIT_SETTING
 from tests.support.builders import write_tables
@@ -12,11 +12,12 @@ from tests.support.messy import write_messy_tables
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session(
-        "lateline-tests",
-        "local[*]",
-        {"spark.sql.shuffle.partitions": "8", "spark.ui.showConsoleProgress": "false"},
-    )
+    for_small_data = {
+        "spark.sql.shuffle.partitions": "8",
+        "spark.sql.codegen.cache.maxEntries": "5000",
+        "spark.ui.showConsoleProgress": "false",
+    }
+    session = build_session("lateline-tests", "local[*]", for_small_data)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

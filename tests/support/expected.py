@@ -12,7 +12,6 @@ ERROR_PREFIX = "❌ Error fetching real-time data: "
 
 # The jobs that SQL cannot state, each with a plain computation of its leading columns.
 PLAIN = {
-    "changed_archives": plain_archives.changed_archives,
     "feed_completeness": plain_archives.feed_completeness,
     "ingest_archives": plain_archives.ingest_archives,
     "rejected_archives": plain_archives.rejected_archives,

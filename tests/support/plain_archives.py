@@ -69,13 +69,9 @@ def editions(data_dir: str) -> dict[str, list[dict]]:
     return by_feed
 
 
-def _stored_sizes(data_dir: str) -> dict[str, int]:
-    return {row["feed_id"]: row["stored_length"] for row in read_rows(data_dir, "stored_archives")}
-
-
 def refreshed_feeds(data_dir: str) -> dict[str, dict]:
     """Per feed in order, the `status`, `size` and `tables` after a refresh."""
-    sizes = _stored_sizes(data_dir)
+    sizes = {row["feed_id"]: row["stored_length"] for row in read_rows(data_dir, "stored_archives")}
     newest = {row["feed_id"]: row for row in downloads(data_dir)}
     stored = defaultdict(lambda: {name: [] for name in NEEDED_COLUMNS})
     for name in NEEDED_COLUMNS:
@@ -95,15 +91,6 @@ def refreshed_feeds(data_dir: str) -> dict[str, dict]:
     return feeds
 
 
-def changed_archives(data_dir):
-    sizes = _stored_sizes(data_dir)
-    for row in downloads(data_dir):
-        announced, stored = row["content_length"] or 0, sizes.get(row["feed_id"])
-        if announced != stored:
-            reason = "new" if stored is None else "resized"
-            yield row["archive_id"], row["feed_id"], announced, stored, reason
-
-
 def feed_completeness(data_dir):
     for row in downloads(data_dir):
         members = sorted(set(row["zip"].namelist())) if row["zip"] else []

@@ -2,8 +2,10 @@
 
 import contextlib
 import io
+from collections.abc import Iterator
+from unittest import mock
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 
 
 def plan(rows: DataFrame) -> str:
@@ -17,3 +19,16 @@ def final_plan(rows: DataFrame) -> str:
     """The plan after adaptive execution has run it."""
     rows.toArrow()
     return plan(rows)
+
+
+@contextlib.contextmanager
+def plans_of_writes() -> Iterator[list[str]]:
+    """Record the plan of every table that a block writes."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def record_and_write(writer: DataFrameWriter, path: str) -> None:
+        plans.append(writer._df._jdf.queryExecution().sparkPlan().toString())
+        write(writer, path)
+
+    with mock.patch.object(DataFrameWriter, "parquet", record_and_write):
+        yield plans

@@ -1,14 +1,22 @@
 """Every job with an exact result returns what DuckDB or a plain computation gives."""
 
+import re
+
 import pytest
 
 from lateline.plans.catalog import JOBS
 from tests.support.expected import EXACT_JOBS, assert_right_result
+from tests.support.plans import plan, plans_of_writes
+
+UNSCALABLE = re.compile("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython|FlatMapGroups")
 
 
 @pytest.mark.parametrize("name", EXACT_JOBS)
-def test_on_sample_tables(spark, sample_dir, name):
-    assert_right_result(JOBS[name](spark, sample_dir), name, sample_dir)
+def test_on_sample_tables_with_scalable_plans(spark, tiny_dir, name):
+    with plans_of_writes() as plans:
+        result = JOBS[name](spark, tiny_dir)
+    assert not UNSCALABLE.search("".join([*plans, plan(result)]))
+    assert_right_result(result, name, tiny_dir)
 
 
 @pytest.mark.parametrize("name", EXACT_JOBS)

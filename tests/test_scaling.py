@@ -9,9 +9,10 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from lateline.scaling import joins
+from lateline.scaling.crowding import GROUP_LIMIT_SETTING, crowded_groups
 from lateline.scaling.groups import with_percentile_marks
 from lateline.scaling.periods import as_periods, merge_periods
-from lateline.scaling.series import GROUP_LIMIT_SETTING, Series, crowded_groups
+from lateline.scaling.series import Series
 from tests.support.builders import frame, minute
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.plans import final_plan
@@ -59,7 +60,7 @@ def test_one_giant_group_is_spread_over_the_tasks(spark, settings):
 
 
 @pytest.mark.usefixtures("as_if_large")
-def test_look_up_lets_spark_split_a_hot_key(spark, settings):
+def test_splittable_join_lets_spark_split_a_hot_key(spark, settings):
     key = F.when(F.col("id") % 3 > 0, 0).otherwise(F.col("id"))
     rows = spark.range(200_000, numPartitions=8).withColumn("key", key)
     lookup = spark.range(1000).groupBy((F.col("id") % 500).alias("key")).count()
@@ -69,7 +70,7 @@ def test_look_up_lets_spark_split_a_hot_key(spark, settings):
     }
     with settings(small):
         assert "skew=true" not in final_plan(rows.join(lookup, "key"))
-        assert "skew=true" in final_plan(joins.look_up(rows, lookup, "key"))
+        assert "skew=true" in final_plan(joins.splittable_join(rows, lookup, "key"))
 
 
 @pytest.mark.parametrize("n_settings", [0, 2, 7])

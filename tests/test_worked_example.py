@@ -143,9 +143,10 @@ def test_report_judges_each_snapshot_alone(spark, example_dir):
     assert_same_rows(reporting.delay_report(spark, example_dir), expected)
 
 
-def test_report_is_the_same_from_the_board_of_all_platforms(spark, example_dir):
-    from_full_board = report.delay_report(reporting.live_board(spark, example_dir))
-    assert_same_rows(from_full_board, reporting.delay_report(spark, example_dir))
+def test_report_is_the_same_from_the_rows_of_all_platforms(spark, example_dir):
+    calls = reporting.line_schedule(spark, example_dir)
+    from_all_rows = report.delay_report(steps.watched_updates(spark, example_dir), calls)
+    assert_same_rows(from_all_rows, reporting.delay_report(spark, example_dir))
 
 
 @pytest.mark.parametrize(
@@ -166,7 +167,7 @@ def test_times_are_placed_on_the_date_in_the_given_zone(spark, example_dir):
     inputs = Inputs(spark, example_dir)
     lines = schedule.WatchedLines.of(inputs.timetable, inputs.watches)
     updates = board_updates(inputs.stop_updates, zone="Pacific/Honolulu")
-    rows = dicts_of(board.live_board(updates, lines.stations, lines.schedule))
+    rows = dicts_of(board.live_board(board.watched_updates(updates, lines.stations), lines.schedule))
     days = {row["scheduled_arrival"].date() for row in rows if row["scheduled_arrival"]}
     assert days == {date(2024, 1, 14)}
 
