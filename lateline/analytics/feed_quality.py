@@ -7,7 +7,7 @@ from lateline.analytics.lookups import TRIP_STATION, parsed_calls, trip_lines
 from lateline.functions.ids import station_id
 from lateline.functions.times import TIME_ZONE, seconds_between, service_date
 from lateline.operators.updates import UPDATE_KEY, aligned_updates, board_updates
-from lateline.scaling.crowding import crowded_groups
+from lateline.scaling.crowding import collapse_floods, crowded_groups
 from lateline.scaling.joins import splittable_join, union_all
 from lateline.scaling.series import Series
 from lateline.sources.realtime import decode_responses
@@ -78,7 +78,8 @@ def unmatched_realtime_ids(stop_updates: DataFrame, timetable: Timetable) -> Dat
         .otherwise(F.col("trip_id"))
     )
     return (
-        updates.join(broadcast_if_small(unmatched), TRIP_STATION)
+        collapse_floods(updates, UPDATE_KEY)
+        .join(broadcast_if_small(unmatched), TRIP_STATION)
         .groupBy("feed_id", "problem", culprit.alias("unmatched_id"))
         .agg(
             F.count_distinct(*UPDATE_KEY).alias("n_updates"),

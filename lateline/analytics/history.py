@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from lateline.analytics.observations import RUN, RUN_STATION, forecasts, observations
 from lateline.functions.delays import is_late
-from lateline.functions.ids import id_or_empty
 from lateline.functions.times import seconds_between
 from lateline.operators.updates import NEWS_ORDER, UPDATE_KEY, aligned_updates, board_updates
 from lateline.scaling.crowding import collapse_floods, crowded_groups, distinct_for_groups
@@ -43,12 +42,16 @@ def store_by_day(rows: DataFrame, path: str) -> DataFrame:
 
     The days that occur in `rows` are replaced and all others stay, so a rerun adds nothing.
     """
+    # Text that is no safe folder name is filed under its digest, and kept in a column of its own.
+    day = F.col("start_date")
+    is_safe = day.rlike(r"\A[0-9-]{1,32}\z")
+    folder = F.when(is_safe, day).otherwise(F.sha2(day, 256))
+    filed = rows.withColumns({"start_date": folder, "odd_start_date": F.when(~is_safe, day)})
     # Rebalancing gives each day few files, and a large day as many tasks as it needs.
-    writer = rows.hint("rebalance", "start_date").write.partitionBy("start_date")
+    writer = filed.hint("rebalance", "start_date").write.partitionBy("start_date")
     writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(path)
-    stored = rows.sparkSession.read.schema(rows.schema).parquet(path)
-    # Spark files empty text under its name for null, which is not a start date here.
-    return stored.withColumn("start_date", id_or_empty("start_date")).select(*rows.columns)
+    stored = rows.sparkSession.read.schema(filed.schema).parquet(path)
+    return stored.withColumn("start_date", F.coalesce("odd_start_date", day)).select(*rows.columns)
 
 
 class ObservationStore(Store):
@@ -83,9 +86,9 @@ def delay_changes(stop_updates: DataFrame) -> DataFrame:
     """
     delays = ["arrival_delay", "departure_delay"]
     updates = board_updates(stop_updates).select(*UPDATE_KEY, "captured_at", *RUN_STATION, *delays)
-    crowded = crowded_groups(updates, RUN_STATION)
-    series = Series(RUN_STATION, NEWS_ORDER, crowded)
-    compared = series.with_previous(collapse_floods(updates, crowded), "previous", F.struct(*delays))
+    updates = collapse_floods(updates, UPDATE_KEY)
+    series = Series(RUN_STATION, NEWS_ORDER, crowded_groups(updates, RUN_STATION))
+    compared = series.with_previous(updates, "previous", F.struct(*delays))
     return compared.where(~F.struct(*delays).eqNullSafe(F.col("previous"))).select(
         *updates.columns, F.col("previous.arrival_delay").alias("previous_arrival_delay")
     )

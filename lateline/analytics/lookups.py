@@ -30,7 +30,7 @@ def trip_lines(timetable: Timetable) -> DataFrame:
     """The `line_name` of each trip that has one: the short name of its route."""
     routes = timetable.routes.withColumnRenamed("route_short_name", "line_name")
     names = first_per_group(routes, ["route_id"], ["src_pos"], ["line_name"])
-    named = splittable_join(trip_routes(timetable.trips), names.where(F.isnotnull("line_name")), "route_id")
+    named = splittable_join(trip_routes(timetable.trips), names.dropna(), "route_id")
     return named.select("trip_id", "line_name")
 
 

@@ -80,9 +80,10 @@ def weekday_hour_profile(stop_updates: DataFrame, timetable: Timetable) -> DataF
     """Punctuality per line and scheduled weekday (Monday is 1) and hour."""
     calls = first_calls(timetable.stop_times, "arrival_s").join(trip_lines(timetable), "trip_id")
     due = after_midnight(calendar_date("start_date"), "arrival_s")
-    arrivals = splittable_join(observations(stop_updates), calls, TRIP_STATION).withColumn("due", due)
+    arrivals = splittable_join(observations(stop_updates), calls, TRIP_STATION)
     return (
-        arrivals.where(F.isnotnull("due"))
+        arrivals.withColumn("due", due)
+        .where(F.isnotnull("due"))
         .groupBy(
             "line_name", (F.weekday("due") + 1).alias("weekday"), F.hour("due").alias("hour_of_day")
         )

@@ -49,7 +49,8 @@ def _faults_within_rows(table: str, rows: DataFrame) -> DataFrame:
     tests = {"missing_id": F.concat(*ids).isNull()}
     if table == "stop_times":
         events = ("arrival", "departure")
-        rows = rows.withColumns({f"{event}_s": service_seconds(f"{event}_time") for event in events})
+        seconds = {f"{event}_s": service_seconds(f"{event}_time") for event in events}
+        rows = rows.withColumns(seconds)
         unreadable = [F.isnotnull(f"{event}_time") & F.isnull(f"{event}_s") for event in events]
         tests["bad_time"] = unreadable[0] | unreadable[1]
         tests["departs_before_arrival"] = F.col("departure_s") < F.col("arrival_s")

@@ -49,7 +49,8 @@ def _add_option(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -
         parser.add_argument(flag, action="store_true")
     else:
         parse = _PARSERS.get(parameter.annotation, str)
-        parser.add_argument(flag, type=parse, default=parameter.default, help="default: %(default)s")
+        hint = None if parameter.default is None else "default: %(default)s"
+        parser.add_argument(flag, type=parse, default=parameter.default, help=hint)
 
 
 def build_parser() -> argparse.ArgumentParser:

@@ -11,8 +11,9 @@ from lateline.analytics.lookups import trip_lines
 from lateline.analytics.observations import RUN, observations
 from lateline.functions.times import slot_start
 from lateline.scaling.groups import with_percentile_marks
+from lateline.scaling.joins import splittable_join
 from lateline.sources.tables import Timetable
-from lateline.storage.scratch import materialize
+from lateline.storage.scratch import broadcast_if_small, materialize
 
 # A delay of half a day or more is a date that the feed got wrong.
 WRONG_DAY_S = 12 * 3600
@@ -51,7 +52,9 @@ def _surprise(hits: Column, trials: Column, share: Column) -> Column:
 def _disrupted_hours(arrivals: DataFrame, min_runs: int, min_score: float) -> DataFrame:
     """The hours that stand out from their line's other hours, with the incident of each."""
     runs = arrivals.groupBy(*_LINE_HOUR, *RUN).agg(F.max("unusual").alias("unusual"))
-    hours = runs.groupBy(*_LINE_HOUR).agg(F.count("*").alias("n"), F.count_if("unusual").alias("hit"))
+    hours = runs.groupBy(*_LINE_HOUR).agg(
+        F.count("*").alias("n"), F.count_if("unusual").alias("hit")
+    )
 
     # With one row per hour, the calendar bounds what the windows hold for a line.
     line = Window.partitionBy("line_name")
@@ -93,9 +96,8 @@ def disruption_detection(
     believable = observed.where(F.abs(F.col("delay_s").cast("bigint")) < WRONG_DAY_S)
     on_lines = believable.join(trip_lines(timetable), "trip_id")
     arrivals = materialize(on_lines.withColumn("hour", slot_start("captured_at", 3600)))
-    judged = arrivals.join(materialize(normal_delays(arrivals)), "line_name").withColumn(
-        "unusual", F.col("delay_s") >= F.col("unusual_from_s")
-    )
+    compared = splittable_join(arrivals, broadcast_if_small(normal_delays(arrivals)), "line_name")
+    judged = compared.withColumn("unusual", F.col("delay_s") >= F.col("unusual_from_s"))
     return (
         judged.where("unusual")
         .join(_disrupted_hours(judged, min_runs, min_score), _LINE_HOUR)

@@ -82,7 +82,7 @@ def _features() -> Column:
 def predict_final_delay(
     stop_updates: DataFrame, first_scored_day: date = FIRST_SCORED_DAY
 ) -> DataFrame:
-    """Learn the error of first forecasts on the days before a date, and correct those from it on."""
+    """Learn the error of first forecasts before a date, and correct those from that date on."""
     rows = materialize(examples(stop_updates)).withColumn("features", _features())
     training = rows.where(is_training_day(first_scored_day))
     scored = rows.where(~is_training_day(first_scored_day))

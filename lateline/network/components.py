@@ -51,7 +51,8 @@ def component_labels(nodes: DataFrame, links: DataFrame) -> DataFrame:
 
 def network_components(stops: DataFrame, stop_times: DataFrame) -> DataFrame:
     """Each station with the lowest station and the size of the network that trips link it to."""
-    mentioned = union_all(t.select(station_id("stop_id").alias("node")) for t in (stops, stop_times))
+    node = station_id("stop_id").alias("node")
+    mentioned = union_all(rows.select(node) for rows in (stops, stop_times))
     # Tying every call to one station of its trip connects as much as all pairs of calls would.
     calls = parsed_calls(stop_times).select(*TRIP_STATION)
     anchors = calls.groupBy("trip_id").agg(F.min("station_id").alias("anchor"))

@@ -30,7 +30,9 @@ def _transitions(stop_times: DataFrame) -> DataFrame:
     return splittable_join(links, totals, "source").select("source", "target", share.alias("share"))
 
 
-def station_rank(stop_times: DataFrame, damping: float = 0.85, tolerance: float = 0.01) -> DataFrame:
+def station_rank(
+    stop_times: DataFrame, damping: float = 0.85, tolerance: float = 0.01
+) -> DataFrame:
     """Each station's weighted PageRank. Scores sum to 1, each within `tolerance` of its limit.
 
     The walk solves x = (1 - damping) + damping * P'x. Dead ends lose their score instead of

@@ -12,15 +12,15 @@ from lateline.operators.report import delay_report
 from lateline.operators.schedule import WatchedLines
 from lateline.operators.updates import flatten_updates
 from lateline.scaling.joins import once_per_setting, union_all
-from lateline.sources.realtime import decode_responses
+from lateline.sources.realtime import decode_responses, distinct_responses
 from lateline.storage.outbox import Outbox
 from lateline.storage.scratch import cached
 
 
 def snapshot_errors(decoded: DataFrame) -> DataFrame:
-    """The error `message` of each failed poll."""
+    """The error `message` of each failed response."""
     failed = decoded.where(F.isnotnull("error"))
-    return failed.select("snapshot_id", fill(ERROR_MESSAGE, "error").alias("message")).distinct()
+    return failed.select("snapshot_id", fill(ERROR_MESSAGE, "error").alias("message"))
 
 
 def delay_alerts(
@@ -47,6 +47,6 @@ def publish_alerts(
 ) -> None:
     """Decode responses, once each, and add their alerts to the outbox. Safe to repeat."""
     polls = responses.select("snapshot_id", "captured_at", "http_status", "content")
-    with cached(decode_responses(polls)) as decoded:
+    with cached(decode_responses(distinct_responses(polls))) as decoded:
         updates, errors = flatten_updates(decoded, zone), snapshot_errors(decoded)
         outbox.add(delay_alerts(updates, errors, lines, threshold_s), decoded)

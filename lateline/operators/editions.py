@@ -114,9 +114,9 @@ def refresh_timetable(
     return newest.select("feed_id").join(outcomes, "feed_id", "left").fillna("unchanged", "status")
 
 
-def feed_summary(store: TimetableStore) -> DataFrame:
-    """The store's feeds, each with the number of its rows in the four tables."""
-    rows = union_all([store.feeds(), store.timetable().records("feed_id")])
+def feed_summary(editions: Editions) -> DataFrame:
+    """Each feed's archive, and the number of its rows in the four tables."""
+    rows = union_all([editions.feeds, editions.timetable.records("feed_id")])
     return rows.groupBy("feed_id").agg(
         *(F.max(name).alias(name) for name in ("archive_id", "fetched_at", "stored_length")),
         *(F.count_if(F.col("table_name") == table).alias(f"n_{table}") for table in FILE_NAMES),
@@ -125,7 +125,7 @@ def feed_summary(store: TimetableStore) -> DataFrame:
 
 def refresh_summary(outcomes: DataFrame, store: TimetableStore) -> DataFrame:
     """Per feed, what `refresh_timetable` did and what the store now holds."""
-    feeds = outcomes.join(feed_summary(store), "feed_id", "full")
+    feeds = outcomes.join(feed_summary(store.editions()), "feed_id", "full")
     filled = feeds.fillna("no_download", "status").fillna(0, ROW_COUNTS)
     return filled.select("feed_id", "status", *ROW_COUNTS, "stored_length")
 

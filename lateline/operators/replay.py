@@ -1,5 +1,7 @@
 """Judge past responses against the timetable edition that their feed had at the time."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,7 +15,7 @@ from lateline.scaling.crowding import crowded_groups
 from lateline.scaling.joins import union_all
 from lateline.scaling.series import Series
 from lateline.sources.archives import check_archives, unpack_timetable
-from lateline.sources.realtime import decode_responses
+from lateline.sources.realtime import decode_responses, distinct_responses
 from lateline.storage.scratch import materialize
 
 
@@ -55,9 +57,12 @@ def replay_alerts(
     in_force = materialize(editions_in_force(responses, downloads))
     needed = materialize(in_force.select("archive_id").distinct())
     timetable = unpack_timetable(bodies_of(needed, downloads)).transform(_private_to_edition)
+    # The schedule reads the calls twice, which should not unpack them twice.
+    timetable = replace(timetable, stop_times=materialize(timetable.stop_times))
     lines = WatchedLines.of(timetable, watches)
 
-    decoded = materialize(decode_responses(responses.join(in_force, "snapshot_id")))
+    judged = distinct_responses(responses).join(in_force, "snapshot_id")
+    decoded = materialize(decode_responses(judged))
     updates = _private_to_edition(flatten_updates(decoded, zone))
     alerts = delay_alerts(updates, snapshot_errors(decoded), lines, threshold_s)
     return alerts.join(in_force, "snapshot_id").select(

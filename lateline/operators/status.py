@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from lateline.functions.delays import LATE_S, is_late
 from lateline.operators.updates import UPDATE_KEY, board_updates, explode_updates
-from lateline.scaling.crowding import collapse_floods, crowded_groups
+from lateline.scaling.crowding import collapse_floods
 from lateline.scaling.groups import top_per_group
 from lateline.scaling.joins import once_per_setting
 
@@ -65,7 +65,7 @@ def update_preview(updates: DataFrame, n: int = PREVIEW_ROWS) -> DataFrame:
     rows = updates.select(*UPDATE_KEY, *shown)
     # Copies share their rank, so they can wait until each task has dropped all but the first rows.
     row_no = F.dense_rank().over(Window.partitionBy("snapshot_id").orderBy(*UPDATE_KEY))
-    ranked = collapse_floods(rows, crowded_groups(rows, UPDATE_KEY)).withColumn("row_no", row_no)
+    ranked = collapse_floods(rows, UPDATE_KEY).withColumn("row_no", row_no)
     return ranked.where(F.col("row_no") <= n).select("snapshot_id", "row_no", *shown).distinct()
 
 

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 
 from lateline.operators.board import live_board, watched_updates
 from lateline.operators.schedule import WatchedLines, line_schedule, watched_stations
-from lateline.operators.updates import board_updates
+from lateline.operators.updates import UPDATE_KEY, board_updates
+from lateline.scaling.crowding import collapse_floods
 from lateline.sources.realtime import decode_responses
 from lateline.sources.tables import Tables
 from lateline.storage.timetables import Editions
@@ -43,8 +44,8 @@ class Inputs(Tables):
 
     @cached_property
     def watched(self) -> DataFrame:
-        """The history's updates at each watch's stations."""
-        return watched_updates(self.updates, self.stations)
+        """The history's updates at each watch's stations. Copies stay, unless they are a flood."""
+        return watched_updates(collapse_floods(self.updates, UPDATE_KEY), self.stations)
 
     @cached_property
     def board(self) -> DataFrame:

@@ -16,6 +16,7 @@ SELECT c.station_id, count(*) AS n_connections,
                         - arrival_s - o.delay_s < 180) AS n_missed
 FROM observations o
 JOIN connections c ON c.trip_id = o.trip_id AND c.station_id = o.station_id
-LEFT JOIN observations onward ON onward.start_date = o.start_date
-                             AND onward.trip_id = onward_trip_id AND onward.station_id = c.station_id
+LEFT JOIN observations onward
+    ON onward.start_date = o.start_date AND onward.trip_id = onward_trip_id
+   AND onward.station_id = c.station_id
 GROUP BY c.station_id

@@ -64,7 +64,8 @@ def preview_rows(spark: SparkSession, data_dir: str, n: int = status.PREVIEW_ROW
 
 def snapshot_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the error message of each failed poll."""
-    return alerts.snapshot_errors(decode_responses(Inputs(spark, data_dir).responses, fields=None))
+    checked = decode_responses(Inputs(spark, data_dir).responses, fields=None)
+    return alerts.snapshot_errors(checked).distinct()
 
 
 def _tally(rows: DataFrame, *columns: Column | str) -> DataFrame:
@@ -85,7 +86,8 @@ def timetable_trip_id(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def delay_or_zero(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each update's two delays, with 0 for one that was not sent."""
-    both = (delays.delay_or_zero(f"{e}.delay").alias(f"{e}_delay") for e in ("arrival", "departure"))
+    events = ("arrival", "departure")
+    both = (delays.delay_or_zero(f"{event}.delay").alias(f"{event}_delay") for event in events)
     return Inputs(spark, data_dir).stop_updates.select(*UPDATE_KEY, *both).distinct()
 
 

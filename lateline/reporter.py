@@ -36,7 +36,8 @@ class Reporter:
 
     def lines(self) -> WatchedLines:
         """The watches' stations and schedules in the current timetable of all feeds."""
-        return WatchedLines.of(as_one_timetable(self.timetables.timetable()), self.watches)
+        timetable = as_one_timetable(self.timetables.editions().timetable)
+        return WatchedLines.of(timetable, self.watches)
 
     def alert(self, responses: DataFrame) -> DataFrame:
         """Add the alerts of stored responses to the outbox, and return all that it holds."""

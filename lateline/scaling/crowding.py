@@ -37,11 +37,16 @@ def either(first: Column | None, second: Column | None) -> Column | None:
     return first | second
 
 
-def collapse_floods(rows: DataFrame, crowded: Column | None) -> DataFrame:
-    """Remove the copies in crowded groups only, for steps that copies slow down but do not alter."""
+def collapse_floods(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Keep one row of each crowded group of copies, and leave all other rows unshuffled.
+
+    This serves steps that copies slow down but do not alter. They need the help: no slice boundary
+    can run between copies, and copies compress so well that adaptive execution sees no skew.
+    """
+    crowded = crowded_groups(rows, key)
     if crowded is None:
         return rows
-    return rows.where(~crowded).unionByName(rows.where(crowded).distinct())
+    return rows.where(~crowded).unionByName(rows.where(crowded).dropDuplicates(list(key)))
 
 
 def distinct_for_groups(rows: DataFrame, keys: Sequence[str], crowded: Column | None) -> DataFrame:

@@ -133,7 +133,7 @@ def _column_chunks(body: bytes, table: str) -> Iterator[list[pa.Array]]:
         absent = [None] * len(chunk)
         yield [
             pa.array(np.arange(done + 1, done + len(chunk) + 1, dtype=np.int64)),
-            *(pa.array(by_name.get(name, absent), pa.string()) for name in TIMETABLE_COLUMNS[table]),
+            *(pa.array(by_name.get(name, absent), "string") for name in TIMETABLE_COLUMNS[table]),
         ]
         done += len(chunk)
 

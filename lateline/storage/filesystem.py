@@ -1,5 +1,7 @@
 """The few file operations that jobs need, on any file system that Spark can reach."""
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -25,3 +27,12 @@ class Folder:
     def mark(self, name: str) -> None:
         """Create an empty file. Fails if it exists, so two writers cannot both claim a name."""
         self._fs.create(self._hadoop_path(self._root, name), False).close()
+
+
+class ScratchFolder(Folder):
+    """A folder that is made here under a new name, and removed when the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str) -> None:
+        super().__init__(spark, f"{parent}/scratch-{uuid.uuid4().hex}")
+        self._fs.mkdirs(self._root)
+        self._fs.deleteOnExit(self._root)

@@ -8,7 +8,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lateline.storage.filesystem import Folder
+from lateline.storage.filesystem import ScratchFolder
 
 # The largest Parquet size at which a table is sent to every executor.
 BROADCAST_LIMIT_SETTING = "spark.lateline.maxBroadcastBytes"
@@ -27,15 +27,20 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+def _application_folder(spark: SparkSession) -> str:
+    return f"{shared_folder(spark)}/lateline-{spark.sparkContext.applicationId}"
+
+
 def new_folder(spark: SparkSession, label: str) -> str:
-    """A path that nothing has used yet, among this application's in the shared folder."""
-    application = spark.sparkContext.applicationId
-    return f"{shared_folder(spark)}/lateline-{application}/{label}-{uuid.uuid4().hex}"
+    """An unused path in the shared folder, for a job that was given none to write its tables to."""
+    return f"{_application_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
-def _write_and_read(rows: DataFrame, path: str) -> DataFrame:
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+def _as_scratch_table(rows: DataFrame) -> tuple[DataFrame, ScratchFolder]:
+    spark = rows.sparkSession
+    folder = ScratchFolder(spark, _application_folder(spark))
+    rows.write.parquet(f"{folder.path}/rows")
+    return spark.read.schema(rows.schema).parquet(f"{folder.path}/rows"), folder
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -44,7 +49,8 @@ def materialize(rows: DataFrame) -> DataFrame:
     This cuts the lineage in a way that survives the loss of any executor. Unlike `checkpoint()`,
     Parquet also lets later steps prune columns and tells the planner the true size.
     """
-    return _write_and_read(rows, new_folder(rows.sparkSession, "scratch"))
+    stored, _ = _as_scratch_table(rows)
+    return stored
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
@@ -53,11 +59,9 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     Spark cannot foresee that a selective join leaves few rows, and would begin to shuffle the
     large side of the next join before finding out. Beyond the limit, that join is shuffled.
     """
-    spark = rows.sparkSession
-    path = new_folder(spark, "scratch")
-    stored = _write_and_read(rows, path)
-    limit = int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
-    return F.broadcast(stored) if Folder(spark, path).size() <= limit else stored
+    stored, folder = _as_scratch_table(rows)
+    limit = int(rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
+    return F.broadcast(stored) if folder.size() <= limit else stored
 
 
 @contextmanager

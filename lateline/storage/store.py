@@ -94,34 +94,42 @@ class Store:
         yield Commit(self.path, number)
         self._markers.mark(f"{number}.compacted" if replaces_all else f"{number}.done")
 
-    def changes(self, table: Table) -> DataFrame:
-        """A table's rows as they were written, unmerged, each with the number of its `commit`."""
-        root = f"{self.path}/{table.name}"
-        schema = StructType.fromDDL(f"{table.schema}, commit bigint")
-        finished = {f"commit={number}" for number in self.commits()}
-        folders = [f"{root}/{name}" for name in Folder(self.spark, root).names() if name in finished]
-        if not folders:
-            return self.spark.createDataFrame([], schema).limit(0)
-        reader = self.spark.read.schema(schema).option("basePath", root)
-        return reader.parquet(*folders).select(*schema.names)
-
     def read(self, table: Table) -> DataFrame:
         """A table's present rows. Later commits do not alter the returned DataFrame."""
-        rows = self.changes(table)
-        if table.merge and len(self.commits()) > 1:
-            rows = table.merge(rows)
-        return rows.select(*StructType.fromDDL(table.schema).names)
+        return self._content(table, self.commits())
+
+    def read_all(self) -> dict[Table, DataFrame]:
+        """All tables as of one and the same commit, even while a job is writing."""
+        commits = self.commits()
+        return {table: self._content(table, commits) for table in self.tables}
 
     def compact(self) -> int:
         """Rewrite the content as one commit and return its number.
 
         No later reader needs the folders of lower commits, so a retention policy may expire them.
         """
-        content = {table: self.read(table) for table in self.tables}
         with self.commit(replaces_all=True) as commit:
-            commit.write_all(content)
+            commit.write_all(self.read_all())
         return commit.number
 
+    def _content(self, table: Table, commits: list[int]) -> DataFrame:
+        rows = self._changes(table, commits)
+        if table.merge and len(commits) > 1:
+            rows = table.merge(rows)
+        return rows.select(*StructType.fromDDL(table.schema).names)
+
+    def _changes(self, table: Table, commits: list[int]) -> DataFrame:
+        """A table's rows as some commits wrote them, each with the number of its `commit`."""
+        root = f"{self.path}/{table.name}"
+        schema = StructType.fromDDL(f"{table.schema}, commit bigint")
+        finished = {f"commit={number}" for number in commits}
+        written = Folder(self.spark, root).names()
+        folders = [f"{root}/{name}" for name in written if name in finished]
+        if not folders:
+            return self.spark.createDataFrame([], schema).limit(0)
+        reader = self.spark.read.schema(schema).option("basePath", root)
+        return reader.parquet(*folders).select(*schema.names)
+
     def _marked(self) -> list[tuple[int, str]]:
         markers = (name.partition(".") for name in self._markers.names())
         return sorted((int(number), state) for number, _, state in markers if number.isdigit())

@@ -61,6 +61,10 @@ def _as_tables(timetable: Timetable) -> dict[Table, DataFrame]:
     return {TIMETABLE[name]: rows for name, rows in timetable.by_name().items()}
 
 
+def _as_timetable(tables: dict[Table, DataFrame]) -> Timetable:
+    return Timetable.build(lambda name: tables[TIMETABLE[name]])
+
+
 class TimetableStore(Store):
     """The current edition of every feed.
 
@@ -73,21 +77,22 @@ class TimetableStore(Store):
         """Per feed, the archive that its rows come from and that archive's size."""
         return self.read(FEEDS)
 
-    def timetable(self) -> Timetable:
-        """The current rows of all feeds. `src_pos` orders the rows within a feed."""
-        return Timetable.build(lambda name: self.read(TIMETABLE[name]))
+    def editions(self) -> Editions:
+        """The current editions of all feeds. `src_pos` orders the rows within a feed."""
+        tables = self.read_all()
+        return Editions(tables[FEEDS], _as_timetable(tables))
 
     def replace(self, editions: Editions) -> None:
         """Put editions in the place of whatever their feeds had."""
         with self.commit() as commit:
             commit.write_all({FEEDS: editions.feeds, **_as_tables(editions.timetable)})
 
-    def read(self, table: Table) -> DataFrame:
+    def _content(self, table: Table, commits: list[int]) -> DataFrame:
         """A feed's rows are those of the last commit that names it, even if that wrote none."""
-        if table is FEEDS or len(self.commits()) <= 1:
-            return super().read(table)
-        latest = self.changes(FEEDS).groupBy("feed_id").agg(F.max("commit").alias("commit"))
-        rows = self.changes(table)
+        if table is FEEDS or len(commits) <= 1:
+            return super()._content(table, commits)
+        rows, named = self._changes(table, commits), self._changes(FEEDS, commits)
+        latest = named.groupBy("feed_id").agg(F.max("commit").alias("commit"))
         current = splittable_join(rows, latest, ["feed_id", "commit"], "left_semi")
         return current.select(*rows.columns).drop("commit")
 
@@ -107,7 +112,7 @@ class ArchiveStore(Store):
 
     def timetable(self) -> Timetable:
         """The records of all usable archives. `src_pos` numbers them within archive and file."""
-        return Timetable.build(lambda name: self.read(TIMETABLE[name]))
+        return _as_timetable(self.read_all())
 
     def add(self, verdicts: DataFrame, records: Timetable) -> None:
         """Store the verdicts on further archives, and the records of the usable ones."""

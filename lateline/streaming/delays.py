@@ -8,9 +8,11 @@ from lateline.analytics.observations import RUN, RUN_STATION, forecasts
 from lateline.functions.delays import LATE_S, is_late
 from lateline.functions.times import seconds_between, slot_start
 from lateline.operators.updates import NEWS_ORDER, UPDATE_KEY, aligned_updates, board_updates
+from lateline.scaling.crowding import crowded_groups, distinct_for_groups
 from lateline.scaling.groups import first_per_group, last_per_group
 from lateline.scaling.joins import among_values_of, splittable_join, union_all
 from lateline.scaling.periods import as_periods, merge_periods
+from lateline.scaling.series import Series
 from lateline.sources.tables import Timetable
 from lateline.storage.scratch import broadcast_if_small
 from lateline.storage.store import Table, upsert_by
@@ -94,11 +96,14 @@ NOTICES = Table(
 
 def all_clear_notices(readings: DataFrame) -> DataFrame:
     """Per run and station, its first late reading and the first punctual one soon after."""
-    onsets = readings.where("late").groupBy(*RUN_STATION).agg(F.min("captured_at").alias("late_at"))
+    crowded = crowded_groups(readings, RUN_STATION)
+    distinct = distinct_for_groups(readings, RUN_STATION, crowded)
     waited_s = seconds_between("late_at", "captured_at")
     clears = ~F.col("late") & (waited_s > 0) & (waited_s <= ALL_CLEAR_WITHIN_S)
     return (
-        splittable_join(readings, onsets, RUN_STATION)
+        Series(RUN_STATION, ["captured_at"], crowded)
+        .with_running(distinct, "late_at", F.min, F.when(F.col("late"), F.col("captured_at")))
+        .where(F.isnotnull("late_at"))
         .groupBy(*RUN_STATION, "late_at")
         .agg(F.min(F.when(clears, F.col("captured_at"))).alias("cleared_at"))
     )
@@ -168,19 +173,17 @@ class LineWindows(StreamJob):
             commit.write(LINE_WINDOWS, self._windows(commit.write(COUNTED_UPDATES, fresh)))
 
     def _windows(self, updates: DataFrame) -> DataFrame:
-        """Sum up each quarter hour first, so that only the sums are copied into four windows."""
-        quarters = (
-            updates.join(self.lines, "trip_id")
-            .groupBy("line_name", slot_start("captured_at", SLIDE_S).alias("quarter"))
-            .agg(
-                F.count("*").alias("n_updates"),
-                F.count_if(is_late("arrival_delay")).alias("n_late"),
-                F.sum("arrival_delay").alias("total_delay_s"),
-                F.max("arrival_delay").alias("max_delay_s"),
-            )
+        """Sum up each trip's quarter hours first, so that only sums are joined and windowed."""
+        quarter = slot_start("captured_at", SLIDE_S).alias("quarter")
+        quarters = updates.groupBy("trip_id", quarter).agg(
+            F.count("*").alias("n_updates"),
+            F.count_if(is_late("arrival_delay")).alias("n_late"),
+            F.sum("arrival_delay").alias("total_delay_s"),
+            F.max("arrival_delay").alias("max_delay_s"),
         )
-        window = F.window("quarter", f"{WINDOW_S} seconds", f"{SLIDE_S} seconds")
-        return _merge_windows(quarters.withColumn("window_start", window["start"]))
+        start = F.window("quarter", f"{WINDOW_S} seconds", f"{SLIDE_S} seconds")["start"]
+        on_lines = quarters.join(self.lines, "trip_id")
+        return _merge_windows(on_lines.withColumn("window_start", start))
 
     def result(self) -> DataFrame:
         """The figures of every window and line so far, those still open included."""

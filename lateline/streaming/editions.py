@@ -8,11 +8,12 @@ from lateline.streaming.job import StreamJob
 
 
 class TimetableEditions(StreamJob, TimetableStore):
-    """Keeps the records of each feed's newest usable archive loaded, in whatever order they come."""
+    """Keeps each feed's newest usable archive loaded, in whatever order the archives come."""
 
     def absorb(self, batch: DataFrame) -> None:
         load_newer_editions(batch, self)
 
     def result(self) -> DataFrame:
         """Per feed, the archive that is loaded and its numbers of records."""
-        return feed_summary(self).select("feed_id", "archive_id", "fetched_at", *ROW_COUNTS)
+        summary = feed_summary(self.editions())
+        return summary.select("feed_id", "archive_id", "fetched_at", *ROW_COUNTS)

@@ -41,7 +41,7 @@ def frame(spark: SparkSession, ddl: str, rows: Sequence[tuple]) -> DataFrame:
 
 
 def arrow_table(name: str, rows: Sequence[dict]) -> pa.Table:
-    """An input table. Rows get their place as `src_pos` and a feed; other columns default to null."""
+    """An input table. Rows get a feed and their place as `src_pos`; other columns may be absent."""
     filled = [{"src_pos": place, "feed_id": "feed", **row} for place, row in enumerate(rows)]
     return pa.Table.from_pylist(filled, arrow_schema(TABLE_SCHEMAS[name]))
 

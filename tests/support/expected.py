@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from lateline.plans import sql
 from tests.support import plain_archives, plain_network, plain_polls
-from tests.support.compare import assert_matches_sql, assert_same_rows, run_sql
+from tests.support.compare import assert_matches_sql, assert_same_rows, rows_of, run_sql
 
 ERROR_PREFIX = "❌ Error fetching real-time data: "
 
@@ -66,7 +66,7 @@ def assert_right_result(result: DataFrame, name: str, data_dir: str) -> None:
         return
     table = result.toArrow()
     if name == "json_payload":
-        posted = [(*key, json.loads(text)["content"]) for *key, text in zip(*table.to_pydict().values())]
+        posted = [(*key, json.loads(text)["content"]) for *key, text in rows_of(table)]
         assert_same_rows(posted, run_sql("delay_messages", data_dir).drop_columns("n_trips"))
         return
     last = table.column_names[-1]

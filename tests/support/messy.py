@@ -13,10 +13,10 @@ from tests.support import wire
 from tests.support.builders import add_file, clock, csv_text, download, response, watch, zipped
 
 # The last two sort one way by code point and the other way in UTF-16.
-STATIONS = ["001", "002", "003", "004", "005", "06", "", "～", "\U0001f686"]
-TRIPS = [*(f"T{n}" for n in range(1, 13)), "9", "10", "", "～", "\U0001f686"]
+STATIONS = ["001", "002", "003", "004", "005", "06", "", "\uff5e", "\U0001f686"]
+TRIPS = [*(f"T{n}" for n in range(1, 13)), "9", "10", "", "\uff5e", "\U0001f686"]
 ROUTES = ["R1", "R2", "R3", "R4", "R5"]
-NAMES = ["Alpha", "Bravo", "Céleste", "Céleste", 'Off, "Line"', "Two\nlines", "NA", "%s {}"]
+NAMES = ["Alpha", "Bravo", "Céleste", "Ce\u0301leste", 'Off, "Line"', "Two\nlines", "NA", "%s {}"]
 LONG_NAME = "🚉 Far" * 450
 BAD_TIMES = [None, "", " 07:00:00", "07:00:00\n", "7:60:00", "07:00", "100:00:00", "٠٧:00:00"]
 ODD_TIMES = ["7:5:9", "23:59:59", "24:00:00", "99:59:59", "02:30:00", "0:0:0"]
@@ -24,6 +24,8 @@ ODD_SEQUENCES = [None, "", "02", "2", "-1", "1.0", "999999999", "1234567890", "3
 BAD_DATES = [None, "", "2024-03-25", "20240230", "00000101", "2024325", "20240325 ", "a/b=c%"]
 DELAYS = [0, 0, 0, 30, -30, -61, 60, 119, 120, 120, 180, 300, 300, 600]
 EXTREME_DELAYS = [3600, 3601, -3600, 86400, 2**31 - 1, -(2**31)]
+# Instants next to both changes of the clocks, and the limits of a credible time.
+EPOCH_SECONDS = [0, 1, 1711848600, 1729989000, 4 * 10**9, 4 * 10**9 + 1, 2**62, -5]
 # Days around the last training day, the start of summer time, and its end.
 DAYS = [datetime(2024, 3, day, tzinfo=UTC) for day in (11, 17, 18, 24, 25, 26, 27, 31)]
 DAYS.append(datetime(2024, 10, 27, tzinfo=UTC))
@@ -109,7 +111,7 @@ class Messy:
 
     def event(self) -> dict | None:
         delay = self.mostly(self.pick(DELAYS), [None, None, None, *EXTREME_DELAYS], 0.12)
-        time = self.mostly(None, [0, 1, 1711848600, 1729989000, 4 * 10**9, 4 * 10**9 + 1, 2**62, -5])
+        time = self.mostly(None, EPOCH_SECONDS)
         return self.mostly({"delay": delay, "time": time}, [None])
 
     def entity(self, at: datetime) -> dict:
@@ -177,8 +179,10 @@ class Messy:
             columns = self.random.sample([*needed, "extra"], len(needed) + 1)
             ending = self.pick(["\n", "\r\n"])
             quoting = self.pick([csv.QUOTE_MINIMAL, csv.QUOTE_ALL])
-            text = csv_text(columns, self.mostly(rows, [[]], 0.05), lineterminator=ending, quoting=quoting)
-            files[f"{name}.txt"] = self.pick(["", "﻿"]) + text + self.pick(["", ending, "short"])
+            rows = self.mostly(rows, [[]], 0.05)
+            text = csv_text(columns, rows, lineterminator=ending, quoting=quoting)
+            byte_order_mark = self.pick(["", "\ufeff"])
+            files[f"{name}.txt"] = byte_order_mark + text + self.pick(["", ending, "short"])
         broken = [
             None,
             b"<html>",

@@ -110,7 +110,8 @@ def snapshot_status(data_dir):
             key, updates = (watch["watch_id"], poll["snapshot_id"]), poll["updates"]
             delayed = {trip_of(u) for u in _late(updates) if (key[0], station_of(u)) in watched}
             status = "delayed" if delayed else "no_delays" if updates else "no_updates"
-            outcome = ("error", None, None) if poll["failed"] else (status, len(updates), len(delayed))
+            counted = status, len(updates), len(delayed)
+            outcome = ("error", None, None) if poll["failed"] else counted
             yield *key, *outcome
 
 
@@ -127,7 +128,9 @@ def _alerts(data_dir: str, judged: list[dict], timetable: dict[str, list[dict]])
     for watch_id, snapshot_id, _, text in rows_of(run_sql("delay_messages", data_dir, **replaced)):
         yield watch_id, snapshot_id, "delay", text
     for watch in read_rows(data_dir, "line_watches"):
-        yield from ((watch["watch_id"], p["snapshot_id"], "error", None) for p in judged if p["failed"])
+        for poll in judged:
+            if poll["failed"]:
+                yield watch["watch_id"], poll["snapshot_id"], "error", None
 
 
 def delay_alerts(data_dir):

@@ -23,7 +23,7 @@ def check(spark, function, kind: str, expected: dict) -> None:
     assert apply(spark, function, kind, expected) == expected
 
 
-@pytest.fixture(params=[("UTC", True), ("Europe/Zurich", False), ("America/New_York", True)], ids=str)
+@pytest.fixture(params=[("UTC", True), ("Europe/Zurich", False), ("America/New_York", True)])
 def any_session(request, settings):
     zone, ansi = request.param
     with settings({"spark.sql.session.timeZone": zone, "spark.sql.ansi.enabled": ansi}):
@@ -40,7 +40,8 @@ def test_trip_is_the_text_after_the_last_colon(spark):
 
 def test_sequence_is_one_to_nine_digits(spark):
     invalid = dict.fromkeys(["", "-1", "+1", " 1", "1\n", "1.0", "1234567890", "٣", None])
-    check(spark, ids.sequence_number, "string", {"0": 0, "007": 7, "999999999": 999999999} | invalid)
+    valid = {"0": 0, "007": 7, "999999999": 999999999}
+    check(spark, ids.sequence_number, "string", valid | invalid)
 
 
 def test_minutes_are_the_floor(spark):
@@ -88,7 +89,7 @@ def test_start_date_must_name_a_calendar_day(spark):
 def test_payload_carries_any_text(spark):
     messages = ["", 'a "b"\\\n\t\x00', "🚄 Céleste"]
     payloads = apply(spark, text.json_payload, "string", messages)
-    assert [json.loads(payloads[message]) for message in messages] == [{"content": m} for m in messages]
+    assert all(json.loads(payloads[message]) == {"content": message} for message in messages)
 
 
 def test_templates_do_not_interpret_their_values(spark):

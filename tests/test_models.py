@@ -44,7 +44,8 @@ def with_delays_changed(stop_updates, condition):
 
 def test_predictions_beat_the_first_forecast(spark, sample_dir):
     found = models.predict_final_delay(spark, sample_dir).toPandas()
-    assert_same_rows(found.drop(columns="predicted_s").values.tolist(), expected_examples(sample_dir))
+    examples = found.drop(columns="predicted_s").values.tolist()
+    assert_same_rows(examples, expected_examples(sample_dir))
     before = root_mean_square(found.first_delay_s - found.final_delay_s)
     assert root_mean_square(found.predicted_s - found.final_delay_s) < 0.9 * before
 
@@ -148,7 +149,8 @@ def test_planted_incident_is_found_and_everyday_lateness_is_not(spark, tmp_path)
         ),
     )
     found = models.disruption_detection(spark, data_dir)
-    shown = found.select("line_name", "incident_no", "started_at", "ended_at", "station_id", "n_arrivals")
+    incident = ["line_name", "incident_no", "started_at", "ended_at"]
+    shown = found.select(*incident, "station_id", "n_arrivals")
     assert_same_rows(shown, [("calm", 1, minute(30 * 60), minute(32 * 60), s, 8) for s in "BC"])
 
 

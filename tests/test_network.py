@@ -50,9 +50,10 @@ def test_change_takes_three_minutes_and_no_ride_goes_back_in_time(spark):
         *calls("first", ("A", SEVEN), ("B", SEVEN + 10), ("C", SEVEN + 11)),
         *calls("too tight", ("B", SEVEN + 12), ("missed", SEVEN + 20)),
         *calls("just right", ("B", SEVEN + 13), ("caught", SEVEN + 20)),
-        *calls("backwards", ("B", SEVEN + 50), ("past", SEVEN + 20), ("C", SEVEN + 30), ("D", SEVEN + 40)),
+        *calls("backwards", *zip(["B", "past", "C", "D"], (SEVEN + m for m in (50, 20, 30, 40)))),
     ]
-    found = reach.earliest_arrivals(from_station(spark, "A"), table(spark, "stop_times", stop_times))
+    timetable = table(spark, "stop_times", stop_times)
+    found = reach.earliest_arrivals(from_station(spark, "A"), timetable)
     minutes = {"A": 0, "B": 10, "C": 11, "caught": 20, "D": 40}
     assert_same_rows(found, [(1, station, (SEVEN + m) * 60) for station, m in minutes.items()])
 
@@ -133,8 +134,9 @@ def test_tight_change_is_avoided_after_a_trip_that_is_often_late(
             *calls("last", ("B", SEVEN + 60), ("C", SEVEN + 70)),
         ],
         stop_updates=numbered(
-            [update("feeder", "B", 400 * (day < n_late_days), minute(1440 * day)) for day in range(20)]
+            [update("feeder", "B", 400 * (d < n_late_days), minute(1440 * d)) for d in range(20)]
         ),
     )
     change = network.delay_aware_journeys(spark, data_dir).where("leg_no = 2")
-    assert rows_of(change.select("trip_id", "p_catch", "fallback_trip_id")) == [(onward, p_catch, fallback)]
+    shown = change.select("trip_id", "p_catch", "fallback_trip_id")
+    assert rows_of(shown) == [(onward, p_catch, fallback)]

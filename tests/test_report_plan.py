@@ -15,7 +15,8 @@ from tests.support.plans import plan
 
 def test_scans_read_only_the_columns_that_the_report_needs(spark, settings, tiny_dir):
     with settings({"spark.sql.maxMetadataStringLength": 1000}):
-        scanned = " ".join(re.findall("ReadSchema: .*", plan(reporting.delay_report(spark, tiny_dir))))
+        text = plan(reporting.delay_report(spark, tiny_dir))
+        scanned = " ".join(re.findall("ReadSchema: .*", text))
     assert "arrival:struct<delay:int>" in scanned
     assert not re.search("departure|feed_id|start_date|stop_sequence|time:bigint", scanned)
 
@@ -34,11 +35,13 @@ def test_copies_and_partitioning_change_nothing(spark, tiny_dir):
     more_stops = stops.union(stops.withColumn("src_pos", F.col("src_pos") + 10**6))
     updates = inputs.updates.union(inputs.updates).repartition(13)
     watched = watched_updates(updates, watched_stations(more_stops, inputs.watches))
-    assert_same_rows(delay_report(watched, inputs.lines.schedule), run_sql("delay_report", tiny_dir))
+    found = delay_report(watched, inputs.lines.schedule)
+    assert_same_rows(found, run_sql("delay_report", tiny_dir))
 
 
 def test_report_of_all_snapshots_is_the_union_of_partial_reports(spark, tiny_dir):
     inputs = Inputs(spark, tiny_dir)
     early = F.hour("captured_at") < 7
-    first, second = (delay_report(inputs.watched.where(c), inputs.lines.schedule) for c in (early, ~early))
+    halves = inputs.watched.where(early), inputs.watched.where(~early)
+    first, second = (delay_report(half, inputs.lines.schedule) for half in halves)
     assert_same_rows(first.union(second), run_sql("delay_report", tiny_dir))

@@ -1,7 +1,6 @@
 """The building blocks for hot keys give the results of the plain operations that they replace."""
 
 import random
-from collections import defaultdict
 from itertools import product
 
 import pytest
@@ -90,7 +89,8 @@ def test_pruning_never_drops_a_row_that_the_batch_names(spark, monkeypatch):
 
 def test_percentiles_lie_at_the_ceiling_of_their_rank(spark):
     sizes = (1, 2, 10, 11, 20, 21)
-    histogram = frame(spark, "n int, rank int, c int", [(n, r + 1, 1) for n in sizes for r in range(n)])
+    ranks = [(n, rank, 1) for n in sizes for rank in range(1, n + 1)]
+    histogram = frame(spark, "n int, rank int, c int", ranks)
     marked = with_percentile_marks(histogram, ["n"], "rank", "c", {"p50": 50, "p95": 95})
     found = marked.groupBy("n").agg(F.min("p50"), F.min("p95"))
     expected = [(1, 1, 1), (2, 1, 2), (10, 5, 10), (11, 6, 11), (20, 10, 19), (21, 11, 20)]

@@ -54,7 +54,7 @@ def unpacked_stops(spark, text: str):
 
 def test_archive_values_come_back_unchanged(spark):
     stops = stops_named([*AWKWARD_NAMES, *BROKEN_NAMES, "long" * 100_000, None])
-    text = "﻿" + csv_text(["extra", "stop_name", "stop_id"], stops)
+    text = "\ufeff" + csv_text(["extra", "stop_name", "stop_id"], stops)
     assert_same_rows(unpacked_stops(spark, text), as_records(stops))
 
 
@@ -90,7 +90,8 @@ def damaged_copies(body: bytes, n: int) -> list[bytes]:
     copies = [bytearray(body) for _ in range(n)]
     for copy in copies:
         for _ in range(chance.randint(1, 3)):
-            copy[chance.randrange(len(body))] = chance.choice([0, 1, 12, 14, 255, chance.randrange(256)])
+            wrong = chance.choice([0, 1, 12, 14, 255, chance.randrange(256)])
+            copy[chance.randrange(len(body))] = wrong
     return [*map(bytes, copies), *(body[:size] for size in range(len(body)))]
 
 
@@ -115,7 +116,8 @@ def test_message_written_out_byte_by_byte(spark):
     body = bytes.fromhex("1210 1a0e 0a03 0a0154 1207 1202 0878 220153")
     (row,) = dicts_of(realtime.decode_snapshots(responses_of(spark, body)))
     update = {"stop_id": "S", "arrival": {"delay": 120}, "departure": None}
-    assert row["entity"] == [{"trip_update": {"trip": {"trip_id": "T"}, "stop_time_update": [update]}}]
+    sent = {"trip": {"trip_id": "T"}, "stop_time_update": [update]}
+    assert row["entity"] == [{"trip_update": sent}]
 
 
 def test_absent_fields_are_told_from_zero(spark):
@@ -146,7 +148,7 @@ def extract(folder, contents: dict[str, str | None]) -> str:
 @pytest.mark.parametrize("names", [AWKWARD_NAMES, AWKWARD_NAMES + BROKEN_NAMES], ids=len)
 def test_csv_keeps_values_and_order_across_splits(spark, settings, tmp_path, names, ending):
     stops = stops_named([*names, None] * 500)
-    text = "﻿" + csv_text(["stop_name", "extra", "stop_id"], stops, lineterminator=ending)
+    text = "\ufeff" + csv_text(["stop_name", "extra", "stop_id"], stops, lineterminator=ending)
     with settings({"spark.sql.files.maxPartitionBytes": 3001}):
         timetable = scan_timetable(spark, extract(tmp_path, {"stops.txt": text}))
     assert_same_rows(timetable.stops, as_records(stops))
@@ -207,7 +209,7 @@ def test_csv_lines_are_joined_like_a_sequential_reader_would(spark, settings, tm
         text = "".join(chance.choices('a",\n', k=chance.randint(0, 5)))
         return chance.choice(['"' + text.replace('"', '""') + '"', "plain", "", '5"', 'a "b" c'])
 
-    records = (",".join(field() for _ in range(3)) + "\n" * chance.randint(1, 2) for _ in range(2000))
+    records = (f"{field()},{field()},{field()}" + "\n" * chance.randint(1, 2) for _ in range(2000))
     text = "stop_id,extra,stop_name\n" + "".join(records)
     _, *read = filter(None, csv.reader(io.StringIO(text)))
     with settings({"spark.sql.files.maxPartitionBytes": 2001}):

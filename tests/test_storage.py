@@ -14,7 +14,7 @@ from lateline.storage.store import Store, Table, upsert_by
 from lateline.storage.timetables import ArchiveStore, TimetableStore
 from tests.support import plain_archives
 from tests.support.builders import download, frame, minute, table, timetable_files, zipped
-from tests.support.compare import assert_same_rows, rows_of
+from tests.support.compare import assert_same_rows, dicts_of, rows_of
 from tests.support.expected import assert_right_result
 from tests.support.plans import plan
 from tests.support.stops import Stopped, stop_at_commit
@@ -60,7 +60,7 @@ def test_compaction_keeps_the_content(spark, tmp_path):
     ("name", "n_commits"),
     [("delay_alerts", 1), ("ingest_archives", 1), ("refresh_and_alert", 2)],
 )
-def test_job_recovers_from_stops_and_a_rerun_adds_nothing(spark, messy_dir, tmp_path, name, n_commits):
+def test_job_survives_stops_and_a_rerun_adds_nothing(spark, messy_dir, tmp_path, name, n_commits):
     for number in range(1, n_commits + 1):
         with pytest.raises(Stopped), stop_at_commit(number):
             JOBS[name](spark, messy_dir, str(tmp_path))
@@ -92,7 +92,7 @@ def test_refresh_follows_a_feed_through_its_downloads(spark, tmp_path):
     def refresh(number, body, force=False):
         downloads = table(spark, "feed_archives", [download(number, body, minute(number))])
         ((_, status),) = rows_of(editions.refresh_timetable(downloads, store, force=force))
-        return status, [name for (name,) in rows_of(store.timetable().stops.select("stop_name"))]
+        return status, [stop["stop_name"] for stop in dicts_of(store.editions().timetable.stops)]
 
     assert len(edition("Alpha")) == len(edition("Bravo"))
     assert refresh(1, edition("Alpha")) == ("loaded", ["Alpha"])
@@ -127,8 +127,9 @@ def test_storing_by_day_replaces_only_the_days_written(spark, tmp_path):
     def store(*rows):
         return history.store_by_day(frame(spark, "start_date string, n int", rows), str(tmp_path))
 
-    store(("01", 1), ("02", 2), ("", 3))
-    assert_same_rows(store(("02", 4), ("", 5)), [("01", 1), ("02", 4), ("", 5)])
+    odd = "🚄/" * 200
+    store(("01", 1), ("02", 2), ("", 3), (odd, 6))
+    assert_same_rows(store(("02", 4), ("", 5)), [("01", 1), ("02", 4), ("", 5), (odd, 6)])
     assert (tmp_path / "start_date=01").is_dir()
 
 

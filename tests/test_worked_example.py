@@ -121,7 +121,7 @@ def example_dir(spark, tmp_path_factory) -> str:
         ],
         rt_responses=[builders.response(number, content) for number, content in enumerate(bodies)],
         stop_updates=[
-            builders.response(snapshot_id, None, trip_id=trip_id, entity_pos=i, update_pos=j, **sent)
+            builders.response(snapshot_id, None, trip_id=trip_id, entity_pos=i, update_pos=j) | sent
             for snapshot_id in (DELAYED, DELAYED_AGAIN)
             for i, trip_id in enumerate(SENT)
             for j, sent in enumerate(sent_updates(trip_id))
@@ -139,7 +139,7 @@ def test_board_has_a_row_per_platform_and_call(spark, example_dir):
 
 
 def test_report_judges_each_snapshot_alone(spark, example_dir):
-    expected = [(1, snapshot_id, *row) for snapshot_id in (DELAYED, DELAYED_AGAIN) for row in REPORT]
+    expected = [(1, snapshot, *row) for snapshot in (DELAYED, DELAYED_AGAIN) for row in REPORT]
     assert_same_rows(reporting.delay_report(spark, example_dir), expected)
 
 
@@ -167,7 +167,8 @@ def test_times_are_placed_on_the_date_in_the_given_zone(spark, example_dir):
     inputs = Inputs(spark, example_dir)
     lines = schedule.WatchedLines.of(inputs.timetable, inputs.watches)
     updates = board_updates(inputs.stop_updates, zone="Pacific/Honolulu")
-    rows = dicts_of(board.live_board(board.watched_updates(updates, lines.stations), lines.schedule))
+    watched = board.watched_updates(updates, lines.stations)
+    rows = dicts_of(board.live_board(watched, lines.schedule))
     days = {row["scheduled_arrival"].date() for row in rows if row["scheduled_arrival"]}
     assert days == {date(2024, 1, 14)}
 
