@@ -34,6 +34,12 @@ def trip_lines(timetable: Timetable) -> DataFrame:
     return named.select("trip_id", "line_name")
 
 
+def station_names(stops: DataFrame) -> DataFrame:
+    """The `stop_name` of each station: that of its first row with one."""
+    named = stops.where(F.isnotnull("stop_name")).withColumn("station_id", station_id("stop_id"))
+    return first_per_group(named, ["station_id"], ["src_pos"], ["stop_name"])
+
+
 def parsed_calls(stop_times: DataFrame) -> DataFrame:
     """The calls that name a trip and a stop, with sequence and times as numbers or null."""
     return stop_times.where(F.isnotnull("trip_id") & F.isnotnull("stop_id")).select(

@@ -3,18 +3,12 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lateline.analytics.lookups import TRIP_STATION, first_calls, trip_lines
+from lateline.analytics.lookups import TRIP_STATION, first_calls, station_names, trip_lines
 from lateline.analytics.observations import RUN, RUN_STATION, forecasts, observations
 from lateline.functions.delays import is_late
-from lateline.functions.ids import station_id
 from lateline.functions.times import after_midnight, calendar_date
 from lateline.operators.updates import NEWS_ORDER
-from lateline.scaling.groups import (
-    first_per_group,
-    last_per_group,
-    top_per_group,
-    with_percentile_marks,
-)
+from lateline.scaling.groups import last_per_group, top_per_group, with_percentile_marks
 from lateline.scaling.joins import splittable_join
 from lateline.sources.tables import Timetable
 
@@ -53,9 +47,7 @@ def station_punctuality(stop_updates: DataFrame, stops: DataFrame) -> DataFrame:
         (total_delay / F.sum("n_obs")).alias("mean_delay_s"),
         *(F.min(name).alias(name) for name in percents),
     )
-    named = stops.where(F.isnotnull("stop_name")).withColumn("station_id", station_id("stop_id"))
-    names = first_per_group(named, ["station_id"], ["src_pos"], ["stop_name"])
-    return figures.join(names, "station_id", "left").select(
+    return figures.join(station_names(stops), "station_id", "left").select(
         "station_id", "stop_name", "n_obs", "n_late", _late_share(), "mean_delay_s", *percents
     )
 

@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# The default split. Set it to the day after the history that a model may learn from.
 FIRST_SCORED_DAY = date(2024, 3, 26)
 
 

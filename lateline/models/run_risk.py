@@ -18,7 +18,10 @@ from lateline.storage.scratch import broadcast_if_small, materialize
 MIN_RUNS = 20
 # The groups whose past late share is a feature, and how many average runs temper each share.
 TRACK_RECORDS = {"trip_id": 5, "route_id": 10, "feed_id": 20}
+# The same for the late share of a whole day.
 DAY_PRIOR = 50
+# The ridge penalty weighs as much as this many runs, so it fades as the history grows.
+PENALTY = 10.0
 # The hours in which a departure counts as one in the rush hour.
 RUSH_HOURS = (6, 7, 8, 16, 17, 18)
 
@@ -111,6 +114,6 @@ def late_run_risk(
         known = known.join(record, [group, "service_date"], "left")
     runs = materialize(known).withColumn("features", _features())
     training = runs.where(is_training).withColumn("label", F.col("was_late").cast("double"))
-    model = LogisticRegression(regParam=10 / n_runs, tol=1e-4).fit(training)
+    model = LogisticRegression(regParam=PENALTY / n_runs, tol=1e-4).fit(training)
     p_late = vector_to_array("probability")[1].alias("p_late")
     return model.transform(runs.where(~is_training)).select(*RUN, "was_late", p_late)

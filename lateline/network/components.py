@@ -15,11 +15,11 @@ def _simple_links(pairs: DataFrame, a: str, b: str) -> DataFrame:
     return pairs.where(F.col(a) != F.col(b)).select(*ends).distinct()
 
 
-def _elect_leaders(links: DataFrame, seed: int) -> DataFrame:
+def _elect_leaders(links: DataFrame) -> DataFrame:
     """Give each linked `node` the `label` of whichever of it and its neighbours hashes lowest."""
 
     def ticket(node: str) -> Column:
-        return F.struct(F.xxhash64(node, F.lit(seed)).alias("draw"), F.col(node).alias("node"))
+        return F.struct(F.xxhash64(node).alias("draw"), F.col(node).alias("node"))
 
     both_ways = links.select(F.stack(F.lit(2), "a", "b", "b", "a").alias("node", "neighbour"))
     winner = F.min(F.least(ticket("node"), ticket("neighbour")))
@@ -29,12 +29,13 @@ def _elect_leaders(links: DataFrame, seed: int) -> DataFrame:
 def component_labels(nodes: DataFrame, links: DataFrame) -> DataFrame:
     """A `label` for each `node`, equal for exactly those that a chain of links joins.
 
-    This is randomised contraction (Bögeholz, Brand and Todor, 2020): nodes with the same leader
-    merge, which shrinks the graph by a constant factor per step, even if it is one long chain.
+    Nodes with the same leader merge, as in Bögeholz, Brand and Todor (2020). Hashing scatters the
+    leaders, so even one long chain shrinks by a constant factor per step. A merged node keeps its
+    leader's low hash, so a hub soon wins over all its neighbours at once.
     """
     merges = []
     while not (links := materialize(links)).isEmpty():
-        leaders = materialize(_elect_leaders(links, seed=len(merges)))
+        leaders = materialize(_elect_leaders(links))
         merges.append(leaders)
         for end in ("a", "b"):
             links = links.join(leaders.toDF(end, f"{end}_label"), end)

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lateline.sources.schemas import TABLE_SCHEMAS
+from lateline.sources.tables import file_stream
 
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 # The keys of a watch's JSON file.
@@ -16,7 +17,7 @@ _WATCH_FILE = "LINE_NAME string, LINE_STOPS array<string>"
 
 
 def _feed_files(spark: SparkSession, folder: str, streaming: bool) -> DataFrame:
-    reader = spark.readStream if streaming else spark.read
+    reader = file_stream(spark) if streaming else spark.read
     files = reader.format("binaryFile").schema(_BINARY_FILE).load(f"{folder}/*")
     feed_and_name = F.substring_index("path", "/", -2)
     return files.withColumns(

@@ -7,10 +7,19 @@ from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from lateline.scaling.joins import union_all
 from lateline.sources.schemas import NEEDED_COLUMNS, TABLE_SCHEMAS
 
+# A stream works off a backlog in batches of this size, so that a stop costs only one of them.
+BYTES_PER_BATCH = 256 * 1024**3
+
+
+def file_stream(spark: SparkSession, bytes_per_batch: int = BYTES_PER_BATCH) -> DataStreamReader:
+    """A reader of arriving files that, unlike Spark's default, skips none for being too old."""
+    return spark.readStream.options(maxBytesPerTrigger=bytes_per_batch, maxFileAge="36500d")
+
 
 @dataclass(frozen=True)
 class Timetable:
@@ -54,11 +63,9 @@ class Tables:
         reader = self.spark.read.schema(TABLE_SCHEMAS[name])
         return reader.parquet(f"{self.data_dir}/{name}.parquet")
 
-    def stream(self, name: str, max_bytes_per_batch: int | None = None) -> DataFrame:
+    def stream(self, name: str, bytes_per_batch: int = BYTES_PER_BATCH) -> DataFrame:
         """One table as a stream: its present files, then each file that is added."""
-        reader = self.spark.readStream.schema(TABLE_SCHEMAS[name])
-        if max_bytes_per_batch:
-            reader = reader.option("maxBytesPerTrigger", max_bytes_per_batch)
+        reader = file_stream(self.spark, bytes_per_batch).schema(TABLE_SCHEMAS[name])
         # A plain path would have to be a folder; this one-name pattern also matches a file.
         return reader.parquet(f"{self.data_dir}/{{{name}.parquet}}")
 

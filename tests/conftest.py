@@ -12,11 +12,7 @@ from tests.support.messy import write_messy_tables
 
 @pytest.fixture(scope="session")
 def spark():
-    for_small_data = {
-        "spark.sql.shuffle.partitions": "8",
-        "spark.sql.codegen.cache.maxEntries": "5000",
-        "spark.ui.showConsoleProgress": "false",
-    }
+    for_small_data = {"spark.sql.shuffle.partitions": "8", "spark.ui.showConsoleProgress": "false"}
     session = build_session("lateline-tests", "local[*]", for_small_data)
     session.sparkContext.setLogLevel("ERROR")
     return session

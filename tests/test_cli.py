@@ -1,6 +1,7 @@
 """The command line, and the reporter on plain files."""
 
 import json
+import os
 from datetime import date
 
 import pytest
@@ -9,7 +10,7 @@ from lateline import cli
 from lateline.reporter import Reporter
 from lateline.sources import files
 from lateline.storage.outbox import Outbox
-from tests.support.builders import calls, entity, message, timetable_files, zipped
+from tests.support.builders import MORNING, calls, entity, message, timetable_files, zipped
 from tests.support.compare import assert_same_rows, run_sql
 
 
@@ -67,7 +68,7 @@ def test_each_run_on_files_adds_only_the_new_alerts(spark, polled):
     assert_same_rows(reports, [report_of(3), report_of(5)])
 
 
-def test_stream_takes_over_from_a_batch_run(spark, polled):
+def test_stream_takes_over_from_a_batch_run_and_accepts_old_files(spark, polled):
     reporter = Reporter(files.single_watch(spark, "S1", ["Alpha", "Bravo"]), str(polled / "out"))
     reporter.refresh(files.archive_files(spark, polled / "archives"))
     reporter.alert(files.response_files(spark, polled / "responses"))
@@ -75,3 +76,8 @@ def test_stream_takes_over_from_a_batch_run(spark, polled):
     arriving = files.response_files(spark, polled / "responses", streaming=True)
     reporter.follow(arriving).awaitTermination()
     assert_same_rows(reporter.outbox.alerts().select("report"), [report_of(3), report_of(5)])
+
+    (polled / "responses/rail/old.pb").write_bytes(message(entity("T", ("B", 420))))
+    os.utime(polled / "responses/rail/old.pb", (0, MORNING.timestamp()))
+    reporter.follow(arriving).awaitTermination()
+    assert_same_rows(reporter.outbox.alerts().select("report"), map(report_of, (3, 5, 7)))

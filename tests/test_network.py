@@ -1,13 +1,14 @@
 """The graph jobs on shapes that take many steps, and those whose result is not exact."""
 
 from collections import defaultdict
-from itertools import pairwise
-from math import prod
+from itertools import pairwise, zip_longest
+from math import inf, prod
 
 import pytest
 
-from lateline.network import chains, components, reach
+from lateline.network import chains, components, journeys, reach
 from lateline.plans import network
+from lateline.plans.inputs import Inputs
 from tests.support import plain_network
 from tests.support.builders import (
     calls,
@@ -114,6 +115,23 @@ def test_recommended_journeys_can_be_travelled(spark, request, folder):
             later = [r for r in others if r[1] > leg["departure_s"] and r[2] != leg["trip_id"]]
             fallback = tuple(leg[f"fallback_{c}"] for c in ("arrival_s", "departure_s", "trip_id"))
             assert fallback == min(later, default=(None, None, None))
+        for leg, following in zip_longest(legs, legs[1:], fillvalue={"departure_s": inf}):
+            arrives = leg["fallback_arrival_s"]
+            in_time = None if arrives is None else arrives + 180 <= following["departure_s"]
+            assert leg["fallback_recovers"] == in_time
+
+
+def test_journeys_hold_on_days_that_were_not_seen(spark, sample_dir):
+    inputs = Inputs(spark, sample_dir)
+    past = inputs.stop_updates.where("start_date < '20240326'")
+    legs = journeys.delay_aware_journeys(inputs.stations, inputs.timetable, past).toPandas()
+    in_order = legs.sort_values("leg_no").groupby(["watch_id", "destination_id"])
+    legs["needed_s"] = (in_order.departure_s.shift(-1) - 180).fillna(legs.reliable_arrival_s)
+    later = run_sql("observations", sample_dir).to_pandas().query("start_date >= '20240326'")
+    tried = legs.merge(later, left_on=["trip_id", "to_station"], right_on=["trip_id", "station_id"])
+    held = tried.arrival_s + tried.delay_s <= tried.needed_s
+    for outcomes in (held[tried.leg_no < tried.n_legs], held[tried.leg_no == tried.n_legs]):
+        assert len(outcomes) > 100 and outcomes.mean() >= 0.9
 
 
 @pytest.mark.parametrize(
