@@ -74,7 +74,8 @@ def approx_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_distinct_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate how many trips were reported, and reported late, per station and day."""
-    return sketches.approx_distinct_trips(Inputs(spark, data_dir).stop_updates)
+    inputs = Inputs(spark, data_dir)
+    return sketches.approx_distinct_trips(inputs.stop_updates, zone=inputs.zone)
 
 
 def frequent_late_stations(spark: SparkSession, data_dir: str, min_percent: int = 1) -> DataFrame:
@@ -96,4 +97,5 @@ def unmatched_realtime_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each feed's failed, empty, frozen and late-stored polls per day."""
-    return feed_quality.feed_health(Inputs(spark, data_dir).responses)
+    inputs = Inputs(spark, data_dir)
+    return feed_quality.feed_health(inputs.responses, inputs.zone)

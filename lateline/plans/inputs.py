@@ -4,6 +4,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame
 
+from lateline.functions.times import TIME_ZONE
 from lateline.operators.board import live_board, watched_updates
 from lateline.operators.schedule import WatchedLines, line_schedule, watched_stations
 from lateline.operators.updates import UPDATE_KEY, board_updates
@@ -12,10 +13,17 @@ from lateline.sources.realtime import decode_responses
 from lateline.sources.tables import Tables
 from lateline.storage.timetables import Editions
 
+TIME_ZONE_SETTING = "spark.lateline.timeZone"
+
 
 class Inputs(Tables):
     """Each view is set up when a job first asks for it, so a job needs only its own tables."""
 
+    @cached_property
+    def zone(self) -> str:
+        """The zone of the timetable's clocks."""
+        return self.spark.conf.get(TIME_ZONE_SETTING, TIME_ZONE)
+
     @cached_property
     def stored_editions(self) -> Editions:
         """The stored timetable with the sizes of the archives that it came from."""
@@ -40,7 +48,7 @@ class Inputs(Tables):
     @cached_property
     def updates(self) -> DataFrame:
         """The history of updates as the reporter reads them. Copies stay."""
-        return board_updates(self.stop_updates)
+        return board_updates(self.stop_updates, self.zone)
 
     @cached_property
     def watched(self) -> DataFrame:

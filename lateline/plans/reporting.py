@@ -22,7 +22,7 @@ def refresh_and_alert(
     """Do the whole run: refresh the timetable, derive the schedules and fill the outbox."""
     inputs = Inputs(spark, data_dir)
     output_dir = output_dir or new_folder(spark, "refresh_and_alert")
-    reporter = Reporter(inputs.watches, output_dir, threshold_s)
+    reporter = Reporter(inputs.watches, output_dir, threshold_s, inputs.zone)
     reporter.refresh(inputs.downloads, inputs.stored_editions, force)
     return reporter.alert(inputs.responses)
 
@@ -33,7 +33,7 @@ def delay_alerts(
     """Turn raw responses and the stored timetable into an outbox of webhook payloads."""
     inputs = Inputs(spark, data_dir)
     outbox = Outbox(spark, output_dir or new_folder(spark, "delay_alerts"))
-    alerts.publish_alerts(inputs.responses, inputs.lines, outbox, threshold_s)
+    alerts.publish_alerts(inputs.responses, inputs.lines, outbox, threshold_s, inputs.zone)
     return outbox.alerts()
 
 
@@ -42,7 +42,9 @@ def replay_alerts_by_edition(
 ) -> DataFrame:
     """Replay the stored responses, each against the archive that its feed had at the time."""
     inputs = Inputs(spark, data_dir)
-    return replay.replay_alerts(inputs.responses, inputs.downloads, inputs.watches, threshold_s)
+    return replay.replay_alerts(
+        inputs.responses, inputs.downloads, inputs.watches, threshold_s, inputs.zone
+    )
 
 
 def line_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,10 +71,10 @@ def decode_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flatten_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decode the responses into one row per update, with ids that match the timetable's."""
-    responses = realtime.distinct_responses(Inputs(spark, data_dir).responses)
-    return polled.flatten_updates(realtime.decode_responses(responses)).select(
-        *polled.UPDATE_KEY, *board.UPDATE_COLUMNS
-    )
+    inputs = Inputs(spark, data_dir)
+    decoded = realtime.decode_responses(realtime.distinct_responses(inputs.responses))
+    updates = polled.flatten_updates(decoded, inputs.zone)
+    return updates.select(*polled.UPDATE_KEY, *board.UPDATE_COLUMNS)
 
 
 def update_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,7 +94,8 @@ def live_board(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def next_departures(spark: SparkSession, data_dir: str, n: int = 3) -> DataFrame:
     """Show the line's next real departures at each watched station, per snapshot."""
-    return board.next_departures(Inputs(spark, data_dir).board, n)
+    inputs = Inputs(spark, data_dir)
+    return board.next_departures(inputs.board, n, inputs.zone)
 
 
 def delay_report(spark: SparkSession, data_dir: str, threshold_s: int = LATE_S) -> DataFrame:

@@ -93,8 +93,9 @@ def delay_or_zero(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def service_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the local date on which each snapshot's scheduled times are placed."""
-    polls = Inputs(spark, data_dir).stop_updates.select("snapshot_id", "captured_at").distinct()
-    return polls.withColumn("service_date", times.service_date("captured_at"))
+    inputs = Inputs(spark, data_dir)
+    polls = inputs.stop_updates.select("snapshot_id", "captured_at").distinct()
+    return polls.withColumn("service_date", times.service_date("captured_at", inputs.zone))
 
 
 def attach_stop_names(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ interval as `every`, such as "1 minute", it keeps following new files instead.
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lateline.functions.delays import LATE_S
 from lateline.plans.inputs import Inputs
 from lateline.storage.scratch import new_folder
 from lateline.streaming.delays import (
@@ -20,11 +21,16 @@ from lateline.streaming.polls import DelayAlerts, FeedGaps, UpdateIngest
 
 
 def stream_delay_alerts(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    every: str | None = None,
+    threshold_s: int = LATE_S,
 ) -> DataFrame:
     """Put each arriving response's alerts into the outbox."""
     inputs = Inputs(spark, data_dir)
-    job = DelayAlerts(spark, output_dir or new_folder(spark, "delay_alerts"), inputs.lines)
+    output_dir = output_dir or new_folder(spark, "delay_alerts")
+    job = DelayAlerts(spark, output_dir, inputs.lines, threshold_s, inputs.zone)
     return job.run(inputs.stream("rt_responses"), every)
 
 
@@ -33,7 +39,7 @@ def stream_ingest_updates(
 ) -> DataFrame:
     """Decode arriving responses into a table of updates, and sum up what is stored."""
     inputs = Inputs(spark, data_dir)
-    job = UpdateIngest(spark, output_dir or new_folder(spark, "ingest_updates"))
+    job = UpdateIngest(spark, output_dir or new_folder(spark, "ingest_updates"), inputs.zone)
     return job.run(inputs.stream("rt_responses"), every)
 
 
@@ -65,11 +71,16 @@ def stream_latest_delays(
 
 
 def stream_first_alerts(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    every: str | None = None,
+    threshold_s: int = LATE_S,
 ) -> DataFrame:
     """Alert once per watch and late run, instead of at every poll."""
     inputs = Inputs(spark, data_dir)
-    job = FirstAlerts(spark, output_dir or new_folder(spark, "first_alerts"), inputs.stations)
+    output_dir = output_dir or new_folder(spark, "first_alerts")
+    job = FirstAlerts(spark, output_dir, inputs.stations, threshold_s)
     return job.run(inputs.stream("stop_updates"), every)
 
 

@@ -12,10 +12,13 @@ import zipfile
 import zlib
 from collections import deque
 from collections.abc import Callable, Iterator
-from itertools import batched, zip_longest
+from contextlib import suppress
+from itertools import batched, islice, zip_longest
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+import pyarrow.csv as arrow_csv
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -121,21 +124,37 @@ def check_archives(archives: DataFrame) -> DataFrame:
     return _describe(bodies, _verdict, pa.schema({"problem": pa.string(), "reason": pa.string()}))
 
 
-def _column_chunks(body: bytes, table: str) -> Iterator[list[pa.Array]]:
-    """A table's record numbers and columns, a bounded number of records at a time."""
+def _column_batches(body: bytes, table: str) -> Iterator[pa.RecordBatch]:
+    """A table's columns, a bounded number of records at a time.
+
+    Arrow's reader is some twenty times as fast as Python's, which takes over for the rest of a
+    file where Arrow's is not exact: at a record of another length, or a carriage return in a value.
+    """
+    schema = pa.schema(dict.fromkeys(TIMETABLE_COLUMNS[table], pa.string()))
+    parsing = arrow_csv.ParseOptions(newlines_in_values=True)
+    columns = arrow_csv.ConvertOptions(
+        column_types=schema, include_columns=schema.names, include_missing_columns=True
+    )
+    member = _open(body).open(FILE_NAMES[table])
+    done = 0
+    with suppress(pa.ArrowInvalid):
+        one_thread = arrow_csv.ReadOptions(use_threads=False)
+        for batch in arrow_csv.open_csv(member, one_thread, parsing, columns):
+            if any(pc.match_substring(values, "\r").true_count for values in batch.columns):
+                break
+            yield batch
+            done += batch.num_rows
+        else:
+            return
+
     records = _records(_open(body), table)
     header = next(records)
-    done = 0
-    for chunk in batched(records, _RECORDS_AT_ONCE):
+    for chunk in batched(islice(records, done, None), _RECORDS_AT_ONCE):
         by_name = {}
         for name, values in zip(header, zip_longest(*chunk)):
             by_name.setdefault(name, values)
         absent = [None] * len(chunk)
-        yield [
-            pa.array(np.arange(done + 1, done + len(chunk) + 1, dtype=np.int64)),
-            *(pa.array(by_name.get(name, absent), "string") for name in TIMETABLE_COLUMNS[table]),
-        ]
-        done += len(chunk)
+        yield pa.record_batch([by_name.get(name, absent) for name in schema.names], schema=schema)
 
 
 def _in_larger_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -164,9 +183,13 @@ def unpack_table(usable: DataFrame, table: str) -> DataFrame:
         for batch in batches:
             tags = batch.drop_columns("content")
             for row, body in enumerate(batch["content"]):
-                for chunk in _column_chunks(body.as_py(), table):
-                    repeated = tags.take(np.full(len(chunk[0]), row))
-                    yield pa.record_batch(repeated.columns + chunk, tags.schema.names + added.names)
+                done = 0
+                for records in _column_batches(body.as_py(), table):
+                    numbers = done + np.arange(1, records.num_rows + 1, dtype=np.int64)
+                    repeated = tags.take(np.full(records.num_rows, row))
+                    arrays = [*repeated.columns, numbers, *records.columns]
+                    yield pa.record_batch(arrays, tags.schema.names + added.names)
+                    done += records.num_rows
 
     bodies = usable.select("archive_id", "feed_id", "content")
     records = bodies.mapInArrow(

@@ -18,7 +18,7 @@ _WATCH_FILE = "LINE_NAME string, LINE_STOPS array<string>"
 
 def _feed_files(spark: SparkSession, folder: str, streaming: bool) -> DataFrame:
     reader = file_stream(spark) if streaming else spark.read
-    files = reader.format("binaryFile").schema(_BINARY_FILE).load(f"{folder}/*")
+    files = reader.load(str(folder), "binaryFile", _BINARY_FILE, recursiveFileLookup=True)
     feed_and_name = F.substring_index("path", "/", -2)
     return files.withColumns(
         {

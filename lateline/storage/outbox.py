@@ -19,6 +19,13 @@ class Outbox(Store):
         """All payloads so far."""
         return self.read(ALERTS)
 
+    def added_after(self, commit: int) -> DataFrame:
+        """The payloads of later commits, each with its `commit`. Start from 0.
+
+        A sender that remembers the last commit that it has posted thus sees each payload once.
+        """
+        return self.changes_after(ALERTS, commit)
+
     def add(self, alerts: DataFrame, polls: DataFrame) -> None:
         """Store those alerts about the given polls that are not stored yet."""
         stored = within_range_of(self.alerts(), polls, "snapshot_id")

@@ -103,10 +103,15 @@ class Store:
         commits = self.commits()
         return {table: self._content(table, commits) for table in self.tables}
 
+    def changes_after(self, table: Table, commit: int) -> DataFrame:
+        """The rows that later commits wrote, each with its `commit`. Compaction is no change."""
+        later = [number for number, state in self._marked() if state == "done" and number > commit]
+        return self._changes(table, later)
+
     def compact(self) -> int:
         """Rewrite the content as one commit and return its number.
 
-        No later reader needs the folders of lower commits, so a retention policy may expire them.
+        Only `changes_after` still reads lower commits, so a retention policy may expire them.
         """
         with self.commit(replaces_all=True) as commit:
             commit.write_all(self.read_all())

@@ -14,7 +14,7 @@ from lateline.scaling.joins import among_values_of, splittable_join, union_all
 from lateline.scaling.periods import as_periods, merge_periods
 from lateline.scaling.series import Series
 from lateline.sources.tables import Timetable
-from lateline.storage.scratch import broadcast_if_small
+from lateline.storage.scratch import broadcast_if_small, materialize
 from lateline.storage.store import Table, upsert_by
 from lateline.streaming.job import StreamJob
 
@@ -28,49 +28,46 @@ WINDOW_S, SLIDE_S = 60 * 60, 15 * 60
 _UPDATE = "snapshot_id bigint, entity_pos int, update_pos int, captured_at timestamp"
 _RUN_STATION = "start_date string, trip_id string, station_id string"
 
+LATEST_DELAYS = Table(
+    "latest_delays",
+    "trip_id string, station_id string, arrival_delay int, departure_delay int, "
+    "captured_at timestamp, snapshot_id bigint",
+    merge=upsert_by(*TRIP_STATION),
+)
+
 
-class _Upserts(StreamJob):
-    """A job whose query is a streaming aggregation; each batch upserts the rows that it touched."""
+class LatestDelays(StreamJob):
+    """Keeps the last reported delays of every trip at every station. Older news never wins."""
 
+    tables = (LATEST_DELAYS,)
     output_mode = "update"
 
+    def transform(self, source: DataFrame) -> DataFrame:
+        values = ["arrival_delay", "departure_delay", "captured_at", "snapshot_id"]
+        return last_per_group(board_updates(source), TRIP_STATION, NEWS_ORDER, values)
+
     def absorb(self, batch: DataFrame) -> None:
         with self.commit() as commit:
-            commit.write(self.tables[0], batch)
+            commit.write(LATEST_DELAYS, batch)
 
     def result(self) -> DataFrame:
-        """The table, with one row per key."""
-        return self.read(self.tables[0])
-
+        """One row per trip and station, whatever the day."""
+        return self.read(LATEST_DELAYS)
 
-class LatestDelays(_Upserts):
-    """Keeps the last reported delays of every trip at every station. Older news never wins."""
-
-    tables = (
-        Table(
-            "latest_delays",
-            "trip_id string, station_id string, arrival_delay int, departure_delay int, "
-            "captured_at timestamp, snapshot_id bigint",
-            merge=upsert_by(*TRIP_STATION),
-        ),
-    )
 
-    def transform(self, source: DataFrame) -> DataFrame:
-        values = ["arrival_delay", "departure_delay", "captured_at", "snapshot_id"]
-        return last_per_group(board_updates(source), TRIP_STATION, NEWS_ORDER, values)
+FIRST_ALERTS = Table(
+    "first_alerts",
+    "watch_id bigint, start_date string, trip_id string, snapshot_id bigint, "
+    "captured_at timestamp, station_id string, delay_s int",
+    merge=upsert_by("watch_id", *RUN),
+)
 
 
-class FirstAlerts(_Upserts):
+class FirstAlerts(StreamJob):
     """Alerts once per watch and late run. An earlier report that comes late corrects the alert."""
 
-    tables = (
-        Table(
-            "first_alerts",
-            "watch_id bigint, start_date string, trip_id string, snapshot_id bigint, "
-            "captured_at timestamp, station_id string, delay_s int",
-            merge=upsert_by("watch_id", *RUN),
-        ),
-    )
+    tables = (FIRST_ALERTS,)
+    output_mode = "update"
 
     def __init__(
         self, spark: SparkSession, path: str, stations: DataFrame, threshold_s: int = LATE_S
@@ -85,6 +82,16 @@ class FirstAlerts(_Upserts):
         values = ["snapshot_id", "captured_at", "station_id", "delay_s"]
         return first_per_group(hits, ["watch_id", *RUN], NEWS_ORDER, values)
 
+    def absorb(self, batch: DataFrame) -> None:
+        # Spark emits a run again for every further late report, although its alert stands.
+        alerts = materialize(batch)
+        with self.commit() as commit:
+            commit.write(FIRST_ALERTS, self.unseen(alerts, FIRST_ALERTS, alerts.columns))
+
+    def result(self) -> DataFrame:
+        """All alerts so far."""
+        return self.read(FIRST_ALERTS)
+
 
 READINGS = Table("readings", f"{_RUN_STATION}, captured_at timestamp, late boolean")
 NOTICES = Table(

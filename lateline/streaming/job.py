@@ -48,7 +48,7 @@ class StreamJob(Store, ABC):
         self.start(source, every).awaitTermination()
         return self.result()
 
-    def unseen(self, batch: DataFrame, ledger: Table, keys: Sequence[str]) -> DataFrame:
-        """The rows of a batch whose keys are not yet in a ledger of what has been counted."""
-        seen = within_range_of(self.read(ledger), batch, "snapshot_id")
+    def unseen(self, batch: DataFrame, table: Table, keys: Sequence[str]) -> DataFrame:
+        """The rows of a batch whose keys, which include `snapshot_id`, no commit has written."""
+        seen = within_range_of(self._changes(table, self.commits()), batch, "snapshot_id")
         return batch.join(seen, list(keys), "left_anti")

@@ -1,13 +1,12 @@
 import os
-from contextlib import contextmanager
+from functools import partial
 
 import pytest
 
-from lateline.scaling.crowding import GROUP_LIMIT_SETTING
 from lateline.session import build_session
-from lateline.storage.scratch import BROADCAST_LIMIT_SETTING
 from tests.support.builders import write_tables
 from tests.support.messy import write_messy_tables
+from tests.support.settings import AS_IF_LARGE, changed_settings
 
 
 @pytest.fixture(scope="session")
@@ -45,34 +44,11 @@ def empty_dir(spark, tmp_path_factory) -> str:
 @pytest.fixture
 def settings(spark):
     """A context manager that changes session settings for the length of a block."""
-
-    @contextmanager
-    def changed(values: dict[str, object]):
-        before = {key: spark.conf.get(key, None) for key in values}
-        for key, value in values.items():
-            spark.conf.set(key, str(value))
-        try:
-            yield
-        finally:
-            for key, value in before.items():
-                if value is None:
-                    spark.conf.unset(key)
-                else:
-                    spark.conf.set(key, value)
-
-    return changed
+    return partial(changed_settings, spark)
 
 
 @pytest.fixture
 def as_if_large(settings):
-    """Broadcast nothing, slice all but the smallest groups, and use a far-off session zone."""
-    with settings(
-        {
-            BROADCAST_LIMIT_SETTING: 0,
-            GROUP_LIMIT_SETTING: 3,
-            "spark.sql.autoBroadcastJoinThreshold": -1,
-            "spark.sql.adaptive.coalescePartitions.enabled": "false",
-            "spark.sql.session.timeZone": "America/St_Johns",
-        }
-    ):
+    """Force the plans that large inputs get."""
+    with settings(AS_IF_LARGE):
         yield

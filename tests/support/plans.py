@@ -2,11 +2,14 @@
 
 import contextlib
 import io
+import re
 from collections.abc import Iterator
 from unittest import mock
 
 from pyspark.sql import DataFrame, DataFrameWriter
 
+_UNSCALABLE = re.compile("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython|FlatMapGroups")
+
 
 def plan(rows: DataFrame) -> str:
     """The plan as it stands, with the details of every node."""
@@ -21,14 +24,19 @@ def final_plan(rows: DataFrame) -> str:
     return plan(rows)
 
 
+def assert_scalable(rows: DataFrame) -> None:
+    """The plan has no cross join, no Python per row and no group handed whole to Python."""
+    assert not _UNSCALABLE.search(rows._jdf.queryExecution().sparkPlan().toString())
+
+
 @contextlib.contextmanager
-def plans_of_writes() -> Iterator[list[str]]:
-    """Record the plan of every table that a block writes."""
-    plans, write = [], DataFrameWriter.parquet
+def only_scalable_writes() -> Iterator[None]:
+    """Apply `assert_scalable` to every table that a block writes."""
+    write = DataFrameWriter.parquet
 
-    def record_and_write(writer: DataFrameWriter, path: str) -> None:
-        plans.append(writer._df._jdf.queryExecution().sparkPlan().toString())
+    def check_and_write(writer: DataFrameWriter, path: str) -> None:
+        assert_scalable(writer._df)
         write(writer, path)
 
-    with mock.patch.object(DataFrameWriter, "parquet", record_and_write):
-        yield plans
+    with mock.patch.object(DataFrameWriter, "parquet", check_and_write):
+        yield

@@ -1,30 +1,61 @@
-"""Every job with an exact result returns what DuckDB or a plain computation gives."""
+"""Every job with an exact result returns what DuckDB or a plain computation gives.
 
-import re
+One small job cannot keep the cores busy, so a fixture checks all selected jobs side by side, and
+each test then reports the outcome of its own.
+"""
+
+from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
 
 from lateline.plans.catalog import JOBS
 from tests.support.expected import EXACT_JOBS, assert_right_result
-from tests.support.plans import plan, plans_of_writes
+from tests.support.plans import assert_scalable, only_scalable_writes
+from tests.support.settings import AS_IF_LARGE, changed_settings
 
-UNSCALABLE = re.compile("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython|FlatMapGroups")
 
+def check_selected_jobs(request, check) -> dict[str, Future]:
+    tests = (test for test in request.session.items if request.fixturename in test.fixturenames)
+    names = [test.callspec.params["name"] for test in tests]
+    with ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(check, name) for name in names}
 
-@pytest.mark.parametrize("name", EXACT_JOBS)
-def test_on_sample_tables_with_scalable_plans(spark, tiny_dir, name):
-    with plans_of_writes() as plans:
+
+@pytest.fixture(scope="module")
+def on_sample_tables(request, spark, tiny_dir):
+    def check(name):
         result = JOBS[name](spark, tiny_dir)
-    assert not UNSCALABLE.search("".join([*plans, plan(result)]))
-    assert_right_result(result, name, tiny_dir)
+        assert_scalable(result)
+        assert_right_result(result, name, tiny_dir)
+
+    with only_scalable_writes():
+        return check_selected_jobs(request, check)
+
+
+@pytest.fixture(scope="module")
+def on_messy_tables(request, spark, messy_dir):
+    def check(name):
+        assert_right_result(JOBS[name](spark, messy_dir), name, messy_dir)
+
+    with changed_settings(spark, AS_IF_LARGE):
+        return check_selected_jobs(request, check)
+
+
+@pytest.fixture(scope="module")
+def on_empty_tables(request, spark, empty_dir):
+    return check_selected_jobs(request, lambda name: JOBS[name](spark, empty_dir).collect())
+
+
+@pytest.mark.parametrize("name", EXACT_JOBS)
+def test_right_and_scalable_on_sample_tables(on_sample_tables, name):
+    on_sample_tables[name].result()
 
 
 @pytest.mark.parametrize("name", EXACT_JOBS)
-@pytest.mark.usefixtures("as_if_large")
-def test_on_messy_tables_with_the_plans_for_large_data(spark, messy_dir, name):
-    assert_right_result(JOBS[name](spark, messy_dir), name, messy_dir)
+def test_right_on_messy_tables_with_the_plans_for_large_data(on_messy_tables, name):
+    on_messy_tables[name].result()
 
 
 @pytest.mark.parametrize("name", sorted(JOBS))
-def test_empty_tables_give_no_rows(spark, empty_dir, name):
-    assert JOBS[name](spark, empty_dir).collect() == []
+def test_empty_tables_give_no_rows(on_empty_tables, name):
+    assert on_empty_tables[name].result() == []

@@ -52,8 +52,9 @@ def unpacked_stops(spark, text: str):
     return archives.unpack_table(downloads, "stops").select("src_pos", "stop_id", "stop_name")
 
 
-def test_archive_values_come_back_unchanged(spark):
-    stops = stops_named([*AWKWARD_NAMES, *BROKEN_NAMES, "long" * 100_000, None])
+@pytest.mark.parametrize("last", ["plain", "cr\r\nlf", "long" * 700_000], ids=len)
+def test_archive_values_come_back_unchanged(spark, last):
+    stops = stops_named([*AWKWARD_NAMES, "two\n\nlines", 'x",\n"y', "nul\0", None, last])
     text = "\ufeff" + csv_text(["extra", "stop_name", "stop_id"], stops)
     assert_same_rows(unpacked_stops(spark, text), as_records(stops))
 
@@ -64,10 +65,16 @@ def test_archive_records_may_be_short_long_or_blank(spark):
     assert_same_rows(unpacked_stops(spark, text), expected)
 
 
-def test_large_member_is_numbered_across_batches(spark):
-    stops = stops_named(map(str, range(45_000)))
-    text = csv_text(["stop_id", "stop_name"], stops)
-    assert_same_rows(unpacked_stops(spark, text), as_records(stops))
+def test_first_of_two_columns_with_one_name_counts(spark):
+    text = '\n\nstop_id,stop_name,stop_id\r1,5" Halt,x\r\n\r\n2,"",y'
+    assert_same_rows(unpacked_stops(spark, text), [(1, "1", '5" Halt'), (2, "2", None)])
+
+
+@pytest.mark.parametrize("name", ["one line" * 5, "line\n" * 8, "\r\n" * 20], ids=repr)
+def test_large_member_is_numbered_across_batches_up_to_a_short_record(spark, name):
+    stops = stops_named([name] * 90_000)
+    text = csv_text(["stop_id", "stop_name"], stops) + "short"
+    assert_same_rows(unpacked_stops(spark, text), [*as_records(stops), (90_001, "short", None)])
 
 
 def test_unusable_archives_get_a_reason(spark):

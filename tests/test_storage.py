@@ -10,6 +10,7 @@ from lateline.operators import editions
 from lateline.plans.catalog import JOBS
 from lateline.plans.inputs import Inputs
 from lateline.storage import scratch
+from lateline.storage.outbox import ALERTS, Outbox
 from lateline.storage.store import Store, Table, upsert_by
 from lateline.storage.timetables import ArchiveStore, TimetableStore
 from tests.support import plain_archives
@@ -56,6 +57,21 @@ def test_compaction_keeps_the_content(spark, tmp_path):
     assert store.read(LOG).count() == 12
 
 
+def test_sender_sees_each_payload_once(spark, tmp_path):
+    outbox = Outbox(spark, tmp_path)
+
+    def offer(*snapshot_ids):
+        alerts = frame(spark, ALERTS.schema, [(1, n, "error", None, "{}") for n in snapshot_ids])
+        outbox.add(alerts, alerts)
+
+    offer(10, 11)
+    outbox.compact()
+    offer(11, 12)
+    added = outbox.added_after(0).select("snapshot_id", "commit")
+    assert_same_rows(added, [(10, 1), (11, 1), (12, 3)])
+    assert_same_rows(outbox.added_after(1).select("snapshot_id"), [(12,)])
+
+
 @pytest.mark.parametrize(
     ("name", "n_commits"),
     [("delay_alerts", 1), ("ingest_archives", 1), ("refresh_and_alert", 2)],

@@ -11,11 +11,12 @@ from lateline.operators.updates import UPDATE_KEY
 from lateline.plans.catalog import JOBS
 from lateline.sources.schemas import TABLE_SCHEMAS
 from lateline.sources.tables import Tables
-from lateline.streaming.delays import AllClear, StationDisruptions
+from lateline.streaming.delays import FIRST_ALERTS, AllClear, FirstAlerts, StationDisruptions
 from lateline.streaming.polls import FeedGaps, UpdateIngest
 from tests.support import plain_polls
 from tests.support.builders import (
     add_file,
+    frame,
     message,
     minute,
     numbered,
@@ -96,6 +97,15 @@ def test_late_report_moves_a_notice_back_in_time(spark, tmp_path):
     ]
 
 
+def test_first_alert_is_written_once_and_again_only_if_corrected(spark, tmp_path):
+    first, later, earlier = numbered([update("T", "A", 200 + m, minute(m)) for m in (15, 30, 0)])
+    stations = frame(spark, "watch_id bigint, station_id string", [(1, "A")])
+    job = FirstAlerts(spark, tmp_path / "output", stations)
+    results = results_after_each(job, tmp_path, "stop_updates", [first], [later], [earlier])
+    assert [[alert[-1] for alert in alerts] for alerts in results] == [[215], [215], [200]]
+    assert_same_rows(job.changes_after(FIRST_ALERTS, 0).select("delay_s"), [(215,), (200,)])
+
+
 def test_late_response_shortens_a_gap(spark, tmp_path):
     good = [response(m, message(), minute(m)) for m in (0, 150, 20)]
     failed = [response(-m, None, minute(m)) for m in (10, 70, 130, 150)]

@@ -14,10 +14,9 @@ from datetime import date
 
 import pytest
 
-from lateline.operators import board, report, schedule
-from lateline.operators.updates import board_updates
+from lateline.operators import report
 from lateline.plans import reporting, steps
-from lateline.plans.inputs import Inputs
+from lateline.plans.inputs import TIME_ZONE_SETTING
 from tests.support import builders, wire
 from tests.support.compare import assert_same_rows, dicts_of, rows_of
 
@@ -163,12 +162,9 @@ def test_other_lines_can_be_left_out(spark, example_dir):
     assert_same_rows(own, [(1, DELAYED, *row) for row in REPORT if row[0] != "T6"])
 
 
-def test_times_are_placed_on_the_date_in_the_given_zone(spark, example_dir):
-    inputs = Inputs(spark, example_dir)
-    lines = schedule.WatchedLines.of(inputs.timetable, inputs.watches)
-    updates = board_updates(inputs.stop_updates, zone="Pacific/Honolulu")
-    watched = board.watched_updates(updates, lines.stations)
-    rows = dicts_of(board.live_board(watched, lines.schedule))
+def test_times_are_placed_on_the_date_in_the_timetable_zone(spark, settings, example_dir):
+    with settings({TIME_ZONE_SETTING: "Pacific/Honolulu"}):
+        rows = dicts_of(reporting.live_board(spark, example_dir))
     days = {row["scheduled_arrival"].date() for row in rows if row["scheduled_arrival"]}
     assert days == {date(2024, 1, 14)}
 
