@@ -86,6 +86,7 @@ def propagated_delays(stop_updates: DataFrame, stop_times: DataFrame) -> DataFra
     polled_trip = ["snapshot_id", "trip_id"]
     updates = aligned_updates(stop_updates).withColumnRenamed("stop_sequence", "sequence")
     updates = updates.dropna(subset=["trip_id", "sequence", "arrival_delay"])
+    # Both positions as one number, since a struct would make the aggregation sort its input.
     place = F.shiftleft(F.col("entity_pos").cast("bigint"), 32) + F.col("update_pos")
     reports = updates.groupBy(*polled_trip, "sequence").agg(
         F.struct("sequence", F.max_by("arrival_delay", place).alias("delay_s")).alias("report")

@@ -3,25 +3,17 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lateline.analytics.observations import RUN, RUN_STATION, forecasts, observations
+from lateline.analytics.observations import RUN, RUN_STATION, forecasts
 from lateline.functions.delays import is_late
 from lateline.functions.times import seconds_between
 from lateline.operators.updates import NEWS_ORDER, UPDATE_KEY, aligned_updates, board_updates
 from lateline.scaling.crowding import collapse_floods, crowded_groups, distinct_for_groups
-from lateline.scaling.joins import among_values_of, union_all
 from lateline.scaling.series import Series
-from lateline.storage.store import Store, Table, upsert_by
 
+# Lead times are counted in steps of this many minutes, and the longest stands for all beyond it.
 LEAD_STEP_MIN = 15
 LONGEST_LEAD_MIN = 60
 
-LATEST_DELAYS = Table(
-    "latest_delays",
-    "start_date string, trip_id string, station_id string, "
-    "delay_s int, captured_at timestamp, snapshot_id bigint, action string",
-    merge=upsert_by(*RUN_STATION),
-)
-
 
 def final_delays(stop_updates: DataFrame) -> DataFrame:
     """Per run and station, the first, last and greatest forecast and how many there were."""
@@ -37,48 +29,6 @@ def final_delays(stop_updates: DataFrame) -> DataFrame:
     )
 
 
-def store_by_day(rows: DataFrame, path: str) -> DataFrame:
-    """Write rows to a table with a folder per `start_date`, and return the whole table.
-
-    The days that occur in `rows` are replaced and all others stay, so a rerun adds nothing.
-    """
-    # Text that is no safe folder name is filed under its digest, and kept in a column of its own.
-    day = F.col("start_date")
-    is_safe = day.rlike(r"\A[0-9-]{1,32}\z")
-    folder = F.when(is_safe, day).otherwise(F.sha2(day, 256))
-    filed = rows.withColumns({"start_date": folder, "odd_start_date": F.when(~is_safe, day)})
-    # Rebalancing gives each day few files, and a large day as many tasks as it needs.
-    writer = filed.hint("rebalance", "start_date").write.partitionBy("start_date")
-    writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(path)
-    stored = rows.sparkSession.read.schema(filed.schema).parquet(path)
-    return stored.withColumn("start_date", F.coalesce("odd_start_date", day)).select(*rows.columns)
-
-
-class ObservationStore(Store):
-    """The latest known arrival delay of every run at every station."""
-
-    tables = (LATEST_DELAYS,)
-
-    def merge(self, stop_updates: DataFrame) -> DataFrame:
-        """Upsert the observations in some updates; older news never overwrites newer.
-
-        Only the days that the updates touch are read, and only the changed rows are written.
-        Returns the whole table, with the `action` of this merge: inserted, updated or kept.
-        """
-        before = self.read(LATEST_DELAYS)
-        held = among_values_of(before, stop_updates, "start_date")
-        held = held.select(*RUN_STATION, F.col("captured_at").alias("held_at"))
-        changes = observations(stop_updates, "captured_at", "snapshot_id")
-        action = F.when(F.isnull("held_at"), "inserted").when(
-            F.col("captured_at") >= F.col("held_at"), "updated"
-        )
-        compared = changes.join(held, RUN_STATION, "left").withColumn("action", action)
-        with self.commit() as commit:
-            written = commit.write(LATEST_DELAYS, compared.where(F.isnotnull("action")))
-        kept = before.join(written, RUN_STATION, "left_anti").withColumn("action", F.lit("kept"))
-        return union_all([written, kept])
-
-
 def delay_changes(stop_updates: DataFrame) -> DataFrame:
     """The updates that are the first for a run at a station or differ from the one before.
 
@@ -119,7 +69,7 @@ def prediction_error(stop_updates: DataFrame) -> DataFrame:
     """Per feed and lead time, how far earlier forecasts were from the final observation."""
     sent = forecasts(stop_updates).select(*RUN_STATION, *NEWS_ORDER, "feed_id", "delay_s")
     crowded = crowded_groups(sent, RUN_STATION)
-    # Going back in time, the observation is the newest news seen once its instant is passed.
+    # In reverse order, the newest update so far is the observation for every earlier forecast.
     backwards = Series(RUN_STATION, [-F.unix_micros("captured_at"), *UPDATE_KEY], crowded)
     distinct = distinct_for_groups(sent, RUN_STATION, crowded)
     earlier = (

@@ -10,7 +10,7 @@ from lateline.analytics.lookups import (
     trip_lines,
     trip_routes,
 )
-from lateline.scaling.crowding import crowded_groups
+from lateline.scaling.crowding import collapse_floods, crowded_groups
 from lateline.scaling.joins import splittable_join
 from lateline.scaling.series import Series
 from lateline.sources.tables import Timetable
@@ -46,7 +46,8 @@ def scheduled_headways(trips: DataFrame, stop_times: DataFrame) -> DataFrame:
     A passenger who turns up at random is likelier to hit a long gap, so gaps weigh by length.
     """
     service = ["route_id", "service_id", "direction_id", "station_id"]
-    leaving = parsed_calls(stop_times).where(F.isnotnull("departure_s"))
+    departure = ["trip_id", "station_id", "departure_s"]
+    leaving = collapse_floods(parsed_calls(stop_times).select(*departure).dropna(), departure)
     routed = splittable_join(leaving, trip_routes(trips, "service_id", "direction_id"), "trip_id")
     # Distinct seconds of a service day: the window holds fewer than 360,000 rows for a group.
     departures = routed.select(*service, "departure_s").distinct()

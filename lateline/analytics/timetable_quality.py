@@ -9,7 +9,7 @@ from lateline.functions.ids import sequence_number
 from lateline.functions.times import service_seconds
 from lateline.operators.editions import EDITION_ORDER, bodies_of, newest_per_feed, usable
 from lateline.operators.schedule import (
-    calls_of_trips,
+    WATCH_TRIP,
     line_trip_ids,
     station_calls,
     watched_names,
@@ -178,9 +178,10 @@ def watch_audit(timetable: Timetable, watches: DataFrame) -> DataFrame:
     stops = watched_stops(timetable.stops, watches).select(*entry, "station_id")
     stations = broadcast_if_small(stops.dropna().distinct())
     calls = station_calls(timetable.stop_times).join(stations, "station_id")
-    served = calls_of_trips(calls, line_trip_ids(timetable, watches))
+    trips = calls.select(*entry, "trip_id").distinct()
+    served = trips.join(line_trip_ids(timetable, watches), WATCH_TRIP)
     n_stations = stations.groupBy(*entry).agg(F.count("*").alias("n_stations"))
-    n_trips = served.groupBy(*entry).agg(F.count_distinct("trip_id").alias("n_line_trips"))
+    n_trips = served.groupBy(*entry).agg(F.count("*").alias("n_line_trips"))
 
     entries = watched_names(watches)
     suggestions = _nearest_names(entries.join(stations, entry, "left_anti"), timetable.stops)

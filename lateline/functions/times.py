@@ -32,6 +32,11 @@ def service_seconds(time: ColumnOrName) -> Column:
     return _seconds_if(_SERVICE_TIME, time)
 
 
+def clock_seconds(time: ColumnOrName) -> Column:
+    """Like `service_seconds`, but also null from 24:00:00 on."""
+    return _seconds_if(_CLOCK_TIME, time)
+
+
 def real_time(scheduled: ColumnOrName, delay_s: ColumnOrName) -> Column:
     """A time moved by signed seconds, possibly onto another date; null if either is null."""
     return as_column(scheduled) + F.expr("INTERVAL 1 SECOND") * as_column(delay_s)
@@ -44,7 +49,7 @@ def after_midnight(day: ColumnOrName, seconds: ColumnOrName) -> Column:
 
 def scheduled_time(day: ColumnOrName, time: ColumnOrName) -> Column:
     """A timetable time placed on `day`; null if it is invalid or lies at 24:00:00 or later."""
-    return after_midnight(day, _seconds_if(_CLOCK_TIME, time))
+    return after_midnight(day, clock_seconds(time))
 
 
 def local_time(instant: ColumnOrName, zone: str = TIME_ZONE) -> Column:

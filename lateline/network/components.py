@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from lateline.analytics.lookups import TRIP_STATION, parsed_calls
 from lateline.functions.ids import station_id
+from lateline.scaling.crowding import collapse_floods
 from lateline.scaling.joins import splittable_join, union_all
 from lateline.storage.scratch import materialize
 
@@ -55,7 +56,7 @@ def network_components(stops: DataFrame, stop_times: DataFrame) -> DataFrame:
     node = station_id("stop_id").alias("node")
     mentioned = union_all(rows.select(node) for rows in (stops, stop_times))
     # Tying every call to one station of its trip connects as much as all pairs of calls would.
-    calls = parsed_calls(stop_times).select(*TRIP_STATION)
+    calls = collapse_floods(parsed_calls(stop_times).select(*TRIP_STATION), TRIP_STATION)
     anchors = calls.groupBy("trip_id").agg(F.min("station_id").alias("anchor"))
     links = _simple_links(splittable_join(calls, anchors, "trip_id"), "station_id", "anchor")
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lateline.functions.times import TIME_ZONE, local_time, real_time, scheduled_time
+from lateline.operators.schedule import WATCH_CALL
 from lateline.operators.updates import NEWS_ORDER, UPDATE_KEY
 from lateline.scaling.groups import first_per_group, top_per_group
 from lateline.scaling.joins import splittable_join
@@ -45,27 +46,30 @@ def attach_schedule(updates: DataFrame, schedule: DataFrame) -> DataFrame:
     Trips of other lines and degenerate trips have no such call; they stay, with null times.
     """
     calls = schedule.withColumnRenamed("src_pos", "call_pos")
-    return splittable_join(updates, calls, ["watch_id", "trip_id", "station_id"], "left")
+    return splittable_join(updates, calls, WATCH_CALL, "left")
 
 
-def with_times(updates: DataFrame) -> DataFrame:
-    """Add the scheduled times, placed on the poll's date, and the real ones."""
-    for event in ("arrival", "departure"):
-        scheduled = f"scheduled_{event}"
-        updates = updates.withColumn(scheduled, scheduled_time("service_date", f"{event}_time"))
-        updates = updates.withColumn(f"real_{event}", real_time(scheduled, f"{event}_delay"))
-    return updates
+def with_times(calls: DataFrame, event: str) -> DataFrame:
+    """Add the scheduled time of the "arrival" or "departure", on the poll's date, and the real."""
+    scheduled = f"scheduled_{event}"
+    calls = calls.withColumn(scheduled, scheduled_time("service_date", f"{event}_time"))
+    return calls.withColumn(f"real_{event}", real_time(scheduled, f"{event}_delay"))
 
 
 def live_board(watched: DataFrame, schedule: DataFrame) -> DataFrame:
     """The `watched_updates`, once for each scheduled call, with scheduled and real times."""
-    return with_times(attach_schedule(watched, schedule))
+    return with_times(with_times(attach_schedule(watched, schedule), "arrival"), "departure")
 
 
-def next_departures(board: DataFrame, n: int = 3, zone: str = TIME_ZONE) -> DataFrame:
+def next_departures(
+    watched: DataFrame, schedule: DataFrame, n: int = 3, zone: str = TIME_ZONE
+) -> DataFrame:
     """Per watch, snapshot and station, the next `n` trips of the line by real departure."""
     station = ["watch_id", "snapshot_id", "station_id"]
     shown = ["stop_name", "real_departure", "departure_delay"]
+    # Repeated calls would multiply the updates, only for the first to win.
+    calls = schedule.groupBy(*WATCH_CALL, "departure_time").agg(F.min("src_pos").alias("src_pos"))
+    board = with_times(attach_schedule(watched, calls), "departure")
     ahead = board.where(F.col("real_departure") >= local_time("captured_at", zone))
     trips = first_per_group(ahead, [*station, "trip_id"], ["real_departure", *INPUT_ORDER], shown)
     soonest = top_per_group(trips, station, ["real_departure", "trip_id"], n, "departure_rank")

@@ -1,16 +1,17 @@
 """The delay report: which trips are late, and when they reach each watched stop.
 
-Snapshots are judged one by one, so `snapshot_id` is part of every key. No step counts rows, so
-copies of updates need no removal: they collapse in the first aggregation.
+Snapshots are judged one by one, so `snapshot_id` is part of every key. Copies of updates change
+no result here, so they need not be removed first.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lateline.functions.delays import LATE_S, delay_minutes, is_late
-from lateline.functions.times import clock_label
-from lateline.operators.board import INPUT_ORDER, live_board
-from lateline.operators.schedule import WATCH_TRIP
+from lateline.functions.times import clock_label, clock_seconds
+from lateline.operators.board import INPUT_ORDER, attach_schedule, with_times
+from lateline.operators.schedule import WATCH_CALL, WATCH_TRIP
+from lateline.scaling.groups import first_per_group
 from lateline.scaling.joins import splittable_join
 
 POLLED_TRIP = ["watch_id", "snapshot_id", "trip_id"]
@@ -45,6 +46,13 @@ def rows_of_line(rows: DataFrame, line_trips: DataFrame) -> DataFrame:
     return splittable_join(rows, line_trips, WATCH_TRIP, "left_semi").select(*rows.columns)
 
 
+def _earliest_calls(schedule: DataFrame) -> DataFrame:
+    """Per trip and station, the only call that can be reported. The others need not be joined."""
+    arrival_s = clock_seconds("arrival_time")
+    order = [arrival_s.isNull(), arrival_s, "src_pos"]
+    return first_per_group(schedule, WATCH_CALL, order, ["src_pos", "arrival_time"])
+
+
 def earliest_per_stop(board: DataFrame) -> DataFrame:
     """Per watch, snapshot, trip and station, the board row that arrives first."""
     earliest = F.min(F.struct(*_report_order(), "stop_name", "arrival_delay"))
@@ -66,8 +74,8 @@ def delay_report(watched: DataFrame, schedule: DataFrame, threshold_s: int = LAT
     delayed trips are joined with it, timed and sorted.
     """
     delayed = delayed_trip_ids(late_arrivals(watched, threshold_s))
-    board = live_board(rows_of_delayed_trips(watched, delayed), schedule)
-    return order_report(earliest_per_stop(board)).select(
+    calls = attach_schedule(rows_of_delayed_trips(watched, delayed), _earliest_calls(schedule))
+    return order_report(earliest_per_stop(with_times(calls, "arrival"))).select(
         *POLLED_TRIP,
         "station_id",
         "stop_rank",

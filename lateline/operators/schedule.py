@@ -17,6 +17,7 @@ from lateline.sources.tables import Timetable
 from lateline.storage.scratch import broadcast_if_small
 
 WATCH_TRIP = ["watch_id", "trip_id"]
+WATCH_CALL = [*WATCH_TRIP, "station_id"]
 
 
 def watched_names(watches: DataFrame) -> DataFrame:

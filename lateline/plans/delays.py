@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from lateline.analytics import arrivals, feed_quality, history, sketches
+from lateline.analytics.delay_tables import FinalDelayStore, ObservationStore
 from lateline.operators.updates import as_stop_updates
 from lateline.plans.inputs import Inputs
 from lateline.sources.realtime import ALL_FIELDS, decode_responses
@@ -35,9 +36,9 @@ def cancellations_and_skips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def final_delays(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Compact the history into a table, stored by day, of one row per run and station."""
-    rows = history.final_delays(Inputs(spark, data_dir).stop_updates)
-    output_dir = output_dir or new_folder(spark, "final_delays")
-    return history.store_by_day(rows, f"{output_dir}/final_delays")
+    store = FinalDelayStore(spark, output_dir or new_folder(spark, "final_delays"))
+    store.replace_days(Inputs(spark, data_dir).stop_updates)
+    return store.delays()
 
 
 def merge_latest_delays(
@@ -45,7 +46,7 @@ def merge_latest_delays(
 ) -> DataFrame:
     """Upsert the raw responses into the table of latest delays, which starts from the history."""
     inputs = Inputs(spark, data_dir)
-    store = history.ObservationStore(spark, output_dir or new_folder(spark, "merge_latest_delays"))
+    store = ObservationStore(spark, output_dir or new_folder(spark, "merge_latest_delays"))
     if not store.commits():
         store.merge(inputs.stop_updates)
     with cached(decode_responses(inputs.responses, ALL_FIELDS)) as decoded:

@@ -95,7 +95,7 @@ def live_board(spark: SparkSession, data_dir: str) -> DataFrame:
 def next_departures(spark: SparkSession, data_dir: str, n: int = 3) -> DataFrame:
     """Show the line's next real departures at each watched station, per snapshot."""
     inputs = Inputs(spark, data_dir)
-    return board.next_departures(inputs.board, n, inputs.zone)
+    return board.next_departures(inputs.watched, inputs.lines.schedule, n, inputs.zone)
 
 
 def delay_report(spark: SparkSession, data_dir: str, threshold_s: int = LATE_S) -> DataFrame:
@@ -114,13 +114,15 @@ def line_only_report(spark: SparkSession, data_dir: str, threshold_s: int = LATE
 
 def delayed_trips(spark: SparkSession, data_dir: str, threshold_s: int = LATE_S) -> DataFrame:
     """Find the late trips of every watch and snapshot, with their worst delay."""
-    return report.delayed_trips(Inputs(spark, data_dir).watched, threshold_s)
+    inputs = Inputs(spark, data_dir)
+    return report.delayed_trips(board.watched_updates(inputs.updates, inputs.stations), threshold_s)
 
 
 def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how many alerts each watch would have sent at thresholds from one to ten minutes."""
     inputs = Inputs(spark, data_dir)
-    return report.threshold_sweep(inputs.watched, inputs.watches)
+    watched = board.watched_updates(inputs.updates, inputs.stations)
+    return report.threshold_sweep(watched, inputs.watches)
 
 
 def delay_messages(spark: SparkSession, data_dir: str, threshold_s: int = LATE_S) -> DataFrame:

@@ -159,7 +159,8 @@ def rows_of_delayed_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def earliest_per_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the board row that arrives first, per watch, snapshot, trip and station."""
-    return report.earliest_per_stop(Inputs(spark, data_dir).board)
+    inputs = Inputs(spark, data_dir)
+    return report.earliest_per_stop(board.live_board(inputs.watched, inputs.lines.schedule))
 
 
 def order_report(spark: SparkSession, data_dir: str) -> DataFrame:

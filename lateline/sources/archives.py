@@ -12,7 +12,6 @@ import zipfile
 import zlib
 from collections import deque
 from collections.abc import Callable, Iterator
-from contextlib import suppress
 from itertools import batched, islice, zip_longest
 
 import numpy as np
@@ -124,32 +123,27 @@ def check_archives(archives: DataFrame) -> DataFrame:
     return _describe(bodies, _verdict, pa.schema({"problem": pa.string(), "reason": pa.string()}))
 
 
-def _column_batches(body: bytes, table: str) -> Iterator[pa.RecordBatch]:
-    """A table's columns, a bounded number of records at a time.
-
-    Arrow's reader is some twenty times as fast as Python's, which takes over for the rest of a
-    file where Arrow's is not exact: at a record of another length, or a carriage return in a value.
-    """
-    schema = pa.schema(dict.fromkeys(TIMETABLE_COLUMNS[table], pa.string()))
-    parsing = arrow_csv.ParseOptions(newlines_in_values=True)
-    columns = arrow_csv.ConvertOptions(
-        column_types=schema, include_columns=schema.names, include_missing_columns=True
+def _read_regular(body: bytes, table: str, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    """Read with Arrow. Raises `ArrowInvalid` on coming to records that it cannot read exactly."""
+    batches = arrow_csv.open_csv(
+        _open(body).open(FILE_NAMES[table]),
+        arrow_csv.ReadOptions(use_threads=False),
+        arrow_csv.ParseOptions(newlines_in_values=True),
+        arrow_csv.ConvertOptions(
+            column_types=schema, include_columns=schema.names, include_missing_columns=True
+        ),
     )
-    member = _open(body).open(FILE_NAMES[table])
-    done = 0
-    with suppress(pa.ArrowInvalid):
-        one_thread = arrow_csv.ReadOptions(use_threads=False)
-        for batch in arrow_csv.open_csv(member, one_thread, parsing, columns):
-            if any(pc.match_substring(values, "\r").true_count for values in batch.columns):
-                break
-            yield batch
-            done += batch.num_rows
-        else:
-            return
+    for batch in batches:
+        if any(pc.match_substring(values, "\r").true_count for values in batch.columns):
+            raise pa.ArrowInvalid("a quoted CRLF may lose its line feed between two blocks")
+        yield batch
+
 
+def _read_any(body: bytes, table: str, schema: pa.Schema, skip: int) -> Iterator[pa.RecordBatch]:
+    """Read with Python, which is far slower but also takes records that are too short or long."""
     records = _records(_open(body), table)
     header = next(records)
-    for chunk in batched(islice(records, done, None), _RECORDS_AT_ONCE):
+    for chunk in batched(islice(records, skip, None), _RECORDS_AT_ONCE):
         by_name = {}
         for name, values in zip(header, zip_longest(*chunk)):
             by_name.setdefault(name, values)
@@ -157,6 +151,18 @@ def _column_batches(body: bytes, table: str) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch([by_name.get(name, absent) for name in schema.names], schema=schema)
 
 
+def _column_batches(body: bytes, table: str) -> Iterator[pa.RecordBatch]:
+    """A table's columns in batches of bounded size, read by the fast reader as far as it gets."""
+    schema = pa.schema(dict.fromkeys(TIMETABLE_COLUMNS[table], pa.string()))
+    done = 0
+    try:
+        for batch in _read_regular(body, table, schema):
+            yield batch
+            done += batch.num_rows
+    except pa.ArrowInvalid:
+        yield from _read_any(body, table, schema, skip=done)
+
+
 def _in_larger_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Merge the batches of small archives, since each batch has a fixed cost in the JVM."""
     pending, n_rows = [], 0

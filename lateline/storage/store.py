@@ -13,9 +13,11 @@ from typing import ClassVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lateline.scaling.groups import last_per_group
+from lateline.scaling.joins import splittable_join
 from lateline.storage.filesystem import Folder
 
 Merge = Callable[[DataFrame], DataFrame]
@@ -41,6 +43,20 @@ def upsert_by(*keys: str) -> Merge:
     return merge
 
 
+def replace_by(key: str, named_in: DataFrame | None = None) -> Merge:
+    """The merge of a table in which a commit replaces all earlier rows of each key that it names.
+
+    If the commits name their keys in another table, they can also replace rows with none.
+    """
+
+    def merge(rows: DataFrame) -> DataFrame:
+        named = rows if named_in is None else named_in
+        latest = named.groupBy(key).agg(F.max("commit").alias("commit"))
+        return splittable_join(rows, latest, [key, "commit"], "left_semi")
+
+    return merge
+
+
 @dataclass(frozen=True)
 class Commit:
     """A change that is being written."""

@@ -6,10 +6,10 @@ from typing import Self
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lateline.scaling.joins import splittable_join, union_all
+from lateline.scaling.joins import union_all
 from lateline.sources.schemas import NEEDED_COLUMNS, TABLE_SCHEMAS
 from lateline.sources.tables import Timetable
-from lateline.storage.store import Store, Table, upsert_by
+from lateline.storage.store import Store, Table, replace_by, upsert_by
 
 TIMETABLE = {
     name: Table(name, f"archive_id bigint, {TABLE_SCHEMAS[name]}") for name in NEEDED_COLUMNS
@@ -89,12 +89,10 @@ class TimetableStore(Store):
 
     def _content(self, table: Table, commits: list[int]) -> DataFrame:
         """A feed's rows are those of the last commit that names it, even if that wrote none."""
-        if table is FEEDS or len(commits) <= 1:
-            return super()._content(table, commits)
-        rows, named = self._changes(table, commits), self._changes(FEEDS, commits)
-        latest = named.groupBy("feed_id").agg(F.max("commit").alias("commit"))
-        current = splittable_join(rows, latest, ["feed_id", "commit"], "left_semi")
-        return current.select(*rows.columns).drop("commit")
+        if table is not FEEDS:
+            merge = replace_by("feed_id", named_in=self._changes(FEEDS, commits))
+            table = Table(table.name, table.schema, merge)
+        return super()._content(table, commits)
 
 
 class ArchiveStore(Store):

@@ -5,7 +5,7 @@ from types import SimpleNamespace
 
 import pytest
 
-from lateline.analytics import history
+from lateline.analytics.delay_tables import LATEST_DELAYS, FinalDelayStore, ObservationStore
 from lateline.operators import editions
 from lateline.plans.catalog import JOBS
 from lateline.plans.inputs import Inputs
@@ -14,7 +14,16 @@ from lateline.storage.outbox import ALERTS, Outbox
 from lateline.storage.store import Store, Table, upsert_by
 from lateline.storage.timetables import ArchiveStore, TimetableStore
 from tests.support import plain_archives
-from tests.support.builders import download, frame, minute, table, timetable_files, zipped
+from tests.support.builders import (
+    download,
+    frame,
+    minute,
+    numbered,
+    table,
+    timetable_files,
+    update,
+    zipped,
+)
 from tests.support.compare import assert_same_rows, dicts_of, rows_of
 from tests.support.expected import assert_right_result
 from tests.support.plans import plan
@@ -74,7 +83,7 @@ def test_sender_sees_each_payload_once(spark, tmp_path):
 
 @pytest.mark.parametrize(
     ("name", "n_commits"),
-    [("delay_alerts", 1), ("ingest_archives", 1), ("refresh_and_alert", 2)],
+    [("delay_alerts", 1), ("final_delays", 1), ("ingest_archives", 1), ("refresh_and_alert", 2)],
 )
 def test_job_survives_stops_and_a_rerun_adds_nothing(spark, messy_dir, tmp_path, name, n_commits):
     for number in range(1, n_commits + 1):
@@ -135,18 +144,21 @@ def test_merging_the_same_changes_again_alters_no_delay(spark, messy_dir, tmp_pa
     first = merge()
     assert_right_result(first, "merge_latest_delays", messy_dir)
     assert_same_rows(merge().drop("action"), first.drop("action"))
-    stored = history.ObservationStore(spark, tmp_path).read(history.LATEST_DELAYS)
+    stored = ObservationStore(spark, tmp_path).read(LATEST_DELAYS)
     assert_same_rows(stored.drop("action"), first.drop("action"))
 
 
 def test_storing_by_day_replaces_only_the_days_written(spark, tmp_path):
-    def store(*rows):
-        return history.store_by_day(frame(spark, "start_date string, n int", rows), str(tmp_path))
+    def store(*days):
+        updates = [update(f"T{delay_s}", "A", delay_s, start_date=day) for day, delay_s in days]
+        final = FinalDelayStore(spark, tmp_path)
+        final.replace_days(table(spark, "stop_updates", numbered(updates)))
+        return final.delays().select("start_date", "delay_s")
 
     odd = "🚄/" * 200
     store(("01", 1), ("02", 2), ("", 3), (odd, 6))
     assert_same_rows(store(("02", 4), ("", 5)), [("01", 1), ("02", 4), ("", 5), (odd, 6)])
-    assert (tmp_path / "start_date=01").is_dir()
+    assert (tmp_path / "final_delays/commit=1/start_date=01").is_dir()
 
 
 def test_scratch_tables_lie_in_the_shared_folder(spark):

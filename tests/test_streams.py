@@ -118,7 +118,7 @@ def test_late_response_shortens_a_gap(spark, tmp_path):
 
 def test_ingest_stores_every_update_by_date_and_every_failure(spark, messy_dir, tmp_path):
     job = UpdateIngest(spark, tmp_path)
-    job.run(Tables(spark, messy_dir).stream("rt_responses", max_bytes_per_batch=1))
+    job.run(Tables(spark, messy_dir).stream("rt_responses", bytes_per_batch=1))
     assert len(job.commits()) == 2
     updates = job.updates().select(*UPDATE_KEY, *UPDATE_COLUMNS)
     assert_same_rows(updates, plain_polls.flatten_updates(messy_dir))
