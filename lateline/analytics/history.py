@@ -1,10 +1,10 @@
-"""Condense the snapshot history: final delays, changes, episodes and forecast errors."""
+"""Condense the snapshot history: final delays, changes, episodes and how forecasts fared."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lateline.analytics.observations import RUN, RUN_STATION, forecasts
-from lateline.functions.delays import is_late
+from lateline.functions.delays import LATE_S, is_late
 from lateline.functions.times import seconds_between
 from lateline.operators.updates import NEWS_ORDER, UPDATE_KEY, aligned_updates, board_updates
 from lateline.scaling.crowding import collapse_floods, crowded_groups, distinct_for_groups
@@ -88,3 +88,31 @@ def prediction_error(stop_updates: DataFrame) -> DataFrame:
         F.count_if(is_late("delay_s") & ~is_late("final_s")).alias("n_false_alarms"),
         F.count_if(~is_late("delay_s") & is_late("final_s")).alias("n_misses"),
     )
+
+
+def alert_accuracy(
+    stop_updates: DataFrame, stations: DataFrame, threshold_s: int = LATE_S
+) -> DataFrame:
+    """Per watch, how many alerted runs did arrive late at a watched station, and with what notice.
+
+    The notice is the time from a run's first late forecast to its first late observation.
+    """
+    alerted_at = F.when(is_late("delay_s", threshold_s), F.col("captured_at"))
+    arrivals = (
+        forecasts(stop_updates)
+        .join(stations, "station_id", "left_semi")
+        .groupBy(*RUN_STATION)
+        .agg(
+            F.min(alerted_at).alias("alerted_at"),
+            F.max_by(alerted_at, F.struct(*NEWS_ORDER)).alias("confirmed_at"),
+        )
+    )
+    notice = seconds_between(F.min("alerted_at"), F.min("confirmed_at")).alias("notice_s")
+    alerted = arrivals.where(F.isnotnull("alerted_at")).join(stations, "station_id")
+    runs = alerted.groupBy("watch_id", *RUN).agg(notice)
+    return runs.groupBy("watch_id").agg(
+        F.count("*").alias("n_alerted_runs"),
+        F.count("notice_s").alias("n_confirmed"),
+        F.count_if(F.col("notice_s") > 0).alias("n_warned_ahead"),
+        F.avg("notice_s").alias("mean_notice_s"),
+    )

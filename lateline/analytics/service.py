@@ -1,15 +1,19 @@
-"""The service that the timetable describes: station sequences and frequencies."""
+"""The service on each line: its station sequences, and its frequency as planned and as run."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lateline.analytics.lookups import (
     CALL_ORDER,
+    TRIP_STATION,
     calls_with_previous_station,
+    first_calls,
     parsed_calls,
     trip_lines,
     trip_routes,
 )
+from lateline.analytics.observations import observations
+from lateline.functions.delays import is_plausible
 from lateline.scaling.crowding import collapse_floods, crowded_groups
 from lateline.scaling.joins import splittable_join
 from lateline.scaling.series import Series
@@ -64,3 +68,33 @@ def scheduled_headways(trips: DataFrame, stop_times: DataFrame) -> DataFrame:
             (F.sum(gap * gap) / (2 * F.sum(gap))).alias("mean_wait_s"),
         )
     )
+
+
+def headway_regularity(
+    stop_updates: DataFrame, timetable: Timetable, max_gap_s: int = 3600
+) -> DataFrame:
+    """Per route, direction and station, how evenly runs arrived compared with the timetable.
+
+    A gap lies between two observed runs of a day that are due one after the other, up to
+    `max_gap_s` apart. They are bunched if delays leave less than half of the planned gap.
+    """
+    halt = ["route_id", "direction_id", "station_id"]
+    calls = first_calls(timetable.stop_times, "arrival_s").dropna()
+    due = splittable_join(calls, trip_routes(timetable.trips, "direction_id"), "trip_id")
+    arrivals = observations(stop_updates).where(is_plausible("delay_s")).join(due, TRIP_STATION)
+    # A trip arrives once per station and day, so only a route with many trips can be crowded.
+    crowded = crowded_groups(timetable.trips, ["route_id"])
+    in_turn = Series([*halt, "start_date"], ["arrival_s", "trip_id"], crowded)
+    planned = F.col("arrival_s") - F.col("before.arrival_s")
+    deviation = F.col("delay_s") - F.col("before.delay_s")
+    return (
+        in_turn.with_previous(arrivals, "before", F.struct("arrival_s", "delay_s"))
+        .where(planned.between(1, max_gap_s))
+        .groupBy(*halt)
+        .agg(
+            F.count("*").alias("n_gaps"),
+            F.avg(planned).alias("mean_planned_gap_s"),
+            F.avg(F.abs(deviation)).alias("mean_deviation_s"),
+            F.count_if((planned + deviation) * 2 < planned).alias("n_bunched"),
+        )
+    )

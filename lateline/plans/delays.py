@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lateline.analytics import arrivals, feed_quality, history, sketches
 from lateline.analytics.delay_tables import FinalDelayStore, ObservationStore
+from lateline.functions.delays import LATE_S
 from lateline.operators.updates import as_stop_updates
 from lateline.plans.inputs import Inputs
 from lateline.sources.realtime import ALL_FIELDS, decode_responses
@@ -68,6 +69,12 @@ def prediction_error(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.prediction_error(Inputs(spark, data_dir).stop_updates)
 
 
+def alert_accuracy(spark: SparkSession, data_dir: str, threshold_s: int = LATE_S) -> DataFrame:
+    """Tell how many of each watch's alerts came true, and how much notice they gave."""
+    inputs = Inputs(spark, data_dir)
+    return history.alert_accuracy(inputs.stop_updates, inputs.stations, threshold_s)
+
+
 def approx_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate median and tail delays per station and for the network, over all raw updates."""
     return sketches.approx_delay_quantiles(Inputs(spark, data_dir).stop_updates)

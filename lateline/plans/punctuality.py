@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lateline.analytics import punctuality, travel
+from lateline.analytics import punctuality, service, travel
 from lateline.plans.inputs import Inputs
 
 
@@ -46,6 +46,12 @@ def dwell_overruns(spark: SparkSession, data_dir: str) -> DataFrame:
     return punctuality.dwell_overruns(Inputs(spark, data_dir).stop_updates)
 
 
+def headway_regularity(spark: SparkSession, data_dir: str, max_gap_s: int = 3600) -> DataFrame:
+    """Find where delays make the runs of a route bunch up instead of coming evenly."""
+    inputs = Inputs(spark, data_dir)
+    return service.headway_regularity(inputs.stop_updates, inputs.timetable, max_gap_s)
+
+
 def segment_delay_gain(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the stretches between stations where runs lose or make up time."""
     return travel.segment_delay_gain(Inputs(spark, data_dir).stop_updates)
