@@ -36,3 +36,8 @@ class ScratchFolder(Folder):
         super().__init__(spark, f"{parent}/scratch-{uuid.uuid4().hex}")
         self._fs.mkdirs(self._root)
         self._fs.deleteOnExit(self._root)
+
+    def remove(self) -> None:
+        """Remove the folder now instead."""
+        self._fs.cancelDeleteOnExit(self._root)
+        self._fs.delete(self._root, True)

@@ -4,6 +4,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +15,8 @@ from lateline.storage.filesystem import ScratchFolder
 BROADCAST_LIMIT_SETTING = "spark.lateline.maxBroadcastBytes"
 DEFAULT_BROADCAST_LIMIT = 8 * 1024 * 1024
 
+_short_lived: ContextVar[list[ScratchFolder]] = ContextVar("short_lived_scratch")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder for intermediate data, which every executor can read and which outlives them."""
@@ -39,6 +42,7 @@ def new_folder(spark: SparkSession, label: str) -> str:
 def _as_scratch_table(rows: DataFrame) -> tuple[DataFrame, ScratchFolder]:
     spark = rows.sparkSession
     folder = ScratchFolder(spark, _application_folder(spark))
+    _short_lived.get([]).append(folder)
     rows.write.parquet(f"{folder.path}/rows")
     return spark.read.schema(rows.schema).parquet(f"{folder.path}/rows"), folder
 
@@ -64,6 +68,19 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     return F.broadcast(stored) if folder.size() <= limit else stored
 
 
+@contextmanager
+def short_lived_scratch() -> Iterator[None]:
+    """Remove the scratch tables that a block makes when it ends, so that a stream leaves none."""
+    made: list[ScratchFolder] = []
+    token = _short_lived.set(made)
+    try:
+        yield
+    finally:
+        _short_lived.reset(token)
+        for folder in made:
+            folder.remove()
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows on the executors for the length of a block. Lost blocks are computed again."""

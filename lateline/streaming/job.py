@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from lateline.scaling.joins import within_range_of
+from lateline.storage.scratch import short_lived_scratch
 from lateline.storage.store import Store, Table
 
 
@@ -34,11 +35,16 @@ class StreamJob(Store, ABC):
 
     def start(self, source: DataFrame, every: str | None = None) -> StreamingQuery:
         """Follow a stream at an interval such as "1 minute", or else until it is caught up."""
+
+        def absorb(batch: DataFrame, _batch_id: int) -> None:
+            with short_lived_scratch():
+                self.absorb(batch)
+
         writer = (
             self.transform(source)
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.path}/_checkpoint")
-            .foreachBatch(lambda batch, _: self.absorb(batch))
+            .foreachBatch(absorb)
         )
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return writer.trigger(**trigger).start()

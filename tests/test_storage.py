@@ -167,6 +167,15 @@ def test_scratch_tables_lie_in_the_shared_folder(spark):
     assert Path(file.removeprefix("file://")).is_relative_to(shared)
 
 
+def test_a_block_removes_only_the_scratch_tables_that_it_made(spark):
+    lasting = scratch.materialize(spark.range(3))
+    with scratch.short_lived_scratch():
+        (file, *_) = scratch.materialize(lasting).inputFiles()
+        assert Path(file.removeprefix("file://")).exists()
+    assert not Path(file.removeprefix("file://")).exists()
+    assert lasting.count() == 3
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     cluster = SimpleNamespace(conf={}, sparkContext=context)
