@@ -7,6 +7,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lateline.storage.scratch import broadcast_if_small
+
 # The most configuration rows that are sent to the executors as one array.
 SETTINGS_PER_PASS = 50_000
 # The most values that are spelled out in the filter of a scan.
@@ -51,17 +53,19 @@ def once_per_setting(rows: DataFrame, settings: DataFrame) -> DataFrame:
     return union_all(one_pass(number) for number in range(n_passes))
 
 
-def within_range_of(stored: DataFrame, batch: DataFrame, column: str) -> DataFrame:
-    """The stored rows whose `column` lies in the range that a batch covers.
+def with_ids_of(stored: DataFrame, batch: DataFrame, column: str) -> DataFrame:
+    """The stored rows whose id in `column` occurs in a batch.
 
-    The bounds reach the Parquet scan, so a small batch does not pay for a long history.
+    The range of the ids reaches the Parquet scan, and the ids themselves filter what is read, so
+    a small batch neither reads nor shuffles a long history.
     """
-    lowest, highest = (batch.select(bound(column)).scalar() for bound in (F.min, F.max))
-    return stored.where(F.col(column).between(lowest, highest))
+    ids = broadcast_if_small(batch.select(column).distinct())
+    lowest, highest = ids.select(F.min(column), F.max(column)).first()
+    return stored.where(F.col(column).between(lowest, highest)).join(ids, column, "left_semi")
 
 
 def among_values_of(stored: DataFrame, batch: DataFrame, column: str) -> DataFrame:
-    """Like `within_range_of`, for a column with few values but no useful order.
+    """Like `with_ids_of`, for a column with few values but no useful order.
 
     If the batch has too many values to list, all stored rows are returned.
     """

@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame
 
-from lateline.scaling.joins import within_range_of
 from lateline.storage.store import Store, Table
 
 ALERTS = Table(
@@ -28,6 +27,6 @@ class Outbox(Store):
 
     def add(self, alerts: DataFrame, polls: DataFrame) -> None:
         """Store those alerts about the given polls that are not stored yet."""
-        stored = within_range_of(self.alerts(), polls, "snapshot_id")
+        new = self.unseen(alerts, ALERTS, ["watch_id", "snapshot_id"], polls)
         with self.commit() as commit:
-            commit.write(ALERTS, alerts.join(stored, ["watch_id", "snapshot_id"], "left_anti"))
+            commit.write(ALERTS, new)

@@ -5,7 +5,7 @@ is created after them. Readers ignore folders without a marker, so a job can sto
 and simply run again. Nothing is overwritten or removed. One job writes to a store at a time.
 """
 
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lateline.scaling.groups import last_per_group
-from lateline.scaling.joins import splittable_join
+from lateline.scaling.joins import splittable_join, with_ids_of
 from lateline.storage.filesystem import Folder
 
 Merge = Callable[[DataFrame], DataFrame]
@@ -124,6 +124,19 @@ class Store:
         later = [number for number, state in self._marked() if state == "done" and number > commit]
         return self._changes(table, later)
 
+    def unseen(
+        self, rows: DataFrame, table: Table, keys: Sequence[str], polls: DataFrame | None = None
+    ) -> DataFrame:
+        """The rows whose keys, `snapshot_id` among them, no commit has written to a table.
+
+        If the rows are costly to compute, pass the `polls` that they come from.
+        """
+        if not (commits := self.commits()):
+            return rows
+        polls = rows if polls is None else polls
+        seen = with_ids_of(self._changes(table, commits), polls, "snapshot_id")
+        return rows.join(seen, list(keys), "left_anti")
+
     def compact(self) -> int:
         """Rewrite the content as one commit and return its number.
 

@@ -1,15 +1,13 @@
 """What all streaming jobs share."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
 from typing import ClassVar
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from lateline.scaling.joins import within_range_of
 from lateline.storage.scratch import short_lived_scratch
-from lateline.storage.store import Store, Table
+from lateline.storage.store import Store
 
 
 class StreamJob(Store, ABC):
@@ -53,8 +51,3 @@ class StreamJob(Store, ABC):
         """Like `start`, but wait for the stream to end and return the result."""
         self.start(source, every).awaitTermination()
         return self.result()
-
-    def unseen(self, batch: DataFrame, table: Table, keys: Sequence[str]) -> DataFrame:
-        """The rows of a batch whose keys, which include `snapshot_id`, no commit has written."""
-        seen = within_range_of(self._changes(table, self.commits()), batch, "snapshot_id")
-        return batch.join(seen, list(keys), "left_anti")

@@ -12,9 +12,10 @@ from lateline.scaling.crowding import GROUP_LIMIT_SETTING, crowded_groups
 from lateline.scaling.groups import with_percentile_marks
 from lateline.scaling.periods import as_periods, merge_periods
 from lateline.scaling.series import Series
+from lateline.storage.scratch import materialize
 from tests.support.builders import frame, minute
 from tests.support.compare import assert_same_rows, rows_of
-from tests.support.plans import final_plan
+from tests.support.plans import final_plan, plan
 
 
 @pytest.fixture(scope="module")
@@ -80,8 +81,11 @@ def test_rows_repeat_for_every_setting_however_many(spark, monkeypatch, n_settin
 
 
 def test_pruning_never_drops_a_row_that_the_batch_names(spark, monkeypatch):
-    stored, batch = spark.range(10), spark.range(3, 8, 2)
-    assert_same_rows(joins.within_range_of(stored, batch, "id"), spark.range(3, 8))
+    stored, batch = materialize(spark.range(10)), spark.range(3, 8, 2)
+    pruned = joins.with_ids_of(stored, batch, "id")
+    assert "GreaterThanOrEqual(id,3), LessThanOrEqual(id,7)" in plan(pruned)
+    assert_same_rows(pruned, batch)
+    assert_same_rows(joins.with_ids_of(stored, batch.limit(0), "id"), [])
     assert_same_rows(joins.among_values_of(stored, batch, "id"), batch)
     monkeypatch.setattr(joins, "VALUES_PER_FILTER", 2)
     assert_same_rows(joins.among_values_of(stored, batch, "id"), stored)
