@@ -12,7 +12,8 @@ from tests.support.settings import AS_IF_LARGE, changed_settings
 @pytest.fixture(scope="session")
 def spark():
     for_small_data = {"spark.sql.shuffle.partitions": "8", "spark.ui.showConsoleProgress": "false"}
-    session = build_session("lateline-tests", "local[*]", for_small_data)
+    # As on a cluster, a task that fails gets another attempt.
+    session = build_session("lateline-tests", "local[*,2]", for_small_data)
     session.sparkContext.setLogLevel("ERROR")
     return session
 
