@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -81,6 +81,15 @@ def short_lived_scratch() -> Iterator[None]:
             folder.remove()
 
 
+def materialize_result(build: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize what `build` returns, and remove the scratch tables that it made on the way."""
+    outliving = _short_lived.get([])
+    with short_lived_scratch():
+        stored = materialize(build())
+        outliving.append(_short_lived.get().pop())
+    return stored
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows on the executors for the length of a block. Lost blocks are computed again."""
