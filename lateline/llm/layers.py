@@ -3,7 +3,6 @@
 import binascii
 import bz2
 import html
-import io
 import lzma
 import re
 import unicodedata
@@ -12,6 +11,7 @@ from bisect import bisect_right
 from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import Self
+from urllib.parse import unquote_to_bytes
 
 import zstandard
 
@@ -23,17 +23,22 @@ _READABLE = re.compile(rb"[\t -~]{12}|(?:[\t -~]\x00){12}|\xef[\xbc\xbd][\x80-\x
 
 # Percent escapes, backslash escapes, character references, full-width and invisible characters.
 _ESCAPE = re.compile(
-    r"%[0-9A-Fa-f]{2}|\\x[0-9A-Fa-f]{2}|%u[0-9A-Fa-f]{4}|\\u[0-9A-Fa-f]{4}|\\U000[0-9A-Fa-f]{5}"
+    r"%[C-Fc-f][0-9A-Fa-f](?:%[89ABab][0-9A-Fa-f]){1,3}"
+    r"|%[0-9A-Fa-f]{2}|\\x[0-9A-Fa-f]{2}|%u[0-9A-Fa-f]{4}|\\u[0-9A-Fa-f]{4}|\\U000[0-9A-Fa-f]{5}"
     r"""|\\["'/]|&(?:#[0-9]{1,7}|#[xX][0-9A-Fa-f]{1,6}|amp|quot|apos|equals|colon|plus|sol);"""
     r"|[\uff01-\uff5e\u200b-\u200d\u2060\ufeff\xad]"
 )
 _ESCAPE_START = re.compile(r"[%\\&\uff01-\uff5e\u200b-\u200d\u2060\ufeff\xad]")
 
 # The first bytes of the compressed formats.
-_COMPRESSED = re.compile(
-    rb"(?P<gzip>\x1f\x8b\x08)|(?P<zlib>\x78[\x01\x5e\x9c\xda])|(?P<bzip2>BZh)"
-    rb"|(?P<xz>\xfd7zXZ\x00)|(?P<zstd>\x28\xb5\x2f\xfd)"
-)
+_MAGIC = {
+    b"\x1f\x8b\x08": "gzip",
+    **dict.fromkeys([b"\x78\x01", b"\x78\x5e", b"\x78\x9c", b"\x78\xda"], "zlib"),
+    b"BZh": "bzip2",
+    b"\xfd7zXZ\x00": "xz",
+    b"\x28\xb5\x2f\xfd": "zstd",
+}
+_COMPRESSED = re.compile(b"|".join(map(re.escape, _MAGIC)))
 
 
 @dataclass(frozen=True)
@@ -67,19 +72,26 @@ class Layer:
 def _unescape(escape: str) -> str:
     if escape[0] == "&":
         return html.unescape(escape)
+    if escape[0] == "%" and escape[1] != "u":
+        return _as_text(unquote_to_bytes(escape))
     if len(escape) == 1:
         return "" if unicodedata.category(escape) == "Cf" else unicodedata.normalize("NFKC", escape)
     return escape[1] if len(escape) == 2 else chr(int(escape.lstrip("%\\xuU"), 16))
 
 
+def _end_of_line(text: str, place: int) -> int:
+    return text.find("\n", place) % (len(text) + 1)
+
+
 def unescaped_lines(layer: Layer) -> Iterator[Layer]:
-    """Each line that has URL or Unicode escapes, with one level of them undone."""
-    text, line_end = layer.text, 0
-    while opener := _ESCAPE_START.search(text, line_end):
-        done = text.rfind("\n", 0, opener.start()) + 1
-        line_end = text.find("\n", opener.start()) % (len(text) + 1)
+    """Each run of lines that have URL or Unicode escapes, with one level of them undone."""
+    text, end = layer.text, 0
+    while opener := _ESCAPE_START.search(text, end):
+        done, end = text.rfind("\n", 0, opener.start()) + 1, _end_of_line(text, opener.start())
+        while _ESCAPE.search(text, end, following := _end_of_line(text, end + 1)):
+            end = following
         parts, pieces, codecs, length = [], [], set(), 0
-        for escape in _ESCAPE.finditer(text, opener.start(), line_end):
+        for escape in _ESCAPE.finditer(text, opener.start(), end):
             plain, decoded = text[done : escape.start()], _unescape(escape[0])
             pieces.append((length, done, escape.start(), True))
             pieces.append((length + len(plain), *escape.span(), False))
@@ -87,16 +99,16 @@ def unescaped_lines(layer: Layer) -> Iterator[Layer]:
             codecs.add("url" if escape[0][0] == "%" else "unicode")
             length, done = length + len(plain) + len(decoded), escape.end()
         if parts:
-            decoded = "".join(parts) + text[done:line_end]
-            pieces.append((length, done, line_end, True))
+            pieces.append((length, done, end, True))
+            decoded = "".join(parts) + text[done:end]
             yield Layer(decoded, "+".join(sorted(codecs)), layer, tuple(pieces))
 
 
-def _inflate(codec: str, data: bytes, most: int) -> bytes:
+def _inflate(codec: str, data: memoryview, most: int) -> bytes:
     """Up to `most` unpacked bytes; none if the data are damaged."""
     try:
         if codec == "zstd":
-            return zstandard.ZstdDecompressor().stream_reader(io.BytesIO(data)).read(most)
+            return zstandard.ZstdDecompressor().stream_reader(data).read(most)
         if codec == "bzip2":
             return bz2.BZ2Decompressor().decompress(data, most)
         if codec == "xz":
@@ -128,16 +140,15 @@ def decoded_base64(layer: Layer) -> Iterator[Layer]:
         for skipped in range(min(4, len(digits) - 15)):
             own = digits[skipped:]
             data = binascii.a2b_base64((own[:-1] if len(own) % 4 == 1 else own) + "==")
-            if _COMPRESSED.match(data):
-                yield Layer(data.decode("latin-1"), "base64", layer, ((0, *run.span(), False),))
-            elif _READABLE.search(data):
+            if _READABLE.search(data) or _COMPRESSED.search(data):
                 yield Layer(_as_text(data), "base64", layer, ((0, *run.span(), False),))
 
 
 def inflated(layer: Layer, most: int) -> Iterator[Layer]:
-    """The content of the compressed stream in a layer of bytes, up to `most` bytes."""
+    """The content of each compressed stream in a layer of bytes, up to `most` bytes."""
     data = layer.text.encode("latin-1", "replace")
-    if found := _COMPRESSED.search(data):
-        content = _inflate(found.lastgroup, data[found.start() :], most + 1)
-        text = _as_text(content) if len(content) <= most else None
-        yield Layer(text, found.lastgroup, layer, ((0, found.start(), len(data), False),))
+    for found in _COMPRESSED.finditer(data):
+        codec = _MAGIC[found[0]]
+        if content := _inflate(codec, memoryview(data)[found.start() :], most + 1):
+            text = _as_text(content) if len(content) <= most else None
+            yield Layer(text, codec, layer, ((0, found.start(), len(data), False),))

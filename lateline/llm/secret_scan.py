@@ -9,6 +9,7 @@ import re
 from collections import deque
 from collections.abc import Iterator
 from functools import partial
+from itertools import chain
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -76,7 +77,7 @@ def find_secrets(text: str, max_decoded: int = MAX_DECODED) -> list[Span]:
             if (first, KINDS.index(kind), last) not in found:
                 report(layer, ENCODED + kind if codecs else kind, start, end)
         unpacked = inflated(layer, room) if layer.parent else ()
-        for inner in (*unescaped_lines(layer), *decoded_base64(layer), *unpacked):
+        for inner in chain(unescaped_lines(layer), decoded_base64(layer), unpacked):
             length = max(len(inner.text or ""), 1)
             identity = inner.text, inner.in_document(0, length)[:2]
             if inner.text is None or length > room:
