@@ -13,7 +13,7 @@ from lateline.analytics.lookups import (
     trip_routes,
 )
 from lateline.analytics.observations import observations
-from lateline.functions.delays import is_plausible
+from lateline.functions.delays import WRONG_DAY_S, is_wrong_day
 from lateline.scaling.crowding import collapse_floods, crowded_groups
 from lateline.scaling.joins import splittable_join
 from lateline.scaling.series import Series
@@ -71,17 +71,22 @@ def scheduled_headways(trips: DataFrame, stop_times: DataFrame) -> DataFrame:
 
 
 def headway_regularity(
-    stop_updates: DataFrame, timetable: Timetable, max_gap_s: int = 3600
+    stop_updates: DataFrame,
+    timetable: Timetable,
+    max_gap_s: int = 3600,
+    wrong_day_s: int = WRONG_DAY_S,
 ) -> DataFrame:
     """Per route, direction and station, how evenly runs arrived compared with the timetable.
 
     A gap lies between two observed runs of a day that are due one after the other, up to
-    `max_gap_s` apart. They are bunched if delays leave less than half of the planned gap.
+    `max_gap_s` apart. They are bunched if delays leave less than half of the planned gap. However
+    late, a run counts, unless its delay reaches `wrong_day_s` and is taken for a wrong date.
     """
     halt = ["route_id", "direction_id", "station_id"]
     calls = first_calls(timetable.stop_times, "arrival_s").dropna()
     due = splittable_join(calls, trip_routes(timetable.trips, "direction_id"), "trip_id")
-    arrivals = observations(stop_updates).where(is_plausible("delay_s")).join(due, TRIP_STATION)
+    observed = observations(stop_updates).where(~is_wrong_day("delay_s", wrong_day_s))
+    arrivals = observed.join(due, TRIP_STATION)
     # A trip arrives once per station and day, so only a route with many trips can be crowded.
     crowded = crowded_groups(timetable.trips, ["route_id"])
     in_turn = Series([*halt, "start_date"], ["arrival_s", "trip_id"], crowded)

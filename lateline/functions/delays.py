@@ -7,8 +7,10 @@ from lateline.functions.columns import ColumnOrName, as_column
 
 # An arrival is late from two minutes on.
 LATE_S = 120
-# Feeds sometimes report a delay that is a whole day off. Models trust only delays up to an hour.
+# The regression models are defined on everyday delays, of up to an hour.
 PLAUSIBLE_S = 3600
+# A delay of half a day or more is a date that the feed got wrong.
+WRONG_DAY_S = 12 * 3600
 
 
 def is_late(delay_s: ColumnOrName, threshold_s: int = LATE_S) -> Column:
@@ -21,6 +23,11 @@ def is_plausible(delay_s: ColumnOrName) -> Column:
     return as_column(delay_s).between(-PLAUSIBLE_S, PLAUSIBLE_S)
 
 
+def is_wrong_day(delay_s: ColumnOrName, wrong_day_s: int = WRONG_DAY_S) -> Column:
+    """Whether a delay reaches `wrong_day_s` either way; null for an unknown delay."""
+    return F.abs(as_column(delay_s).cast("bigint")) >= wrong_day_s
+
+
 def delay_or_zero(delay_s: ColumnOrName) -> Column:
     """A stop for which the feed sends no delay counts as on time."""
     return F.coalesce(delay_s, F.lit(0))

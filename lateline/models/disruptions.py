@@ -9,14 +9,13 @@ from pyspark.sql import functions as F
 
 from lateline.analytics.lookups import trip_lines
 from lateline.analytics.observations import RUN, observations
+from lateline.functions.delays import WRONG_DAY_S, is_wrong_day
 from lateline.functions.times import slot_start
 from lateline.scaling.groups import with_percentile_marks
 from lateline.scaling.joins import splittable_join
 from lateline.sources.tables import Timetable
 from lateline.storage.scratch import broadcast_if_small, materialize
 
-# A delay of half a day or more is a date that the feed got wrong.
-WRONG_DAY_S = 12 * 3600
 # An arrival is unusual beyond its line's upper quartile by this many interquartile ranges...
 FENCE_RANGES = 3
 # ...and by at least this many seconds.
@@ -83,7 +82,11 @@ def _disrupted_hours(arrivals: DataFrame, min_runs: int, min_score: float) -> Da
 
 
 def disruption_detection(
-    stop_updates: DataFrame, timetable: Timetable, min_runs: int = 2, min_score: float = 3.0
+    stop_updates: DataFrame,
+    timetable: Timetable,
+    min_runs: int = 2,
+    min_score: float = 3.0,
+    wrong_day_s: int = WRONG_DAY_S,
 ) -> DataFrame:
     """One row per incident and station that it affects.
 
@@ -91,9 +94,10 @@ def disruption_detection(
     runs have an unusual arrival, `min_score` standard deviations more than in the line's other
     hours. Rows give the incident's hours and peak `score`, what is normal for the line, and the
     station's unusual arrivals: their number, their first and last hour and the worst delay.
+    Delays of `wrong_day_s` or more are taken for wrong dates and left out.
     """
     observed = observations(stop_updates, "captured_at")
-    believable = observed.where(F.abs(F.col("delay_s").cast("bigint")) < WRONG_DAY_S)
+    believable = observed.where(~is_wrong_day("delay_s", wrong_day_s))
     on_lines = believable.join(trip_lines(timetable), "trip_id")
     arrivals = materialize(on_lines.withColumn("hour", slot_start("captured_at", 3600)))
     compared = splittable_join(arrivals, broadcast_if_small(normal_delays(arrivals)), "line_name")

@@ -10,13 +10,11 @@ from pyspark.sql import functions as F
 from lateline.analytics.observations import RUN_STATION, forecasts
 from lateline.functions.delays import LATE_S, PLAUSIBLE_S, is_plausible
 from lateline.functions.times import calendar_date
-from lateline.models.holdout import FIRST_SCORED_DAY, is_training_day
+from lateline.models.holdout import is_training_day, warn_untrained
 from lateline.operators.updates import NEWS_ORDER
 from lateline.scaling.joins import splittable_join
 from lateline.storage.scratch import materialize
 
-# With fewer training examples, the feed's own forecast is passed on.
-MIN_EXAMPLES = 100
 # The ridge penalty weighs as much as this many examples, so it fades as the history grows.
 PENALTY = 1000.0
 
@@ -79,15 +77,17 @@ def _features() -> Column:
     return array_to_vector(F.array(*features).cast("array<double>"))
 
 
-def predict_final_delay(
-    stop_updates: DataFrame, first_scored_day: date = FIRST_SCORED_DAY
-) -> DataFrame:
-    """Learn the error of first forecasts before a date, and correct those from that date on."""
+def predict_final_delay(stop_updates: DataFrame, first_scored_day: date) -> DataFrame:
+    """Learn the error of first forecasts before a date, and correct those from that date on.
+
+    One example is enough to fit on. With none, the forecasts are passed on, with a warning.
+    """
     rows = materialize(examples(stop_updates)).withColumn("features", _features())
     training = rows.where(is_training_day(first_scored_day))
     scored = rows.where(~is_training_day(first_scored_day))
     n_examples = training.count()
-    if n_examples < MIN_EXAMPLES:
+    if n_examples == 0:
+        warn_untrained(first_scored_day, "the first forecasts are passed on uncorrected")
         scored = scored.withColumn("prediction", F.lit(0.0))
     else:
         error = F.col("final_delay_s") - F.col("first_delay_s")

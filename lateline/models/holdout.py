@@ -1,14 +1,22 @@
 """The split by date that keeps a model from learning on the days that it is scored on."""
 
+import warnings
 from datetime import date
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The default split. Set it to the day after the history that a model may learn from.
-FIRST_SCORED_DAY = date(2024, 3, 26)
+
+class NothingToLearnWarning(UserWarning):
+    """No training row lies before the first scored day, so a model has not been fitted."""
 
 
 def is_training_day(first_scored_day: date) -> Column:
     """Whether a row's `service_date` lies before the days to be scored."""
     return F.col("service_date") < F.lit(first_scored_day.isoformat()).cast("date")
+
+
+def warn_untrained(first_scored_day: date, instead: str) -> None:
+    """Say that there was nothing to fit a model on, and what stands in for its predictions."""
+    message = f"no training rows before {first_scored_day}: {instead}"
+    warnings.warn(message, NothingToLearnWarning, stacklevel=3)

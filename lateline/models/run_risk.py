@@ -10,12 +10,10 @@ from pyspark.sql import functions as F
 from lateline.analytics.lookups import first_trip_rows, parsed_calls
 from lateline.analytics.observations import RUN
 from lateline.analytics.punctuality import dated_run_tallies
-from lateline.models.holdout import FIRST_SCORED_DAY, is_training_day
+from lateline.models.holdout import is_training_day, warn_untrained
 from lateline.sources.tables import Timetable
 from lateline.storage.scratch import broadcast_if_small, materialize
 
-# With fewer late or fewer punctual training runs, every run gets the overall late share.
-MIN_RUNS = 20
 # The groups whose past late share is a feature, and how many average runs temper each share.
 TRACK_RECORDS = {"trip_id": 5, "route_id": 10, "feed_id": 20}
 # The same for the late share of a whole day.
@@ -98,14 +96,18 @@ def _features() -> Column:
 
 
 def late_run_risk(
-    stop_updates: DataFrame, timetable: Timetable, first_scored_day: date = FIRST_SCORED_DAY
+    stop_updates: DataFrame, timetable: Timetable, first_scored_day: date
 ) -> DataFrame:
-    """Learn from the runs before a date, and give each run from it on its chance of being late."""
+    """Learn from the runs before a date, and give each run from it on its chance of being late.
+
+    One run is enough to fit on. With none, every chance is one half, with a warning.
+    """
     is_training = is_training_day(first_scored_day)
     runs = materialize(_described_runs(stop_updates, timetable))
     n_runs, n_late = runs.where(is_training).select(F.count("*"), F.count_if("was_late")).first()
     usual = (n_late + 1) / (n_runs + 2)
-    if min(n_late, n_runs - n_late) < MIN_RUNS:
+    if n_runs == 0:
+        warn_untrained(first_scored_day, "every run gets a chance of one half")
         return runs.where(~is_training).select(*RUN, "was_late", F.lit(usual).alias("p_late"))
 
     known = runs.join(broadcast_if_small(_day_record(runs, is_training, usual)), "service_date")
@@ -114,6 +116,6 @@ def late_run_risk(
         known = known.join(record, [group, "service_date"], "left")
     runs = materialize(known).withColumn("features", _features())
     training = runs.where(is_training).withColumn("label", F.col("was_late").cast("double"))
-    model = LogisticRegression(regParam=PENALTY / n_runs, tol=1e-4).fit(training)
+    model = LogisticRegression(family="binomial", regParam=PENALTY / n_runs, tol=1e-4).fit(training)
     p_late = vector_to_array("probability")[1].alias("p_late")
     return model.transform(runs.where(~is_training)).select(*RUN, "was_late", p_late)

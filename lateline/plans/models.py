@@ -4,10 +4,13 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lateline.functions.delays import WRONG_DAY_S
 from lateline.models import carryover, clusters, disruptions, final_delay, run_risk
-from lateline.models.holdout import FIRST_SCORED_DAY
 from lateline.plans.inputs import Inputs
 
+# The jobs' default split. Pass the day after the history that a model may learn from.
+FIRST_SCORED_DAY = date(2024, 3, 26)
+
 
 def predict_final_delay(
     spark: SparkSession, data_dir: str, first_scored_day: date = FIRST_SCORED_DAY
@@ -35,9 +38,11 @@ def station_delay_clusters(spark: SparkSession, data_dir: str, k: int = 4) -> Da
     return clusters.station_delay_clusters(Inputs(spark, data_dir).stop_updates, k)
 
 
-def disruption_detection(spark: SparkSession, data_dir: str, min_score: float = 3.0) -> DataFrame:
+def disruption_detection(
+    spark: SparkSession, data_dir: str, min_score: float = 3.0, wrong_day_s: int = WRONG_DAY_S
+) -> DataFrame:
     """Flag the incidents that stand out from each line's normal delays, by hours and stations."""
     inputs = Inputs(spark, data_dir)
     return disruptions.disruption_detection(
-        inputs.stop_updates, inputs.timetable, min_score=min_score
+        inputs.stop_updates, inputs.timetable, min_score=min_score, wrong_day_s=wrong_day_s
     )

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from lateline.analytics import punctuality, service, travel
+from lateline.functions.delays import WRONG_DAY_S
 from lateline.plans.inputs import Inputs
 
 
@@ -46,10 +47,12 @@ def dwell_overruns(spark: SparkSession, data_dir: str) -> DataFrame:
     return punctuality.dwell_overruns(Inputs(spark, data_dir).stop_updates)
 
 
-def headway_regularity(spark: SparkSession, data_dir: str, max_gap_s: int = 3600) -> DataFrame:
+def headway_regularity(
+    spark: SparkSession, data_dir: str, max_gap_s: int = 3600, wrong_day_s: int = WRONG_DAY_S
+) -> DataFrame:
     """Find where delays make the runs of a route bunch up instead of coming evenly."""
     inputs = Inputs(spark, data_dir)
-    return service.headway_regularity(inputs.stop_updates, inputs.timetable, max_gap_s)
+    return service.headway_regularity(inputs.stop_updates, inputs.timetable, max_gap_s, wrong_day_s)
 
 
 def segment_delay_gain(spark: SparkSession, data_dir: str) -> DataFrame:

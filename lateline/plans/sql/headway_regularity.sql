@@ -4,7 +4,7 @@ WITH gaps AS (
            arrival_s - lag(arrival_s) OVER in_turn AS planned_s,
            arrival_s + delay_s - lag(arrival_s + delay_s) OVER in_turn AS real_s
     FROM observations JOIN first_calls USING (trip_id, station_id) JOIN first_trips USING (trip_id)
-    WHERE delay_s BETWEEN -3600 AND 3600 AND arrival_s IS NOT NULL AND route_id IS NOT NULL
+    WHERE delay_s BETWEEN -43199 AND 43199 AND arrival_s IS NOT NULL AND route_id IS NOT NULL
     WINDOW in_turn AS (
         PARTITION BY route_id, direction_id, station_id, start_date ORDER BY arrival_s, trip_id)
 )

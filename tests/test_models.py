@@ -1,19 +1,21 @@
 """The models are useful on days that they have not seen, and do not peek at those days."""
 
 import random
-from datetime import timedelta
+from datetime import date, timedelta
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from lateline.models import clusters, final_delay, run_risk
+from lateline.models.holdout import NothingToLearnWarning
 from lateline.plans import models
 from lateline.plans.inputs import Inputs
 from tests.support.builders import minute, numbered, table, update, write_tables
 from tests.support.compare import assert_same_rows, dicts_of, run_sql
 
 KEY = ["start_date", "trip_id", "station_id"]
+SPLIT = models.FIRST_SCORED_DAY
 
 
 def observed(data_dir: str):
@@ -58,10 +60,10 @@ def test_every_messy_example_gets_a_finite_prediction(spark, messy_dir):
 def test_predictions_ignore_later_updates(spark, tiny_dir):
     updates = Inputs(spark, tiny_dir).stop_updates
     first_seen = run_sql("forecasts", tiny_dir).to_pandas().groupby(KEY).captured_at.min()
-    original = final_delay.predict_final_delay(updates).toPandas().set_index(KEY)
+    original = final_delay.predict_final_delay(updates, SPLIT).toPandas().set_index(KEY)
     cutoff = first_seen[original.index].quantile(0.5, interpolation="lower")
     later = (F.col("start_date") >= "20240326") & (F.col("captured_at") > cutoff.to_pydatetime())
-    altered = final_delay.predict_final_delay(with_delays_changed(updates, later)).toPandas()
+    altered = final_delay.predict_final_delay(with_delays_changed(updates, later), SPLIT).toPandas()
 
     both = original.join(altered.set_index(KEY), how="inner", rsuffix="_altered")
     earlier = both[first_seen[both.index] <= cutoff]
@@ -88,11 +90,46 @@ def test_risk_ranks_late_runs_higher_and_is_calibrated(spark, sample_dir):
 def test_risk_ignores_the_scored_days(spark, tiny_dir):
     inputs = Inputs(spark, tiny_dir)
     altered = with_delays_changed(inputs.stop_updates, F.col("start_date") >= "20240326")
-    risks = [run_risk.late_run_risk(u, inputs.timetable) for u in (inputs.stop_updates, altered)]
+    histories = inputs.stop_updates, altered
+    risks = [run_risk.late_run_risk(updates, inputs.timetable, SPLIT) for updates in histories]
     assert risks[0].select("p_late").distinct().count() > 1
     assert_same_rows(*(risk.drop("was_late") for risk in risks))
 
 
+@pytest.fixture
+def three_days(spark, tmp_path) -> str:
+    """On 15 to 17 January, one trip is forecast on time and ends late, and one stays on time."""
+    updates = [
+        update(trip, "A", delay_s, minute(1440 * day + 15 * poll))
+        for day in range(3)
+        for trip, delays in (("late", (0, 300)), ("punctual", (0, 60)))
+        for poll, delay_s in enumerate(delays)
+    ]
+    return write_tables(tmp_path, stop_updates=numbered(updates))
+
+
+def test_models_learn_from_a_handful_of_runs(spark, three_days):
+    predicted = models.predict_final_delay(spark, three_days, date(2024, 1, 17))
+    assert [row["predicted_s"] for row in dicts_of(predicted)] == pytest.approx([180, 180])
+    risks = models.late_run_risk(spark, three_days, date(2024, 1, 17))
+    late, punctual = dicts_of(risks.orderBy("trip_id"))
+    assert late["p_late"] > 0.5 > punctual["p_late"]
+
+
+@pytest.mark.parametrize("trip", ["late", "punctual"])
+def test_risk_is_learned_from_a_single_run(spark, three_days, trip):
+    inputs = Inputs(spark, three_days)
+    updates = inputs.stop_updates.where(F.col("trip_id") == trip)
+    risks = dicts_of(run_risk.late_run_risk(updates, inputs.timetable, date(2024, 1, 16)))
+    assert [row["p_late"] > 0.5 for row in risks] == [trip == "late"] * 2
+
+
+@pytest.mark.parametrize("job", [models.predict_final_delay, models.late_run_risk])
+def test_without_training_days_every_row_is_scored_with_a_warning(spark, three_days, job):
+    with pytest.warns(NothingToLearnWarning):
+        assert job(spark, three_days, date(2024, 1, 15)).dropna().count() == 6
+
+
 def test_clusters_explain_most_differences_between_stations(spark, sample_dir):
     found = models.station_delay_clusters(spark, sample_dir).toPandas()
     bands = [-np.inf, 0, 120, 300, np.inf]
