@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from lateline.functions.ids import sequence_number
 from lateline.functions.times import service_seconds
-from lateline.operators.editions import EDITION_ORDER, bodies_of, newest_per_feed, usable
+from lateline.operators.editions import EDITION_ORDER, newest_editions, usable
 from lateline.operators.schedule import (
     WATCH_TRIP,
     line_trip_ids,
@@ -19,7 +19,7 @@ from lateline.scaling.crowding import crowded_groups
 from lateline.scaling.groups import first_per_group
 from lateline.scaling.joins import splittable_join, once_per_setting, union_all
 from lateline.scaling.series import Series
-from lateline.sources.archives import check_archives, unpack_table
+from lateline.sources.archives import open_archives
 from lateline.sources.schemas import NEEDED_COLUMNS
 from lateline.sources.tables import Timetable
 from lateline.storage.scratch import broadcast_if_small, materialize
@@ -98,7 +98,7 @@ def timetable_diff(downloads: DataFrame, stop_times: DataFrame) -> DataFrame:
     The old and the new calls of a trip are compared place by place, not gathered into lists.
     """
     trip = ["feed_id", "trip_id"]
-    newest = materialize(newest_per_feed(usable(check_archives(downloads))))
+    newest = newest_editions(downloads, ["stop_times"])
 
     def side(rows: DataFrame, is_new: bool) -> DataFrame:
         call = F.struct("stop_id", F.struct("arrival_time", "departure_time").alias("times"))
@@ -106,9 +106,9 @@ def timetable_diff(downloads: DataFrame, stop_times: DataFrame) -> DataFrame:
             *trip, F.lit(is_new).alias("is_new"), "src_pos", call.alias("call")
         )
 
-    old = side(stop_times.join(newest, "feed_id", "left_semi"), is_new=False)
-    new = side(unpack_table(bodies_of(newest, downloads), "stop_times"), is_new=True)
-    calls = union_all([old, materialize(new)])
+    old = side(stop_times.join(newest.feeds, "feed_id", "left_semi"), is_new=False)
+    new = side(newest.timetable.stop_times, is_new=True)
+    calls = union_all([old, new])
     in_file_order = Series([*trip, "is_new"], ["src_pos"], crowded_groups(calls, trip))
     places = (
         in_file_order.with_number(calls, "place")
@@ -142,13 +142,14 @@ def stop_name_history(downloads: DataFrame) -> DataFrame:
     # A stop has one row per edition, so only the stops of a crowded feed can be crowded.
     crowded = crowded_groups(downloads, ["feed_id"])
     in_feed = Series(["feed_id"], EDITION_ORDER, crowded)
-    editions = materialize(in_feed.with_number(usable(check_archives(downloads)), "edition_no"))
+    verdicts, unpacked = open_archives(downloads, ["stops"])
+    editions = materialize(in_feed.with_number(usable(verdicts), "edition_no"))
     successors = editions.select(
         "feed_id", (F.col("edition_no") - 1).alias("edition_no"), F.col("fetched_at").alias("until")
     )
     spans = editions.join(successors, ["feed_id", "edition_no"], "left").drop("feed_id")
 
-    records = unpack_table(bodies_of(editions, downloads), "stops").where(F.isnotnull("stop_id"))
+    records = unpacked.stops.drop("fetched_at").where(F.isnotnull("stop_id"))
     names = first_per_group(records, ["archive_id", *stop], ["src_pos"], ["stop_name"])
     of_stop = Series(stop, ["edition_no"], crowded)
     listings = of_stop.with_previous(

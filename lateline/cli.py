@@ -10,10 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from lateline.functions.delays import LATE_S
 from lateline.functions.times import TIME_ZONE
 from lateline.plans.catalog import JOBS, Job
+from lateline.plans.poll_files import alerts_from_poll_files
 from lateline.reporter import Reporter
 from lateline.session import build_session
 from lateline.sources.csv_files import timetable_records
-from lateline.sources.files import archive_files, response_files, watch_files
+from lateline.sources.files import archive_files, logged_responses, response_files, watch_files
 
 _PARSERS = {int: int, float: float, date: date.fromisoformat}
 
@@ -24,18 +25,26 @@ def alert_from_files(
     archives: str,
     responses: str,
     output_dir: str,
+    poll_log: str | None = None,
     force: bool = False,
     threshold_s: int = LATE_S,
     zone: str = TIME_ZONE,
 ) -> DataFrame:
-    """Do the whole run on JSON watch files and folders of timetable ZIPs and realtime messages."""
+    """Do the whole run on JSON watch files and folders of timetable ZIPs and realtime messages.
+
+    With a `poll_log`, timeouts and empty refusals raise the error alert too.
+    """
     reporter = Reporter(watch_files(spark, watches), output_dir, threshold_s, zone)
-    reporter.refresh(archive_files(spark, archives), force=force)
-    return reporter.alert(response_files(spark, responses))
+    if poll_log:
+        polls = logged_responses(spark, poll_log, responses)
+    else:
+        polls = response_files(spark, responses)
+    return reporter.run(archive_files(spark, archives), polls, force=force)
 
 
 COMMANDS: dict[str, Job] = {
     "alert_from_files": alert_from_files,
+    "alerts_from_poll_files": alerts_from_poll_files,
     "scan_timetable_csv": timetable_records,
     **JOBS,
 }

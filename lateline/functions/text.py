@@ -10,6 +10,8 @@ MESSAGE_HEADER = "🚄 **Active {} trips with delays**:\n"
 TRIP_HEADER = "\n**From {} to {}**\n"
 STOP_LINE = "- **{}**: Arrival: {}, Delay: +{} min\n"
 ERROR_MESSAGE = "❌ Error fetching real-time data: {}"
+BAD_DOWNLOAD_MESSAGE = "❌ Error downloading or extracting GTFS files: {}"
+MISSING_FILES_MESSAGE = "❌ Required GTFS files are missing."
 
 # The most characters that a chat webhook accepts in one post.
 CHUNK_LIMIT = 2000

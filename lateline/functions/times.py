@@ -66,6 +66,11 @@ def service_date(captured_at: ColumnOrName, zone: str = TIME_ZONE) -> Column:
     return F.date_from_unix_date(F.floor(seconds / 86_400).cast("int"))
 
 
+def day_number(instant: ColumnOrName) -> Column:
+    """The days from the epoch to an instant, in UTC."""
+    return F.floor(F.unix_seconds(instant) / 86_400)
+
+
 def calendar_date(start_date: ColumnOrName) -> Column:
     """Eight digits, yyyyMMdd, as a date; null unless they name a day from year 1 on."""
     text = as_column(start_date)

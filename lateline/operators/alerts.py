@@ -1,6 +1,9 @@
 """From raw responses to ready-to-send payloads. No alert is remembered between snapshots."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+from functools import partial
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lateline.functions.delays import LATE_S
@@ -11,42 +14,57 @@ from lateline.operators.messages import MESSAGE_KEY, delay_messages
 from lateline.operators.report import delay_report
 from lateline.operators.schedule import WatchedLines
 from lateline.operators.updates import flatten_updates
+from lateline.scaling.crowding import collapse_floods
 from lateline.scaling.joins import once_per_setting, union_all
-from lateline.sources.realtime import decode_responses, distinct_responses
-from lateline.storage.outbox import Outbox
+from lateline.scaling.threads import side_by_side
+from lateline.sources.realtime import decode_responses, failure_cause
+from lateline.storage.outbox import Outbox, new_responses
 from lateline.storage.scratch import cached
 
 
-def snapshot_errors(decoded: DataFrame) -> DataFrame:
+def snapshot_errors(decoded: DataFrame, *details: Column) -> DataFrame:
     """The error `message` of each failed response."""
     failed = decoded.where(F.isnotnull("error"))
-    return failed.select("snapshot_id", fill(ERROR_MESSAGE, "error").alias("message"))
+    return failed.select("snapshot_id", *details, fill(ERROR_MESSAGE, "error").alias("message"))
 
 
-def delay_alerts(
-    updates: DataFrame, errors: DataFrame, lines: WatchedLines, threshold_s: int = LATE_S
-) -> DataFrame:
-    """One payload per watch and snapshot that shows a delay or has failed; none if it is quiet."""
-    report = delay_report(watched_updates(updates, lines.stations), lines.schedule, threshold_s)
-    delays = delay_messages(report, lines.watches).withColumn("kind", F.lit("delay"))
-    failures = once_per_setting(errors, lines.watches.select("watch_id"))
+def payloads(report: DataFrame, decoded: DataFrame, watches: DataFrame) -> DataFrame:
+    """One payload per watch and snapshot that is in the report or has failed; none if quiet."""
+    delays = delay_messages(report, watches).withColumn("kind", F.lit("delay"))
+    errors = snapshot_errors(decoded, failure_cause().alias("cause")).distinct()
+    failures = once_per_setting(errors, watches.select("watch_id"))
     return union_all([delays, failures.withColumn("kind", F.lit("error"))]).select(
         *MESSAGE_KEY,
         "kind",
+        "cause",
         F.when(F.col("kind") == "delay", F.col("message")).alias("report"),
         json_payload("message").alias("payload"),
     )
 
 
+def decode_unjudged(responses: DataFrame, outbox: Outbox) -> DataFrame:
+    """The polls that an outbox has not judged, decoded where they are read.
+
+    Copies change no alert, so they stay unless they are a flood.
+    """
+    polls = responses.select("snapshot_id", "feed_id", "captured_at", "http_status", "content")
+    return decode_responses(collapse_floods(new_responses(polls, outbox), ["snapshot_id"]))
+
+
 def publish_alerts(
     responses: DataFrame,
-    lines: WatchedLines,
+    lines: Callable[[], WatchedLines],
     outbox: Outbox,
     threshold_s: int = LATE_S,
     zone: str = TIME_ZONE,
 ) -> None:
-    """Decode responses, once each, and add their alerts to the outbox. Safe to repeat."""
-    polls = responses.select("snapshot_id", "captured_at", "http_status", "content")
-    with cached(decode_responses(distinct_responses(polls))) as decoded:
-        updates, errors = flatten_updates(decoded, zone), snapshot_errors(decoded)
-        outbox.add(delay_alerts(updates, errors, lines, threshold_s), decoded)
+    """Judge the responses that are new to an outbox, by the lines as they now stand.
+
+    A poll is judged once, so a new timetable or watch raises no alert about the past. To judge old
+    polls again, give them to a new outbox.
+    """
+    current, unjudged = side_by_side(lines, partial(decode_unjudged, responses, outbox))
+    with cached(unjudged) as decoded:
+        watched = watched_updates(flatten_updates(decoded, zone), current.stations)
+        report = delay_report(watched, current.schedule, threshold_s)
+        outbox.add(payloads(report, decoded, current.watches), decoded)

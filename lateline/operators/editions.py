@@ -3,16 +3,20 @@
 Archives are chosen on their small columns, and only the chosen bodies are opened.
 """
 
+from collections.abc import Callable, Collection
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lateline.scaling.groups import last_per_group
 from lateline.scaling.joins import union_all
-from lateline.sources.archives import check_archives, list_members, unpack_timetable
+from lateline.scaling.repeats import one_row_per
+from lateline.sources.archives import check_archives, list_members, open_archives
 from lateline.sources.schemas import FILE_NAMES
 from lateline.sources.tables import Timetable
-from lateline.storage.scratch import materialize
-from lateline.storage.timetables import ArchiveStore, Editions, TimetableStore
+from lateline.storage.scratch import broadcast_if_small
+from lateline.storage.timetables import NOTICES, OUTCOMES, ArchiveStore, Editions, TimetableStore
 
 # From a feed's oldest download to its newest.
 EDITION_ORDER = ["fetched_at", "archive_id"]
@@ -61,30 +65,57 @@ def rejected_archives(downloads: DataFrame) -> DataFrame:
 
 def bodies_of(chosen: DataFrame, downloads: DataFrame) -> DataFrame:
     """The downloads whose `archive_id` is among the chosen."""
-    return downloads.join(chosen, "archive_id", "left_semi")
+    ids = broadcast_if_small(chosen.select("archive_id"))
+    return downloads.join(ids, "archive_id", "left_semi")
+
+
+def as_editions(verdicts: DataFrame, records: Timetable) -> Editions:
+    """The editions in the usable ones of some `open_archives`."""
+    size = F.col("byte_length").alias("stored_length")
+    return Editions(usable(verdicts).select("feed_id", *EDITION_ORDER, size), records)
 
 
-def _unpacked(archives: DataFrame) -> Editions:
-    """The editions in some usable archives, at most one per feed."""
-    size = F.octet_length("content").cast("bigint").alias("stored_length")
-    return Editions(archives.select("feed_id", *EDITION_ORDER, size), unpack_timetable(archives))
+def newest_editions(downloads: DataFrame, tables: Collection[str] = tuple(FILE_NAMES)) -> Editions:
+    """Each feed's newest usable download. Older ones are opened only where the newest is bad."""
+    listed = downloads.select("feed_id", *EDITION_ORDER)
+    verdicts, records = open_archives(bodies_of(newest_per_feed(listed), downloads), tables)
+    failed = verdicts.where(F.isnotnull("problem"))
+    older = listed.join(failed, "feed_id", "left_semi").join(failed, "archive_id", "left_anti")
+    older_verdicts, older_records = open_archives(bodies_of(older, downloads), tables)
+    stand_ins = newest_per_feed(older_verdicts.where(F.isnull("problem")))
+    chosen = older_records.transform(lambda rows: rows.join(stand_ins, "archive_id", "left_semi"))
+    return as_editions(verdicts, records).union(as_editions(stand_ins, chosen))
 
 
 def ingest_archives(downloads: DataFrame, store: ArchiveStore) -> None:
     """Unpack every download that the store has not tried yet. A bad one is only recorded."""
-    untried = downloads.join(store.archives(), "archive_id", "left_anti")
-    verdicts = materialize(check_archives(untried))
-    store.add(verdicts, unpack_timetable(bodies_of(usable(verdicts), downloads)))
+    if store.commits():
+        untried = downloads.join(store.archives(), "archive_id", "left_anti")
+        downloads = bodies_of(untried, downloads)
+    store.add(*open_archives(downloads))
 
 
-def load_newer_editions(downloads: DataFrame, store: TimetableStore) -> None:
-    """Load each feed's newest usable download, unless the store holds that or a newer one."""
-    held = store.feeds().where(F.isnotnull("archive_id"))
+def newer_than(downloads: DataFrame, feeds: DataFrame) -> DataFrame:
+    """Each once, the downloads that are newer than the archive that their feed holds, if any."""
+    held = feeds.where(F.isnotnull("archive_id"))
     held = held.select("feed_id", F.struct(*EDITION_ORDER).alias("held"))
-    offered = newest_per_feed(usable(check_archives(downloads))).join(held, "feed_id", "left")
+    offered = downloads.join(held, "feed_id", "left")
     newer = offered.where(F.isnull("held") | (F.struct(*EDITION_ORDER) > F.col("held")))
-    delivered_once = bodies_of(newer, downloads).dropDuplicates(["archive_id"])
-    store.replace(_unpacked(materialize(delivered_once)))
+    return one_row_per(bodies_of(newer, downloads), "archive_id")
+
+
+def load_newer_editions(downloads: DataFrame, store: TimetableStore) -> None:
+    """Load each feed's newest usable download, unless the store holds that or a newer one."""
+    store.replace(newest_editions(newer_than(downloads, store.feeds())))
+
+
+@dataclass(frozen=True)
+class Refresh:
+    """The editions `before` and `after` a refresh, and its `outcomes` for feeds with a download."""
+
+    before: Editions
+    after: Editions
+    outcomes: DataFrame
 
 
 def refresh_timetable(
@@ -92,26 +123,28 @@ def refresh_timetable(
     store: TimetableStore,
     initial: Editions | None = None,
     force: bool = False,
+    notices: Callable[[Refresh], DataFrame] | None = None,
 ) -> DataFrame:
     """Load each feed's newest download if it announces a new size, or with `force` in any case.
 
     A feed whose newest download is unusable keeps its rows. An empty store starts from the
-    `initial` editions. Returns the `status` of each feed with a download: unchanged, unreadable,
-    incomplete or loaded.
+    `initial` editions. The same commit stores any `notices`, and the outcome for each feed with a
+    download: its `status` (unchanged, unreadable, incomplete or loaded), the `reason` for a failure
+    and the `archive_id`. Returns every feed's last outcome.
     """
     starts_from_initial = initial is not None and not store.commits()
-    if starts_from_initial:
-        initial = Editions(materialize(initial.feeds), initial.timetable)
+    before = initial if starts_from_initial else store.editions()
     newest = newest_per_feed(downloads)
-    sizes = initial.feeds if starts_from_initial else store.feeds()
-    # The changed bodies are set aside once, so that no table's reader scans all downloads.
-    changed = materialize(bodies_of(changed_archives(newest, sizes, force), downloads))
-    verdicts = materialize(check_archives(changed))
-    loaded = _unpacked(bodies_of(usable(verdicts), changed))
-    store.replace(loaded.replacing(initial) if starts_from_initial else loaded)
+    changed = bodies_of(changed_archives(newest, before.feeds, force), downloads)
+    verdicts, records = open_archives(changed)
+    loaded = as_editions(verdicts, records)
 
-    outcomes = verdicts.select("feed_id", F.coalesce("problem", F.lit("loaded")).alias("status"))
-    return newest.select("feed_id").join(outcomes, "feed_id", "left").fillna("unchanged", "status")
+    status = F.coalesce("problem", F.lit("loaded")).alias("status")
+    outcomes = newest.join(verdicts.select("archive_id", status, "reason"), "archive_id", "left")
+    refresh = Refresh(before, loaded.replacing(before), outcomes.fillna("unchanged", "status"))
+    reports = {OUTCOMES: refresh.outcomes} | ({NOTICES: notices(refresh)} if notices else {})
+    store.replace(refresh.after if starts_from_initial else loaded, reports)
+    return store.read(OUTCOMES)
 
 
 def feed_summary(editions: Editions) -> DataFrame:
@@ -125,7 +158,7 @@ def feed_summary(editions: Editions) -> DataFrame:
 
 def refresh_summary(outcomes: DataFrame, store: TimetableStore) -> DataFrame:
     """Per feed, what `refresh_timetable` did and what the store now holds."""
-    feeds = outcomes.join(feed_summary(store.editions()), "feed_id", "full")
+    feeds = outcomes.drop("archive_id").join(feed_summary(store.editions()), "feed_id", "full")
     filled = feeds.fillna("no_download", "status").fillna(0, ROW_COUNTS)
     return filled.select("feed_id", "status", *ROW_COUNTS, "stored_length")
 

@@ -1,35 +1,35 @@
 """Judge past responses against the timetable edition that their feed had at the time."""
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lateline.functions.delays import LATE_S
 from lateline.functions.times import TIME_ZONE
-from lateline.operators.alerts import delay_alerts, snapshot_errors
-from lateline.operators.editions import EDITION_ORDER, bodies_of, usable
+from lateline.operators.alerts import payloads
+from lateline.operators.board import watched_updates
+from lateline.operators.editions import EDITION_ORDER, usable
+from lateline.operators.report import delay_report
 from lateline.operators.schedule import WatchedLines
 from lateline.operators.updates import flatten_updates
-from lateline.scaling.crowding import crowded_groups
+from lateline.scaling.crowding import collapse_floods, crowded_groups
 from lateline.scaling.joins import union_all
 from lateline.scaling.series import Series
-from lateline.sources.archives import check_archives, unpack_timetable
-from lateline.sources.realtime import decode_responses, distinct_responses
-from lateline.storage.scratch import materialize
+from lateline.sources.archives import open_archives
+from lateline.sources.realtime import decode_responses
+from lateline.storage.scratch import broadcast_if_small, materialize
 
 
-def editions_in_force(responses: DataFrame, downloads: DataFrame) -> DataFrame:
-    """Per poll, the `archive_id` of its feed's latest usable download up to then, if there is one.
+def editions_in_force(responses: DataFrame, archives: DataFrame) -> DataFrame:
+    """Per poll, the `archive_id` of its feed's latest archive up to then, if there is one.
 
     Downloads and polls are merged into one timeline per feed, along which the newest edition is
     carried forward, so no poll is compared with every edition.
     """
-    editions = usable(check_archives(downloads)).select(
+    editions = archives.select(
         "feed_id", F.col("fetched_at").alias("at"), F.struct(*EDITION_ORDER).alias("edition")
     )
     polls = responses.select("feed_id", F.col("captured_at").alias("at"), "snapshot_id").distinct()
-    feeds = union_all(rows.select("feed_id") for rows in (downloads, responses))
+    feeds = union_all(rows.select("feed_id") for rows in (archives, responses))
     # An edition has no snapshot id, and so precedes the polls of the same instant.
     timeline = Series(["feed_id"], ["at", "snapshot_id"], crowded_groups(feeds, ["feed_id"]))
     dated = timeline.with_running(union_all([editions, polls]), "edition", F.max, "edition")
@@ -54,17 +54,21 @@ def replay_alerts(
 
     Responses from before their feed's first usable download give nothing, not even an error.
     """
-    in_force = materialize(editions_in_force(responses, downloads))
-    needed = materialize(in_force.select("archive_id").distinct())
-    timetable = unpack_timetable(bodies_of(needed, downloads)).transform(_private_to_edition)
-    # The schedule reads the calls twice, which should not unpack them twice.
-    timetable = replace(timetable, stop_times=materialize(timetable.stop_times))
-    lines = WatchedLines.of(timetable, watches)
+    verdicts, records = open_archives(downloads)
+    in_force = materialize(editions_in_force(responses, usable(verdicts)))
+    needed = broadcast_if_small(in_force.select("archive_id").distinct())
+    timetable = records.transform(lambda rows: rows.join(needed, "archive_id", "left_semi"))
+    lines = WatchedLines.of(timetable.transform(_private_to_edition), watches)
 
-    judged = distinct_responses(responses).join(in_force, "snapshot_id")
-    decoded = materialize(decode_responses(judged))
-    updates = _private_to_edition(flatten_updates(decoded, zone))
-    alerts = delay_alerts(updates, snapshot_errors(decoded), lines, threshold_s)
+    # Bodies are decoded where they are read. Only the updates at a station that some edition
+    # watches are shuffled to meet their own edition.
+    decoded = materialize(decode_responses(collapse_floods(responses, ["snapshot_id"])))
+    public_id = F.regexp_replace("station_id", r"\A[^/]*/", "").alias("station_id")
+    ever_watched = broadcast_if_small(lines.stations.select(public_id).distinct())
+    updates = flatten_updates(decoded, zone).join(ever_watched, "station_id", "left_semi")
+    updates = _private_to_edition(updates.join(in_force, "snapshot_id"))
+    report = delay_report(watched_updates(updates, lines.stations), lines.schedule, threshold_s)
+    alerts = payloads(report, decoded, watches)
     return alerts.join(in_force, "snapshot_id").select(
         "watch_id", "snapshot_id", "archive_id", "kind", "report"
     )

@@ -9,10 +9,13 @@ from pyspark.sql import functions as F
 
 from lateline.functions.delays import LATE_S, delay_minutes, is_late
 from lateline.functions.times import clock_label, clock_seconds
-from lateline.operators.board import INPUT_ORDER, attach_schedule, with_times
+from lateline.operators.board import INPUT_ORDER, attach_schedule, watched_updates, with_times
 from lateline.operators.schedule import WATCH_CALL, WATCH_TRIP
+from lateline.operators.updates import UPDATE_KEY
+from lateline.scaling.crowding import collapse_floods
 from lateline.scaling.groups import first_per_group
 from lateline.scaling.joins import splittable_join
+from lateline.storage.scratch import materialize
 
 POLLED_TRIP = ["watch_id", "snapshot_id", "trip_id"]
 SWEEP_THRESHOLDS_S = (60, 120, 180, 300, 600)
@@ -26,6 +29,14 @@ def _report_order() -> list[Column]:
     return [F.isnull("real_arrival").alias("no_time"), *map(F.col, ["real_arrival", *INPUT_ORDER])]
 
 
+def watched_arrivals(updates: DataFrame, stations: DataFrame) -> DataFrame:
+    """The part of the `watched_updates` that a report reads, set aside once and rid of floods."""
+    place = ["station_id", "entity_pos", "update_pos", "stop_pos"]
+    watched = watched_updates(updates, stations)
+    narrow = watched.select(*POLLED_TRIP, *place, "stop_name", "service_date", "arrival_delay")
+    return collapse_floods(materialize(narrow), ["watch_id", *UPDATE_KEY])
+
+
 def late_arrivals(board: DataFrame, threshold_s: int = LATE_S) -> DataFrame:
     """The rows whose arrival delay reaches the threshold. Departure delays raise no alert."""
     return board.where(is_late("arrival_delay", threshold_s))

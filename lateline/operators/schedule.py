@@ -14,7 +14,7 @@ from lateline.functions.ids import station_id
 from lateline.scaling.groups import first_per_group
 from lateline.scaling.joins import splittable_join
 from lateline.sources.tables import Timetable
-from lateline.storage.scratch import broadcast_if_small
+from lateline.storage.scratch import broadcast_if_small, materialize
 
 WATCH_TRIP = ["watch_id", "trip_id"]
 WATCH_CALL = [*WATCH_TRIP, "station_id"]
@@ -115,12 +115,11 @@ def drop_degenerate_trips(rows: DataFrame, degenerate: DataFrame) -> DataFrame:
 def line_schedule(timetable: Timetable, watches: DataFrame, stations: DataFrame) -> DataFrame:
     """Each watch's schedule: its line's calls at its stations, without degenerate trips.
 
-    The trips to keep are settled on one row per trip, so the calls are shuffled at most once.
+    The stop times are scanned once, and only the line's watched calls are read again.
     """
-    calls = calls_at_stops(station_calls(timetable.stop_times), stations)
-    degenerate = degenerate_trips(trip_endpoints(calls))
-    kept = drop_degenerate_trips(line_trip_ids(timetable, watches), degenerate)
-    return calls_of_trips(calls, kept)
+    at_stations = calls_at_stops(station_calls(timetable.stop_times), stations)
+    calls = materialize(calls_of_trips(at_stations, line_trip_ids(timetable, watches)))
+    return drop_degenerate_trips(calls, degenerate_trips(trip_endpoints(calls)))
 
 
 def line_trip_overview(timetable: Timetable, watches: DataFrame) -> DataFrame:

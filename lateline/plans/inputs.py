@@ -1,14 +1,16 @@
 """The tables of a data folder, and the views of them that many jobs start from."""
 
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame
 
 from lateline.functions.times import TIME_ZONE
 from lateline.operators.board import watched_updates
+from lateline.operators.report import watched_arrivals
 from lateline.operators.schedule import WatchedLines, line_schedule, watched_stations
 from lateline.operators.updates import UPDATE_KEY, board_updates
 from lateline.scaling.crowding import collapse_floods
+from lateline.scaling.threads import side_by_side
 from lateline.sources.realtime import decode_responses
 from lateline.sources.tables import Tables
 from lateline.storage.timetables import Editions
@@ -54,3 +56,8 @@ class Inputs(Tables):
     def watched(self) -> DataFrame:
         """The history's updates at each watch's stations. Copies stay, unless they are a flood."""
         return watched_updates(collapse_floods(self.updates, UPDATE_KEY), self.stations)
+
+    def for_report(self) -> tuple[DataFrame, DataFrame]:
+        """The `watched_arrivals` and the schedule, from one scan each, run at the same time."""
+        arrivals = partial(watched_arrivals, self.updates, self.stations)
+        return tuple(side_by_side(arrivals, lambda: self.lines.schedule))

@@ -23,8 +23,7 @@ def refresh_and_alert(
     inputs = Inputs(spark, data_dir)
     output_dir = output_dir or new_folder(spark, "refresh_and_alert")
     reporter = Reporter(inputs.watches, output_dir, threshold_s, inputs.zone)
-    reporter.refresh(inputs.downloads, inputs.stored_editions, force)
-    return reporter.alert(inputs.responses)
+    return reporter.run(inputs.downloads, inputs.responses, inputs.stored_editions, force)
 
 
 def delay_alerts(
@@ -33,7 +32,7 @@ def delay_alerts(
     """Turn raw responses and the stored timetable into an outbox of webhook payloads."""
     inputs = Inputs(spark, data_dir)
     outbox = Outbox(spark, output_dir or new_folder(spark, "delay_alerts"))
-    alerts.publish_alerts(inputs.responses, inputs.lines, outbox, threshold_s, inputs.zone)
+    alerts.publish_alerts(inputs.responses, lambda: inputs.lines, outbox, threshold_s, inputs.zone)
     return outbox.alerts()
 
 
@@ -100,16 +99,16 @@ def next_departures(spark: SparkSession, data_dir: str, n: int = 3) -> DataFrame
 
 def delay_report(spark: SparkSession, data_dir: str, threshold_s: int = LATE_S) -> DataFrame:
     """List, per watch and snapshot, the late trips and when they reach each watched stop."""
-    inputs = Inputs(spark, data_dir)
-    return report.delay_report(inputs.watched, inputs.lines.schedule, threshold_s)
+    return report.delay_report(*Inputs(spark, data_dir).for_report(), threshold_s)
 
 
 def line_only_report(spark: SparkSession, data_dir: str, threshold_s: int = LATE_S) -> DataFrame:
     """Give the delay report without the trips of other lines that share the watched stations."""
     inputs = Inputs(spark, data_dir)
     own_trips = schedule.line_trip_ids(inputs.timetable, inputs.watches)
-    own_updates = report.rows_of_line(inputs.watched, broadcast_if_small(own_trips))
-    return report.delay_report(own_updates, inputs.lines.schedule, threshold_s)
+    watched, calls = inputs.for_report()
+    own_updates = report.rows_of_line(watched, broadcast_if_small(own_trips))
+    return report.delay_report(own_updates, calls, threshold_s)
 
 
 def delayed_trips(spark: SparkSession, data_dir: str, threshold_s: int = LATE_S) -> DataFrame:

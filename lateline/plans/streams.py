@@ -4,10 +4,13 @@ Each reads all the files of its input that it has not seen yet and returns its r
 interval as `every`, such as "1 minute", it keeps following new files instead.
 """
 
+import sys
+
 from pyspark.sql import DataFrame, SparkSession
 
 from lateline.functions.delays import LATE_S
 from lateline.plans.inputs import Inputs
+from lateline.scaling.joins import union_all
 from lateline.storage.scratch import new_folder
 from lateline.streaming.delays import (
     AllClear,
@@ -16,7 +19,7 @@ from lateline.streaming.delays import (
     LineWindows,
     StationDisruptions,
 )
-from lateline.streaming.editions import TimetableEditions
+from lateline.streaming.editions import RefreshingAlerts, TimetableEditions
 from lateline.streaming.polls import DelayAlerts, FeedGaps, UpdateIngest
 
 
@@ -30,10 +33,28 @@ def stream_delay_alerts(
     """Put each arriving response's alerts into the outbox."""
     inputs = Inputs(spark, data_dir)
     output_dir = output_dir or new_folder(spark, "delay_alerts")
-    job = DelayAlerts(spark, output_dir, inputs.lines, threshold_s, inputs.zone)
+    lines = inputs.lines.precomputed()
+    job = DelayAlerts(spark, output_dir, lambda: lines, threshold_s, inputs.zone)
     return job.run(inputs.stream("rt_responses"), every)
 
 
+def stream_refresh_and_alert(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    every: str | None = None,
+    threshold_s: int = LATE_S,
+) -> DataFrame:
+    """Take in downloads and responses together, and judge each poll by its time's timetable."""
+    inputs = Inputs(spark, data_dir)
+    output_dir = output_dir or new_folder(spark, "refresh_and_alert")
+    job = RefreshingAlerts(spark, output_dir, inputs.watches, threshold_s, inputs.zone)
+    job.history.begin_with(inputs.stored_editions)
+    # A backlog of responses is split into batches, but no download may lag behind them.
+    downloads = inputs.stream("feed_archives", bytes_per_batch=sys.maxsize)
+    return job.run(union_all([downloads, inputs.stream("rt_responses")]), every)
+
+
 def stream_ingest_updates(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
 ) -> DataFrame:

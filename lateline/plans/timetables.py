@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from lateline.analytics import service, timetable_quality
 from lateline.operators import editions
 from lateline.plans.inputs import Inputs
+from lateline.reporter import Reporter
 from lateline.storage.scratch import new_folder
 from lateline.storage.timetables import ArchiveStore, TimetableStore
 
@@ -50,6 +51,16 @@ def timetable_refresh(
     return editions.refresh_summary(outcomes, store)
 
 
+def timetable_notices(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, force: bool = False
+) -> DataFrame:
+    """Refresh the timetable, and tell which feeds are left with an old one or none, and why."""
+    inputs = Inputs(spark, data_dir)
+    reporter = Reporter(inputs.watches, output_dir or new_folder(spark, "timetable_notices"))
+    reporter.refresh(inputs.downloads, inputs.stored_editions, force, polled=inputs.responses)
+    return reporter.notices()
+
+
 def timetable_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find missing, repeated and dangling ids, bad times and calls out of order."""
     return timetable_quality.timetable_integrity(Inputs(spark, data_dir).timetable)

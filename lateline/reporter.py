@@ -1,17 +1,28 @@
 """The delay reporter from end to end, on inputs from any source."""
 
+import logging
+from functools import lru_cache, partial
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from lateline.functions.delays import LATE_S
 from lateline.functions.times import TIME_ZONE
 from lateline.operators.alerts import publish_alerts
 from lateline.operators.editions import as_one_timetable, refresh_timetable
+from lateline.operators.notices import changed_notices
 from lateline.operators.schedule import WatchedLines
 from lateline.storage.outbox import Outbox
+from lateline.storage.scratch import RollingScratch
 from lateline.storage.timetables import Editions, TimetableStore
 from lateline.streaming.polls import DelayAlerts
 
+# All notices are stored. So many, those that affect most watches, are logged as well.
+NOTICES_LOGGED = 10
+
+_log = logging.getLogger(__name__)
+
 
 class Reporter:
     """Keeps a timetable and an outbox for some watches, in `timetable` and `alerts` of a folder.
@@ -29,10 +40,23 @@ class Reporter:
         self.outbox = Outbox(watches.sparkSession, f"{folder}/alerts")
 
     def refresh(
-        self, downloads: DataFrame, initial: Editions | None = None, force: bool = False
+        self,
+        downloads: DataFrame,
+        initial: Editions | None = None,
+        force: bool = False,
+        polled: DataFrame | None = None,
     ) -> DataFrame:
-        """Validate and load the changed downloads, and return each feed's status."""
-        return refresh_timetable(downloads, self.timetables, initial, force)
+        """Validate and load the changed downloads, and return each feed's status and reason.
+
+        Feeds that are left with an old timetable or none, the `polled` ones included, get a notice.
+        """
+        store = self.timetables
+        notices = partial(changed_notices, store.notices(), self.watches, polled)
+        return refresh_timetable(downloads, store, initial, force, notices)
+
+    def notices(self) -> DataFrame:
+        """The feeds that have an old timetable or none, why, and which watches this affects."""
+        return self.timetables.notices()
 
     def lines(self) -> WatchedLines:
         """The watches' stations and schedules in the current timetable of all feeds."""
@@ -40,12 +64,37 @@ class Reporter:
         return WatchedLines.of(timetable, self.watches)
 
     def alert(self, responses: DataFrame) -> DataFrame:
-        """Add the alerts of stored responses to the outbox, and return all that it holds."""
-        publish_alerts(responses, self.lines(), self.outbox, self.threshold_s, self.zone)
+        """Judge the responses that are new, and return all that the outbox holds."""
+        publish_alerts(responses, self.lines, self.outbox, self.threshold_s, self.zone)
         return self.outbox.alerts()
 
+    def run(
+        self,
+        downloads: DataFrame,
+        responses: DataFrame,
+        initial: Editions | None = None,
+        force: bool = False,
+    ) -> DataFrame:
+        """`refresh`, log the standing notices as warnings, and `alert`."""
+        self.refresh(downloads, initial, force, polled=responses)
+        shown = self.notices().orderBy(F.size("watch_ids").desc(), "feed_id").take(NOTICES_LOGGED)
+        for notice in shown:
+            _log.warning("%(feed_id)s: %(message)s (%(reason)s)", notice.asDict())
+        if len(shown) == NOTICES_LOGGED:
+            _log.warning("Any further notices are in %s", self.timetables.path)
+        return self.alert(responses)
+
     def follow(self, responses: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Do the same for a stream of responses, against the timetable as it is now."""
-        outbox = self.outbox
-        job = DelayAlerts(outbox.spark, outbox.path, self.lines(), self.threshold_s, self.zone)
+        """`alert` on a stream of responses. Each batch uses the timetable last committed."""
+        scratch = RollingScratch()
+
+        @lru_cache(maxsize=1)
+        def lines_after(*_commits: int) -> WatchedLines:
+            with scratch.next():
+                return self.lines().precomputed()
+
+        def lines() -> WatchedLines:
+            return lines_after(*self.timetables.commits())
+
+        job = DelayAlerts(self.outbox.spark, self.outbox.path, lines, self.threshold_s, self.zone)
         return job.start(responses, every)

@@ -7,6 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lateline.functions.columns import ColumnOrName
 from lateline.storage.scratch import broadcast_if_small
 
 # The most configuration rows that are sent to the executors as one array.
@@ -64,12 +65,16 @@ def with_ids_of(stored: DataFrame, batch: DataFrame, column: str) -> DataFrame:
     return stored.where(F.col(column).between(lowest, highest)).join(ids, column, "left_semi")
 
 
+def few_values_of(batch: DataFrame, column: ColumnOrName) -> list | None:
+    """The distinct non-null values of a column, or None if they are too many to list."""
+    found = batch.select(column).dropna().distinct().take(VALUES_PER_FILTER + 1)
+    return [value for (value,) in found] if len(found) <= VALUES_PER_FILTER else None
+
+
 def among_values_of(stored: DataFrame, batch: DataFrame, column: str) -> DataFrame:
     """Like `with_ids_of`, for a column with few values but no useful order.
 
     If the batch has too many values to list, all stored rows are returned.
     """
-    found = batch.select(column).dropna().distinct().take(VALUES_PER_FILTER + 1)
-    if len(found) > VALUES_PER_FILTER:
-        return stored
-    return stored.where(F.col(column).isin([value for (value,) in found]))
+    values = few_values_of(batch, column)
+    return stored if values is None else stored.where(F.col(column).isin(values))

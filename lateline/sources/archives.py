@@ -1,17 +1,17 @@
 """Read timetable ZIP archives inside Spark tasks.
 
 Spark cannot read into a ZIP, so tasks stream each member through a CSV reader and hand back Arrow
-batches of bounded size; no member is ever held whole. Each of the four tables is read by tasks of
-its own, and only if a query uses it.
+batches of bounded size; no member is ever held whole. Checking and unpacking are one pass, so
+each body is read and each file parsed once.
 """
 
+import codecs
 import csv
 import io
 import lzma
 import zipfile
 import zlib
-from collections import deque
-from collections.abc import Callable, Iterator
+from collections.abc import Collection, Iterator
 from itertools import batched, islice, zip_longest
 
 import numpy as np
@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from lateline.sources.schemas import FILE_NAMES, NEEDED_COLUMNS, TIMETABLE_COLUMNS
 from lateline.sources.tables import Timetable
 from lateline.sources.tasks import in_place_of_content, ship_with_tasks
+from lateline.storage.scratch import materialize
 
 ship_with_tasks(__name__)
 
@@ -32,6 +33,16 @@ INCOMPLETE = "incomplete"
 
 _RECORDS_AT_ONCE = 20_000
 _LONGEST_FIELD = 2**31 - 1
+# Fills a record that is added after a file's last. An unclosed quote swallows it, and so shows.
+_END_MARK = "<end of file>"
+
+# The rows of one pass: records, with their values in the order of their table's columns, and for
+# each archive a verdict, with the problem and the reason as values.
+_VERDICT = "verdict"
+_VALUES = [f"value_{place}" for place in range(max(map(len, TIMETABLE_COLUMNS.values())))]
+_FOUND = pa.schema(
+    {"part": pa.string(), "src_pos": pa.int64(), **dict.fromkeys(_VALUES, pa.string())}
+)
 
 # All the ways in which damaged bytes make the ZIP, text and CSV readers fail.
 _DAMAGE = (
@@ -54,79 +65,52 @@ def _open(body: bytes | None) -> zipfile.ZipFile | None:
         return None
 
 
-def _records(archive: zipfile.ZipFile, table: str) -> Iterator[list[str]]:
-    """The header of a table's file and then its records, without empty lines."""
-    csv.field_size_limit(_LONGEST_FIELD)
-    text = io.TextIOWrapper(archive.open(FILE_NAMES[table]), encoding="utf-8-sig", newline="")
-    return filter(None, csv.reader(text, strict=True))
-
+def list_members(archives: DataFrame) -> DataFrame:
+    """Per archive, whether it is `readable` as a ZIP, and the sorted names of its `members`."""
+    added = pa.schema({"readable": pa.bool_(), "members": pa.list_(pa.string())})
 
-def _listing(body: bytes | None) -> dict:
-    archive = _open(body)
-    names = [] if archive is None else archive.namelist()
-    return {"readable": archive is not None, "members": sorted(set(names))}
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            opened = (_open(body.as_py()) for body in batch["content"])
+            found = [(bool(own), sorted(set(own.namelist())) if own else []) for own in opened]
+            kept, facts = batch.drop_columns("content"), pa.array(found, pa.struct(added)).flatten()
+            yield pa.record_batch(kept.columns + facts, kept.schema.names + added.names)
 
+    bodies = archives.select("archive_id", "feed_id", "content")
+    return bodies.mapInArrow(describe, in_place_of_content(bodies, added))
 
-def _file_fault(archive: zipfile.ZipFile, table: str) -> str | None:
-    """Why a table cannot be loaded, if so. Damage can lie anywhere, so all of it is read."""
-    if FILE_NAMES[table] not in archive.namelist():
-        return "is missing"
-    try:
-        records = _records(archive, table)
-        header = next(records, [])
-        if lacking := [name for name in NEEDED_COLUMNS[table] if name not in header]:
-            return f"lacks the column {', '.join(lacking)}"
-        deque(records, maxlen=0)
-    except _DAMAGE as error:
-        return f"is not readable UTF-8 CSV ({error})"
-    return None
 
+class _Unusable(Exception):
+    """Carries the problem with an archive, and the reason."""
 
-def _verdict(body: bytes | None) -> dict:
-    archive = _open(body)
-    if archive is None:
-        return {"problem": UNREADABLE, "reason": "the body is not a ZIP archive"}
-    for table, file_name in FILE_NAMES.items():
-        if fault := _file_fault(archive, table):
-            return {"problem": INCOMPLETE, "reason": f"{file_name} {fault}"}
-    return {"problem": None, "reason": None}
 
+class _CsvFile(io.RawIOBase):
+    """A member's bytes, checked to be UTF-8, and then a record of `_END_MARK`s."""
 
-def _describe(
-    archives: DataFrame, facts_of: Callable[[bytes | None], dict], added: pa.Schema
-) -> DataFrame:
-    """Replace each archive's `content` by the facts that a function finds in it."""
+    def __init__(self, body: bytes, table: str, n_columns: int) -> None:
+        self._member = _open(body).open(FILE_NAMES[table])
+        self._decoder = codecs.getincrementaldecoder("utf-8")()
+        self._ending = io.BytesIO(f"\n{','.join([_END_MARK] * n_columns)}\n".encode())
 
-    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            facts = [facts_of(body.as_py()) for body in batch["content"]]
-            kept, found = batch.drop_columns("content"), pa.RecordBatch.from_pylist(facts, added)
-            yield pa.record_batch(kept.columns + found.columns, kept.schema.names + added.names)
+    def readable(self) -> bool:
+        return True
 
-    return archives.mapInArrow(describe, in_place_of_content(archives, added))
+    def read(self, size: int) -> bytes:
+        data = self._member.read(size)
+        self._decoder.decode(data, final=len(data) < size)
+        return data + self._ending.read(size - len(data))
 
 
-def list_members(archives: DataFrame) -> DataFrame:
-    """Per archive, whether it is `readable` as a ZIP, and the sorted names of its `members`."""
-    added = pa.schema({"readable": pa.bool_(), "members": pa.list_(pa.string())})
-    return _describe(archives.select("archive_id", "feed_id", "content"), _listing, added)
-
-
-def check_archives(archives: DataFrame) -> DataFrame:
-    """Per archive, its `byte_length` and the `problem` and `reason` that make it unusable, if any.
-
-    An archive is usable if its root holds the four files, each well-formed UTF-8 CSV with a
-    header that names the needed columns.
-    """
-    size = F.octet_length("content").cast("bigint").alias("byte_length")
-    bodies = archives.select("archive_id", "feed_id", "fetched_at", size, "content")
-    return _describe(bodies, _verdict, pa.schema({"problem": pa.string(), "reason": pa.string()}))
+def _records(file: io.IOBase) -> Iterator[list[str]]:
+    """The header of a file and then its records, without empty lines."""
+    csv.field_size_limit(_LONGEST_FIELD)
+    return filter(None, csv.reader(io.TextIOWrapper(file, encoding="utf-8-sig", newline="")))
 
 
-def _read_regular(body: bytes, table: str, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+def _read_regular(file: _CsvFile, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
     """Read with Arrow. Raises `ArrowInvalid` on coming to records that it cannot read exactly."""
     batches = arrow_csv.open_csv(
-        _open(body).open(FILE_NAMES[table]),
+        file,
         arrow_csv.ReadOptions(use_threads=False),
         arrow_csv.ParseOptions(newlines_in_values=True),
         arrow_csv.ConvertOptions(
@@ -139,9 +123,9 @@ def _read_regular(body: bytes, table: str, schema: pa.Schema) -> Iterator[pa.Rec
         yield batch
 
 
-def _read_any(body: bytes, table: str, schema: pa.Schema, skip: int) -> Iterator[pa.RecordBatch]:
+def _read_any(file: _CsvFile, schema: pa.Schema, skip: int) -> Iterator[pa.RecordBatch]:
     """Read with Python, which is far slower but also takes records that are too short or long."""
-    records = _records(_open(body), table)
+    records = _records(file)
     header = next(records)
     for chunk in batched(islice(records, skip, None), _RECORDS_AT_ONCE):
         by_name = {}
@@ -151,16 +135,60 @@ def _read_any(body: bytes, table: str, schema: pa.Schema, skip: int) -> Iterator
         yield pa.record_batch([by_name.get(name, absent) for name in schema.names], schema=schema)
 
 
-def _column_batches(body: bytes, table: str) -> Iterator[pa.RecordBatch]:
+def _marked_batches(body: bytes, table: str, n_columns: int) -> Iterator[pa.RecordBatch]:
     """A table's columns in batches of bounded size, read by the fast reader as far as it gets."""
     schema = pa.schema(dict.fromkeys(TIMETABLE_COLUMNS[table], pa.string()))
     done = 0
     try:
-        for batch in _read_regular(body, table, schema):
+        for batch in _read_regular(_CsvFile(body, table, n_columns), schema):
             yield batch
             done += batch.num_rows
     except pa.ArrowInvalid:
-        yield from _read_any(body, table, schema, skip=done)
+        yield from _read_any(_CsvFile(body, table, n_columns), schema, skip=done)
+
+
+def _checked_batches(body: bytes, table: str) -> Iterator[pa.RecordBatch]:
+    """A table's records. Damage can lie anywhere, so `_Unusable` may come after some of them."""
+    name, needed = FILE_NAMES[table], NEEDED_COLUMNS[table]
+    try:
+        header = next(_records(_open(body).open(name)), [])
+        if lacking := [column for column in needed if column not in header]:
+            raise _Unusable(INCOMPLETE, f"{name} lacks the column {', '.join(lacking)}")
+        batches = filter(len, _marked_batches(body, table, len(header)))
+        last = next(batches, None)
+        for batch in batches:
+            yield last
+            last = batch
+        if last is None or last[needed[0]][-1].as_py() != _END_MARK:
+            raise csv.Error("unexpected end inside a quoted field")
+        yield last[:-1]
+    except _DAMAGE as error:
+        raise _Unusable(INCOMPLETE, f"{name} is not readable UTF-8 CSV ({error})") from error
+
+
+def _found(part: str, first_pos: int, values: list[pa.Array]) -> list[pa.Array]:
+    n_rows = len(values[0])
+    unused = [pa.nulls(n_rows, pa.string())] * (len(_VALUES) - len(values))
+    return [pa.repeat(part, n_rows), pa.array(first_pos + np.arange(n_rows)), *values, *unused]
+
+
+def _read_archive(body: bytes | None, tables: Collection[str]) -> Iterator[list[pa.Array]]:
+    """The `_FOUND` columns for the records of some tables, and last for the verdict on all four."""
+    verdict = None, None
+    try:
+        if (archive := _open(body)) is None:
+            raise _Unusable(UNREADABLE, "the body is not a ZIP archive")
+        if missing := [name for name in FILE_NAMES.values() if name not in archive.namelist()]:
+            raise _Unusable(INCOMPLETE, f"{missing[0]} is missing")
+        for table in FILE_NAMES:
+            done = 0
+            for records in _checked_batches(body, table):
+                if table in tables:
+                    yield _found(table, done + 1, records.columns)
+                done += records.num_rows
+    except _Unusable as unusable:
+        verdict = unusable.args
+    yield _found(_VERDICT, 0, [pa.array([value], pa.string()) for value in verdict])
 
 
 def _in_larger_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -176,34 +204,56 @@ def _in_larger_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
         yield pa.concat_batches(pending)
 
 
-def unpack_table(usable: DataFrame, table: str) -> DataFrame:
-    """One table's records out of archives that have passed `check_archives`.
-
-    Rows carry their `archive_id` and `feed_id`, and `src_pos` numbers a file's records from 1.
-    Columns are found by header name and stay text; only an empty or missing field is null.
-    """
-    columns = TIMETABLE_COLUMNS[table]
-    added = pa.schema({"src_pos": pa.int64(), **dict.fromkeys(columns, pa.string())})
-
-    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _one_pass(archives: DataFrame, tables: Collection[str]) -> DataFrame:
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             tags = batch.drop_columns("content")
             for row, body in enumerate(batch["content"]):
-                done = 0
-                for records in _column_batches(body.as_py(), table):
-                    numbers = done + np.arange(1, records.num_rows + 1, dtype=np.int64)
-                    repeated = tags.take(np.full(records.num_rows, row))
-                    arrays = [*repeated.columns, numbers, *records.columns]
-                    yield pa.record_batch(arrays, tags.schema.names + added.names)
-                    done += records.num_rows
-
-    bodies = usable.select("archive_id", "feed_id", "content")
-    records = bodies.mapInArrow(
-        lambda batches: _in_larger_batches(unpack(batches)), in_place_of_content(bodies, added)
+                for found in _read_archive(body.as_py(), tables):
+                    repeated = tags.take(np.full(len(found[0]), row)).columns
+                    yield pa.record_batch(repeated + found, tags.schema.names + _FOUND.names)
+
+    size = F.octet_length("content").cast("bigint").alias("byte_length")
+    bodies = archives.select("archive_id", "feed_id", "fetched_at", size, "content")
+    return bodies.mapInArrow(
+        lambda batches: _in_larger_batches(read(batches)), in_place_of_content(bodies, _FOUND)
     )
-    return records.withColumns({name: F.nullif(name, F.lit("")) for name in columns})
 
 
-def unpack_timetable(usable: DataFrame) -> Timetable:
-    """All four tables of usable archives, as `unpack_table` gives them."""
-    return Timetable.build(lambda table: unpack_table(usable, table))
+def _part(found: DataFrame, part: str, *kept: str, values: Collection[str]) -> DataFrame:
+    named = (F.nullif(value, F.lit("")).alias(name) for name, value in zip(values, _VALUES))
+    rows = found.where(F.col("part") == part)
+    return rows.select("archive_id", "feed_id", "fetched_at", *kept, *named)
+
+
+def _verdicts(found: DataFrame) -> DataFrame:
+    return _part(found, _VERDICT, "byte_length", values=["problem", "reason"])
+
+
+def check_archives(archives: DataFrame) -> DataFrame:
+    """Per archive, its `byte_length` and the `problem` and `reason` that make it unusable, if any.
+
+    An archive is usable if its root holds the four files, each UTF-8 CSV with a header that names
+    the needed columns. A stray quote in a field is tolerated; one that is never closed is not.
+    """
+    return _verdicts(_one_pass(archives, tables=()))
+
+
+def open_archives(
+    archives: DataFrame, tables: Collection[str] = tuple(FILE_NAMES)
+) -> tuple[DataFrame, Timetable]:
+    """The verdicts of `check_archives`, and the records of the usable archives in some `tables`.
+
+    Rows carry their `archive_id`, `feed_id` and `fetched_at`, and `src_pos` numbers a file's
+    records from 1. Columns are found by header name and stay text; only an empty or missing field
+    is null.
+    """
+    found = materialize(_one_pass(archives, tables), partition_by=["part"])
+    verdicts = _verdicts(found)
+    rejected = verdicts.where(F.isnotnull("problem")).select("archive_id")
+
+    def records(table: str) -> DataFrame:
+        rows = _part(found, table, "src_pos", values=TIMETABLE_COLUMNS[table])
+        return rows.join(rejected, "archive_id", "left_anti")
+
+    return verdicts, Timetable.build(records)

@@ -1,19 +1,34 @@
-"""Inputs that a poller has left as plain files: `<folder>/<feed_id>/<any name>`.
+"""Inputs that a poller has left as plain files: `<folder>/<feed_id>/<name>`.
 
-A file's time is its modification time, and its id is a hash of its feed, name and time.
+A file's time is its modification time, and its id is a hash of its feed, name and time. A stream
+reads each path once, so its files need names that never recur, such as a full timestamp. Files
+alone cannot tell of a poll that left no bytes; for that, a poller also keeps a log.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from functools import partial
+from itertools import batched
 
+import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lateline.sources.schemas import TABLE_SCHEMAS
 from lateline.sources.tables import file_stream
+from lateline.sources.tasks import ship_with_tasks
+from lateline.storage.filesystem import Folder
+
+ship_with_tasks(__name__)
 
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 # The keys of a watch's JSON file.
 _WATCH_FILE = "LINE_NAME string, LINE_STOPS array<string>"
+# The keys of a line of the poll log. `body` is a path within the folder of responses.
+POLL_LOG = "snapshot_id bigint, feed_id string, captured_at timestamp, http_status int, body string"
+# So many body files are fetched at the same time, which hides an object store's latency.
+_BODIES_AT_ONCE = 16
 
 
 def _feed_files(spark: SparkSession, folder: str, streaming: bool) -> DataFrame:
@@ -51,18 +66,62 @@ def response_files(spark: SparkSession, folder: str, streaming: bool = False) ->
     )
 
 
+def _required(key: str, file_name: Column) -> Column:
+    return F.coalesce(key, F.raise_error(F.concat(file_name, F.lit(f" lacks {key}")))).alias(key)
+
+
+def _read_if_present(files: FileSystem, root: str, name: str | None) -> bytes | None:
+    if not name or ".." in name.split("/"):
+        return None
+    try:
+        with files.open_input_stream(f"{root}/{name}", compression=None) as body:
+            return body.read()
+    except FileNotFoundError:
+        return None
+
+
+def logged_responses(
+    spark: SparkSession, log: str, folder: str, streaming: bool = False
+) -> DataFrame:
+    """The polls in a log of JSON lines, with their bodies, in the shape of `rt_responses`.
+
+    Every logged poll counts: `http_status` is null without an answer, and `content` if `body` names
+    no file inside `folder`. Tasks fetch the bodies, which are thus neither listed nor shuffled, so
+    a poller must write a body before its line. A faulty line is an error.
+    """
+    address = Folder(spark, folder).uri()
+
+    @F.arrow_udf("binary")
+    def content(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        read = partial(_read_if_present, *FileSystem.from_uri(address))
+        with ThreadPoolExecutor(_BODIES_AT_ONCE) as pool:
+            for names in batches:
+                for some in batched(names.to_pylist(), _BODIES_AT_ONCE):
+                    yield pa.array(list(pool.map(read, some)), pa.binary())
+
+    reader = file_stream(spark) if streaming else spark.read
+    polls = reader.json(str(log), POLL_LOG, mode="FAILFAST", recursiveFileLookup=True)
+    keys = "snapshot_id", "feed_id", "captured_at"
+    return polls.select(
+        *(_required(key, F.lit("a line of the poll log")) for key in keys),
+        F.col("captured_at").alias("received_at"),
+        "http_status",
+        content("body").alias("content"),
+    )
+
+
 def watch_files(spark: SparkSession, path: str) -> DataFrame:
-    """The watches in a JSON file or a folder of them, one per file. A faulty file is an error."""
+    """The watches in a JSON file or a folder of them, one per file. A faulty file is an error.
+
+    A file named by a number, such as `7.json`, has that id; any other has a hash of its name.
+    """
     files = spark.read.json(str(path), _WATCH_FILE, multiLine=True, mode="FAILFAST")
     name = F.col("_metadata.file_name")
-
-    def required(key: str) -> Column:
-        return F.coalesce(key, F.raise_error(F.concat(name, F.lit(f" lacks {key}"))))
-
+    number = F.regexp_extract(name, r"\A(0|-?[1-9][0-9]*)\.json\z", 1).try_cast("bigint")
     return files.select(
-        F.xxhash64(name).alias("watch_id"),
-        required("LINE_NAME").alias("line_name"),
-        required("LINE_STOPS").alias("stop_names"),
+        F.coalesce(number, F.xxhash64(name)).alias("watch_id"),
+        _required("LINE_NAME", name).alias("line_name"),
+        _required("LINE_STOPS", name).alias("stop_names"),
     )
 
 

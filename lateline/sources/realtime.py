@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lateline.functions.ids import id_or_empty
+from lateline.scaling.repeats import one_row_per
 from lateline.sources.tasks import in_place_of_content, ship_with_tasks
 
 try:
@@ -53,6 +54,8 @@ STOP_MARKS = {"SCHEDULED": 0, "SKIPPED": 1, "NO_DATA": 2}
 # A task holds the parsed form of about this many bytes of bodies at a time.
 _BYTES_AT_ONCE = 1 << 20
 
+_NO_BODY = "the answer has no body"
+
 
 def _entities_of(trip: dict[str, pa.DataType], update: dict[str, pa.DataType]) -> pa.DataType:
     trip_update = {"trip": pa.struct(trip), "stop_time_update": pa.list_(pa.struct(update))}
@@ -129,7 +132,7 @@ def _parse(feed_message: type, status: int | None, body: bytes | None) -> tuple[
     if status >= 400:
         return None, f"HTTP status {status}"
     if body is None:
-        return None, "the answer has no body"
+        return None, _NO_BODY
     try:
         return feed_message.FromString(body), None
     except (message.DecodeError, UnicodeDecodeError):
@@ -183,9 +186,19 @@ def decode_responses(responses: DataFrame, fields: pa.DataType | None = DELAY_FI
     return responses.mapInArrow(decode, in_place_of_content(responses, pa.schema(added)))
 
 
+def failure_cause() -> Column:
+    """Why a decoded response with an `error` has failed, as one of four fixed words."""
+    return (
+        F.when(F.isnull("http_status"), "no_answer")
+        .when(F.col("http_status") >= 400, "refused")
+        .when(F.col("error") == _NO_BODY, "no_body")
+        .otherwise("malformed")
+    )
+
+
 def distinct_responses(responses: DataFrame) -> DataFrame:
     """Each poll once. Rows with the same `snapshot_id` are copies, so any of them will do."""
-    return responses.dropDuplicates(["snapshot_id"])
+    return one_row_per(responses, "snapshot_id")
 
 
 def _with_default_ids(entity: Column) -> Column:

@@ -25,7 +25,14 @@ FILE_NAMES = {table: f"{table}.txt" for table in NEEDED_COLUMNS}
 _POLL = "snapshot_id bigint, feed_id string, captured_at timestamp, received_at timestamp"
 _EVENT = "struct<delay: int, time: bigint>"
 
+WEEKDAYS = ("monday", "tuesday", "wednesday", "thursday", "friday", "saturday", "sunday")
+_SERVICE = "src_pos bigint, feed_id string, service_id string"
+
 TABLE_SCHEMAS = {
+    "calendar": (
+        f"{_SERVICE}, {' string, '.join(WEEKDAYS)} string, start_date string, end_date string"
+    ),
+    "calendar_dates": f"{_SERVICE}, date string, exception_type string",
     "line_watches": "watch_id bigint, line_name string, stop_names array<string>",
     "stored_archives": "feed_id string, stored_length bigint, stored_at timestamp",
     "feed_archives": (

@@ -1,6 +1,7 @@
 """The few file operations that jobs need, on any file system that Spark can reach."""
 
 import uuid
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -14,6 +15,19 @@ class Folder:
         self._root = self._hadoop_path(self.path)
         self._fs = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def uri(self) -> str:
+        """The full address, with its scheme, for readers other than Spark's."""
+        return self._fs.makeQualified(self._root).toUri().toASCIIString()
+
+    def has(self, name: str) -> bool:
+        """Whether there is a file or folder at a relative path."""
+        return self._fs.exists(self._at(name))
+
+    def text(self, name: str) -> str:
+        """The content of a small file."""
+        with closing(self._fs.open(self._at(name))) as stream:
+            return bytes(stream.readAllBytes()).decode()
+
     def names(self) -> list[str]:
         """The sorted names of the files and folders directly inside."""
         if not self._fs.exists(self._root):
@@ -26,7 +40,22 @@ class Folder:
 
     def mark(self, name: str) -> None:
         """Create an empty file. Fails if it exists, so two writers cannot both claim a name."""
-        self._fs.create(self._hadoop_path(self._root, name), False).close()
+        self._fs.create(self._at(name), False).close()
+
+    def make(self, name: str) -> None:
+        """Create a folder, unless it exists."""
+        self._fs.mkdirs(self._at(name))
+
+    def publish(self, name: str, text: str) -> None:
+        """Create a small file that appears under its name only once it is complete."""
+        draft = self._at(f"{name}.draft")
+        with closing(self._fs.create(draft, False)) as stream:
+            stream.write(text.encode())
+        if not self._fs.rename(draft, self._at(name)):
+            raise OSError(f"could not create {self.path}/{name}")
+
+    def _at(self, name: str):
+        return self._hadoop_path(self._root, name)
 
 
 class ScratchFolder(Folder):

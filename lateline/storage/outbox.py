@@ -1,22 +1,51 @@
 """The table from which a sender takes the webhook payloads."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 
+from lateline.functions.times import day_number
+from lateline.scaling.joins import with_ids_of
+from lateline.storage.scratch import broadcast_if_small, materialize
 from lateline.storage.store import Store, Table
 
 ALERTS = Table(
-    "outbox", "watch_id bigint, snapshot_id bigint, kind string, report string, payload string"
+    "outbox",
+    "watch_id bigint, snapshot_id bigint, kind string, report string, payload string, "
+    "cause string, archive_id bigint",
+)
+# Every poll that a job has dealt with, also if nothing came of it.
+POLLS = Table(
+    "polls", "snapshot_id bigint, captured_at timestamp", day=partial(day_number, "captured_at")
 )
 
 
+def new_responses(responses: DataFrame, store: Store) -> DataFrame:
+    """The responses that are not among a store's `POLLS`.
+
+    Only ids are compared. The fewer of the old and the new ones then filter the bodies, so neither
+    a rerun over a long history nor a large batch with a few repeats shuffles them.
+    """
+    if not store.commits():
+        return responses
+    ids = responses.select("snapshot_id")
+    held = with_ids_of(store.written_on_days_of(POLLS, responses), ids, "snapshot_id")
+    old = broadcast_if_small(held.select("snapshot_id"))
+    if 2 * old.count() <= ids.count():
+        return responses.join(old, "snapshot_id", "left_anti")
+    new = materialize(ids.join(old, "snapshot_id", "left_anti"))
+    return with_ids_of(responses, new, "snapshot_id")
+
+
 class Outbox(Store):
-    """Holds at most one payload per watch and snapshot, however often it is offered."""
+    """Holds the payloads, and remembers which polls have been judged."""
 
-    tables = (ALERTS,)
+    tables = (ALERTS, POLLS)
 
-    def alerts(self) -> DataFrame:
-        """All payloads so far."""
-        return self.read(ALERTS)
+    def alerts(self, *details: str) -> DataFrame:
+        """All payloads so far, if asked with the `cause` of an error or the feed's `archive_id`."""
+        columns = "watch_id", "snapshot_id", *details, "kind", "report", "payload"
+        return self.read(ALERTS).select(*columns)
 
     def added_after(self, commit: int) -> DataFrame:
         """The payloads of later commits, each with its `commit`. Start from 0.
@@ -25,8 +54,8 @@ class Outbox(Store):
         """
         return self.changes_after(ALERTS, commit)
 
-    def add(self, alerts: DataFrame, polls: DataFrame) -> None:
-        """Store those alerts about the given polls that are not stored yet."""
-        new = self.unseen(alerts, ALERTS, ["watch_id", "snapshot_id"], polls)
+    def add(self, alerts: DataFrame, judged: DataFrame) -> None:
+        """Store all alerts about some `new_responses`, which thereby count as judged."""
+        polls = judged.select("snapshot_id", "captured_at").distinct()
         with self.commit() as commit:
-            commit.write(ALERTS, new)
+            commit.write_all({ALERTS: alerts, POLLS: polls})

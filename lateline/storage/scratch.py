@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -39,21 +39,23 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{_application_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
-def _as_scratch_table(rows: DataFrame) -> tuple[DataFrame, ScratchFolder]:
+def _as_scratch_table(
+    rows: DataFrame, partition_by: Sequence[str] = ()
+) -> tuple[DataFrame, ScratchFolder]:
     spark = rows.sparkSession
     folder = ScratchFolder(spark, _application_folder(spark))
     _short_lived.get([]).append(folder)
-    rows.write.parquet(f"{folder.path}/rows")
+    rows.write.partitionBy(*partition_by).parquet(f"{folder.path}/rows")
     return spark.read.schema(rows.schema).parquet(f"{folder.path}/rows"), folder
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute rows once, as a scratch table.
 
     This cuts the lineage in a way that survives the loss of any executor. Unlike `checkpoint()`,
     Parquet also lets later steps prune columns and tells the planner the true size.
     """
-    stored, _ = _as_scratch_table(rows)
+    stored, _ = _as_scratch_table(rows, partition_by)
     return stored
 
 
@@ -90,6 +92,29 @@ def materialize_result(build: Callable[[], DataFrame]) -> DataFrame:
     return stored
 
 
+class RollingScratch:
+    """Keeps the scratch tables of only the latest of a series of results, such as a loop's."""
+
+    def __init__(self) -> None:
+        self._enclosing = _short_lived.get([])
+        self._latest: list[ScratchFolder] = []
+
+    @contextmanager
+    def next(self) -> Iterator[None]:
+        """A block whose scratch tables take the place of those of the block before."""
+        made: list[ScratchFolder] = []
+        token = _short_lived.set(made)
+        try:
+            yield
+        finally:
+            _short_lived.reset(token)
+            self._enclosing += made
+        for folder in self._latest:
+            self._enclosing.remove(folder)
+            folder.remove()
+        self._latest = made
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows on the executors for the length of a block. Lost blocks are computed again."""

@@ -1,36 +1,46 @@
 """Parquet tables that change together and are never seen half written.
 
-Each change writes new folders, `<table>/commit=<n>`, and takes effect with the marker file that
-is created after them. Readers ignore folders without a marker, so a job can stop at any moment
-and simply run again. Nothing is overwritten or removed. One job writes to a store at a time.
+Each change writes new folders, `<table>/commit=<n>`, and takes effect with a marker file that names
+the commits which now make up the content. So a job can stop at any moment and simply run again, and
+a reader needs only the last marker. Nothing is overwritten or removed. One job writes at a time.
 """
 
+import json
+from bisect import bisect_left
 from collections.abc import Callable, Iterator, Mapping, Sequence
-from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import partial
 from typing import ClassVar
 
-from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lateline.scaling.groups import last_per_group
-from lateline.scaling.joins import splittable_join, with_ids_of
+from lateline.scaling.joins import few_values_of, splittable_join, with_ids_of
+from lateline.scaling.threads import side_by_side
 from lateline.storage.filesystem import Folder
 
+# So many commits of one level are rewritten as one of the next. The content of a million commits
+# thus lies in at most 75, and a row has been rewritten at most four times.
+COMMITS_PER_LEVEL = 16
+
 Merge = Callable[[DataFrame], DataFrame]
 
 
 @dataclass(frozen=True)
 class Table:
-    """A table of a store. `merge` combines the rows of several commits; without it they add up."""
+    """A table of a store. `merge` combines the rows of several commits; without it they add up.
+
+    A table that grows with the input gives the number of each row's `day`, by which it is filed.
+    """
 
     name: str
     schema: str
     merge: Merge | None = None
     partition_by: tuple[str, ...] = ()
+    day: Callable[[], Column] | None = None
 
 
 def upsert_by(*keys: str) -> Merge:
@@ -64,22 +74,21 @@ class Commit:
     path: str
     number: int
 
+    def folder(self, table: Table) -> str:
+        """Where a table's part of the change lies."""
+        return f"{self.path}/{table.name}/commit={self.number}"
+
     def write(self, table: Table, rows: DataFrame) -> DataFrame:
         """Write a table's part of the change, already merged in itself, and read it back."""
-        folder = f"{self.path}/{table.name}/commit={self.number}"
         schema = StructType.fromDDL(table.schema)
-        rows.to(schema).write.partitionBy(*table.partition_by).parquet(folder)
-        return rows.sparkSession.read.schema(schema).parquet(folder).select(*schema.names)
+        day = {"day": F.zeroifnull(table.day())} if table.day else {}
+        writer = rows.to(schema).withColumns(day).write.partitionBy(*table.partition_by, *day)
+        writer.parquet(self.folder(table))
+        return rows.sparkSession.read.schema(schema).parquet(self.folder(table)).to(schema)
 
     def write_all(self, tables: Mapping[Table, DataFrame]) -> None:
-        """Write several tables side by side, so that small ones do not leave the cluster idle."""
-        with ThreadPoolExecutor(len(tables)) as pool:
-            writes = [
-                pool.submit(inheritable_thread_target(rows.sparkSession)(self.write), table, rows)
-                for table, rows in tables.items()
-            ]
-        for write in writes:
-            write.result()
+        """Write several tables at the same time."""
+        side_by_side(*(partial(self.write, table, rows) for table, rows in tables.items()))
 
 
 class Store:
@@ -90,80 +99,111 @@ class Store:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
         self.path = str(path).rstrip("/")
-        self._markers = Folder(spark, f"{self.path}/_commits")
+        self._folder = Folder(spark, self.path)
+        self._known_begun = 0
 
     def commits(self) -> list[int]:
         """The finished commits that make up the present content, oldest first."""
-        numbers = []
-        for number, state in self._marked():
-            if state == "compacted":
-                numbers = [number]
-            elif state == "done":
-                numbers.append(number)
-        return numbers
+        return [number for number, _ in self._live()]
 
     @contextmanager
     def commit(self, replaces_all: bool = False) -> Iterator[Commit]:
         """Make a change, which takes effect if and when the block ends without an error."""
-        number = 1 + max((number for number, _ in self._marked()), default=0)
-        self._markers.mark(f"{number}.begun")
-        yield Commit(self.path, number)
-        self._markers.mark(f"{number}.compacted" if replaces_all else f"{number}.done")
+        with self._commit_after([] if replaces_all else self._live(), level=0) as commit:
+            yield commit
+        while True:
+            last_levels = [level for _, level in self._live()[-COMMITS_PER_LEVEL:]]
+            if last_levels != last_levels[:1] * COMMITS_PER_LEVEL:
+                break
+            self._rewrite(COMMITS_PER_LEVEL)
+
+    def compact(self) -> int:
+        """Rewrite the whole content as one commit and return its number.
+
+        A retention policy may expire what `commits` no longer names, once every reader of
+        `changes_after` has passed it. The markers must stay.
+        """
+        return self._rewrite(len(self._live()))
 
     def read(self, table: Table) -> DataFrame:
         """A table's present rows. Later commits do not alter the returned DataFrame."""
         return self._content(table, self.commits())
 
-    def read_all(self) -> dict[Table, DataFrame]:
-        """All tables as of one and the same commit, even while a job is writing."""
+    def read_all(self, *tables: Table) -> dict[Table, DataFrame]:
+        """Some tables, or all, as of one and the same commit, even while a job is writing."""
         commits = self.commits()
-        return {table: self._content(table, commits) for table in self.tables}
+        return {table: self._content(table, commits) for table in tables or self.tables}
 
-    def changes_after(self, table: Table, commit: int) -> DataFrame:
-        """The rows that later commits wrote, each with its `commit`. Compaction is no change."""
-        later = [number for number, state in self._marked() if state == "done" and number > commit]
-        return self._changes(table, later)
+    def written_on_days_of(self, table: Table, batch: DataFrame) -> DataFrame:
+        """The unmerged rows of at least the days of a batch. Other days' files are not listed."""
+        days = few_values_of(batch, F.zeroifnull(table.day()))
+        return self._changes(table, self.commits(), days).drop("commit")
 
-    def unseen(
-        self, rows: DataFrame, table: Table, keys: Sequence[str], polls: DataFrame | None = None
-    ) -> DataFrame:
-        """The rows whose keys, `snapshot_id` among them, no commit has written to a table.
-
-        If the rows are costly to compute, pass the `polls` that they come from.
-        """
-        if not (commits := self.commits()):
+    def unseen(self, rows: DataFrame, table: Table, keys: Sequence[str]) -> DataFrame:
+        """The rows whose keys, `snapshot_id` among them, are not in a table that has days."""
+        if not self.commits():
             return rows
-        polls = rows if polls is None else polls
-        seen = with_ids_of(self._changes(table, commits), polls, "snapshot_id")
+        seen = with_ids_of(self.written_on_days_of(table, rows), rows, "snapshot_id")
         return rows.join(seen, list(keys), "left_anti")
 
-    def compact(self) -> int:
-        """Rewrite the content as one commit and return its number.
+    def changes_after(self, table: Table, commit: int) -> DataFrame:
+        """The rows that later commits wrote, each with its `commit`. Rewriting is no change."""
+        later = range(commit + 1, self._last_begun() + 1)
+        return self._changes(table, [n for n in later if [n, 0] in self._live_after(n)])
 
-        Only `changes_after` still reads lower commits, so a retention policy may expire them.
-        """
-        with self.commit(replaces_all=True) as commit:
-            commit.write_all(self.read_all())
+    @contextmanager
+    def _commit_after(self, kept: list[list[int]], level: int) -> Iterator[Commit]:
+        commit = Commit(self.path, self._last_begun() + 1)
+        self._folder.mark(f"_commits/{commit.number}.begun")
+        yield commit
+        for table in self.tables:
+            self._folder.make(f"{table.name}/commit={commit.number}")
+        live = [*kept, [commit.number, level]]
+        self._folder.publish(f"_commits/{commit.number}.done", json.dumps(live))
+
+    def _rewrite(self, n_last: int) -> int:
+        live = self._live()
+        kept, rewritten = live[: len(live) - n_last], dict(live[len(live) - n_last :])
+        with self._commit_after(kept, 1 + max(rewritten.values(), default=0)) as commit:
+            merged = {table: self._content(table, list(rewritten)) for table in self.tables}
+            commit.write_all({table: rows.hint("rebalance") for table, rows in merged.items()})
         return commit.number
 
+    def _last_begun(self) -> int:
+        """Numbers are taken in turn, so a binary search finds the last without listing them."""
+
+        def is_free(number: int) -> bool:
+            return not self._folder.has(f"_commits/{number}.begun")
+
+        known, reach = self._known_begun, 1
+        while not is_free(known + reach):
+            reach *= 2
+        self._known_begun += bisect_left(range(known + 1, known + reach), True, key=is_free)
+        return self._known_begun
+
+    def _live_after(self, number: int) -> list[list[int]]:
+        """The number and level of each commit that a commit's marker names; none without one."""
+        marker = f"_commits/{number}.done"
+        return json.loads(self._folder.text(marker)) if self._folder.has(marker) else []
+
+    def _live(self) -> list[list[int]]:
+        return next(filter(None, map(self._live_after, range(self._last_begun(), 0, -1))), [])
+
     def _content(self, table: Table, commits: list[int]) -> DataFrame:
         rows = self._changes(table, commits)
         if table.merge and len(commits) > 1:
             rows = table.merge(rows)
         return rows.select(*StructType.fromDDL(table.schema).names)
 
-    def _changes(self, table: Table, commits: list[int]) -> DataFrame:
+    def _changes(self, table: Table, commits: list[int], days: list | None = None) -> DataFrame:
         """A table's rows as some commits wrote them, each with the number of its `commit`."""
-        root = f"{self.path}/{table.name}"
+        names = [f"{table.name}/commit={number}" for number in commits]
+        if lost := [name for name in names if not self._folder.has(name)]:
+            raise FileNotFoundError(f"{self.path} has lost {', '.join(lost)}")
+        if days is not None:
+            names = filter(self._folder.has, [f"{own}/day={day}" for own in names for day in days])
         schema = StructType.fromDDL(f"{table.schema}, commit bigint")
-        finished = {f"commit={number}" for number in commits}
-        written = Folder(self.spark, root).names()
-        folders = [f"{root}/{name}" for name in written if name in finished]
-        if not folders:
+        if not (folders := [f"{self.path}/{name}" for name in names]):
             return self.spark.createDataFrame([], schema).limit(0)
-        reader = self.spark.read.schema(schema).option("basePath", root)
+        reader = self.spark.read.schema(schema).option("basePath", f"{self.path}/{table.name}")
         return reader.parquet(*folders).select(*schema.names)
-
-    def _marked(self) -> list[tuple[int, str]]:
-        markers = (name.partition(".") for name in self._markers.names())
-        return sorted((int(number), state) for number, _, state in markers if number.isdigit())

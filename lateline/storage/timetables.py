@@ -1,5 +1,6 @@
 """Stored timetables: the current edition of each feed, or every edition ever downloaded."""
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 from typing import Self
 
@@ -19,6 +20,17 @@ FEEDS = Table(
     "feed_id string, archive_id bigint, fetched_at timestamp, stored_length bigint",
     merge=upsert_by("feed_id"),
 )
+OUTCOMES = Table(
+    "refresh_outcomes",
+    "feed_id string, status string, reason string, archive_id bigint",
+    merge=upsert_by("feed_id"),
+)
+NOTICES = Table(
+    "notices",
+    "feed_id string, problem string, has_timetable boolean, archive_id bigint, "
+    "watch_ids array<bigint>, reason string, message string",
+    merge=upsert_by("feed_id"),
+)
 ARCHIVES = Table(
     "archives",
     "archive_id bigint, feed_id string, fetched_at timestamp, byte_length bigint, "
@@ -49,12 +61,17 @@ class Editions:
     def replacing(self, older: Self) -> Self:
         """These editions, plus the older ones of all other feeds."""
 
-        def combined(new: DataFrame, old: DataFrame) -> DataFrame:
-            return union_all([new, old.join(self.feeds, "feed_id", "left_anti")])
+        def of_other_feeds(rows: DataFrame) -> DataFrame:
+            return rows.join(self.feeds, "feed_id", "left_anti")
+
+        kept = Editions(of_other_feeds(older.feeds), older.timetable.transform(of_other_feeds))
+        return self.union(kept)
 
-        new, old = self.timetable.by_name(), older.timetable.by_name()
-        timetable = Timetable.build(lambda name: combined(new[name], old[name]))
-        return type(self)(combined(self.feeds, older.feeds), timetable)
+    def union(self, other: Self) -> Self:
+        """These editions and the others."""
+        own, theirs = self.timetable.by_name(), other.timetable.by_name()
+        timetable = Timetable.build(lambda name: union_all([own[name], theirs[name]]))
+        return type(self)(union_all([self.feeds, other.feeds]), timetable)
 
 
 def _as_tables(timetable: Timetable) -> dict[Table, DataFrame]:
@@ -68,10 +85,10 @@ def _as_timetable(tables: dict[Table, DataFrame]) -> Timetable:
 class TimetableStore(Store):
     """The current edition of every feed.
 
-    Replacing feeds writes only their rows, and all five tables switch at the same moment.
+    Replacing feeds writes only their rows, and all tables switch at the same moment.
     """
 
-    tables = (FEEDS, *TIMETABLE.values())
+    tables = (FEEDS, OUTCOMES, NOTICES, *TIMETABLE.values())
 
     def feeds(self) -> DataFrame:
         """Per feed, the archive that its rows come from and that archive's size."""
@@ -79,17 +96,22 @@ class TimetableStore(Store):
 
     def editions(self) -> Editions:
         """The current editions of all feeds. `src_pos` orders the rows within a feed."""
-        tables = self.read_all()
+        tables = self.read_all(FEEDS, *TIMETABLE.values())
         return Editions(tables[FEEDS], _as_timetable(tables))
 
-    def replace(self, editions: Editions) -> None:
-        """Put editions in the place of whatever their feeds had."""
+    def notices(self) -> DataFrame:
+        """The standing notices about feeds with an old timetable or none."""
+        return self.read(NOTICES).where(F.isnotnull("problem"))
+
+    def replace(self, editions: Editions, reports: Mapping[Table, DataFrame] | None = None) -> None:
+        """Put editions in the place of whatever their feeds had, with any outcomes and notices."""
+        rows = {FEEDS: editions.feeds, **_as_tables(editions.timetable), **(reports or {})}
         with self.commit() as commit:
-            commit.write_all({FEEDS: editions.feeds, **_as_tables(editions.timetable)})
+            commit.write_all(rows)
 
     def _content(self, table: Table, commits: list[int]) -> DataFrame:
         """A feed's rows are those of the last commit that names it, even if that wrote none."""
-        if table is not FEEDS:
+        if table in TIMETABLE.values() and len(commits) > 1:
             merge = replace_by("feed_id", named_in=self._changes(FEEDS, commits))
             table = Table(table.name, table.schema, merge)
         return super()._content(table, commits)

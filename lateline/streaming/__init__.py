@@ -2,6 +2,7 @@
 
 A row counts however late it arrives and however often it is delivered, so no job sets a watermark,
 and no result depends on arrival order, batch sizes or restarts. Spark's state store holds only
-state that is as large as a job's result. Whatever grows with the input is kept in Parquet, of
-which a batch reads just the part that it touches.
+state that is as large as a job's result. Whatever grows with the input is kept in Parquet by day,
+and a batch opens only its own days. Commits are merged as they pile up, so a batch costs about the
+same however long a stream has run.
 """

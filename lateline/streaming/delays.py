@@ -6,11 +6,11 @@ from pyspark.sql import functions as F
 from lateline.analytics.lookups import TRIP_STATION, trip_lines
 from lateline.analytics.observations import RUN, RUN_STATION, forecasts
 from lateline.functions.delays import LATE_S, is_late
-from lateline.functions.times import seconds_between, slot_start
+from lateline.functions.times import calendar_date, day_number, seconds_between, slot_start
 from lateline.operators.updates import NEWS_ORDER, UPDATE_KEY, aligned_updates, board_updates
 from lateline.scaling.crowding import crowded_groups, distinct_for_groups
 from lateline.scaling.groups import first_per_group, last_per_group
-from lateline.scaling.joins import among_values_of, splittable_join, union_all
+from lateline.scaling.joins import splittable_join, union_all
 from lateline.scaling.periods import as_periods, merge_periods
 from lateline.scaling.series import Series
 from lateline.sources.tables import Timetable
@@ -28,6 +28,15 @@ WINDOW_S, SLIDE_S = 60 * 60, 15 * 60
 _UPDATE = "snapshot_id bigint, entity_pos int, update_pos int, captured_at timestamp"
 _RUN_STATION = "start_date string, trip_id string, station_id string"
 
+
+def _day_of_poll() -> Column:
+    return day_number("captured_at")
+
+
+def _day_of_run() -> Column:
+    return F.unix_date(calendar_date("start_date"))
+
+
 LATEST_DELAYS = Table(
     "latest_delays",
     "trip_id string, station_id string, arrival_delay int, departure_delay int, "
@@ -60,6 +69,7 @@ FIRST_ALERTS = Table(
     "watch_id bigint, start_date string, trip_id string, snapshot_id bigint, "
     "captured_at timestamp, station_id string, delay_s int",
     merge=upsert_by("watch_id", *RUN),
+    day=_day_of_run,
 )
 
 
@@ -93,7 +103,9 @@ class FirstAlerts(StreamJob):
         return self.read(FIRST_ALERTS)
 
 
-READINGS = Table("readings", f"{_RUN_STATION}, captured_at timestamp, late boolean")
+READINGS = Table(
+    "readings", f"{_RUN_STATION}, captured_at timestamp, late boolean", day=_day_of_run
+)
 NOTICES = Table(
     "notices",
     f"{_RUN_STATION}, late_at timestamp, cleared_at timestamp",
@@ -133,7 +145,7 @@ class AllClear(StreamJob):
         with self.commit() as commit:
             readings = commit.write(READINGS, batch)
             if self.commits():
-                same_days = among_values_of(self.read(READINGS), readings, "start_date")
+                same_days = self.written_on_days_of(READINGS, readings)
                 touched = readings.select(*RUN_STATION).distinct()
                 earlier = splittable_join(same_days, touched, RUN_STATION, "left_semi")
                 readings = union_all([earlier, readings])
@@ -153,7 +165,9 @@ def _merge_windows(windows: DataFrame) -> DataFrame:
     return windows.groupBy("window_start", "line_name").agg(*_summed_delays())
 
 
-COUNTED_UPDATES = Table("counted_updates", f"{_UPDATE}, trip_id string, arrival_delay int")
+COUNTED_UPDATES = Table(
+    "counted_updates", f"{_UPDATE}, trip_id string, arrival_delay int", day=_day_of_poll
+)
 LINE_WINDOWS = Table(
     "line_windows",
     "window_start timestamp, line_name string, "
@@ -205,7 +219,9 @@ def _merge_disruptions(periods: DataFrame) -> DataFrame:
     return merge_periods(periods, "station_id", DISRUPTION_PAUSE_S, *measures)
 
 
-LATE_REPORTS = Table("late_reports", f"{_UPDATE}, station_id string, arrival_delay int")
+LATE_REPORTS = Table(
+    "late_reports", f"{_UPDATE}, station_id string, arrival_delay int", day=_day_of_poll
+)
 DISRUPTIONS = Table(
     "disruptions",
     "station_id string, started_at timestamp, ended_at timestamp, "

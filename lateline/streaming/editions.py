@@ -1,8 +1,18 @@
-"""A streaming job on timetable downloads."""
+"""Streaming jobs on timetable downloads."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from lateline.functions.delays import LATE_S
+from lateline.functions.times import TIME_ZONE
+from lateline.operators.alerts import decode_unjudged, payloads
+from lateline.operators.as_of import load_in_turn, report_as_of
 from lateline.operators.editions import ROW_COUNTS, feed_summary, load_newer_editions
+from lateline.operators.replay import editions_in_force
+from lateline.operators.updates import flatten_updates
+from lateline.storage.edition_history import EditionHistory
+from lateline.storage.outbox import Outbox
+from lateline.storage.scratch import cached
 from lateline.storage.timetables import TimetableStore
 from lateline.streaming.job import StreamJob
 
@@ -17,3 +27,47 @@ class TimetableEditions(StreamJob, TimetableStore):
         """Per feed, the archive that is loaded and its numbers of records."""
         summary = feed_summary(self.editions())
         return summary.select("feed_id", "archive_id", "fetched_at", *ROW_COUNTS)
+
+
+class RefreshingAlerts(StreamJob, Outbox):
+    """The whole run as a standing service, on the union of a download and a response stream.
+
+    A batch first loads its downloads into `history`. Each new response is then judged against all
+    feeds' rows as they stood when it was captured, a download of that very instant included. Each
+    of the two commits is safe to repeat.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        watches: DataFrame,
+        threshold_s: int = LATE_S,
+        zone: str = TIME_ZONE,
+    ) -> None:
+        super().__init__(spark, path)
+        self.history = EditionHistory(spark, f"{self.path}/timetable")
+        self.watches = watches
+        self.threshold_s = threshold_s
+        self.zone = zone
+
+    def absorb(self, batch: DataFrame) -> None:
+        with cached(batch.where(F.isnotnull("archive_id"))) as downloads:
+            if downloads.count():
+                load_in_turn(downloads, self.history)
+        with cached(decode_unjudged(batch.where(F.isnotnull("snapshot_id")), self)) as decoded:
+            instant = F.unix_micros("captured_at")
+            first, last = decoded.select(F.min(instant), F.max(instant)).first()
+            if first is not None:
+                self.add(self._alerts(decoded, range(first, last + 1)), decoded)
+
+    def _alerts(self, decoded: DataFrame, period: range) -> DataFrame:
+        editions = self.history.during(period)
+        updates = flatten_updates(decoded, self.zone)
+        report = report_as_of(updates, editions.timetable, period, self.watches, self.threshold_s)
+        loaded = editions_in_force(decoded, editions.feeds.where(F.isnotnull("archive_id")))
+        return payloads(report, decoded, self.watches).join(loaded, "snapshot_id", "left")
+
+    def result(self) -> DataFrame:
+        """The outbox, with the download that each poll's own feed had loaded, if any."""
+        return self.alerts("archive_id")

@@ -25,7 +25,7 @@ class StreamJob(Store, ABC):
 
     @abstractmethod
     def absorb(self, batch: DataFrame) -> None:
-        """Take one batch into the tables, in a single commit."""
+        """Take one batch into the tables."""
 
     @abstractmethod
     def result(self) -> DataFrame:

@@ -1,6 +1,8 @@
 """Streaming jobs on raw realtime responses. A response is one row, so no batch splits a poll."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lateline.functions.delays import LATE_S, is_late
@@ -8,9 +10,12 @@ from lateline.functions.times import TIME_ZONE, service_date
 from lateline.operators.alerts import publish_alerts
 from lateline.operators.schedule import WatchedLines
 from lateline.operators.updates import flatten_updates
+from lateline.scaling.crowding import crowded_groups
+from lateline.scaling.joins import union_all
 from lateline.scaling.periods import as_periods, merge_periods
+from lateline.scaling.series import Series
 from lateline.sources.realtime import decode_responses, distinct_responses
-from lateline.storage.outbox import Outbox
+from lateline.storage.outbox import POLLS, Outbox, new_responses
 from lateline.storage.scratch import cached
 from lateline.storage.store import Table, upsert_by
 from lateline.streaming.job import StreamJob
@@ -24,7 +29,6 @@ def _merge_spans(spans: DataFrame) -> DataFrame:
 
 
 _POLL = "snapshot_id bigint, feed_id string, captured_at timestamp"
-POLLS = Table("polls", "snapshot_id bigint")
 FAILURES = Table(
     "failures", f"{_POLL}, service_date date, error string", merge=upsert_by("snapshot_id")
 )
@@ -45,18 +49,18 @@ def _failures(decoded: DataFrame, zone: str = TIME_ZONE) -> DataFrame:
 
 
 class DelayAlerts(StreamJob, Outbox):
-    """Puts the alerts of each response into the outbox as it arrives."""
+    """Puts the alerts of each response into the outbox, by the `lines` of the moment."""
 
     def __init__(
         self,
         spark: SparkSession,
         path: str,
-        lines: WatchedLines,
+        lines: Callable[[], WatchedLines],
         threshold_s: int = LATE_S,
         zone: str = TIME_ZONE,
     ) -> None:
         super().__init__(spark, path)
-        self.lines = lines.precomputed()
+        self.lines = lines
         self.threshold_s = threshold_s
         self.zone = zone
 
@@ -78,7 +82,7 @@ class UpdateIngest(StreamJob):
         self.zone = zone
 
     def absorb(self, batch: DataFrame) -> None:
-        fresh = self.unseen(distinct_responses(batch), POLLS, ["snapshot_id"])
+        fresh = distinct_responses(new_responses(batch, self))
         with cached(decode_responses(fresh)) as decoded, self.commit() as commit:
             commit.write(UPDATES, flatten_updates(decoded, self.zone))
             commit.write_all({POLLS: decoded, FAILURES: _failures(decoded, self.zone)})
@@ -128,21 +132,16 @@ class FeedGaps(StreamJob):
 
     def result(self) -> DataFrame:
         """Each gap, with the number of failed polls inside it; 0 means that nothing was polled."""
-        # Spans lie over 20 minutes apart, which bounds those of a feed per window and per hour.
-        following = F.lead("started_at").over(Window.partitionBy("feed_id").orderBy("started_at"))
-        gaps = self.read(COVERED_SPANS).select(
-            "feed_id", F.col("ended_at").alias("gap_start"), following.alias("gap_end")
-        )
-
-        def hour(instant: str) -> Column:
-            return F.floor(F.unix_seconds(instant) / 3600)
-
-        hours = F.explode(F.sequence(hour("gap_start"), hour("gap_end")))
-        failures = self.read(FAILURES).withColumn("hour", hour("captured_at"))
-        inside = F.expr("gap_start < captured_at AND captured_at < gap_end")
+        spans = self.read(COVERED_SPANS).withColumn("at", F.col("started_at"))
+        failures = self.read(FAILURES).selectExpr("feed_id", "captured_at as at", "snapshot_id")
+        events = union_all([spans, failures])
+        # A span has no snapshot id, and so precedes the failures of the same instant.
+        timeline = Series(["feed_id"], ["at", "snapshot_id"], crowded_groups(events, ["feed_id"]))
+        covered = timeline.with_running(events, "covered_until", F.max, "ended_at")
         return (
-            gaps.withColumn("hour", hours)
-            .join(failures, ["feed_id", "hour"], "left")
-            .groupBy(*gaps.columns)
-            .agg(F.count_if(inside).alias("n_failed"))
+            timeline.with_previous(covered, "gap_start", "covered_until")
+            .where("at > gap_start")
+            .groupBy("feed_id", "gap_start")
+            .agg(F.min("started_at").alias("gap_end"), F.count("snapshot_id").alias("n_failed"))
+            .where(F.isnotnull("gap_end"))
         )

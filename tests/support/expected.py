@@ -18,6 +18,7 @@ PLAIN = {
     "stop_name_history": plain_archives.stop_name_history,
     "stream_timetable_editions": plain_archives.stream_timetable_editions,
     "timetable_diff": plain_archives.timetable_diff,
+    "timetable_notices": plain_archives.timetable_notices,
     "timetable_refresh": plain_archives.timetable_refresh,
     "cancellations_and_skips": plain_polls.cancellations_and_skips,
     "decode_snapshots": plain_polls.decode_snapshots,
@@ -33,6 +34,7 @@ PLAIN = {
     "stream_delay_alerts": plain_polls.delay_alerts,
     "stream_feed_gaps": plain_polls.stream_feed_gaps,
     "stream_ingest_updates": plain_polls.stream_ingest_updates,
+    "stream_refresh_and_alert": plain_polls.stream_refresh_and_alert,
     "update_history": plain_polls.update_history,
     "earliest_arrivals": plain_network.earliest_arrivals,
     "fewest_rides": plain_network.fewest_rides,
@@ -51,6 +53,12 @@ def _payload_fits(row: dict) -> bool:
     return key == "content" and fits
 
 
+def _notice_fits(row: dict) -> bool:
+    unreadable = "❌ Error downloading or extracting GTFS files: " + row["reason"]
+    wanted = unreadable if row["problem"] == "unreadable" else "❌ Required GTFS files are missing."
+    return bool(row["reason"]) and row["message"] == wanted
+
+
 # The trailing columns whose wording is free, and what must hold for each row.
 _FREE_TEXT = {
     "payload": _payload_fits,
@@ -69,6 +77,9 @@ def assert_right_result(result: DataFrame, name: str, data_dir: str) -> None:
         posted = [(*key, json.loads(text)["content"]) for *key, text in rows_of(table)]
         assert_same_rows(posted, run_sql("delay_messages", data_dir).drop_columns("n_trips"))
         return
+    if name == "timetable_notices":
+        assert all(map(_notice_fits, table.to_pylist()))
+        table = table.drop_columns(["reason", "message"])
     last = table.column_names[-1]
     holds = (lambda row: row["reason"]) if name == "rejected_archives" else _FREE_TEXT.get(last)
     if holds:

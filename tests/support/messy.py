@@ -8,7 +8,7 @@ import random
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
-from lateline.sources.schemas import NEEDED_COLUMNS
+from lateline.sources.schemas import NEEDED_COLUMNS, WEEKDAYS
 from tests.support import wire
 from tests.support.builders import add_file, clock, csv_text, download, response, watch, zipped
 
@@ -194,6 +194,29 @@ class Messy:
         ]
         return self.mostly(zipped(files | self.pick([{}, {"notes.txt": "x"}])), broken, 0.3)
 
+    def calendars(self) -> dict[str, list[dict]]:
+        def service() -> dict:
+            name = self.mostly("daily", [None, "sunday"], 0.3)
+            return {"feed_id": self.feed(), "service_id": name}
+
+        def day(days: list[datetime]) -> str | None:
+            return self.mostly(f"{self.pick(days):%Y%m%d}", BAD_DATES)
+
+        patterns = [
+            service()
+            | {weekday: self.mostly("1", ["0", " 1", None], 0.3) for weekday in WEEKDAYS}
+            | {"start_date": day(DAYS[:3]), "end_date": day(DAYS[1:])}
+            for _ in range(30)
+        ]
+        exceptions = [
+            service() | {"date": day(DAYS), "exception_type": self.pick(["1", "2", "3", None])}
+            for _ in range(90)
+        ]
+        return {
+            name: [row | {"src_pos": place} for place, row in enumerate(rows)]
+            for name, rows in (("calendar", patterns), ("calendar_dates", exceptions))
+        }
+
     def tables(self) -> dict[str, list[dict]]:
         downloads = []
         for archive_id in self.random.sample(range(100), 30):
@@ -226,7 +249,7 @@ class Messy:
 def write_messy_tables(data_dir: Path, seed: int) -> str:
     """Write the tables for a seed, each shuffled over two files."""
     messy = Messy(seed)
-    for name, rows in messy.tables().items():
+    for name, rows in (messy.tables() | Messy(seed).calendars()).items():
         shuffled = messy.random.sample(rows, len(rows))
         add_file(data_dir, name, shuffled[::2])
         add_file(data_dir, name, shuffled[1::2])

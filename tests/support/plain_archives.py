@@ -69,14 +69,20 @@ def editions(data_dir: str) -> dict[str, list[dict]]:
     return by_feed
 
 
-def refreshed_feeds(data_dir: str) -> dict[str, dict]:
-    """Per feed in order, the `status`, `size` and `tables` after a refresh."""
-    sizes = {row["feed_id"]: row["stored_length"] for row in read_rows(data_dir, "stored_archives")}
-    newest = {row["feed_id"]: row for row in downloads(data_dir)}
+def stored_tables(data_dir: str) -> dict[str, dict[str, list[dict]]]:
+    """Each feed's stored rows of the four tables, in order."""
     stored = defaultdict(lambda: {name: [] for name in NEEDED_COLUMNS})
     for name in NEEDED_COLUMNS:
         for row in sorted(read_rows(data_dir, name), key=lambda row: row["src_pos"]):
             stored[row["feed_id"]][name].append(row)
+    return stored
+
+
+def refreshed_feeds(data_dir: str) -> dict[str, dict]:
+    """Per feed in order, the `status`, `size` and `tables` after a refresh."""
+    sizes = {row["feed_id"]: row["stored_length"] for row in read_rows(data_dir, "stored_archives")}
+    newest = {row["feed_id"]: row for row in downloads(data_dir)}
+    stored = stored_tables(data_dir)
     feeds = {}
     for feed_id in sorted({*sizes, *newest, *stored}):
         feed = feeds[feed_id] = {"size": sizes.get(feed_id), "tables": stored[feed_id]}
@@ -118,6 +124,22 @@ def timetable_refresh(data_dir):
         yield feed_id, feed["status"], *map(len, feed["tables"].values()), feed["size"]
 
 
+def timetable_notices(data_dir):
+    before, after = stored_tables(data_dir), refreshed_feeds(data_dir)
+    newest = {row["feed_id"]: row["archive_id"] for row in downloads(data_dir)}
+    watches = read_rows(data_dir, "line_watches")
+    for feed_id in {*after, *(row["feed_id"] for row in read_rows(data_dir, "rt_responses"))}:
+        feed = after.get(feed_id, {"status": None, "tables": before[feed_id]})
+        complete = all(feed["tables"][name] for name in ("routes", "trips", "stop_times"))
+        failed = feed["status"] in ("unreadable", "incomplete")
+        routes = before[feed_id]["routes"] + feed["tables"]["routes"]
+        lines = {route["route_short_name"] for route in routes}
+        affected = sorted(watch["watch_id"] for watch in watches if watch["line_name"] in lines)
+        if failed or not complete:
+            problem = feed["status"] if failed else "no_timetable"
+            yield feed_id, problem, complete, newest.get(feed_id), affected
+
+
 def stream_timetable_editions(data_dir):
     for feed_id, (*_, row) in editions(data_dir).items():
         yield feed_id, row["archive_id"], row["fetched_at"], *map(len, row["tables"].values())

@@ -6,7 +6,7 @@ Messages come from the DuckDB statement of the delay messages, run on the update
 from collections import Counter, defaultdict
 from datetime import date, datetime, timedelta
 from functools import cache
-from itertools import pairwise
+from itertools import groupby, pairwise
 from zoneinfo import ZoneInfo
 
 from lateline.sources.schemas import NEEDED_COLUMNS
@@ -137,15 +137,38 @@ def delay_alerts(data_dir):
     return _alerts(data_dir, polls(data_dir), {})
 
 
-def refresh_and_alert(data_dir):
-    feeds = plain_archives.refreshed_feeds(data_dir).values()
+def _in_feed_order(feeds: dict[str, dict[str, list[dict]]]) -> dict[str, list[dict]]:
     timetable = {}
     for name in NEEDED_COLUMNS:
-        rows = (row for feed in feeds for row in feed["tables"][name])
+        rows = (row for feed_id in sorted(feeds) for row in feeds[feed_id][name])
         timetable[name] = [row | {"src_pos": place} for place, row in enumerate(rows)]
+    return timetable
+
+
+def refresh_and_alert(data_dir):
+    feeds = plain_archives.refreshed_feeds(data_dir)
+    timetable = _in_feed_order({feed_id: feed["tables"] for feed_id, feed in feeds.items()})
     return _alerts(data_dir, polls(data_dir), timetable)
 
 
+def stream_refresh_and_alert(data_dir):
+    sizes = {row["feed_id"]: row["stored_length"] for row in read_rows(data_dir, "stored_archives")}
+    feeds, loaded = plain_archives.stored_tables(data_dir), {}
+    events = plain_archives.downloads(data_dir) + polls(data_dir)
+    events.sort(key=lambda row: row.get("fetched_at") or row["captured_at"])
+    for are_polls, rows in groupby(events, lambda row: "snapshot_id" in row):
+        if are_polls:
+            judged = {poll["snapshot_id"]: poll for poll in rows}
+            for alert in _alerts(data_dir, list(judged.values()), _in_feed_order(feeds)):
+                yield *alert[:2], loaded.get(judged[alert[1]]["feed_id"]), *alert[2:]
+            continue
+        for row in rows:
+            feed_id = row["feed_id"]
+            if row["tables"] and (row["content_length"] or 0) != sizes.get(feed_id):
+                feeds[feed_id], sizes[feed_id] = row["tables"], len(row["content"])
+                loaded[feed_id] = row["archive_id"]
+
+
 def replay_alerts_by_edition(data_dir):
     for feed_id, editions in plain_archives.editions(data_dir).items():
         remaining = [poll for poll in polls(data_dir) if poll["feed_id"] == feed_id]

@@ -3,10 +3,12 @@
 import contextlib
 import io
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from unittest import mock
 
-from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+
+from tests.support.settings import changed_settings
 
 _UNSCALABLE = re.compile("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython|FlatMapGroups")
 
@@ -29,13 +31,26 @@ def assert_scalable(rows: DataFrame) -> None:
     assert not _UNSCALABLE.search(rows._jdf.queryExecution().sparkPlan().toString())
 
 
+def executed_plans(job: Callable[[], DataFrame]) -> list[str]:
+    """The plan of every table that a job writes, and last that of its result, one node per line."""
+    plans = []
+
+    def note(rows: DataFrame) -> None:
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+
+    with changed_settings(SparkSession.active(), {"spark.sql.maxMetadataStringLength": 1000}):
+        with inspected_writes(note):
+            note(job())
+    return plans
+
+
 @contextlib.contextmanager
-def only_scalable_writes() -> Iterator[None]:
-    """Apply `assert_scalable` to every table that a block writes."""
+def inspected_writes(inspect: Callable[[DataFrame], None]) -> Iterator[None]:
+    """Show a function every table that a block writes."""
     write = DataFrameWriter.parquet
 
     def check_and_write(writer: DataFrameWriter, path: str) -> None:
-        assert_scalable(writer._df)
+        inspect(writer._df)
         write(writer, path)
 
     with mock.patch.object(DataFrameWriter, "parquet", check_and_write):

@@ -14,14 +14,14 @@ class Stopped(Exception):
 @contextmanager
 def stop_at_commit(number: int, after: bool = False):
     """Stop when the block's `number`th commit is written: just before it counts, or just after."""
-    mark, finished = Folder.mark, count(1)
+    publish, finished = Folder.publish, count(1)
 
-    def mark_or_stop(folder: Folder, name: str) -> None:
-        stops = name.endswith(".done") and next(finished) == number
+    def publish_or_stop(folder: Folder, name: str, text: str) -> None:
+        stops = next(finished) == number
         if after or not stops:
-            mark(folder, name)
+            publish(folder, name, text)
         if stops:
             raise Stopped
 
-    with mock.patch.object(Folder, "mark", mark_or_stop):
+    with mock.patch.object(Folder, "publish", publish_or_stop):
         yield

@@ -7,11 +7,13 @@ from datetime import date
 import pytest
 
 from lateline import cli
+from lateline.operators.alerts import decode_unjudged
 from lateline.reporter import Reporter
 from lateline.sources import files
 from lateline.storage.outbox import Outbox
+from lateline.storage.timetables import NOTICES, OUTCOMES, TimetableStore
 from tests.support.builders import MORNING, calls, entity, message, timetable_files, zipped
-from tests.support.compare import assert_same_rows, run_sql
+from tests.support.compare import assert_same_rows, rows_of, run_sql
 
 
 def report_of(minutes: int) -> tuple[str]:
@@ -21,18 +23,29 @@ def report_of(minutes: int) -> tuple[str]:
     )
 
 
-@pytest.fixture
-def polled(tmp_path):
-    """A folder with a watch, a timetable and one realtime message, as a poller leaves them."""
+def archive(due_at_bravo: int = 490, **more_files: str) -> bytes:
     timetable = timetable_files(
         routes=[{"route_id": "R", "route_short_name": "S1"}],
         trips=[{"trip_id": "T", "route_id": "R"}],
         stops=[{"stop_id": "A", "stop_name": "Alpha"}, {"stop_id": "B", "stop_name": "Bravo"}],
-        stop_times=calls("T", ("A", 480), ("B", 490)),
+        stop_times=calls("T", ("A", 480), ("B", due_at_bravo)),
     )
+    return zipped(timetable | more_files)
+
+
+def run_on_files(polled, **more_paths: str) -> None:
+    paths = {"watches": "watch.json", "archives": "archives", "responses": "responses"}
+    paths |= {"output_dir": "out", **more_paths}
+    options = [f"--{option.replace('_', '-')}={polled / name}" for option, name in paths.items()]
+    cli.main(["alert_from_files", *options])
+
+
+@pytest.fixture
+def polled(tmp_path):
+    """A folder with a watch, a timetable and one realtime message, as a poller leaves them."""
     contents = {
         "watch.json": json.dumps({"LINE_NAME": "S1", "LINE_STOPS": ["Alpha", "Bravo"]}).encode(),
-        "archives/rail/timetable.zip": zipped(timetable),
+        "archives/rail/timetable.zip": archive(),
         "responses/rail/1.pb": message(entity("rt:T", ("B:0:1", 180))),
     }
     for name, content in contents.items():
@@ -58,12 +71,9 @@ def test_result_is_saved(spark, tiny_dir, tmp_path):
 
 
 def test_each_run_on_files_adds_only_the_new_alerts(spark, polled):
-    folders = {"watches": "watch.json", "archives": "archives", "responses": "responses"}
-    options = [f"--{option}={polled / name}" for option, name in folders.items()]
-    arguments = ["alert_from_files", *options, f"--output-dir={polled / 'out'}"]
-    cli.main(arguments)
+    run_on_files(polled)
     (polled / "responses/rail/2.pb").write_bytes(message(entity("T", ("B", 300))))
-    cli.main(arguments)
+    run_on_files(polled)
     reports = Outbox(spark, polled / "out/alerts").alerts().select("report")
     assert_same_rows(reports, [report_of(3), report_of(5)])
 
@@ -81,3 +91,62 @@ def test_stream_takes_over_from_a_batch_run_and_accepts_old_files(spark, polled)
     os.utime(polled / "responses/rail/old.pb", (0, MORNING.timestamp()))
     reporter.follow(arriving).awaitTermination()
     assert_same_rows(reporter.outbox.alerts().select("report"), map(report_of, (3, 5, 7)))
+
+
+def test_quiet_poll_is_not_judged_again_for_a_new_watch(spark, polled):
+    (polled / "other.json").write_text(json.dumps({"LINE_NAME": "S1", "LINE_STOPS": ["Alpha"]}))
+    run_on_files(polled, watches="other.json")
+    outbox = Outbox(spark, polled / "out/alerts")
+    assert decode_unjudged(files.response_files(spark, polled / "responses"), outbox).isEmpty()
+    run_on_files(polled)
+    assert outbox.alerts().isEmpty()
+
+
+def test_running_stream_uses_a_timetable_that_is_committed_meanwhile(spark, polled):
+    reporter = Reporter(files.single_watch(spark, "S1", ["Alpha", "Bravo"]), str(polled / "out"))
+    reporter.refresh(files.archive_files(spark, polled / "archives"))
+    arriving = files.response_files(spark, polled / "responses", streaming=True)
+    query = reporter.follow(arriving, every="100 milliseconds")
+    try:
+        query.processAllAvailable()
+        (polled / "archives/rail/timetable.zip").write_bytes(archive(550, notes="retimed"))
+        reporter.refresh(files.archive_files(spark, polled / "archives"))
+        for name in ("2.pb", "3.pb"):
+            (polled / f"responses/rail/{name}").hardlink_to(polled / "responses/rail/1.pb")
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    retimed = (report_of(3)[0].replace("08:13", "09:13"),)
+    assert_same_rows(reporter.outbox.alerts().select("report"), [report_of(3), retimed, retimed])
+
+
+def test_logged_polls_alert_even_if_they_left_no_bytes(spark, polled):
+    (polled / "responses/rail/empty.pb").touch()
+    (polled / "responses/rail/page.pb").write_text("<html>")
+    polls = [(200, "1.pb"), (200, "empty.pb"), (None, "none.pb"), (503, "empty.pb")]
+    polls += [(200, "none.pb"), (200, "page.pb"), (200, "../../watch.json")]
+    poll = {"feed_id": "rail", "captured_at": MORNING.isoformat()}
+    lines = (
+        json.dumps(poll | {"snapshot_id": number, "http_status": status, "body": f"rail/{name}"})
+        for number, (status, name) in enumerate(polls)
+    )
+    (polled / "log.json").write_text("\n".join(lines))
+    run_on_files(polled, poll_log="log.json")
+    causes = Outbox(spark, polled / "out/alerts").alerts("cause").select("snapshot_id", "cause")
+    failures = ["no_answer", "refused", "no_body", "malformed", "no_body"]
+    assert_same_rows(causes, [(0, None), *enumerate(failures, 2)])
+
+
+def test_unusable_timetable_is_stored_and_shown_until_it_is_mended(spark, polled, caplog):
+    store = TimetableStore(spark, polled / "out/timetable")
+    (polled / "archives/rail/timetable.zip").write_text("<html>")
+    for _ in range(2):
+        run_on_files(polled)
+    reason = "the body is not a ZIP archive"
+    assert rows_of(store.read(OUTCOMES).drop("archive_id")) == [("rail", "unreadable", reason)]
+    assert caplog.text.count(f"rail: ❌ Error downloading or extracting GTFS files: {reason}") == 2
+    assert store.changes_after(NOTICES, 0).count() == store.notices().count() == 1
+
+    (polled / "archives/rail/timetable.zip").write_bytes(archive())
+    run_on_files(polled)
+    assert store.notices().isEmpty()

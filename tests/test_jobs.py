@@ -10,7 +10,7 @@ import pytest
 
 from lateline.plans.catalog import JOBS
 from tests.support.expected import EXACT_JOBS, assert_right_result
-from tests.support.plans import assert_scalable, only_scalable_writes
+from tests.support.plans import assert_scalable, inspected_writes
 from tests.support.settings import AS_IF_LARGE, changed_settings
 
 
@@ -28,7 +28,7 @@ def on_sample_tables(request, spark, tiny_dir):
         assert_scalable(result)
         assert_right_result(result, name, tiny_dir)
 
-    with only_scalable_writes():
+    with inspected_writes(assert_scalable):
         return check_selected_jobs(request, check)
 
 

@@ -2,25 +2,46 @@
 
 import re
 
+import pytest
 from pyspark.sql import functions as F
 
 from lateline.operators.board import watched_updates
 from lateline.operators.report import delay_report
 from lateline.operators.schedule import watched_stations
 from lateline.plans import reporting
+from lateline.plans.catalog import JOBS
 from lateline.plans.inputs import Inputs
 from tests.support.compare import assert_same_rows, run_sql
-from tests.support.plans import plan
+from tests.support.plans import executed_plans, plan
 
 
-def test_scans_read_only_the_columns_that_the_report_needs(spark, settings, tiny_dir):
-    with settings({"spark.sql.maxMetadataStringLength": 1000}):
-        text = plan(reporting.delay_report(spark, tiny_dir))
-        scanned = " ".join(re.findall("ReadSchema: .*", text))
+def test_report_scans_each_table_once_and_only_the_columns_that_it_needs(spark, tiny_dir):
+    text = "".join(executed_plans(lambda: reporting.delay_report(spark, tiny_dir)))
+    for name in ("stop_updates", "stop_times", "stops", "trips", "routes"):
+        assert text.count(f"/{name}.parquet") == 1
+    scanned = " ".join(re.findall("/stop_updates.parquet.*ReadSchema: (.*)", text))
     assert "arrival:struct<delay:int>" in scanned
     assert not re.search("departure|feed_id|start_date|stop_sequence|time:bigint", scanned)
 
 
+@pytest.mark.parametrize(
+    "name",
+    ["flatten_updates", "decode_snapshots", "update_history", "delay_alerts", "refresh_and_alert"]
+    + ["replay_alerts_by_edition", "stream_delay_alerts", "stream_ingest_updates"],
+)
+def test_only_repeated_bodies_cross_an_exchange_on_their_way_to_the_decoder(spark, tiny_dir, name):
+    text = "".join(executed_plans(lambda: JOBS[name](spark, tiny_dir)))
+    # The first branch below the decoder is that of the bodies that are not repeated.
+    ways = re.findall(r"MapInArrow decode.*?Scan ", text, re.DOTALL)
+    assert ways and not any(re.search("Exchange|Sort", way) for way in ways)
+
+
+@pytest.mark.parametrize("name", ["ingest_archives", "timetable_refresh"])
+def test_archive_bodies_are_scanned_once(spark, tiny_dir, name):
+    text = "".join(executed_plans(lambda: JOBS[name](spark, tiny_dir)))
+    assert text.count("content:binary") == 1
+
+
 def test_nothing_is_shuffled_by_station_or_sent_to_python(spark, settings, tiny_dir):
     with settings({"spark.sql.autoBroadcastJoinThreshold": -1}):
         text = plan(reporting.message_chunks(spark, tiny_dir))

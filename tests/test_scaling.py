@@ -11,6 +11,7 @@ from lateline.scaling import joins
 from lateline.scaling.crowding import GROUP_LIMIT_SETTING, crowded_groups
 from lateline.scaling.groups import with_percentile_marks
 from lateline.scaling.periods import as_periods, merge_periods
+from lateline.scaling.repeats import one_row_per
 from lateline.scaling.series import Series
 from lateline.storage.scratch import materialize
 from tests.support.builders import frame, minute
@@ -91,6 +92,14 @@ def test_pruning_never_drops_a_row_that_the_batch_names(spark, monkeypatch):
     assert_same_rows(joins.among_values_of(stored, batch, "id"), stored)
 
 
+@pytest.mark.parametrize("n_copies", [0, 1, 5000])
+def test_repeated_ids_are_reduced_before_they_are_shuffled(spark, n_copies):
+    rows = spark.range(10).union(spark.range(n_copies).selectExpr("id % 2 AS id"))
+    once = one_row_per(rows, "id")
+    assert_same_rows(once, spark.range(10))
+    assert ("partial_first" in plan(once)) == (n_copies > 0)
+
+
 def test_percentiles_lie_at_the_ceiling_of_their_rank(spark):
     sizes = (1, 2, 10, 11, 20, 21)
     ranks = [(n, rank, 1) for n in sizes for rank in range(1, n + 1)]

@@ -48,8 +48,9 @@ def as_records(stops: list[dict]) -> list[tuple]:
 
 def unpacked_stops(spark, text: str):
     downloads = downloads_of(spark, zipped(timetable_files() | {"stops.txt": text}))
-    assert rows_of(archives.check_archives(downloads).select("reason")) == [(None,)]
-    return archives.unpack_table(downloads, "stops").select("src_pos", "stop_id", "stop_name")
+    verdicts, records = archives.open_archives(downloads)
+    assert rows_of(verdicts.select("reason")) == [(None,)]
+    return records.stops.select("src_pos", "stop_id", "stop_name")
 
 
 @pytest.mark.parametrize("last", ["plain", "cr\r\nlf", "long" * 700_000], ids=len)
@@ -65,6 +66,13 @@ def test_archive_records_may_be_short_long_or_blank(spark):
     assert_same_rows(unpacked_stops(spark, text), expected)
 
 
+@pytest.mark.parametrize("ending", ["", "\n3"], ids=["regular", "with a short record"])
+def test_stray_quote_does_not_reject_a_feed(spark, ending):
+    text = 'stop_id,stop_name,stop_desc\n1,Alpha,"Old" halt\n2,"New" halt,' + ending
+    found = unpacked_stops(spark, text).where("src_pos < 3")
+    assert_same_rows(found, [(1, "1", "Alpha"), (2, "2", "New halt")])
+
+
 def test_first_of_two_columns_with_one_name_counts(spark):
     text = '\n\nstop_id,stop_name,stop_id\r1,5" Halt,x\r\n\r\n2,"",y'
     assert_same_rows(unpacked_stops(spark, text), [(1, "1", '5" Halt'), (2, "2", None)])
@@ -106,7 +114,7 @@ def test_no_damage_to_an_archive_stops_the_job(spark):
     bodies = damaged_copies(zipped(timetable_files(stops=stops_named(["Alpha"]))), 5000)
     downloads = downloads_of(spark, *bodies)
     sound = archives.check_archives(downloads).where("problem IS NULL")
-    stops = archives.unpack_table(downloads.join(sound, "archive_id", "left_semi"), "stops")
+    stops = archives.open_archives(downloads)[1].stops
     assert archives.list_members(downloads).count() == len(bodies)
     assert rows_of(stops.groupBy("stop_name").count()) == [("Alpha", sound.count())]
 

@@ -10,7 +10,7 @@ from lateline.operators import editions
 from lateline.plans.catalog import JOBS
 from lateline.plans.inputs import Inputs
 from lateline.storage import scratch
-from lateline.storage.outbox import ALERTS, Outbox
+from lateline.storage.outbox import Outbox, new_responses
 from lateline.storage.store import Store, Table, upsert_by
 from lateline.storage.timetables import ArchiveStore, TimetableStore
 from tests.support import plain_archives
@@ -19,6 +19,7 @@ from tests.support.builders import (
     frame,
     minute,
     numbered,
+    response,
     table,
     timetable_files,
     update,
@@ -66,12 +67,22 @@ def test_compaction_keeps_the_content(spark, tmp_path):
     assert store.read(LOG).count() == 12
 
 
+def test_a_lost_commit_is_an_error_and_not_an_empty_table(spark, tmp_path):
+    store = Example(spark, tmp_path)
+    store.put(("a", 1))
+    (tmp_path / "log/commit=1").rename(tmp_path / "expired")
+    for read in (lambda: store.read(LOG), lambda: store.changes_after(LOG, 0)):
+        with pytest.raises(FileNotFoundError, match="log/commit=1"):
+            read()
+
+
 def test_sender_sees_each_payload_once(spark, tmp_path):
     outbox = Outbox(spark, tmp_path)
 
     def offer(*snapshot_ids):
-        alerts = frame(spark, ALERTS.schema, [(1, n, "error", None, "{}") for n in snapshot_ids])
-        outbox.add(alerts, alerts)
+        polls = table(spark, "rt_responses", [response(n, None) for n in snapshot_ids])
+        new = new_responses(polls, outbox)
+        outbox.add(new, new)
 
     offer(10, 11)
     outbox.compact()
@@ -83,7 +94,14 @@ def test_sender_sees_each_payload_once(spark, tmp_path):
 
 @pytest.mark.parametrize(
     ("name", "n_commits"),
-    [("delay_alerts", 1), ("final_delays", 1), ("ingest_archives", 1), ("refresh_and_alert", 2)],
+    [
+        ("delay_alerts", 1),
+        ("final_delays", 1),
+        ("ingest_archives", 1),
+        ("refresh_and_alert", 2),
+        ("screen_updates", 1),
+        ("timetable_notices", 1),
+    ],
 )
 def test_job_survives_stops_and_a_rerun_adds_nothing(spark, messy_dir, tmp_path, name, n_commits):
     for number in range(1, n_commits + 1):
@@ -116,7 +134,7 @@ def test_refresh_follows_a_feed_through_its_downloads(spark, tmp_path):
 
     def refresh(number, body, force=False):
         downloads = table(spark, "feed_archives", [download(number, body, minute(number))])
-        ((_, status),) = rows_of(editions.refresh_timetable(downloads, store, force=force))
+        ((_, status, *_),) = rows_of(editions.refresh_timetable(downloads, store, force=force))
         return status, [stop["stop_name"] for stop in dicts_of(store.editions().timetable.stops)]
 
     assert len(edition("Alpha")) == len(edition("Bravo"))
@@ -176,6 +194,16 @@ def test_a_block_removes_only_the_scratch_tables_that_it_made(spark):
     assert lasting.count() == 3
 
 
+def test_a_loop_keeps_only_its_latest_scratch_table(spark):
+    rolling, rows, written = scratch.RollingScratch(), spark.range(3), []
+    for _ in range(3):
+        with rolling.next():
+            rows = scratch.materialize(rows)
+        written.append(Path(rows.inputFiles()[0].removeprefix("file://")))
+    assert [file.exists() for file in written] == [False, False, True]
+    assert rows.count() == 3
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     cluster = SimpleNamespace(conf={}, sparkContext=context)

@@ -2,6 +2,7 @@
 
 import random
 from datetime import date
+from unittest import mock
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -11,7 +12,15 @@ from lateline.operators.updates import UPDATE_KEY
 from lateline.plans.catalog import JOBS
 from lateline.sources.schemas import TABLE_SCHEMAS
 from lateline.sources.tables import Tables
-from lateline.streaming.delays import FIRST_ALERTS, AllClear, FirstAlerts, StationDisruptions
+from lateline.storage import store
+from lateline.storage.filesystem import Folder
+from lateline.streaming.delays import (
+    FIRST_ALERTS,
+    LATE_REPORTS,
+    AllClear,
+    FirstAlerts,
+    StationDisruptions,
+)
 from lateline.streaming.polls import FeedGaps, UpdateIngest
 from tests.support import plain_polls
 from tests.support.builders import (
@@ -22,6 +31,7 @@ from tests.support.builders import (
     numbered,
     read_rows,
     response,
+    table,
     update,
     write_tables,
 )
@@ -45,7 +55,7 @@ SOURCES = {
 
 @pytest.mark.parametrize(("name", "source"), SOURCES.items())
 def test_shuffled_and_repeated_input_with_stops(spark, messy_dir, tmp_path, name, source):
-    standing = {table: read_rows(messy_dir, table) for table in TABLE_SCHEMAS}
+    standing = {each: read_rows(messy_dir, each) for each in TABLE_SCHEMAS}
     rows = standing.pop(source)
     random.Random(0).shuffle(rows)
     data_dir = write_tables(tmp_path / "data", **standing)
@@ -63,6 +73,50 @@ def test_shuffled_and_repeated_input_with_stops(spark, messy_dir, tmp_path, name
     assert_right_result(run(), name, messy_dir)
 
 
+def test_downloads_and_responses_in_several_batches_with_stops(spark, messy_dir, tmp_path):
+    name = "stream_refresh_and_alert"
+    standing = {each: read_rows(messy_dir, each) for each in TABLE_SCHEMAS}
+    downloads, responses = standing.pop("feed_archives"), standing.pop("rt_responses")
+    data_dir = write_tables(tmp_path / "data", **standing)
+    halfway = sorted(row["fetched_at"] for row in downloads)[2 * len(downloads) // 3]
+
+    add_file(data_dir, "feed_archives", [row for row in downloads if row["fetched_at"] <= halfway])
+    early = [row for row in responses if row["captured_at"] <= halfway]
+    add_file(data_dir, "rt_responses", early[::2])
+    # The commits are those of the stored timetable, the downloads and the alerts.
+    with pytest.raises(StreamingQueryException, match="Stopped"), stop_at_commit(3):
+        JOBS[name](spark, data_dir, str(tmp_path / "output"))
+    add_file(data_dir, "feed_archives", downloads * 2)
+    add_file(data_dir, "rt_responses", responses)
+    assert_right_result(JOBS[name](spark, data_dir, str(tmp_path / "output")), name, messy_dir)
+
+
+def test_cost_of_a_batch_does_not_follow_the_number_of_commits(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(store, "COMMITS_PER_LEVEL", 3)
+    job = StationDisruptions(spark, tmp_path)
+    job.compact()
+    # These markers are made up to stand for a long history.
+    for number in range(2, 10_001):
+        (tmp_path / f"_commits/{number}.begun").touch()
+        (tmp_path / f"_commits/{number}.done").hardlink_to(tmp_path / "_commits/1.done")
+    reports = numbered([update("T", "A", 200, minute(1440 * day)) for day in range(10)])
+
+    def batch_of(report):
+        return job.transform(table(spark, "stop_updates", [report]))
+
+    with mock.patch.object(Folder, "has", autospec=True, side_effect=Folder.has) as has:
+        for report in reports:
+            job.absorb(batch_of(report))
+            assert len(job.commits()) <= 5
+        has.reset_mock()
+        restarted = StationDisruptions(spark, tmp_path)
+        restarted.absorb(batch_of(reports[0]))
+        assert has.call_count < 50
+    assert len(job.written_on_days_of(LATE_REPORTS, batch_of(reports[0])).inputFiles()) == 1
+    assert rows_of(job.result().select("n_updates")) == [(1,)] * 10
+    assert job.changes_after(LATE_REPORTS, 10_000).count() == 10
+
+
 def results_after_each(job, tmp_path, source: str, *batches: list[dict]) -> list[list[tuple]]:
     """Feed batches to a running stream and read its result after each."""
     add_file(tmp_path, source, [])
@@ -116,6 +170,13 @@ def test_late_response_shortens_a_gap(spark, tmp_path):
     ]
 
 
+def test_gap_of_decades_is_one_row(spark, tmp_path):
+    long_ago = minute(-54 * 365 * 1440)
+    polls = [response(1, b"", long_ago), response(2, None, minute(-1)), response(3, b"")]
+    gaps = JOBS["stream_feed_gaps"](spark, write_tables(tmp_path, rt_responses=polls))
+    assert rows_of(gaps) == [("feed", long_ago, minute(0), 1)]
+
+
 def test_ingest_stores_every_update_by_date_and_every_failure(spark, messy_dir, tmp_path):
     job = UpdateIngest(spark, tmp_path)
     job.run(Tables(spark, messy_dir).stream("rt_responses", bytes_per_batch=1))
