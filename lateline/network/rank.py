@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from lateline.analytics.lookups import calls_with_previous_station
 from lateline.scaling.crowding import crowded_groups
 from lateline.scaling.joins import splittable_join
-from lateline.storage.scratch import materialize
+from lateline.storage.scratch import RollingScratch, materialize
 
 # Steps of the walk between two writes of the scores.
 STEPS_PER_WRITE = 8
@@ -50,11 +50,13 @@ def station_rank(
     figures = score.alias("score"), (score - F.max(F.when(stays, F.col("score")))).alias("moved")
 
     scores = links.where(stays).select("source", F.lit(1.0).alias("score"))
+    scratch = RollingScratch()
     while True:
         for _ in range(STEPS_PER_WRITE):
             flows = join(links, scores.select("source", "score"), "source")
             scores = flows.groupBy("target").agg(*figures).withColumnRenamed("target", "source")
-        scores = materialize(scores)
+        with scratch.next():
+            scores = materialize(scores)
         low, high, total = scores.select(F.min("moved"), F.max("moved"), F.sum("score")).first()
         if total is None or (high < jump and (jump - low) / (jump - high) <= 1 + tolerance):
             scaled = F.col("score") / F.lit(total)

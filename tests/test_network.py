@@ -1,8 +1,8 @@
 """The graph jobs on shapes that take many steps, and those whose result is not exact."""
 
 from collections import defaultdict
-from itertools import pairwise, zip_longest
-from math import inf, prod
+from itertools import pairwise
+from math import prod
 
 import pytest
 
@@ -111,14 +111,16 @@ def test_recommended_journeys_can_be_travelled(spark, request, folder):
         for before, leg in pairwise(legs):
             assert leg["from_station"] == before["to_station"]
             assert leg["departure_s"] >= before["arrival_s"] + 180 and leg["p_catch"] >= 0.9
-            others = rides[leg["from_station"], leg["to_station"]]
-            later = [r for r in others if r[1] > leg["departure_s"] and r[2] != leg["trip_id"]]
-            fallback = tuple(leg[f"fallback_{c}"] for c in ("arrival_s", "departure_s", "trip_id"))
-            assert fallback == min(later, default=(None, None, None))
-        for leg, following in zip_longest(legs, legs[1:], fillvalue={"departure_s": inf}):
-            arrives = leg["fallback_arrival_s"]
-            in_time = None if arrives is None else arrives + 180 <= following["departure_s"]
-            assert leg["fallback_recovers"] == in_time
+            station, ready_s = leg["from_station"], leg["missed_ready_s"]
+            assert ready_s > leg["departure_s"]
+            for other in leg["fallback_legs"] or []:
+                ride = other["arrival_s"], other["departure_s"], other["trip_id"]
+                assert ride in rides[station, other["to_station"]] and ride[1] >= ready_s
+                station, ready_s = other["to_station"], other["arrival_s"] + 180
+            if leg["fallback_legs"]:
+                assert (station, ready_s) == (destination, leg["fallback_arrival_s"] + 180)
+            else:
+                assert all(leaves < ready_s for _, leaves, _ in rides[station, destination])
 
 
 def test_journeys_hold_on_days_that_were_not_seen(spark, sample_dir):
@@ -134,27 +136,55 @@ def test_journeys_hold_on_days_that_were_not_seen(spark, sample_dir):
         assert len(outcomes) > 100 and outcomes.mean() >= 0.9
 
 
-@pytest.mark.parametrize(
-    ("n_late_days", "onward", "p_catch", "fallback"),
-    [(1, "tight", 0.95, "relaxed"), (8, "relaxed", 1.0, "last")],
-)
-def test_tight_change_is_avoided_after_a_trip_that_is_often_late(
-    spark, tmp_path, n_late_days, onward, p_catch, fallback
-):
+def change_after_feeder(spark, tmp_path, delays: list[int], **onward: list[tuple]) -> dict:
+    """The second leg from A to Z, after a feeder that is due at B at 07:10 and has these delays."""
+    trips = {"feeder": [("A", 0), ("B", 10)], **onward}
+    days = [*delays, *[0] * (20 - len(delays))]
     data_dir = write_tables(
         tmp_path,
         line_watches=[watch("S1", "Alpha")],
         stops=[{"stop_id": "A", "stop_name": "Alpha"}],
         stop_times=[
-            *calls("feeder", ("A", SEVEN), ("B", SEVEN + 10)),
-            *calls("tight", ("B", SEVEN + 14), ("C", SEVEN + 24)),
-            *calls("relaxed", ("B", SEVEN + 30), ("C", SEVEN + 40)),
-            *calls("last", ("B", SEVEN + 60), ("C", SEVEN + 70)),
+            call
+            for trip, halts in trips.items()
+            for call in calls(trip, *((station, SEVEN + m) for station, m in halts))
         ],
         stop_updates=numbered(
-            [update("feeder", "B", 400 * (d < n_late_days), minute(1440 * d)) for d in range(20)]
+            [update("feeder", "B", delay_s, minute(1440 * day)) for day, delay_s in enumerate(days)]
         ),
     )
-    change = network.delay_aware_journeys(spark, data_dir).where("leg_no = 2")
-    shown = change.select("trip_id", "p_catch", "fallback_trip_id")
-    assert rows_of(shown) == [(onward, p_catch, fallback)]
+    legs = network.delay_aware_journeys(spark, data_dir)
+    (change,) = dicts_of(legs.where("leg_no = 2 AND destination_id = 'Z'"))
+    return change
+
+
+@pytest.mark.parametrize(
+    ("delays", "expected"),
+    [
+        ([400], ("tight", 0.95, "relaxed")),
+        ([400] * 8, ("relaxed", 1.0, "last")),
+        ([70 * 60] * 10, ("last", 1.0, None)),
+        ([86_400] * 10, ("tight", 1.0, "close")),
+    ],
+    ids=["seldom late", "often late", "often over an hour late", "wrong days"],
+)
+def test_change_and_fallback_allow_for_the_feeder(spark, tmp_path, delays, expected):
+    leaving = {"tight": 14, "close": 15, "relaxed": 30, "last": 90}
+    onward = {trip: [("B", m), ("Z", m + 10)] for trip, m in leaving.items()}
+    change = change_after_feeder(spark, tmp_path, delays, **onward)
+    assert (change["trip_id"], change["p_catch"], change["fallback_trip_id"]) == expected
+
+
+def test_fallback_takes_another_route_when_no_direct_trip_can_be_caught(spark, tmp_path):
+    change = change_after_feeder(
+        spark,
+        tmp_path,
+        [20 * 60],
+        planned=[("B", 14), ("Z", 24)],
+        gone=[("B", 15), ("Z", 25)],
+        detour=[("B", 33), ("C", 40)],
+        too_tight=[("C", 42), ("Z", 50)],
+        home=[("C", 43), ("Z", 60)],
+    )
+    assert (change["trip_id"], change["missed_ready_s"]) == ("planned", (SEVEN + 33) * 60)
+    assert [leg["trip_id"] for leg in change["fallback_legs"]] == ["detour", "home"]
