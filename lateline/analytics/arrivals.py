@@ -43,40 +43,43 @@ def _visits(stop_times: DataFrame) -> tuple[DataFrame, DataFrame]:
     return stops.drop("revisited"), broadcast_if_small(numbered)
 
 
-def service_day_arrivals(
-    stop_updates: DataFrame, stop_times: DataFrame, zone: str = TIME_ZONE
-) -> DataFrame:
-    """The scheduled and expected arrival of every update that matches a call.
+def with_arrivals(aligned: DataFrame, stop_times: DataFrame, zone: str = TIME_ZONE) -> DataFrame:
+    """Add `call_pos`, `scheduled_arrival` and `expected_arrival` to some `aligned_updates`.
 
     Unlike the live board, this counts from the run's own `start_date`, so night trips get their
     times; tells a trip's visits to one station apart by sequence; and believes absolute times.
+    All three are null for an update without a valid date or a matching call.
     """
-    updates = aligned_updates(stop_updates).select(
-        *UPDATE_KEY,
-        *TRIP_STATION,
-        F.col("stop_sequence").cast("string").alias("stop_sequence"),
-        calendar_date("start_date").alias("day"),
-        F.col("arrival.time").alias("epoch_s"),
-        "arrival_delay",
-    )
-    matched = updates.dropna(subset=["day", *TRIP_STATION]).distinct()
     first_visits, numbered_visits = _visits(stop_times)
-    matched = splittable_join(matched, first_visits, TRIP_STATION)
-    matched = matched.join(numbered_visits, [*TRIP_STATION, "stop_sequence"], "left")
-
-    call = F.coalesce("numbered_visit", "first_visit")
+    numbered_visits = numbered_visits.withColumnRenamed("stop_sequence", "sequence_text")
+    matched = (
+        splittable_join(aligned, first_visits, TRIP_STATION, "left")
+        .withColumn("sequence_text", F.col("stop_sequence").cast("string"))
+        .join(numbered_visits, [*TRIP_STATION, "sequence_text"], "left")
+        .withColumn("day", calendar_date("start_date"))
+    )
+    call = F.when(F.isnotnull("day"), F.coalesce("numbered_visit", "first_visit"))
     scheduled = after_midnight("day", call["arrival_s"])
-    epoch_s = F.when(F.col("epoch_s").between(*CREDIBLE_EPOCH_S), F.col("epoch_s"))
-    announced = local_time(F.timestamp_seconds(epoch_s), zone)
+    credible = call.isNotNull() & F.col("arrival.time").between(*CREDIBLE_EPOCH_S)
+    announced = local_time(F.timestamp_seconds(F.when(credible, F.col("arrival.time"))), zone)
     return matched.select(
-        *UPDATE_KEY,
-        *TRIP_STATION,
+        *aligned.columns,
         call["src_pos"].alias("call_pos"),
         scheduled.alias("scheduled_arrival"),
-        F.coalesce(announced, real_time(scheduled, "arrival_delay")).alias("expected_arrival"),
+        F.coalesce(announced, real_time(scheduled, "arrival.delay")).alias("expected_arrival"),
     )
 
 
+def service_day_arrivals(
+    stop_updates: DataFrame, stop_times: DataFrame, zone: str = TIME_ZONE
+) -> DataFrame:
+    """The scheduled and expected arrival of every distinct update that matches a call."""
+    sent = "stop_sequence", "start_date", "arrival"
+    updates = aligned_updates(stop_updates).select(*UPDATE_KEY, *TRIP_STATION, *sent)
+    timed = with_arrivals(updates.dropna(subset=TRIP_STATION).distinct(), stop_times, zone)
+    return timed.where(F.isnotnull("call_pos")).drop(*sent)
+
+
 def propagated_delays(stop_updates: DataFrame, stop_times: DataFrame) -> DataFrame:
     """A delay for every call from a trip's first reported one on, within each snapshot.
 

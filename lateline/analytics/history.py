@@ -1,6 +1,6 @@
 """Condense the snapshot history: final delays, changes, episodes and how forecasts fared."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lateline.analytics.observations import RUN, RUN_STATION, forecasts
@@ -8,6 +8,7 @@ from lateline.functions.delays import LATE_S, is_late
 from lateline.functions.times import seconds_between
 from lateline.operators.updates import NEWS_ORDER, UPDATE_KEY, aligned_updates, board_updates
 from lateline.scaling.crowding import collapse_floods, crowded_groups, distinct_for_groups
+from lateline.scaling.joins import union_all
 from lateline.scaling.series import Series
 
 # Lead times are counted in steps of this many minutes, and the longest stands for all beyond it.
@@ -91,28 +92,43 @@ def prediction_error(stop_updates: DataFrame) -> DataFrame:
 
 
 def alert_accuracy(
-    stop_updates: DataFrame, stations: DataFrame, threshold_s: int = LATE_S
+    stop_updates: DataFrame, stations: DataFrame, watches: DataFrame, threshold_s: int = LATE_S
 ) -> DataFrame:
-    """Per watch, how many alerted runs did arrive late at a watched station, and with what notice.
+    """Per watch, what became of the runs that it raised an alert about.
 
-    The notice is the time from a run's first late forecast to its first late observation.
+    Only observations at watched stations that were made after a run's first alert are evidence.
+    The alert is confirmed if one of them is late, withdrawn if none is, and unverified if there
+    are none. The notice is the time from a confirmed alert to its first confirmation.
     """
-    alerted_at = F.when(is_late("delay_s", threshold_s), F.col("captured_at"))
+    late_at = F.when(is_late("delay_s", threshold_s), F.col("captured_at"))
     arrivals = (
         forecasts(stop_updates)
         .join(stations, "station_id", "left_semi")
         .groupBy(*RUN_STATION)
         .agg(
-            F.min(alerted_at).alias("alerted_at"),
-            F.max_by(alerted_at, F.struct(*NEWS_ORDER)).alias("confirmed_at"),
+            F.min(late_at).alias("alerted_at"),
+            F.max("captured_at").alias("observed_at"),
+            F.max_by(late_at, F.struct(*NEWS_ORDER)).alias("observed_late_at"),
         )
     )
-    notice = seconds_between(F.min("alerted_at"), F.min("confirmed_at")).alias("notice_s")
-    alerted = arrivals.where(F.isnotnull("alerted_at")).join(stations, "station_id")
-    runs = alerted.groupBy("watch_id", *RUN).agg(notice)
-    return runs.groupBy("watch_id").agg(
-        F.count("*").alias("n_alerted_runs"),
+    # The window holds at most one row per watched station.
+    first_alert = F.min("alerted_at").over(Window.partitionBy("watch_id", *RUN))
+    notice = seconds_between("alerted_at", "observed_late_at")
+    runs = (
+        arrivals.join(stations, "station_id")
+        .withColumn("alerted_at", first_alert)
+        .where(F.isnotnull("alerted_at"))
+        .groupBy("watch_id", *RUN)
+        .agg(
+            F.min(F.when(notice > 0, notice)).alias("notice_s"),
+            F.bool_or(F.col("observed_at") > F.col("alerted_at")).alias("verified"),
+        )
+    )
+    of_all_watches = union_all([runs, watches.select("watch_id")])
+    return of_all_watches.groupBy("watch_id").agg(
+        F.count("verified").alias("n_alerted_runs"),
         F.count("notice_s").alias("n_confirmed"),
-        F.count_if(F.col("notice_s") > 0).alias("n_warned_ahead"),
+        F.count_if(F.col("verified") & F.isnull("notice_s")).alias("n_withdrawn"),
+        F.count_if(~F.col("verified")).alias("n_unverified"),
         F.avg("notice_s").alias("mean_notice_s"),
     )

@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lateline.analytics import arrivals, feed_quality, history, sketches
+from lateline.analytics import arrivals, delivery, feed_quality, history, sketches
 from lateline.analytics.delay_tables import FinalDelayStore, ObservationStore
+from lateline.analytics.screening import ScreenedUpdates
 from lateline.functions.delays import LATE_S
 from lateline.operators.updates import as_stop_updates
 from lateline.plans.inputs import Inputs
@@ -70,9 +71,9 @@ def prediction_error(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def alert_accuracy(spark: SparkSession, data_dir: str, threshold_s: int = LATE_S) -> DataFrame:
-    """Tell how many of each watch's alerts came true, and how much notice they gave."""
+    """Count each watch's confirmed, withdrawn and unverified alerts, and the notice they gave."""
     inputs = Inputs(spark, data_dir)
-    return history.alert_accuracy(inputs.stop_updates, inputs.stations, threshold_s)
+    return history.alert_accuracy(inputs.stop_updates, inputs.stations, inputs.watches, threshold_s)
 
 
 def approx_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,3 +108,18 @@ def feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each feed's failed, empty, frozen and late-stored polls per day."""
     inputs = Inputs(spark, data_dir)
     return feed_quality.feed_health(inputs.responses, inputs.zone)
+
+
+def service_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Set each line's planned runs of a day against the reported ones, and count the silent."""
+    inputs = Inputs(spark, data_dir)
+    calendars = inputs.read("calendar"), inputs.read("calendar_dates")
+    return delivery.service_delivery(inputs.stop_updates, inputs.timetable, *calendars, inputs.zone)
+
+
+def screen_updates(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Split the history into a clean table and a quarantine, and list each update's problems."""
+    inputs = Inputs(spark, data_dir)
+    store = ScreenedUpdates(spark, output_dir or new_folder(spark, "screen_updates"))
+    store.screen(inputs.stop_updates, inputs.read("stop_times"), inputs.zone)
+    return store.problems()
