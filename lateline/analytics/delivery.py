@@ -38,8 +38,9 @@ def service_days(calendar: DataFrame, calendar_dates: DataFrame, days: DataFrame
     valid = dated.where(F.col("exception_type").isin(ADDED, REMOVED)).join(days, "service_date")
     exceptions = first_per_group(valid, _SERVICE_DAY, ["src_pos"], ["exception_type"])
 
-    patterns = first_per_group(calendar, SERVICE, ["src_pos"], [*WEEKDAYS, "start_date", "end_date"])
-    in_season = F.col("service_date").between(*map(calendar_date, ["start_date", "end_date"]))
+    season = "start_date", "end_date"
+    patterns = first_per_group(calendar, SERVICE, ["src_pos"], [*WEEKDAYS, *season])
+    in_season = F.col("service_date").between(*map(calendar_date, season))
     weekly = (
         patterns.select("*", F.posexplode(F.array(*WEEKDAYS)).alias("weekday", "flag"))
         .where("flag = '1'")
