@@ -180,9 +180,10 @@ def _shared(spark: SparkSession, tokenizer_path: str) -> Broadcast:
 
 
 def with_ids(docs: DataFrame, tokenizer_path: str) -> DataFrame:
-    """Add the token `ids` of each text, none for a null one. Document ids are not looked at.
+    """Add, or replace, the token `ids` of each text; a null or empty one has none.
 
-    No special tokens are added, and nothing is truncated or padded.
+    No special tokens are added, and nothing is truncated or padded, however long. Rows map one to
+    one, whatever their document ids and other columns.
     """
     bpe = _shared(docs.sparkSession, tokenizer_path)
     encode = text_udf(lambda texts: bpe.value.encode(texts), _IDS)

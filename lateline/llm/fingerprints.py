@@ -122,7 +122,10 @@ def first_edit(tree: ColumnOrName, other: ColumnOrName) -> Column:
 
 
 def with_fingerprint(docs: DataFrame) -> DataFrame:
-    """Add each row's `tree` and, as `fingerprint`, its root. Ids are not looked at."""
+    """Add, or replace, the `tree` of each whole text and, as `fingerprint`, its root.
+
+    A null text is an empty one. Rows map one to one, whatever their ids and other columns.
+    """
     trees = docs.withColumn("tree", merkle_tree("text"))
     return trees.withColumn("fingerprint", F.col("tree.root"))
 

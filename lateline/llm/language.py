@@ -237,7 +237,8 @@ def with_language(
     The prediction is the language with most letters, the first by name on a tie, and depends on
     `text` alone. The score is its share of the letters times the probability that those words are
     in it. A null text, a text without a letter, and any text under a model that has learned no
-    language get `und` and 0.
+    language get `und` and 0. Long texts are labelled whole. Rows map one to one, repeated or not,
+    and input columns with the names of the added ones are replaced.
     """
     shared = broadcast_model(docs.sparkSession, model)
     identify = text_udf(partial(_identify, shared, switch_penalty), LANGUAGE)

@@ -129,7 +129,7 @@ def near_duplicate_classes(
     Two documents are linked if their sets share at least `min_percent` of their union, and a class
     is named after the least id that links reach. A null text, or one without words, has an empty
     set and is a class of its own. Null and repeated ids are settled by `one_row_per_id`; other
-    columns are ignored.
+    columns are ignored. Texts of any length are compared whole. An empty corpus gives no rows.
     """
     texts = one_row_per_id(docs.select("doc_id", "text")).withColumn("text", text_or_empty())
     return materialize_result(lambda: _classes(texts, shingle_words, min_percent))

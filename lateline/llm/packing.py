@@ -95,7 +95,8 @@ def pack_along_curve(
     piece holds the `length` ids from `start` on, as little-endian 32-bit integers in `ids`, and
     lies at `offset` of sequence `sequence_id`. Documents with the same `curve_key` follow their
     ids, and the result does not depend on partitioning. Null and repeated ids are settled by
-    `one_row_per_id`; other columns are ignored.
+    `one_row_per_id`; other columns are ignored. A document of any length is cut into as many
+    pieces as it needs, and an empty corpus has no sequence.
     """
     tokenizer = Bpe(tokenizer_path)
     id_type = np.min_scalar_type(max(tokenizer.n_ids, end_id))

@@ -150,6 +150,7 @@ def judge_quality(
 
     Null and empty texts fail the base rules. A null language or source is a value like any other,
     ids are not looked at, and repeated rows get the same verdict and weigh as one in the fit.
+    Great length is no fault. Other columns are ignored, and an empty corpus gives no rows.
     """
     counted = materialize(with_statistics(docs.select("doc_id", "text", *by)).drop("text"))
     return with_verdict(counted, fit_quality_model(counted, by), by, quantile)

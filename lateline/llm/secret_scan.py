@@ -99,7 +99,8 @@ def with_secrets(docs: DataFrame, max_decoded: int = MAX_DECODED) -> DataFrame:
     Places are code points, the end is exclusive, and an assignment's span is its value. A secret
     that shows only after decoding has its kind prefixed with `encoded_`; inside base64, its span is
     the whole encoded run. What would unpack beyond `max_decoded` is not let through unseen but
-    reported as `oversized`. A null text has no spans. Ids are not looked at.
+    reported as `oversized`. A null or empty text has no spans, and a long one is scanned whole.
+    Rows map one to one, repeated or not, and an input column `secrets` is replaced.
     """
     return docs.withColumn("secrets", text_udf(partial(_scan, max_decoded), SPANS)(text_or_empty()))
 

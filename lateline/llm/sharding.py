@@ -77,7 +77,8 @@ def with_shard(
 
     Only `doc_id` decides, so equal texts spread like any others. No shard exceeds its
     `shard_capacities`; the more `slack`, the fewer documents overflow and may later move. Null and
-    repeated ids are settled by `one_row_per_id`; other columns pass through.
+    repeated ids are settled by `one_row_per_id`; other columns pass through, null or not, unless
+    the added ones replace them. With fewer documents than shards, some shards stay empty.
     """
     ring = Ring(n_shards, virtual_nodes)
     docs = one_row_per_id(docs)

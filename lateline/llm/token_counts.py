@@ -105,7 +105,10 @@ class UnigramCounter:
 
 
 def with_token_count(docs: DataFrame, model_path: str) -> DataFrame:
-    """Add `n_tokens` by `UnigramCounter`; 0 for a null or empty text. Ids are not looked at."""
+    """Add, or replace, `n_tokens`: the count of the whole text by `UnigramCounter`.
+
+    It is 0 for a null or empty text. Rows map one to one, whatever their ids and other columns.
+    """
     counter = broadcast_model(docs.sparkSession, UnigramCounter(Path(model_path).read_bytes()))
     count = text_udf(lambda texts: counter.value.count(texts), pa.int64())
     return docs.withColumn("n_tokens", count(text_or_empty()))
