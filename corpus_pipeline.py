@@ -2,8 +2,11 @@
 
 Each stage takes `(spark, docs, sf_dir)`, works on all that the one before has kept, and is written
 as Parquet before the next reads it. All but the last return the columns that they were given.
+Odd rows mean what `lateline.llm` says: from the second stage on, rows without an id are left out
+and a repeated id keeps one row. An empty corpus passes through every stage as an empty table.
 """
 
+import argparse
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +19,7 @@ from lateline.llm.quality import drop_low_quality
 from lateline.llm.queries import PACKING_TOKENIZER
 from lateline.llm.secret_scan import redact_secrets
 from lateline.llm.substrings import drop_repeated_passages
+from lateline.session import build_session
 from lateline.storage.scratch import materialize_result
 
 
@@ -64,3 +68,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize_result(partial(stage, spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir", help="the folder that holds documents.parquet")
+    parser.add_argument("output", help="a new folder for the packed pieces")
+    arguments = parser.parse_args()
+    run(build_session("corpus pipeline"), arguments.data_dir).write.parquet(arguments.output)
+
+
+if __name__ == "__main__":
+    main()
