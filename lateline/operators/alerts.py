@@ -1,7 +1,6 @@
 """From raw responses to ready-to-send payloads. No alert is remembered between snapshots."""
 
 from collections.abc import Callable
-from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -63,8 +62,9 @@ def publish_alerts(
     A poll is judged once, so a new timetable or watch raises no alert about the past. To judge old
     polls again, give them to a new outbox.
     """
-    current, unjudged = side_by_side(lines, partial(decode_unjudged, responses, outbox))
-    with cached(unjudged) as decoded:
-        watched = watched_updates(flatten_updates(decoded, zone), current.stations)
-        report = delay_report(watched, current.schedule, threshold_s)
-        outbox.add(payloads(report, decoded, current.watches), decoded)
+    with cached(decode_unjudged(responses, outbox)) as decoded:
+        current, n_responses = side_by_side(lines, decoded.count)
+        if n_responses:
+            watched = watched_updates(flatten_updates(decoded, zone), current.stations)
+            report = delay_report(watched, current.schedule, threshold_s)
+            outbox.add(payloads(report, decoded, current.watches), decoded)
