@@ -46,6 +46,7 @@ _TEXT_BYTES_PER_BUCKET = 16 * 1024 * 1024
 # The roles of an occurrence: it stands for its hash in the bucket; it is known to be a repeat.
 _COMPARED, _REPEAT = 1, 2
 _PACKETS = "bucket long, hashes binary, doc_ids binary, starts binary, roles binary"
+_FOUND_PACKETS = "bucket long, doc_ids binary, starts binary"
 _TRIMMED = pa.struct({"text": pa.string(), "n_words": pa.int64(), "n_removed": pa.int64()})
 
 
@@ -101,8 +102,8 @@ class _Search:
             return self._compare(packets)
 
         buckets = docs.mapInArrow(self._send, _PACKETS).groupBy("bucket")
-        starts = buckets.applyInArrow(compare, "doc_id long, starts array<int>")
-        return starts.groupBy("doc_id").agg(F.flatten(F.collect_list("starts")).alias("starts"))
+        found = buckets.applyInArrow(compare, _FOUND_PACKETS)
+        return found.groupBy("bucket").applyInArrow(_by_document, "doc_id long, starts array<int>")
 
     def _judge(self, hashes: np.ndarray, doc_ids: np.ndarray, starts: np.ndarray) -> np.ndarray:
         """The roles of occurrences, as far as they can be told from these alone."""
@@ -131,13 +132,16 @@ class _Search:
         decided = roles == _REPEAT
         sums = np.cumulative_sum(words.hashes, include_initial=True)
         spread = np.where(decided, doc_ids.view(np.uint64), sums[first + self.length] - sums[first])
-        bucket = (scrambled(spread) % self.n_buckets).astype(np.min_scalar_type(self.n_buckets))
+        hashes = np.where(decided, 0, hashes).astype(self.hash_type)
+        return self._in_buckets(spread, hashes=hashes, doc_ids=doc_ids, starts=starts, roles=roles)
+
+    def _in_buckets(self, keys: np.ndarray, **columns: np.ndarray) -> pa.RecordBatch:
+        """One row for each bucket that some keys hash to, with their values packed."""
+        bucket = (scrambled(keys) % self.n_buckets).astype(np.min_scalar_type(self.n_buckets))
         order = np.argsort(bucket, kind="stable")
         buckets, offsets = np.unique(bucket[order], return_index=True)
         offsets = np.append(offsets, len(order))
-        hashes = np.where(decided, 0, hashes).astype(self.hash_type)
-        sent = {"hashes": hashes, "doc_ids": doc_ids, "starts": starts, "roles": roles}
-        packets = {name: packed(values[order], offsets) for name, values in sent.items()}
+        packets = {name: packed(values[order], offsets) for name, values in columns.items()}
         return pa.record_batch({"bucket": buckets.astype(np.int64), **packets})
 
     def _compare(self, packets: pa.Table) -> pa.Table:
@@ -147,11 +151,17 @@ class _Search:
         roles = unpacked(packets["roles"], np.uint8)[0].copy()
         compared = roles & _COMPARED > 0
         roles[compared] |= self._judge(hashes[compared], doc_ids[compared], starts[compared])
-        found = np.flatnonzero(roles & _REPEAT)
-        found = found[np.argsort(doc_ids[found])]
-        owners, offsets = np.unique(doc_ids[found], return_index=True)
-        lists = pa.ListArray.from_arrays(np.append(offsets, len(found)), starts[found])
-        return pa.table({"doc_id": owners, "starts": lists})
+        doc_ids, starts = doc_ids[roles & _REPEAT > 0], starts[roles & _REPEAT > 0]
+        return pa.table(self._in_buckets(doc_ids, doc_ids=doc_ids, starts=starts))
+
+
+def _by_document(packets: pa.Table) -> pa.Table:
+    doc_ids, _ = unpacked(packets["doc_ids"], np.int64)
+    starts, _ = unpacked(packets["starts"], np.int32)
+    order = np.argsort(doc_ids)
+    owners, offsets = np.unique(doc_ids[order], return_index=True)
+    lists = pa.ListArray.from_arrays(np.append(offsets, len(order)), starts[order])
+    return pa.table({"doc_id": owners, "starts": lists})
 
 
 def _marks_before(words: Words, starts: pa.Array) -> np.ndarray:
