@@ -193,7 +193,7 @@ def _with_repeats(docs: DataFrame, window: int) -> tuple[DataFrame, Column, Colu
     docs = one_row_per_id(docs)
     n_bytes = docs.select(F.sum(F.octet_length("text"))).first()[0] or 0
     n_tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    n_buckets = max(4 * n_tasks, math.ceil(n_bytes / _TEXT_BYTES_PER_BUCKET))
+    n_buckets = max(n_tasks, math.ceil(n_bytes / _TEXT_BYTES_PER_BUCKET))
     text = text_or_empty().alias("text")
 
     # A false match of two anchors only adds windows to compare, so half a hash is enough.
