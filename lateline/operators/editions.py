@@ -130,7 +130,7 @@ def refresh_timetable(
     A feed whose newest download is unusable keeps its rows. An empty store starts from the
     `initial` editions. The same commit stores any `notices`, and the outcome for each feed with a
     download: its `status` (unchanged, unreadable, incomplete or loaded), the `reason` for a failure
-    and the `archive_id`. Returns every feed's last outcome.
+    and the `archive_id`. Returns these outcomes.
     """
     starts_from_initial = initial is not None and not store.commits()
     before = initial if starts_from_initial else store.editions()
@@ -140,11 +140,15 @@ def refresh_timetable(
     loaded = as_editions(verdicts, records)
 
     status = F.coalesce("problem", F.lit("loaded")).alias("status")
-    outcomes = newest.join(verdicts.select("archive_id", status, "reason"), "archive_id", "left")
+    tried = newest.join(verdicts.select("archive_id", status, "reason"), "archive_id", "left")
+    outcomes = tried.select("feed_id", "status", "reason", "archive_id")
     refresh = Refresh(before, loaded.replacing(before), outcomes.fillna("unchanged", "status"))
-    reports = {OUTCOMES: refresh.outcomes} | ({NOTICES: notices(refresh)} if notices else {})
+    # A download that was loaded earlier stays on record as loaded, so a rerun alters no table.
+    held = before.feeds.select("archive_id", F.lit("unchanged").alias("status"))
+    news = refresh.outcomes.join(held, held.columns, "left_anti")
+    reports = {OUTCOMES: news} | ({NOTICES: notices(refresh)} if notices else {})
     store.replace(refresh.after if starts_from_initial else loaded, reports)
-    return store.read(OUTCOMES)
+    return refresh.outcomes
 
 
 def feed_summary(editions: Editions) -> DataFrame:

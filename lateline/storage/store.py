@@ -42,6 +42,11 @@ class Table:
     partition_by: tuple[str, ...] = ()
     day: Callable[[], Column] | None = None
 
+    def filed(self, rows: DataFrame) -> tuple[DataFrame, list[str]]:
+        """Rows as they are written, and the columns that name their folders."""
+        day = {"day": F.zeroifnull(self.day())} if self.day else {}
+        return rows.to(StructType.fromDDL(self.schema)).withColumns(day), [*self.partition_by, *day]
+
 
 def upsert_by(*keys: str) -> Merge:
     """The merge of a table in which a later commit's row replaces the earlier one of its key."""
@@ -80,10 +85,9 @@ class Commit:
 
     def write(self, table: Table, rows: DataFrame) -> DataFrame:
         """Write a table's part of the change, already merged in itself, and read it back."""
+        filed, folders = table.filed(rows)
+        filed.write.partitionBy(*folders).parquet(self.folder(table))
         schema = StructType.fromDDL(table.schema)
-        day = {"day": F.zeroifnull(table.day())} if table.day else {}
-        writer = rows.to(schema).withColumns(day).write.partitionBy(*table.partition_by, *day)
-        writer.parquet(self.folder(table))
         return rows.sparkSession.read.schema(schema).parquet(self.folder(table)).to(schema)
 
     def write_all(self, tables: Mapping[Table, DataFrame]) -> None:
@@ -164,9 +168,13 @@ class Store:
     def _rewrite(self, n_last: int) -> int:
         live = self._live()
         kept, rewritten = live[: len(live) - n_last], dict(live[len(live) - n_last :])
+
+        def in_few_files(table: Table) -> DataFrame:
+            rows, folders = table.filed(self._content(table, list(rewritten)))
+            return rows.hint("rebalance", *folders)
+
         with self._commit_after(kept, 1 + max(rewritten.values(), default=0)) as commit:
-            merged = {table: self._content(table, list(rewritten)) for table in self.tables}
-            commit.write_all({table: rows.hint("rebalance") for table, rows in merged.items()})
+            commit.write_all({table: in_few_files(table) for table in self.tables})
         return commit.number
 
     def _last_begun(self) -> int:
