@@ -15,7 +15,7 @@ from lateline.scaling.repeats import one_row_per
 from lateline.sources.archives import check_archives, list_members, open_archives
 from lateline.sources.schemas import FILE_NAMES
 from lateline.sources.tables import Timetable
-from lateline.storage.scratch import broadcast_if_small
+from lateline.storage.scratch import broadcast_if_small, materialize
 from lateline.storage.timetables import NOTICES, OUTCOMES, ArchiveStore, Editions, TimetableStore
 
 # From a feed's oldest download to its newest.
@@ -132,8 +132,10 @@ def refresh_timetable(
     download: its `status` (unchanged, unreadable, incomplete or loaded), the `reason` for a failure
     and the `archive_id`. Returns these outcomes.
     """
-    starts_from_initial = initial is not None and not store.commits()
-    before = initial if starts_from_initial else store.editions()
+    if starts_from_initial := initial is not None and not store.commits():
+        before = Editions(materialize(initial.feeds), initial.timetable)
+    else:
+        before = store.editions()
     newest = newest_per_feed(downloads)
     changed = bodies_of(changed_archives(newest, before.feeds, force), downloads)
     verdicts, records = open_archives(changed)

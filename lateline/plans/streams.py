@@ -33,8 +33,7 @@ def stream_delay_alerts(
     """Put each arriving response's alerts into the outbox."""
     inputs = Inputs(spark, data_dir)
     output_dir = output_dir or new_folder(spark, "delay_alerts")
-    lines = inputs.lines.precomputed()
-    job = DelayAlerts(spark, output_dir, lambda: lines, threshold_s, inputs.zone)
+    job = DelayAlerts(spark, output_dir, lambda: inputs.lines, threshold_s, inputs.zone)
     return job.run(inputs.stream("rt_responses"), every)
 
 

@@ -1,7 +1,7 @@
 """The delay reporter from end to end, on inputs from any source."""
 
 import logging
-from functools import lru_cache, partial
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,8 +13,8 @@ from lateline.operators.alerts import publish_alerts
 from lateline.operators.editions import as_one_timetable, refresh_timetable
 from lateline.operators.notices import changed_notices
 from lateline.operators.schedule import WatchedLines
+from lateline.scaling.threads import side_by_side
 from lateline.storage.outbox import Outbox
-from lateline.storage.scratch import RollingScratch
 from lateline.storage.timetables import Editions, TimetableStore
 from lateline.streaming.polls import DelayAlerts
 
@@ -77,24 +77,19 @@ class Reporter:
     ) -> DataFrame:
         """`refresh`, log the standing notices as warnings, and `alert`."""
         self.refresh(downloads, initial, force, polled=responses)
-        shown = self.notices().orderBy(F.size("watch_ids").desc(), "feed_id").take(NOTICES_LOGGED)
-        for notice in shown:
-            _log.warning("%(feed_id)s: %(message)s (%(reason)s)", notice.asDict())
-        if len(shown) == NOTICES_LOGGED:
-            _log.warning("Any further notices are in %s", self.timetables.path)
-        return self.alert(responses)
+        alerts, _ = side_by_side(partial(self.alert, responses), self._log_notices)
+        return alerts
 
     def follow(self, responses: DataFrame, every: str | None = None) -> StreamingQuery:
         """`alert` on a stream of responses. Each batch uses the timetable last committed."""
-        scratch = RollingScratch()
-
-        @lru_cache(maxsize=1)
-        def lines_after(*_commits: int) -> WatchedLines:
-            with scratch.next():
-                return self.lines().precomputed()
-
-        def lines() -> WatchedLines:
-            return lines_after(*self.timetables.commits())
-
-        job = DelayAlerts(self.outbox.spark, self.outbox.path, lines, self.threshold_s, self.zone)
+        spark, path, version = self.outbox.spark, self.outbox.path, self.timetables.commits
+        job = DelayAlerts(spark, path, self.lines, self.threshold_s, self.zone, version)
         return job.start(responses, every)
+
+    def _log_notices(self) -> None:
+        shown = self.notices().orderBy(F.size("watch_ids").desc(), "feed_id").take(NOTICES_LOGGED)
+        for notice in shown:
+            reason = "" if notice.reason in notice.message else f" ({notice.reason})"
+            _log.warning("%s: %s%s", notice.feed_id, notice.message, reason)
+        if len(shown) == NOTICES_LOGGED:
+            _log.warning("Any further notices are in %s", self.timetables.path)

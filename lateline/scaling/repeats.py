@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lateline.scaling.joins import few_values_of
 from lateline.storage.scratch import broadcast_if_small
 
 
@@ -13,10 +14,16 @@ def one_row_per(rows: DataFrame, key: str, order: Column | None = None) -> DataF
     Unless those values are too many to broadcast, all other rows stay in the task that read them.
     Rows with a null key all stay.
     """
-    repeated = broadcast_if_small(rows.groupBy(key).count().where("count > 1").select(key))
-    if repeated.isEmpty():
+    repeated = rows.groupBy(key).count().where("count > 1").select(key)
+    if (values := few_values_of(repeated, key)) is None:
+        repeated = broadcast_if_small(repeated)
+        single, shared = (rows.join(repeated, key, how) for how in ("left_anti", "left_semi"))
+    elif values:
+        is_shared = F.col(key).isin(values)
+        single, shared = rows.where(F.isnull(key) | ~is_shared), rows.where(is_shared)
+    else:
         return rows
     whole = F.struct("*")
     picked = F.first(whole) if order is None else F.min_by(whole, order)
-    chosen = rows.join(repeated, key, "left_semi").groupBy(key).agg(picked.alias("row"))
-    return rows.join(repeated, key, "left_anti").unionByName(chosen.select("row.*"))
+    chosen = shared.groupBy(key).agg(picked.alias("row")).select("row.*")
+    return single.to(chosen.schema).union(chosen)

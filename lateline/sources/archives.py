@@ -21,10 +21,11 @@ import pyarrow.csv as arrow_csv
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lateline.scaling.threads import side_by_side
 from lateline.sources.schemas import FILE_NAMES, NEEDED_COLUMNS, TIMETABLE_COLUMNS
 from lateline.sources.tables import Timetable
-from lateline.sources.tasks import in_place_of_content, ship_with_tasks
-from lateline.storage.scratch import materialize
+from lateline.sources.tasks import in_place_of_content, ship_with_tasks, spread_if_small
+from lateline.storage.scratch import broadcast_if_small, materialize
 
 ship_with_tasks(__name__)
 
@@ -215,7 +216,7 @@ def _one_pass(archives: DataFrame, tables: Collection[str]) -> DataFrame:
 
     size = F.octet_length("content").cast("bigint").alias("byte_length")
     bodies = archives.select("archive_id", "feed_id", "fetched_at", size, "content")
-    return bodies.mapInArrow(
+    return spread_if_small(bodies).mapInArrow(
         lambda batches: _in_larger_batches(read(batches)), in_place_of_content(bodies, _FOUND)
     )
 
@@ -249,8 +250,11 @@ def open_archives(
     is null.
     """
     found = materialize(_one_pass(archives, tables), partition_by=["part"])
-    verdicts = _verdicts(found)
-    rejected = verdicts.where(F.isnotnull("problem")).select("archive_id")
+    # As tables of their own the verdicts have a known size, so no record is shuffled to meet them.
+    verdicts, rejected = side_by_side(
+        lambda: materialize(_verdicts(found)),
+        lambda: broadcast_if_small(_verdicts(found).dropna(subset="problem").select("archive_id")),
+    )
 
     def records(table: str) -> DataFrame:
         rows = _part(found, table, "src_pos", values=TIMETABLE_COLUMNS[table])

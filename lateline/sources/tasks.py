@@ -8,12 +8,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
+# What Spark gives to one task of a scan by default.
+_BYTES_PER_TASK = 128 * 1024 * 1024
+
 
 def ship_with_tasks(module_name: str) -> None:
     """Send a module's functions along with each task, so that executors need no installation."""
     cloudpickle.register_pickle_by_value(sys.modules[module_name])
 
 
+def spread_if_small(bodies: DataFrame) -> DataFrame:
+    """Deal a table that would be read by a single task to all cores. A larger one stays put."""
+    if bodies._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() > _BYTES_PER_TASK:
+        return bodies
+    return bodies.repartition(bodies.sparkSession.sparkContext.defaultParallelism)
+
+
 def in_place_of_content(bodies: DataFrame, added: pa.Schema) -> StructType:
     """The schema of a table after its `content` has been replaced by the `added` columns."""
     kept = [field for field in bodies.schema if field.name != "content"]

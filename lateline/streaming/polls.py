@@ -1,6 +1,7 @@
 """Streaming jobs on raw realtime responses. A response is one row, so no batch splits a poll."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
+from functools import lru_cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +17,7 @@ from lateline.scaling.periods import as_periods, merge_periods
 from lateline.scaling.series import Series
 from lateline.sources.realtime import decode_responses, distinct_responses
 from lateline.storage.outbox import POLLS, Outbox, new_responses
-from lateline.storage.scratch import cached
+from lateline.storage.scratch import RollingScratch, cached
 from lateline.storage.store import Table, upsert_by
 from lateline.streaming.job import StreamJob
 
@@ -49,7 +50,10 @@ def _failures(decoded: DataFrame, zone: str = TIME_ZONE) -> DataFrame:
 
 
 class DelayAlerts(StreamJob, Outbox):
-    """Puts the alerts of each response into the outbox, by the `lines` of the moment."""
+    """Puts the alerts of each response into the outbox as it arrives.
+
+    The `lines` are worked out for the first batch, and again whenever their `version` has changed.
+    """
 
     def __init__(
         self,
@@ -58,9 +62,17 @@ class DelayAlerts(StreamJob, Outbox):
         lines: Callable[[], WatchedLines],
         threshold_s: int = LATE_S,
         zone: str = TIME_ZONE,
+        version: Callable[[], Iterable[int]] = tuple,
     ) -> None:
         super().__init__(spark, path)
-        self.lines = lines
+        scratch = RollingScratch()
+
+        @lru_cache(maxsize=1)
+        def lines_of(*_version: int) -> WatchedLines:
+            with scratch.next():
+                return lines().precomputed()
+
+        self.lines = lambda: lines_of(*version())
         self.threshold_s = threshold_s
         self.zone = zone
 

@@ -93,7 +93,8 @@ def test_pruning_never_drops_a_row_that_the_batch_names(spark, monkeypatch):
 
 
 @pytest.mark.parametrize("n_copies", [0, 1, 5000])
-def test_repeated_ids_are_reduced_before_they_are_shuffled(spark, n_copies):
+def test_repeated_ids_are_reduced_before_they_are_shuffled(spark, monkeypatch, n_copies):
+    monkeypatch.setattr(joins, "VALUES_PER_FILTER", 1)
     rows = spark.range(10).union(spark.range(n_copies).selectExpr("id % 2 AS id"))
     once = one_row_per(rows, "id")
     assert_same_rows(once, spark.range(10))
