@@ -1,19 +1,25 @@
-"""Connected components of links between documents."""
+"""Connected components of links between documents.
+
+Two steps alternate until every component is a star around its least id (Kiveris and others, 2014):
+the links down from an id are contracted together, and every link moves on to the least id below its
+lower end. That takes O(log^2 n) passes at worst. Tasks contract all the links that they hold, not
+just those of one id, so groups of copies usually take one or two.
+"""
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lateline.network.components import component_labels
 from lateline.scaling.joins import splittable_join
-from lateline.storage.scratch import materialize
+from lateline.storage.scratch import RollingScratch, materialize
 
 LINKS = "a long, b long"
 
-# The most links, of 16 bytes each, that one task may resolve. More are contracted by joins.
+# About how many links, of 16 bytes each, a task holds at a time. It changes no result.
 TASK_LINKS_SETTING = "spark.lateline.llm.maxLinksPerTask"
 DEFAULT_TASK_LINKS = 1_000_000
 
@@ -45,22 +51,50 @@ class Forest:
         return pa.record_batch({"a": self._ids[moved], "b": least[moved]})
 
 
-def _resolve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    if held := list(batches):
-        links = pa.Table.from_batches(held)
-        forest = Forest(np.concatenate([links["a"].to_numpy(), links["b"].to_numpy()]))
-        forest.join(np.arange(len(links)), np.arange(len(links)) + len(links))
-        yield forest.links()
+def _stars(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
+    links = pa.Table.from_batches(batches)
+    forest = Forest(np.concatenate([links["a"].to_numpy(), links["b"].to_numpy()]))
+    forest.join(np.arange(len(links)), np.arange(len(links)) + len(links))
+    return forest.links()
+
+
+def _contract(limit: int, by_upper_end: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    held = []
+    for batch in by_upper_end:
+        held.append(batch)
+        if sum(map(len, held)) >= limit:
+            stars = _stars(held)
+            # The last id may have more links in the next batch.
+            unfinished = stars["a"].to_numpy() == batch["a"][-1].as_py()
+            yield stars.filter(~unfinished)
+            held = [stars.filter(unfinished).cast(batch.schema)]
+    if held:
+        yield _stars(held)
+
+
+def _contracted(links: DataFrame) -> DataFrame:
+    """Links with the same components. They are dealt by their upper end, so a star is spread."""
+    limit = int(links.sparkSession.conf.get(TASK_LINKS_SETTING, str(DEFAULT_TASK_LINKS)))
+    downwards = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+    by_upper_end = downwards.repartition("a").sortWithinPartitions("a")
+    return materialize(by_upper_end.mapInArrow(partial(_contract, limit), LINKS))
+
+
+def _are_stars(links: DataFrame) -> bool:
+    """Whether no upper end has a second link."""
+    ends = links.select(F.posexplode(F.array("b", "a")).alias("is_upper", "node"))
+    nodes = ends.groupBy("node").agg(F.max("is_upper").alias("is_upper"), F.count("*").alias("n"))
+    return nodes.where("is_upper = 1 AND n > 1").isEmpty()
 
 
 def links_to_least(links: DataFrame) -> DataFrame:
     """A link from every id `a` to the least id `b` that it can reach, unless that is itself."""
-    links = materialize(links)
-    limit = int(links.sparkSession.conf.get(TASK_LINKS_SETTING, str(DEFAULT_TASK_LINKS)))
-    if links.count() <= limit:
-        return materialize(links.coalesce(1).mapInArrow(_resolve, LINKS))
-    nodes = links.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    labels = materialize(component_labels(nodes, links.distinct()))
-    least = labels.groupBy("label").agg(F.min("node").alias("b"))
-    resolved = splittable_join(labels, least, "label").select(F.col("node").alias("a"), "b")
-    return materialize(resolved.where("a != b"))
+    scratch = RollingScratch()
+    while True:
+        with scratch.next():
+            links = _contracted(links)
+        if _are_stars(links):
+            return links
+        below = links.groupBy("a").min("b").toDF("b", "below")
+        moved = splittable_join(links, below, "b", "left")
+        links = moved.select("a", F.coalesce("below", "b").alias("b"))

@@ -62,11 +62,16 @@ def test_no_link_is_lost_in_groups_of_many_blocks(spark, settings):
         assert_same_rows(near_duplicate_classes(corpus(spark, texts), shingle_words=2), expected)
 
 
-@pytest.mark.parametrize("limit", [10, 1000])
-def test_components_of_a_long_chain_and_a_star(spark, settings, limit):
+@pytest.mark.parametrize(("limit", "few_tasks"), [(10, False), (10, True), (1000, True)])
+def test_components_of_a_long_chain_and_a_star(spark, settings, limit, few_tasks):
     chain = random.Random(0).sample(range(-50, 50), 100)
     links = [*zip(chain, chain[1:]), *((200, leaf) for leaf in range(100, 200))]
-    with settings({TASK_LINKS_SETTING: limit}):
+    layout = {
+        TASK_LINKS_SETTING: limit,
+        "spark.sql.adaptive.coalescePartitions.enabled": few_tasks,
+        "spark.sql.execution.arrow.maxRecordsPerBatch": 7,
+    }
+    with settings(layout):
         found = links_to_least(frame(spark, LINKS, links * 2))
     expected = [*((n, -50) for n in range(-49, 50)), *((n, 100) for n in range(101, 201))]
     assert_same_rows(found, expected)
