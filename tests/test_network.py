@@ -1,12 +1,13 @@
 """The graph jobs on shapes that take many steps, and those whose result is not exact."""
 
+import random
 from collections import defaultdict
-from itertools import pairwise
+from itertools import combinations, pairwise, permutations
 from math import prod
 
 import pytest
 
-from lateline.network import chains, components, journeys, reach
+from lateline.network import chains, components, fallbacks, journeys, reach
 from lateline.plans import network
 from lateline.plans.inputs import Inputs
 from tests.support import plain_network
@@ -188,3 +189,50 @@ def test_fallback_takes_another_route_when_no_direct_trip_can_be_caught(spark, t
     )
     assert (change["trip_id"], change["missed_ready_s"]) == ("planned", (SEVEN + 33) * 60)
     assert [leg["trip_id"] for leg in change["fallback_legs"]] == ["detour", "home"]
+
+
+def test_fallback_exists_exactly_if_any_journey_does(spark):
+    chance, stations = random.Random(0), ["hub", *"ABCDEFGHIJKLMNOPQRST"]
+    placed = []
+    for trip in range(60):
+        time_s = chance.randrange(0, 12_000, 60)
+        for place, station in enumerate(chance.choices(["hub"] * 3 + stations, k=3)):
+            # Some times go back along the trip, and some are missing.
+            time_s += chance.choice([-300, 120, 300, 600, 600])
+            times = (None if chance.random() < 0.05 else time_s + stay_s for stay_s in (0, 60))
+            placed.append((f"T{trip}", station, place, *times, chance.choice([0, 0, 120, 900])))
+    # A branch line with a change at every station, each with not a second to spare.
+    stations += "UVWXYZ"
+    for number, stretch in enumerate(pairwise(["hub", *"UVWXYZ"])):
+        for place, station in enumerate(stretch):
+            time_s = 9000 + 480 * number + 300 * place
+            placed.append((f"branch {number}", station, place, time_s, time_s, 0))
+    rides = {
+        (a[0], a[1], b[1], a[4], b[3]): b[3] + b[5] + 180
+        for a, b in combinations(placed, 2)
+        if a[0] == b[0] and None not in (a[4], b[3]) and a[4] <= b[3]
+    }
+
+    def reachable(origin: str, ready_s: int) -> set[str]:
+        ready = {origin: ready_s}
+        for ride in sorted(rides, key=lambda ride: ride[3]):
+            if ride[1] in ready and ready[ride[1]] <= ride[3]:
+                ready[ride[2]] = min(ready.get(ride[2], rides[ride]), rides[ride])
+        return set(ready)
+
+    asked = [(a, time_s, [b]) for a, b in permutations(stations, 2) for time_s in (0, 4020, 9000)]
+    schema = "trip_id string, station_id string, place long, arrival_s int, departure_s int"
+    found = fallbacks.fallbacks(
+        frame(spark, "from_station string, missed_ready_s int, ahead array<string>", asked * 2),
+        frame(spark, f"{schema}, margin_s int", placed),
+    ).collect()
+
+    expected = [row for row in asked if row[2][0] in reachable(*row[:2])]
+    assert sorted(row[:3] for row in found) == sorted(expected)
+    assert len(asked) / 5 < len(expected) < len(asked) * 4 / 5
+    assert max(len(row.fallback_legs) for row in found) >= 5
+    for station, ready_s, ahead, legs in found:
+        for leg in legs:
+            assert leg.from_station == station and leg.departure_s >= ready_s
+            station, ready_s = leg.to_station, rides[tuple(leg)]
+        assert [station] == ahead
