@@ -1,8 +1,11 @@
 """Minimum covariance determinant estimates, for any number of groups of any size.
 
 The estimate is the mean and covariance of the tightest share of a group's vectors. It is reached by
-the concentration steps of Rousseeuw and Van Driessen (1999), from the classical estimate: take the
-vectors nearest to the present estimate, and estimate from those.
+the concentration steps of Rousseeuw and Van Driessen (1999): take the vectors nearest to an
+estimate, and estimate from those. The steps find a local minimum, so they start twice: from the
+classical estimate, and from the ball around the median that holds half the vectors. The lower
+determinant wins, unless a tight cluster of outliers has pulled the first out of that ball (Olive
+and Hawkins, 2010).
 
 A step is one pass over all vectors. Each task sums its vectors' moments in thin shells of equal
 distance, and only those sums are shuffled, so a hot group is never gathered or sorted. The identity
@@ -25,7 +28,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from lateline.llm.batches import packed
-from lateline.scaling.joins import union_all
+from lateline.scaling.groups import first_per_group
+from lateline.scaling.joins import splittable_join, union_all
 from lateline.storage.scratch import materialize, materialize_result
 
 # A group has converged when a step lowers its log-determinant by less than this.
@@ -146,11 +150,37 @@ def _next_estimate(dimensions: int, support: float, step: int, parts: Iterator[d
     inside = shells <= _shell_of(chi_square_quantile(REWEIGHTING_QUANTILE, dimensions))
     reweighted = np.tensordot(np.maximum(weights, inside), moments, 1)
     shrinkage = _shrinkage(REWEIGHTING_QUANTILE, dimensions)
-    return {**_estimate(reweighted, shrinkage), "converged": True}
+    final = _estimate(reweighted, shrinkage)
+    return {**final, "log_determinant": estimate["log_determinant"], "converged": True}
+
+
+def _total(values: Column) -> Column:
+    return F.aggregate(values, F.lit(0.0), lambda left, right: left + right)
+
+
+def _from_median(point: str) -> Column:
+    return F.sqrt(_total(F.zip_with(point, "median", lambda x, m: (x - m) * (x - m))))
+
+
+def _median_balls(vectors: DataFrame, dimensions: int) -> DataFrame:
+    """Each group's `median` and `radius`. They are rounded, so a group takes only a few counts."""
+    medians = (F.median(F.round(F.col("vector")[number])) for number in range(dimensions))
+    centers = vectors.groupBy("group").agg(F.array(*medians).alias("median"))
+    around = splittable_join(vectors, centers, "group").groupBy("group", "median")
+    return around.agg(F.median(F.ceil(_from_median("vector"))).alias("radius"))
+
+
+def _by_start(*tables: DataFrame) -> DataFrame:
+    """All rows, with the number of their table before their group, to fit each start as a group."""
+    return union_all(
+        rows.withColumn("group", F.concat(F.lit(str(start)), "group"))
+        for start, rows in enumerate(tables)
+    )
 
 
 def _fit(vectors: DataFrame, dimensions: int, support: float) -> DataFrame:
-    spread = vectors.distinct().repartitionByRange("group", F.xxhash64("vector"))
+    vectors = materialize(vectors.distinct())
+    spread = vectors.repartitionByRange("group", F.xxhash64("vector"))
     ordered = spread.sortWithinPartitions("group")
     blocks = materialize(ordered.mapInArrow(_into_blocks, "group string, vectors binary"))
 
@@ -159,22 +189,33 @@ def _fit(vectors: DataFrame, dimensions: int, support: float) -> DataFrame:
         gathered = sums.repartition("group").sortWithinPartitions("group")
         return _map_runs(gathered, partial(_next_estimate, dimensions, support, step), _ESTIMATES)
 
-    measured = blocks.withColumns(
+    in_one_shell = blocks.withColumns(
         {
             "center": F.array_repeat(F.lit(0.0), dimensions),
             "whitening": F.array_repeat(F.lit(0.0), dimensions**2),
             "log_determinant": F.lit(math.inf),
         }
     )
+    balls = materialize(_median_balls(vectors, dimensions))
+    spherical = balls.select(
+        "group",
+        F.col("median").alias("center"),
+        F.lit(np.eye(dimensions).ravel()).alias("whitening"),
+        F.lit(math.inf).alias("log_determinant"),
+    )
+    moving = materialize(_by_start(take_step(in_one_shell, 0), spherical))
     finished = []
-    for step in range(MAX_STEPS + 1):
-        estimates = materialize(take_step(measured, step))
+    for step in range(1, MAX_STEPS + 1):
+        estimates = materialize(take_step(_by_start(blocks, blocks).join(moving, "group"), step))
         finished.append(estimates.where("converged"))
         moving = estimates.where("not converged")
         if moving.isEmpty():
             break
-        measured = blocks.join(moving, "group")
-    return union_all(finished).drop("converged")
+    start, group = F.substring("group", 1, 1), F.substr("group", F.lit(2))
+    rivals = union_all(finished).withColumns({"start": start, "group": group}).join(balls, "group")
+    pulled_away = (F.col("start") == "0") & (_from_median("center") > F.col("radius"))
+    merits = [pulled_away, F.round("log_determinant", 6), "start"]
+    return first_per_group(rivals, ["group"], merits, ["center", "whitening", "log_determinant"])
 
 
 def fit_mcd(vectors: DataFrame, dimensions: int, support: float = 0.6) -> DataFrame:
@@ -191,16 +232,13 @@ def fit_mcd(vectors: DataFrame, dimensions: int, support: float = 0.6) -> DataFr
 def squared_distance(vector: Column, center: Column, whitening: Column) -> Column:
     """The squared Mahalanobis distance of a vector from an estimate of `fit_mcd`."""
 
-    def total(values: Column) -> Column:
-        return F.aggregate(values, F.lit(0.0), lambda left, right: left + right)
-
     def whitened(deviation: Column) -> Column:
         size = F.size(deviation)
 
         def coordinate(_: Column, row: Column) -> Column:
             weights = F.slice(whitening, row * size + 1, size)
-            return total(F.zip_with(weights, deviation, lambda w, x: w * x)) ** 2
+            return _total(F.zip_with(weights, deviation, lambda w, x: w * x)) ** 2
 
-        return total(F.transform(deviation, coordinate))
+        return _total(F.transform(deviation, coordinate))
 
     return F.transform(F.array(F.zip_with(vector, center, lambda x, c: x - c)), whitened)[0]

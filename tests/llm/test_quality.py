@@ -75,3 +75,13 @@ def test_estimate_recovers_a_distribution_under_a_fifth_of_outliers(spark):
     for vector, found in rows_of(joined.select("vector", squared)):
         whitened = whitening @ np.subtract(vector, estimate["center"])
         assert found == pytest.approx(whitened @ whitened)
+
+
+def test_tight_cluster_of_a_third_does_not_mask_itself(spark):
+    chance = np.random.default_rng(0)
+    clean, cluster = chance.normal(0, 3, (1000, 7)), chance.normal(20, 0.01, (500, 7))
+    rows = [("only", vector) for vector in np.concatenate([clean, cluster]).tolist()]
+    model = mcd.fit_mcd(frame(spark, "group string, vector array<double>", rows), 7).first()
+    whitening = np.reshape(model.whitening, (7, 7))
+    assert np.abs(model.center).max() < 0.5
+    assert np.linalg.norm((cluster - model.center) @ whitening.T, axis=1).min() > 10
