@@ -6,6 +6,8 @@ that gives flat texts sections too, and an edit does not move the boundaries of
 
 A tree is a struct of the `root` and its `sections`. Each has a `hash` and its `paragraphs`, and
 each of those a `hash` and its `chars`. Hashes are SHA-256 in hex, with a prefix for each level.
+A paragraph also lists its `sentences` by 64-bit hashes. They play no part in the root, but narrow
+down an edit inside a paragraph, which may be all of a text.
 """
 
 from collections.abc import Callable
@@ -18,6 +20,7 @@ from lateline.llm.corpus import one_row_per_id, text_or_empty
 
 # One paragraph in four has a hash below this and ends its section.
 _SECTION_END_BELOW = "4"
+_AFTER_SENTENCE = "(?<=[.!?] |[。！？])"
 
 
 def _let(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -59,8 +62,15 @@ def _sections(texts: Column, paragraphs: Column) -> Column:
 def merkle_tree(text: ColumnOrName) -> Column:
     """The tree of a text. A null text has that of the empty text: one paragraph of no length."""
 
+    def sentence(own: Column) -> Column:
+        return F.struct(F.xxhash64(own).alias("hash"), F.length(own).alias("chars"))
+
     def paragraph(own: Column) -> Column:
-        return F.struct(_hash("paragraph", own).alias("hash"), F.length(own).alias("chars"))
+        return F.struct(
+            _hash("paragraph", own).alias("hash"),
+            F.length(own).alias("chars"),
+            F.transform(F.split(own, _AFTER_SENTENCE), sentence).alias("sentences"),
+        )
 
     def rooted(sections: Column) -> Column:
         root = _hash("document", F.array_join(sections["hash"], ""))
@@ -80,14 +90,14 @@ def merkle_tree(text: ColumnOrName) -> Column:
 
 
 def likeness(tree: ColumnOrName, other: ColumnOrName) -> Column:
-    """From 0 to 1, the share of two texts that lies in paragraphs which both have.
+    """From 0 to 1, the share of two texts that lies in sentences which both have.
 
-    Equal roots give 1. A paragraph counts once however often it repeats, and wherever it stands.
+    Equal roots give 1. A sentence counts once however often it repeats, and wherever it stands.
     """
 
     def leaves(of: Column) -> Column:
-        paragraphs = F.flatten(of["sections"]["paragraphs"])
-        return F.transform(paragraphs, lambda leaf: F.concat_ws(":", leaf["chars"], leaf["hash"]))
+        sentences = F.flatten(F.flatten(of["sections"]["paragraphs"])["sentences"])
+        return F.transform(sentences, lambda leaf: F.concat_ws(":", leaf["chars"], leaf["hash"]))
 
     def chars(labels: Column) -> Column:
         return _total(F.transform(labels, lambda own: F.substring_index(own, ":", 1).cast("long")))
@@ -101,24 +111,29 @@ def likeness(tree: ColumnOrName, other: ColumnOrName) -> Column:
     return F.when(tree["root"] == other["root"], 1.0).otherwise(differing)
 
 
-def first_edit(tree: ColumnOrName, other: ColumnOrName) -> Column:
-    """The code points before the first paragraph in which two texts differ; null if none does.
+def _chars_before_edit(node: Column, other: Column, level: str, *below: str) -> Column:
+    """The length of the leading children that two nodes share, on this level and those below."""
+    children, others = node[level], other[level]
 
-    Only the first differing section is descended into.
-    """
+    def after(n_equal: Column) -> Column:
+        skipped = _total(F.slice(children["chars"], 1, n_equal))
+        if not below:
+            return skipped
+        inside = _chars_before_edit(F.get(children, n_equal), F.get(others, n_equal), *below)
+        return skipped + F.coalesce(inside, F.lit(0))
+
+    equal = F.zip_with(children["hash"], others["hash"], lambda a, b: a.eqNullSafe(b))
+    return _let((F.array_position(equal, False) - 1).cast("int"), after)
 
-    def n_equal(nodes: Column, others: Column) -> Column:
-        equal = F.zip_with(nodes["hash"], others["hash"], lambda a, b: a.eqNullSafe(b))
-        return (F.array_position(equal, False) - 1).cast("int")
 
-    def within(skipped: Column) -> Column:
-        own, theirs = (F.get(of["sections"], skipped)["paragraphs"] for of in (tree, other))
-        inside = _total(F.slice(own["chars"], 1, n_equal(own, theirs)))
-        return _total(F.slice(tree["sections"]["chars"], 1, skipped)) + F.coalesce(inside, F.lit(0))
+def first_edit(tree: ColumnOrName, other: ColumnOrName) -> Column:
+    """The code points before the first sentence in which two texts differ; null if none does.
 
+    Only the first differing section and its first differing paragraph are descended into.
+    """
     tree, other = as_column(tree), as_column(other)
-    skipped_sections = n_equal(tree["sections"], other["sections"])
-    return F.when(tree["root"] != other["root"], _let(skipped_sections, within))
+    shared = _chars_before_edit(tree, other, "sections", "paragraphs", "sentences")
+    return F.when(tree["root"] != other["root"], shared)
 
 
 def with_fingerprint(docs: DataFrame) -> DataFrame:

@@ -15,6 +15,10 @@ def paragraphs_of(text: str | None) -> list[str]:
     return re.split("(?<=\n)", text or "")
 
 
+def sentences_of(text: str | None) -> list[str]:
+    return re.split("(?<=[.!?] )|(?<=[。！？])|(?<=\n)", text or "")
+
+
 def plain_root(text: str | None) -> str:
     def digest(level, parts):
         return hashlib.sha256(f"{level}:{''.join(parts)}".encode()).hexdigest()
@@ -36,14 +40,16 @@ def test_roots_are_those_of_a_plain_tree_and_need_no_python(spark, sample_texts)
     assert len(set(roots)) == len({text or "" for text in texts})
 
 
-def test_likeness_and_first_edit(spark):
-    text = prose(1, 600)
+@pytest.mark.parametrize("between", ["\n", " ", "。"])
+@pytest.mark.parametrize("n_joined", [20, -1])
+def test_likeness_and_first_edit(spark, between, n_joined):
+    text = prose(1, 600).replace("\n", between, n_joined)
     others = [text, None, prose(2), text[:2000], text + "\n", text + "\nmore", "new\n" + text]
     others += [text[:at] + "é" + text[at:] for at in range(0, len(text), 97)]
     pairs = [(None, ""), *((text, other) for other in others), *((other, text) for other in others)]
 
     def expected(a, b):
-        a, b = paragraphs_of(a), paragraphs_of(b)
+        a, b = sentences_of(a), sentences_of(b)
         if a == b:
             return 1.0, None
         shared, total = "".join(set(a) & set(b)), "".join([*set(a), *set(b)])
