@@ -2,6 +2,8 @@
 
 A run is a trip on one `start_date`. It shows in many snapshots, with forecasts that settle as it
 goes; the last forecast for a station is the best record of what happened, its observation.
+Analyses with an argument `observed` take these, worked out here or read from the stored table of
+final delays.
 """
 
 from pyspark.sql import DataFrame

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lateline.analytics.lookups import TRIP_STATION, first_calls, station_names, trip_lines
-from lateline.analytics.observations import RUN, RUN_STATION, forecasts, observations
+from lateline.analytics.observations import RUN, RUN_STATION, forecasts
 from lateline.functions.delays import is_late
 from lateline.functions.times import after_midnight, calendar_date
 from lateline.operators.updates import NEWS_ORDER
@@ -25,21 +25,21 @@ def _late_share() -> Column:
     return (F.col("n_late") / F.col("n_obs")).alias("late_share")
 
 
-def run_tallies(stop_updates: DataFrame) -> DataFrame:
+def run_tallies(observed: DataFrame) -> DataFrame:
     """Per run, its number of observations and of late ones."""
-    return observations(stop_updates).groupBy(*RUN).agg(*_tallies())
+    return observed.groupBy(*RUN).agg(*_tallies())
 
 
-def dated_run_tallies(stop_updates: DataFrame) -> DataFrame:
+def dated_run_tallies(observed: DataFrame) -> DataFrame:
     """The `run_tallies` whose `start_date` is valid, with it as `service_date`."""
-    dated = run_tallies(stop_updates).withColumn("service_date", calendar_date("start_date"))
+    dated = run_tallies(observed).withColumn("service_date", calendar_date("start_date"))
     return dated.where(F.isnotnull("service_date"))
 
 
-def station_punctuality(stop_updates: DataFrame, stops: DataFrame) -> DataFrame:
+def station_punctuality(observed: DataFrame, stops: DataFrame) -> DataFrame:
     """Per station, the late share and the mean, exact median and exact 90th percentile delay."""
     percents = {"median_delay_s": 50, "p90_delay_s": 90}
-    histogram = observations(stop_updates).groupBy("station_id", "delay_s").agg(*_tallies())
+    histogram = observed.groupBy("station_id", "delay_s").agg(*_tallies())
     marked = with_percentile_marks(histogram, ["station_id"], "delay_s", "n_obs", percents)
     total_delay = F.sum(F.col("delay_s").cast("double") * F.col("n_obs"))
     figures = marked.groupBy("station_id").agg(
@@ -52,9 +52,9 @@ def station_punctuality(stop_updates: DataFrame, stops: DataFrame) -> DataFrame:
     )
 
 
-def line_punctuality_rollup(stop_updates: DataFrame, timetable: Timetable) -> DataFrame:
+def line_punctuality_rollup(observed: DataFrame, timetable: Timetable) -> DataFrame:
     """Punctuality per line and day, per line, per day and in total. Unknown lines are a group."""
-    runs = run_tallies(stop_updates).join(trip_lines(timetable), "trip_id", "left")
+    runs = run_tallies(observed).join(trip_lines(timetable), "trip_id", "left")
     level = F.lit(["line_day", "line", "day", "total"])[F.grouping_id().cast("int")]
     totals = runs.cube("line_name", "start_date").agg(
         level.alias("level"),
@@ -68,11 +68,11 @@ def line_punctuality_rollup(stop_updates: DataFrame, timetable: Timetable) -> Da
     )
 
 
-def weekday_hour_profile(stop_updates: DataFrame, timetable: Timetable) -> DataFrame:
+def weekday_hour_profile(observed: DataFrame, timetable: Timetable) -> DataFrame:
     """Punctuality per line and scheduled weekday (Monday is 1) and hour."""
     calls = first_calls(timetable.stop_times, "arrival_s").join(trip_lines(timetable), "trip_id")
     due = after_midnight(calendar_date("start_date"), "arrival_s")
-    arrivals = splittable_join(observations(stop_updates), calls, TRIP_STATION)
+    arrivals = splittable_join(observed, calls, TRIP_STATION)
     return (
         arrivals.withColumn("due", due)
         .where(F.isnotnull("due"))
@@ -83,9 +83,9 @@ def weekday_hour_profile(stop_updates: DataFrame, timetable: Timetable) -> DataF
     )
 
 
-def rolling_line_punctuality(stop_updates: DataFrame, timetable: Timetable) -> DataFrame:
+def rolling_line_punctuality(observed: DataFrame, timetable: Timetable) -> DataFrame:
     """Per line and day, the late share of the last seven calendar days and of the seven before."""
-    runs = dated_run_tallies(stop_updates).join(trip_lines(timetable), "trip_id")
+    runs = dated_run_tallies(observed).join(trip_lines(timetable), "trip_id")
     # With one row per day, the calendar bounds what the window holds for a line.
     days = runs.groupBy("line_name", "service_date").agg(*_summed_tallies())
     calendar = Window.partitionBy("line_name").orderBy(F.unix_date("service_date"))
@@ -100,10 +100,10 @@ def rolling_line_punctuality(stop_updates: DataFrame, timetable: Timetable) -> D
     )
 
 
-def worst_runs_per_line(stop_updates: DataFrame, timetable: Timetable, n: int = 10) -> DataFrame:
+def worst_runs_per_line(observed: DataFrame, timetable: Timetable, n: int = 10) -> DataFrame:
     """The `n` most delayed late runs of each line, with the station where each was at its worst."""
     worst_first = F.struct(-F.col("delay_s").cast("bigint"), "station_id")
-    late = observations(stop_updates).where(is_late("delay_s"))
+    late = observed.where(is_late("delay_s"))
     runs = late.groupBy(*RUN).agg(
         F.min_by("station_id", worst_first).alias("station_id"),
         F.max("delay_s").alias("max_delay_s"),
@@ -113,13 +113,13 @@ def worst_runs_per_line(stop_updates: DataFrame, timetable: Timetable, n: int =
     return worst.select("line_name", "run_rank", *RUN_STATION, "max_delay_s")
 
 
-def chronic_late_trips(stop_updates: DataFrame, min_days: int = 3) -> DataFrame:
+def chronic_late_trips(observed: DataFrame, min_days: int = 3) -> DataFrame:
     """The trips that were late on most of their observed days, with their longest late streak."""
     late = F.col("n_late") > 0
     # With one row per day, the calendar bounds what the window holds for a trip. Each punctual
     # day opens a stretch, whose other days are one streak.
     stretch = F.count_if(~late).over(Window.partitionBy("trip_id").orderBy("service_date"))
-    days = dated_run_tallies(stop_updates).withColumn("stretch", stretch)
+    days = dated_run_tallies(observed).withColumn("stretch", stretch)
     stretches = days.groupBy("trip_id", "stretch").agg(
         F.count("*").alias("n_days"),
         F.count_if(late).alias("streak"),

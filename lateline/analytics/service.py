@@ -12,7 +12,6 @@ from lateline.analytics.lookups import (
     trip_lines,
     trip_routes,
 )
-from lateline.analytics.observations import observations
 from lateline.functions.delays import WRONG_DAY_S, is_wrong_day
 from lateline.scaling.crowding import collapse_floods, crowded_groups
 from lateline.scaling.joins import splittable_join
@@ -71,7 +70,7 @@ def scheduled_headways(trips: DataFrame, stop_times: DataFrame) -> DataFrame:
 
 
 def headway_regularity(
-    stop_updates: DataFrame,
+    observed: DataFrame,
     timetable: Timetable,
     max_gap_s: int = 3600,
     wrong_day_s: int = WRONG_DAY_S,
@@ -85,8 +84,7 @@ def headway_regularity(
     halt = ["route_id", "direction_id", "station_id"]
     calls = first_calls(timetable.stop_times, "arrival_s").dropna()
     due = splittable_join(calls, trip_routes(timetable.trips, "direction_id"), "trip_id")
-    observed = observations(stop_updates).where(~is_wrong_day("delay_s", wrong_day_s))
-    arrivals = observed.join(due, TRIP_STATION)
+    arrivals = observed.where(~is_wrong_day("delay_s", wrong_day_s)).join(due, TRIP_STATION)
     # A trip arrives once per station and day, so only a route with many trips can be crowded.
     crowded = crowded_groups(timetable.trips, ["route_id"])
     in_turn = Series([*halt, "start_date"], ["arrival_s", "trip_id"], crowded)

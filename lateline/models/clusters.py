@@ -5,7 +5,6 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lateline.analytics.observations import observations
 from lateline.functions.delays import LATE_S
 from lateline.storage.scratch import materialize
 
@@ -13,17 +12,17 @@ VERY_LATE_S = 300
 SHARES = ["share_early", "share_on_time", "share_late", "share_very_late"]
 
 
-def delay_profiles(stop_updates: DataFrame, min_obs: int) -> DataFrame:
+def delay_profiles(observed: DataFrame, min_obs: int) -> DataFrame:
     """Per station with enough observations, their shares in the four bands of `SHARES`."""
     band = sum((F.col("delay_s") >= bound).cast("int") for bound in (0, LATE_S, VERY_LATE_S))
     shares = (F.avg((band == place).cast("int")).alias(name) for place, name in enumerate(SHARES))
-    stations = observations(stop_updates).groupBy("station_id")
+    stations = observed.groupBy("station_id")
     return stations.agg(F.count("*").alias("n_obs"), *shares).where(F.col("n_obs") >= min_obs)
 
 
-def station_delay_clusters(stop_updates: DataFrame, k: int = 4, min_obs: int = 10) -> DataFrame:
+def station_delay_clusters(observed: DataFrame, k: int = 4, min_obs: int = 10) -> DataFrame:
     """Each station's profile and its k-means `cluster`, numbered from the least late one."""
-    profiles = materialize(delay_profiles(stop_updates, min_obs))
+    profiles = materialize(delay_profiles(observed, min_obs))
     features = array_to_vector(F.array(*SHARES))
     distinct = profiles.groupBy(*SHARES).count().withColumn("features", features)
     k = distinct.limit(k).count()

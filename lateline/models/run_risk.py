@@ -24,7 +24,7 @@ PENALTY = 10.0
 RUSH_HOURS = (6, 7, 8, 16, 17, 18)
 
 
-def _described_runs(stop_updates: DataFrame, timetable: Timetable) -> DataFrame:
+def _described_runs(observed: DataFrame, timetable: Timetable) -> DataFrame:
     """Each observed run, whether it `was_late`, and what the timetable says about its trip."""
     plans = (
         parsed_calls(timetable.stop_times)
@@ -37,7 +37,7 @@ def _described_runs(stop_updates: DataFrame, timetable: Timetable) -> DataFrame:
     )
     trips = first_trip_rows(timetable.trips, "route_id", "feed_id").join(plans, "trip_id", "full")
     was_late = (F.col("n_late") > 0).alias("was_late")
-    runs = dated_run_tallies(stop_updates).select(*RUN, "service_date", was_late)
+    runs = dated_run_tallies(observed).select(*RUN, "service_date", was_late)
     return runs.join(trips, "trip_id", "left")
 
 
@@ -95,15 +95,13 @@ def _features() -> Column:
     return array_to_vector(F.array(*(F.zeroifnull(value.cast("double")) for value in features)))
 
 
-def late_run_risk(
-    stop_updates: DataFrame, timetable: Timetable, first_scored_day: date
-) -> DataFrame:
+def late_run_risk(observed: DataFrame, timetable: Timetable, first_scored_day: date) -> DataFrame:
     """Learn from the runs before a date, and give each run from it on its chance of being late.
 
     One run is enough to fit on. With none, every chance is one half, with a warning.
     """
     is_training = is_training_day(first_scored_day)
-    runs = materialize(_described_runs(stop_updates, timetable))
+    runs = materialize(_described_runs(observed, timetable))
     n_runs, n_late = runs.where(is_training).select(F.count("*"), F.count_if("was_late")).first()
     usual = (n_late + 1) / (n_runs + 2)
     if n_runs == 0:

@@ -1,9 +1,12 @@
 """The tables of a data folder, and the views of them that many jobs start from."""
 
+from dataclasses import dataclass
 from functools import cached_property, partial
 
 from pyspark.sql import DataFrame
 
+from lateline.analytics.delay_tables import FinalDelayStore
+from lateline.analytics.observations import RUN_STATION, observations
 from lateline.functions.times import TIME_ZONE
 from lateline.operators.board import watched_updates
 from lateline.operators.report import watched_arrivals
@@ -18,9 +21,12 @@ from lateline.storage.timetables import Editions
 TIME_ZONE_SETTING = "spark.lateline.timeZone"
 
 
+@dataclass(frozen=True)
 class Inputs(Tables):
     """Each view is set up when a job first asks for it, so a job needs only its own tables."""
 
+    delays_dir: str | None = None
+
     @cached_property
     def zone(self) -> str:
         """The zone of the timetable's clocks."""
@@ -52,6 +58,16 @@ class Inputs(Tables):
         """The history of updates as the reporter reads them. Copies stay."""
         return board_updates(self.stop_updates, self.zone)
 
+    @cached_property
+    def observed(self) -> DataFrame:
+        """The `observations`: the final delays stored in `delays_dir`, or else the history's."""
+        if self.delays_dir is None:
+            return observations(self.stop_updates)
+        store = FinalDelayStore(self.spark, self.delays_dir)
+        if not store.commits():
+            raise FileNotFoundError(f"{self.delays_dir} holds no final delays")
+        return store.delays().select(*RUN_STATION, "delay_s")
+
     @cached_property
     def watched(self) -> DataFrame:
         """The history's updates at each watch's stations. Copies stay, unless they are a flood."""

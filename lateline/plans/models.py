@@ -20,11 +20,14 @@ def predict_final_delay(
 
 
 def late_run_risk(
-    spark: SparkSession, data_dir: str, first_scored_day: date = FIRST_SCORED_DAY
+    spark: SparkSession,
+    data_dir: str,
+    first_scored_day: date = FIRST_SCORED_DAY,
+    delays_dir: str | None = None,
 ) -> DataFrame:
     """Learn on earlier days how likely a run is to be late, and score the rest."""
-    inputs = Inputs(spark, data_dir)
-    return run_risk.late_run_risk(inputs.stop_updates, inputs.timetable, first_scored_day)
+    inputs = Inputs(spark, data_dir, delays_dir)
+    return run_risk.late_run_risk(inputs.observed, inputs.timetable, first_scored_day)
 
 
 def delay_carryover_fit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,9 +36,11 @@ def delay_carryover_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     return carryover.delay_carryover_fit(inputs.stop_updates, inputs.timetable)
 
 
-def station_delay_clusters(spark: SparkSession, data_dir: str, k: int = 4) -> DataFrame:
+def station_delay_clusters(
+    spark: SparkSession, data_dir: str, k: int = 4, delays_dir: str | None = None
+) -> DataFrame:
     """Group the stations into kinds by the shape of their delays."""
-    return clusters.station_delay_clusters(Inputs(spark, data_dir).stop_updates, k)
+    return clusters.station_delay_clusters(Inputs(spark, data_dir, delays_dir).observed, k)
 
 
 def disruption_detection(

@@ -1,4 +1,7 @@
-"""Punctuality of stations, lines, trips, rides and changes."""
+"""Punctuality of stations, lines, trips, rides and changes.
+
+Given the output folder of `final_delays` as `delays_dir`, a job reads that and not the history.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -7,39 +10,51 @@ from lateline.functions.delays import WRONG_DAY_S
 from lateline.plans.inputs import Inputs
 
 
-def station_punctuality(spark: SparkSession, data_dir: str) -> DataFrame:
+def station_punctuality(
+    spark: SparkSession, data_dir: str, delays_dir: str | None = None
+) -> DataFrame:
     """Give every station's late share and its mean, median and 90th percentile delay."""
-    inputs = Inputs(spark, data_dir)
-    return punctuality.station_punctuality(inputs.stop_updates, inputs.read("stops"))
+    inputs = Inputs(spark, data_dir, delays_dir)
+    return punctuality.station_punctuality(inputs.observed, inputs.read("stops"))
 
 
-def line_punctuality_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+def line_punctuality_rollup(
+    spark: SparkSession, data_dir: str, delays_dir: str | None = None
+) -> DataFrame:
     """Give punctuality by line and day, with totals per line, per day and for the network."""
-    inputs = Inputs(spark, data_dir)
-    return punctuality.line_punctuality_rollup(inputs.stop_updates, inputs.timetable)
+    inputs = Inputs(spark, data_dir, delays_dir)
+    return punctuality.line_punctuality_rollup(inputs.observed, inputs.timetable)
 
 
-def weekday_hour_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def weekday_hour_profile(
+    spark: SparkSession, data_dir: str, delays_dir: str | None = None
+) -> DataFrame:
     """Show on which weekdays and at which scheduled hours each line runs late."""
-    inputs = Inputs(spark, data_dir)
-    return punctuality.weekday_hour_profile(inputs.stop_updates, inputs.timetable)
+    inputs = Inputs(spark, data_dir, delays_dir)
+    return punctuality.weekday_hour_profile(inputs.observed, inputs.timetable)
 
 
-def rolling_line_punctuality(spark: SparkSession, data_dir: str) -> DataFrame:
+def rolling_line_punctuality(
+    spark: SparkSession, data_dir: str, delays_dir: str | None = None
+) -> DataFrame:
     """Track each line's late share over the last seven days, against the seven before."""
-    inputs = Inputs(spark, data_dir)
-    return punctuality.rolling_line_punctuality(inputs.stop_updates, inputs.timetable)
+    inputs = Inputs(spark, data_dir, delays_dir)
+    return punctuality.rolling_line_punctuality(inputs.observed, inputs.timetable)
 
 
-def worst_runs_per_line(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
+def worst_runs_per_line(
+    spark: SparkSession, data_dir: str, n: int = 10, delays_dir: str | None = None
+) -> DataFrame:
     """List every line's most delayed runs, and where each was at its worst."""
-    inputs = Inputs(spark, data_dir)
-    return punctuality.worst_runs_per_line(inputs.stop_updates, inputs.timetable, n)
+    inputs = Inputs(spark, data_dir, delays_dir)
+    return punctuality.worst_runs_per_line(inputs.observed, inputs.timetable, n)
 
 
-def chronic_late_trips(spark: SparkSession, data_dir: str, min_days: int = 3) -> DataFrame:
+def chronic_late_trips(
+    spark: SparkSession, data_dir: str, min_days: int = 3, delays_dir: str | None = None
+) -> DataFrame:
     """Find the trips that are late on most days, with their longest streak."""
-    return punctuality.chronic_late_trips(Inputs(spark, data_dir).stop_updates, min_days)
+    return punctuality.chronic_late_trips(Inputs(spark, data_dir, delays_dir).observed, min_days)
 
 
 def dwell_overruns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,11 +63,15 @@ def dwell_overruns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def headway_regularity(
-    spark: SparkSession, data_dir: str, max_gap_s: int = 3600, wrong_day_s: int = WRONG_DAY_S
+    spark: SparkSession,
+    data_dir: str,
+    max_gap_s: int = 3600,
+    wrong_day_s: int = WRONG_DAY_S,
+    delays_dir: str | None = None,
 ) -> DataFrame:
     """Find where delays make the runs of a route bunch up instead of coming evenly."""
-    inputs = Inputs(spark, data_dir)
-    return service.headway_regularity(inputs.stop_updates, inputs.timetable, max_gap_s, wrong_day_s)
+    inputs = Inputs(spark, data_dir, delays_dir)
+    return service.headway_regularity(inputs.observed, inputs.timetable, max_gap_s, wrong_day_s)
 
 
 def segment_delay_gain(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,19 +79,25 @@ def segment_delay_gain(spark: SparkSession, data_dir: str) -> DataFrame:
     return travel.segment_delay_gain(Inputs(spark, data_dir).stop_updates)
 
 
-def watched_journey_times(spark: SparkSession, data_dir: str) -> DataFrame:
+def watched_journey_times(
+    spark: SparkSession, data_dir: str, delays_dir: str | None = None
+) -> DataFrame:
     """Tell how long rides between a watch's stations take: as planned, typically and at worst."""
-    inputs = Inputs(spark, data_dir)
-    return travel.watched_journey_times(inputs.stop_updates, inputs.lines.schedule)
+    inputs = Inputs(spark, data_dir, delays_dir)
+    return travel.watched_journey_times(inputs.observed, inputs.lines.schedule)
 
 
-def missed_connections(spark: SparkSession, data_dir: str) -> DataFrame:
+def missed_connections(
+    spark: SparkSession, data_dir: str, delays_dir: str | None = None
+) -> DataFrame:
     """Count, per station, how often a late arrival misses its onward connection."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, data_dir, delays_dir)
     connections = travel.planned_connections(inputs.read("trips"), inputs.read("stop_times"))
-    return travel.missed_connections(inputs.stop_updates, connections)
+    return travel.missed_connections(inputs.observed, connections)
 
 
-def stations_late_together(spark: SparkSession, data_dir: str) -> DataFrame:
+def stations_late_together(
+    spark: SparkSession, data_dir: str, delays_dir: str | None = None
+) -> DataFrame:
     """Find the pairs of stations where a run that is late at one is often late at the other."""
-    return travel.stations_late_together(Inputs(spark, data_dir).stop_updates)
+    return travel.stations_late_together(Inputs(spark, data_dir, delays_dir).observed)

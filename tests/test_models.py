@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from lateline.analytics.observations import observations
 from lateline.models import clusters, final_delay, run_risk
 from lateline.models.holdout import NothingToLearnWarning
 from lateline.plans import models
@@ -22,8 +23,8 @@ def observed(data_dir: str):
     return run_sql("observations", data_dir).to_pandas()
 
 
-def on_scored_days(observations):
-    return observations[observations.service_date.notna() & (observations.start_date >= "20240326")]
+def on_scored_days(rows):
+    return rows[rows.service_date.notna() & (rows.start_date >= "20240326")]
 
 
 def expected_examples(data_dir: str):
@@ -91,7 +92,8 @@ def test_risk_ignores_the_scored_days(spark, tiny_dir):
     inputs = Inputs(spark, tiny_dir)
     altered = with_delays_changed(inputs.stop_updates, F.col("start_date") >= "20240326")
     histories = inputs.stop_updates, altered
-    risks = [run_risk.late_run_risk(updates, inputs.timetable, SPLIT) for updates in histories]
+    outcomes = map(observations, histories)
+    risks = [run_risk.late_run_risk(outcome, inputs.timetable, SPLIT) for outcome in outcomes]
     assert risks[0].select("p_late").distinct().count() > 1
     assert_same_rows(*(risk.drop("was_late") for risk in risks))
 
@@ -120,7 +122,8 @@ def test_models_learn_from_a_handful_of_runs(spark, three_days):
 def test_risk_is_learned_from_a_single_run(spark, three_days, trip):
     inputs = Inputs(spark, three_days)
     updates = inputs.stop_updates.where(F.col("trip_id") == trip)
-    risks = dicts_of(run_risk.late_run_risk(updates, inputs.timetable, date(2024, 1, 16)))
+    outcome = observations(updates)
+    risks = dicts_of(run_risk.late_run_risk(outcome, inputs.timetable, date(2024, 1, 16)))
     assert [row["p_late"] > 0.5 for row in risks] == [trip == "late"] * 2
 
 
@@ -150,7 +153,8 @@ def test_clusters_explain_most_differences_between_stations(spark, sample_dir):
 def test_equal_profiles_share_a_cluster_even_if_there_are_few(spark):
     delays = {"A": 0, "B": 119, "C": 300}
     updates = [update(f"T{n}", station, delays[station]) for station in delays for n in range(10)]
-    found = clusters.station_delay_clusters(table(spark, "stop_updates", numbered(updates)))
+    history = table(spark, "stop_updates", numbered(updates))
+    found = clusters.station_delay_clusters(observations(history))
     assert_same_rows(found.select("station_id", "cluster"), [("A", 0), ("B", 0), ("C", 1)])
 
 

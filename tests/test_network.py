@@ -7,6 +7,7 @@ from math import prod
 
 import pytest
 
+from lateline.analytics.observations import observations
 from lateline.network import chains, components, fallbacks, journeys, reach
 from lateline.plans import network
 from lateline.plans.inputs import Inputs
@@ -127,7 +128,8 @@ def test_recommended_journeys_can_be_travelled(spark, request, folder):
 def test_journeys_hold_on_days_that_were_not_seen(spark, sample_dir):
     inputs = Inputs(spark, sample_dir)
     past = inputs.stop_updates.where("start_date < '20240326'")
-    legs = journeys.delay_aware_journeys(inputs.stations, inputs.timetable, past).toPandas()
+    known = observations(past)
+    legs = journeys.delay_aware_journeys(inputs.stations, inputs.timetable, known).toPandas()
     in_order = legs.sort_values("leg_no").groupby(["watch_id", "destination_id"])
     legs["needed_s"] = (in_order.departure_s.shift(-1) - 180).fillna(legs.reliable_arrival_s)
     later = run_sql("observations", sample_dir).to_pandas().query("start_date >= '20240326'")
