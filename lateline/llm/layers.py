@@ -22,12 +22,15 @@ _URL_SAFE = str.maketrans("-_", "+/", "=\r\n")
 _READABLE = re.compile(rb"[\t -~]{12}|(?:[\t -~]\x00){12}|\xef[\xbc\xbd][\x80-\xbf]|\xe2\x80\x8b")
 
 # Percent escapes, backslash escapes, character references, full-width and invisible characters.
+# A plus is a form's space only beside an escaped "=" or ":"; elsewhere it may be a base64 digit.
 _ESCAPE = re.compile(
     r"%[C-Fc-f][0-9A-Fa-f](?:%[89ABab][0-9A-Fa-f]){1,3}"
     r"|%[0-9A-Fa-f]{2}|\\x[0-9A-Fa-f]{2}|%u[0-9A-Fa-f]{4}|\\u[0-9A-Fa-f]{4}|\\U000[0-9A-Fa-f]{5}"
-    r"""|\\["'/]|&(?:#[0-9]{1,7}|#[xX][0-9A-Fa-f]{1,6}|amp|quot|apos|equals|colon|plus|sol);"""
+    r"""|\\["'/\\nr]|\+(?=%3[ADad])|(?<=%3[ADad])\+"""
+    r"|&(?:#[0-9]{1,7}|#[xX][0-9A-Fa-f]{1,6}|amp|quot|apos|equals|colon|plus|sol);"
     r"|[\uff01-\uff5e\u200b-\u200d\u2060\ufeff\xad]"
 )
+_WHITE_SPACE = {"+": " ", "\\n": "\n", "\\r": "\r"}
 _ESCAPE_START = re.compile(r"[%\\&\uff01-\uff5e\u200b-\u200d\u2060\ufeff\xad]")
 
 # The first bytes of the compressed formats.
@@ -70,6 +73,8 @@ class Layer:
 
 
 def _unescape(escape: str) -> str:
+    if escape in _WHITE_SPACE:
+        return _WHITE_SPACE[escape]
     if escape[0] == "&":
         return html.unescape(escape)
     if escape[0] == "%" and escape[1] != "u":
@@ -91,12 +96,12 @@ def unescaped_lines(layer: Layer) -> Iterator[Layer]:
         while _ESCAPE.search(text, end, following := _end_of_line(text, end + 1)):
             end = following
         parts, pieces, codecs, length = [], [], set(), 0
-        for escape in _ESCAPE.finditer(text, opener.start(), end):
+        for escape in _ESCAPE.finditer(text, max(opener.start() - 1, done), end):
             plain, decoded = text[done : escape.start()], _unescape(escape[0])
             pieces.append((length, done, escape.start(), True))
             pieces.append((length + len(plain), *escape.span(), False))
             parts += plain, decoded
-            codecs.add("url" if escape[0][0] == "%" else "unicode")
+            codecs.add("url" if escape[0][0] in "%+" else "unicode")
             length, done = length + len(plain) + len(decoded), escape.end()
         if parts:
             pieces.append((length, done, end, True))
