@@ -7,7 +7,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lateline.llm.bpe import with_round_trip
+from lateline.llm.chat import learned_texts, parsed_turns
 from lateline.llm.corpus import read_documents, text_or_empty, tokenizer_file
+from lateline.llm.divergence import audit_sources
 from lateline.llm.language import train_language_model, with_language
 from lateline.llm.near_duplicates import near_duplicate_classes
 from lateline.llm.packing import pack_along_curve
@@ -113,3 +115,59 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def conversation_digests(conversations: DataFrame) -> DataFrame:
+    """The result of `format_conversations`, read back: digests of its turns and its masked text."""
+    read = conversations.withColumns(
+        {"turns": parsed_turns(), "learned": F.array_join(learned_texts(), "")}
+    )
+    lines = F.transform("turns", lambda turn: F.format_string("%s\n%s\n", turn.role, turn.text))
+    return read.select(
+        F.col("tree_id").alias("conv_id"),
+        F.size("turns").cast("long").alias("n_turns"),
+        F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
+        F.length("learned").cast("long").alias("loss_chars"),
+        F.sha2("learned", 256).alias("loss_sha256"),
+        F.length("formatted").cast("long").alias("formatted_chars"),
+    )
+
+
+def source_divergences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each source is from the others of its language, and the 50 terms that it overuses."""
+    return audit_sources(read_documents(spark, data_dir))
+
+
+# What `source_divergences` returns, for DuckDB with a view `documents`.
+SOURCE_DIVERGENCES_SQL = r"""
+WITH docs AS MATERIALIZED (
+    SELECT row_number() OVER () AS doc, coalesce(lang, '') AS lang, coalesce(source, '') AS source,
+           translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS text
+    FROM documents
+), uses AS (
+    SELECT doc, lang, source,
+           unnest(regexp_extract_all(text, '[^\x00-\x40\x5B-\x60\x7B-\x7F]+')) AS term
+    FROM docs
+), kept AS (
+    SELECT lang, term, count(*) AS lang_n FROM uses GROUP BY ALL HAVING count(DISTINCT doc) >= 30
+), counts AS (
+    SELECT lang, source, term, lang_n, count(doc) AS n
+    FROM (SELECT DISTINCT lang, source FROM docs)
+    JOIN kept USING (lang) LEFT JOIN uses USING (lang, source, term)
+    GROUP BY ALL
+), shares AS (
+    SELECT *, 1 + 1000000000 * (n + 5)::HUGEINT // sum(n + 5) OVER own AS p,
+           1 + 1000000000 * (lang_n + 5)::HUGEINT // sum(lang_n + 5) OVER own AS q
+    FROM counts WINDOW own AS (PARTITION BY lang, source)
+), with_termless AS (
+    SELECT lang, source, term, p FROM shares UNION SELECT lang, source, '', 0 FROM docs
+), items AS (
+    SELECT lang, a.source, 'pair' AS part, b.source AS item, sum(abs(a.p - b.p)) AS value
+    FROM with_termless a JOIN with_termless b USING (lang, term)
+    WHERE a.source <> b.source GROUP BY ALL
+    UNION ALL SELECT lang, source, 'term', term, p - q FROM shares WHERE n > 0 AND p > q
+)
+SELECT lang, source, part, item, value::BIGINT AS value,
+       row_number() OVER (PARTITION BY lang, source, part ORDER BY value DESC, item)::INT AS rank
+FROM items QUALIFY part = 'pair' OR rank <= 50
+"""

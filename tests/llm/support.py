@@ -4,9 +4,12 @@ import random
 import re
 from collections.abc import Iterable
 
+import duckdb
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from tests.support.builders import frame
+from tests.support.compare import assert_same_rows
 
 DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
 
@@ -52,3 +55,15 @@ def corpus(spark: SparkSession, texts: Iterable[str | None]) -> DataFrame:
 
 def column_by_id(result: DataFrame, name: str) -> list:
     return result.select("doc_id", name).toArrow().sort_by("doc_id")[name].to_pylist()
+
+
+def assert_same_as_sql(result: DataFrame, statement: str, **tables: pa.Table) -> None:
+    """A result has the columns, types and rows of a DuckDB statement over some tables."""
+    with duckdb.connect() as connection:
+        for name, rows in tables.items():
+            connection.register(name, rows)
+        expected = connection.sql(statement).to_arrow_table()
+    found = result.toArrow()
+    assert found.schema.names == expected.schema.names
+    assert found.schema.types == expected.schema.types
+    assert_same_rows(found, expected)
