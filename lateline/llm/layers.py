@@ -1,159 +1,102 @@
-"""Unwrap the encoded parts of a text, and keep track of where they came from."""
+"""Decode the base64 and the wide characters in some bytes, and keep track of where they were."""
 
 import binascii
-import bz2
-import html
-import lzma
 import re
-import unicodedata
-import zlib
+import string
 from bisect import bisect_right
-from collections.abc import Iterator
-from dataclasses import dataclass
-from typing import Self
-from urllib.parse import unquote_to_bytes
-
-import zstandard
-
-# The shortest secret has twelve bytes, or sixteen characters of base64.
-_BASE64 = re.compile(r"[\w+/-]{16,}+={0,2}", re.ASCII)
-_WRAPPED_BASE64 = re.compile(r"(?:[\w+/-]{60,}+\r?\n)++[\w+/-]*+={0,2}", re.ASCII)
-_URL_SAFE = str.maketrans("-_", "+/", "=\r\n")
-_READABLE = re.compile(rb"[\t -~]{12}|(?:[\t -~]\x00){12}|\xef[\xbc\xbd][\x80-\xbf]|\xe2\x80\x8b")
-
-# Percent escapes, backslash escapes, character references, full-width and invisible characters.
-# A plus is a form's space only beside an escaped "=" or ":"; elsewhere it may be a base64 digit.
-_ESCAPE = re.compile(
-    r"%[C-Fc-f][0-9A-Fa-f](?:%[89ABab][0-9A-Fa-f]){1,3}"
-    r"|%[0-9A-Fa-f]{2}|\\x[0-9A-Fa-f]{2}|%u[0-9A-Fa-f]{4}|\\u[0-9A-Fa-f]{4}|\\U000[0-9A-Fa-f]{5}"
-    r"""|\\["'/\\nr]|\+(?=%3[ADad])|(?<=%3[ADad])\+"""
-    r"|&(?:#[0-9]{1,7}|#[xX][0-9A-Fa-f]{1,6}|amp|quot|apos|equals|colon|plus|sol);"
-    r"|[\uff01-\uff5e\u200b-\u200d\u2060\ufeff\xad]"
-)
-_WHITE_SPACE = {"+": " ", "\\n": "\n", "\\r": "\r"}
-_ESCAPE_START = re.compile(r"[%\\&\uff01-\uff5e\u200b-\u200d\u2060\ufeff\xad]")
-
-# The first bytes of the compressed formats.
-_MAGIC = {
-    b"\x1f\x8b\x08": "gzip",
-    **dict.fromkeys([b"\x78\x01", b"\x78\x5e", b"\x78\x9c", b"\x78\xda"], "zlib"),
-    b"BZh": "bzip2",
-    b"\xfd7zXZ\x00": "xz",
-    b"\x28\xb5\x2f\xfd": "zstd",
-}
-_COMPRESSED = re.compile(b"|".join(map(re.escape, _MAGIC)))
-
-
-@dataclass(frozen=True)
-class Layer:
-    """A decoded part of its `parent`, or, without one, the document itself.
-
-    Each of `pieces` says that the characters from some place on stand for a span of the parent,
-    either one for one or as a whole. `text` is None if it was too large to unpack.
+from collections.abc import Callable, Iterator, Sequence
+from functools import partial
+from itertools import accumulate
+from typing import NamedTuple
+
+import numpy as np
+
+# No secret, with its key word if it has one, is shorter than so many characters.
+SHORTEST = 12
+# Characters that show as nothing, and how far the full-width forms lie above those of ASCII.
+INVISIBLE = "\xad\u200b\u200c\u200d\u2060\ufeff"
+FULL_WIDTH_SHIFT = 0xFEE0
+
+SpanMap = Callable[[int, int], tuple[int, int]]
+
+_IN_RUNS = f"{string.ascii_letters}{string.digits}+/-_\r\n".encode()
+_AS_RUNS = bytes.maketrans(_IN_RUNS, b"A" * len(_IN_RUNS))
+# A spelled-out prefix is searched for much faster than a counted one.
+_RUN = re.compile(b"A" * (SHORTEST * 4 // 3) + rb"A*+={0,2}")
+_INDENTATION = re.compile(rb"\n[\t ]+")
+_LINE = re.compile(rb"\S+")
+_URL_SAFE = bytes.maketrans(b"-_", b"+/")
+
+_WIDE_UNITS = {"utf-16-le": "<u2", "utf-16-be": ">u2", "utf-32-le": "<u4", "utf-32-be": ">u4"}
+
+
+class Decoded(NamedTuple):
+    """What some `codecs` make of a part of their source, and the `source_of` each of its spans.
+
+    At its `entries` something new may begin, such as a compressed stream without a header.
     """
 
-    text: str | None
-    codec: str = ""
-    parent: Self | None = None
-    pieces: tuple[tuple[int, int, int, bool], ...] = ()
-
-    def in_document(self, start: int, end: int) -> tuple[int, int, list[str]]:
-        """The span of the document that a span comes from, and the codecs from there to here."""
-        layer, codecs = self, []
-        while layer.parent:
-            start, end = layer._source_of(start)[0], layer._source_of(end - 1)[1]
-            codecs.append(layer.codec)
-            layer = layer.parent
-        return start, end, codecs[::-1]
-
-    def _source_of(self, place: int) -> tuple[int, int]:
-        found = bisect_right(self.pieces, place, key=lambda piece: piece[0]) - 1
-        first, start, end, one_for_one = self.pieces[found]
-        return (start + place - first, start + place - first + 1) if one_for_one else (start, end)
-
-
-def _unescape(escape: str) -> str:
-    if escape in _WHITE_SPACE:
-        return _WHITE_SPACE[escape]
-    if escape[0] == "&":
-        return html.unescape(escape)
-    if escape[0] == "%" and escape[1] != "u":
-        return _as_text(unquote_to_bytes(escape))
-    if len(escape) == 1:
-        return "" if unicodedata.category(escape) == "Cf" else unicodedata.normalize("NFKC", escape)
-    return escape[1] if len(escape) == 2 else chr(int(escape.lstrip("%\\xuU"), 16))
-
-
-def _end_of_line(text: str, place: int) -> int:
-    return text.find("\n", place) % (len(text) + 1)
-
-
-def unescaped_lines(layer: Layer) -> Iterator[Layer]:
-    """Each run of lines that have URL or Unicode escapes, with one level of them undone."""
-    text, end = layer.text, 0
-    while opener := _ESCAPE_START.search(text, end):
-        done, end = text.rfind("\n", 0, opener.start()) + 1, _end_of_line(text, opener.start())
-        while _ESCAPE.search(text, end, following := _end_of_line(text, end + 1)):
-            end = following
-        parts, pieces, codecs, length = [], [], set(), 0
-        for escape in _ESCAPE.finditer(text, max(opener.start() - 1, done), end):
-            plain, decoded = text[done : escape.start()], _unescape(escape[0])
-            pieces.append((length, done, escape.start(), True))
-            pieces.append((length + len(plain), *escape.span(), False))
-            parts += plain, decoded
-            codecs.add("url" if escape[0][0] in "%+" else "unicode")
-            length, done = length + len(plain) + len(decoded), escape.end()
-        if parts:
-            pieces.append((length, done, end, True))
-            decoded = "".join(parts) + text[done:end]
-            yield Layer(decoded, "+".join(sorted(codecs)), layer, tuple(pieces))
-
-
-def _inflate(codec: str, data: memoryview, most: int) -> bytes:
-    """Up to `most` unpacked bytes; none if the data are damaged."""
-    try:
-        if codec == "zstd":
-            return zstandard.ZstdDecompressor().stream_reader(data).read(most)
-        if codec == "bzip2":
-            return bz2.BZ2Decompressor().decompress(data, most)
-        if codec == "xz":
-            return lzma.LZMADecompressor().decompress(data, most)
-        return zlib.decompressobj(zlib.MAX_WBITS | 32).decompress(data, most)
-    except (zlib.error, OSError, lzma.LZMAError, zstandard.ZstdError):
-        return b""
-
-
-def _as_text(data: bytes) -> str:
-    """Bytes as UTF-8 or UTF-16 text or, if they are neither, as one character each."""
-    if len(data) >= 24 and not any(data[1:24:2]):
-        return data.decode("utf-16-le", "replace")
-    try:
-        return data.decode()
-    except UnicodeDecodeError:
-        return data.decode("latin-1")
-
-
-def decoded_base64(layer: Layer) -> Iterator[Layer]:
-    """Each run of base64, in either alphabet, that hides something readable or compressed.
-
-    All four alignments are tried, since other letters may run into the encoded ones.
+    data: bytes
+    codecs: tuple[str, ...]
+    source_of: SpanMap
+    entries: Sequence[int] = ()
+
+
+def _lines_around(
+    lines: list[tuple[int, int]], firsts: list[int], skipped: int, start: int, end: int
+) -> tuple[int, int]:
+    digits = skipped + start * 4 // 3, skipped + (end * 4 - 1) // 3
+    first, last = (bisect_right(firsts, digit) - 1 for digit in digits)
+    return lines[first][0], lines[last][1]
+
+
+def decoded_base64(data: bytes) -> Iterator[Decoded]:
+    """Each run of base64, in either alphabet, over lines of any width and indentation.
+
+    All four alignments are decoded, since other letters may run into the encoded ones. A span's
+    source is the whole of the run's lines that it touches.
     """
-    done = 0
-    while run := _BASE64.search(layer.text, done):
-        run = _WRAPPED_BASE64.match(layer.text, run.start()) or run
-        digits, done = run[0].translate(_URL_SAFE), run.end()
-        for skipped in range(min(4, len(digits) - 15)):
+    unindented = _INDENTATION.sub(lambda found: b"\n" * len(found[0]), data)
+    for run in _RUN.finditer(unindented.translate(_AS_RUNS)):
+        digits = data[run.start() : run.end()].translate(_URL_SAFE, b"=\t\r\n ")
+        lines = [line.span() for line in _LINE.finditer(data, *run.span())]
+        firsts = list(accumulate((end - start for start, end in lines[:-1]), initial=0))
+        for skipped in range(min(4, len(digits) - SHORTEST * 4 // 3 + 1)):
             own = digits[skipped:]
-            data = binascii.a2b_base64((own[:-1] if len(own) % 4 == 1 else own) + "==")
-            if _READABLE.search(data) or _COMPRESSED.search(data):
-                yield Layer(_as_text(data), "base64", layer, ((0, *run.span(), False),))
-
-
-def inflated(layer: Layer, most: int) -> Iterator[Layer]:
-    """The content of each compressed stream in a layer of bytes, up to `most` bytes."""
-    data = layer.text.encode("latin-1", "replace")
-    for found in _COMPRESSED.finditer(data):
-        codec = _MAGIC[found[0]]
-        if content := _inflate(codec, memoryview(data)[found.start() :], most + 1):
-            text = _as_text(content) if len(content) <= most else None
-            yield Layer(text, codec, layer, ((0, found.start(), len(data), False),))
+            yield Decoded(
+                binascii.a2b_base64((own[:-1] if len(own) % 4 == 1 else own) + b"=="),
+                ("base64",),
+                partial(_lines_around, lines, firsts, skipped),
+                [first // 4 * 3 for first in firsts if first % 4 == skipped],
+            )
+
+
+def _units_around(places: np.ndarray, width: int, start: int, end: int) -> tuple[int, int]:
+    return int(places[start]), int(places[end - 1]) + width
+
+
+def _narrowed(units: np.ndarray) -> Iterator[tuple[bytes, np.ndarray]]:
+    """Each long enough run of units that show as ASCII, with the number of each one's unit."""
+    full_width = (units > FULL_WIDTH_SHIFT + ord(" ")) & (units <= FULL_WIDTH_SHIFT + ord("~"))
+    visible = full_width | ((units >= ord("\t")) & (units <= ord("~")))
+    if np.count_nonzero(visible) < SHORTEST:
+        return
+    in_run = np.any([visible, *(units == ord(own) for own in INVISIBLE)], axis=0)
+    runs = np.flatnonzero(np.diff(in_run, prepend=False, append=False)).reshape(-1, 2)
+    for start, end in runs[runs[:, 1] - runs[:, 0] >= SHORTEST]:
+        shown = start + np.flatnonzero(visible[start:end])
+        narrow = units[shown] - FULL_WIDTH_SHIFT * full_width[shown]
+        yield narrow.astype(np.uint8).tobytes(), shown
+
+
+def wide_texts(data: bytes) -> Iterator[Decoded]:
+    """Each run of UTF-16 or UTF-32, in either byte order and wherever it starts."""
+    if data.count(0) + data.count(0xFF) < SHORTEST:
+        return
+    for codec, unit in _WIDE_UNITS.items():
+        width = np.dtype(unit).itemsize
+        for skipped in range(width):
+            units = np.frombuffer(data, unit, (len(data) - skipped) // width, skipped)
+            for text, shown in _narrowed(units):
+                source_of = partial(_units_around, skipped + width * shown, width)
+                yield Decoded(text, (codec,), source_of)

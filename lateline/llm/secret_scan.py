@@ -3,42 +3,50 @@
 A worklist starts with the document. Every layer is scanned, and whatever can be decoded in it joins
 the list, until nothing new turns up. A layer seen before at the same place is dropped, which ends
 cycles. Findings are mapped back through the layers to the document's own code points.
+
+Nothing limits the depth or the size of the layers, so time grows with the bytes that they hold.
+Memory does not: the list is worked off depth first, and what a compressed stream unpacks to passes
+through it in overlapping windows.
 """
 
 import re
-from collections import deque
-from collections.abc import Iterator
-from functools import partial
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass, field
 from itertools import chain
-from typing import NamedTuple
+from typing import NamedTuple, Self
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh3_128_digest
 
 from lateline.llm.batches import text_udf
 from lateline.llm.corpus import text_or_empty
-from lateline.llm.layers import Layer, decoded_base64, inflated, unescaped_lines
+from lateline.llm.escapes import unescaped_levels
+from lateline.llm.layers import SHORTEST, Decoded, SpanMap, decoded_base64, wide_texts
+from lateline.llm.unpacking import Stream, compressed_streams
 
 # By kind: a pattern whose last group is the secret, and the least length of that group.
 PATTERNS = {
     "assign": (
         re.compile(
-            r"""(?=[apst])(?:password|passwd|secret|token|api_?key)["']? *[:=] *["']?"""
-            r"([A-Za-z0-9+/_.=-]+)",
-            re.ASCII | re.IGNORECASE,
+            rb"""(?=[apst])(?:password|passwd|secret|token|api_?key)["']? *[:=] *["']?"""
+            rb"([A-Za-z0-9+/_.=-]+)",
+            re.IGNORECASE,
         ),
         6,
     ),
-    "access": (re.compile(r"(AKIA[A-Z0-9]+)"), 20),
-    "hex": (re.compile(r"([0-9a-f]{24,})"), 24),
+    "access": (re.compile(rb"(AKIA[A-Z0-9]+)"), 20),
+    "hex": (re.compile(rb"([0-9a-f]{24,})"), 24),
 }
 ENCODED = "encoded_"
-OVERSIZED = "oversized"
-KINDS = [*PATTERNS, *(ENCODED + kind for kind in PATTERNS), OVERSIZED]
+KINDS = [*PATTERNS, *(ENCODED + kind for kind in PATTERNS)]
+DECODERS = unescaped_levels, decoded_base64, wide_texts
 
-# The characters that the layers of one document may hold beyond eight times its own length.
-MAX_DECODED = 32 * 1024 * 1024
+# The new bytes in a window, and those that it repeats from the window before.
+WINDOW_BYTES = 4 * 1024 * 1024
+OVERLAP_BYTES = 256 * 1024
 
 _PLACE = {"start": pa.int64(), "end": pa.int64()}
 SPANS = pa.list_(pa.struct({"kind": pa.string(), **_PLACE, "codecs": pa.list_(pa.string())}))
@@ -53,75 +61,147 @@ class Span(NamedTuple):
     codecs: list[str]
 
 
-def _matches(text: str) -> Iterator[tuple[str, int, int]]:
-    for kind, (pattern, shortest) in PATTERNS.items():
-        for match in pattern.finditer(text):
-            if len(match[1]) >= shortest:
-                yield kind, *match.span(1)
+@dataclass
+class _Window:
+    """The document, or a part of what a stream with some `span` in the document unpacks to.
 
+    The next part begins at `resume_at`, if there is one. `seen` are the layers decoded from it.
+    """
 
-def find_secrets(text: str, max_decoded: int = MAX_DECODED) -> list[Span]:
-    """The secrets of one text, by start and then in the order of `KINDS`."""
-    found, seen = {}, set()
-    room = max_decoded + 8 * len(text)
+    span: tuple[int, int] | None = None
+    resume_at: int | None = None
+    seen: set[tuple] = field(default_factory=set)
+
+
+@dataclass(frozen=True)
+class _Layer:
+    data: bytes
+    window: _Window
+    codecs: tuple[str, ...] = ()
+    entries: Sequence[int] = ()
+    # From this layer outwards to its window. Few are needed, since all levels of escapes share one.
+    maps: tuple[SpanMap, ...] = ()
+
+    def in_window(self, start: int, end: int) -> tuple[int, int]:
+        for source_of in self.maps:
+            start, end = source_of(start, end)
+        return start, end
+
+    def in_document(self, start: int, end: int) -> tuple[int, int]:
+        return self.window.span or self.in_window(start, end)
+
+    def inner(self, decoded: Decoded) -> Self:
+        codecs, maps = self.codecs + decoded.codecs, (decoded.source_of, *self.maps)
+        return _Layer(decoded.data, self.window, codecs, decoded.entries, maps)
+
+
+def _is_put_off(stream: Stream, layer: _Layer) -> bool:
+    """If a stream runs on into the next window, make that begin with it and leave it for then."""
+    window = layer.window
+    if window.resume_at is None or stream.complete or stream.end < len(layer.data) - SHORTEST:
+        return False
+    start, end = layer.in_window(stream.start, stream.end)
+    if reaches_next := end > window.resume_at:
+        window.resume_at = min(window.resume_at, start)
+    return reaches_next
+
+
+def _unpacked(stream: Stream, layer: _Layer, windows: dict[tuple, _Window]) -> Iterator[_Layer]:
+    """The windows of a stream that are new. Each must be worked off before the next is taken."""
+    span, codecs = layer.in_document(stream.start, stream.end), (*layer.codecs, stream.codec)
+    held, enough = bytearray(), WINDOW_BYTES
+    for piece in chain(stream.pieces(), [None]):
+        held += piece or b""
+        if (is_last := piece is None) or len(held) >= enough:
+            window = _Window(span, None if is_last else len(held) - OVERLAP_BYTES)
+            known = windows.setdefault((xxh3_128_digest(held), span, is_last), window)
+            if known is window:
+                yield _Layer(bytes(held), window, codecs, entries=[0])
+            del held[: known.resume_at]
+            enough = len(held) + max(len(held), WINDOW_BYTES)
+
+
+def _inner_layers(layer: _Layer, windows: dict[tuple, _Window]) -> Iterator[_Layer]:
+    rest = bytearray(layer.data)
+    for stream in compressed_streams(layer.data, layer.entries) if layer.codecs else ():
+        if not _is_put_off(stream, layer) and stream.size >= SHORTEST:
+            yield from _unpacked(stream, layer, windows)
+        if stream.complete and stream.codec != "deflate":
+            # Whatever looks like an escape in there is none.
+            rest[stream.start : stream.end] = b"," * (stream.end - stream.start)
+    rest = bytes(rest)
+    for inner in (layer.inner(decoded) for decode in DECODERS for decoded in decode(rest)):
+        if len(inner.data) >= SHORTEST:
+            identity = xxh3_128_digest(inner.data), inner.in_window(0, len(inner.data))
+            if identity not in layer.window.seen:
+                layer.window.seen.add(identity)
+                yield inner
+
+
+def _all_layers(document: bytes) -> Iterator[_Layer]:
+    worklist, windows = [iter([_Layer(document, _Window())])], {}
+    while worklist:
+        if layer := next(worklist[-1], None):
+            yield layer
+            worklist.append(_inner_layers(layer, windows))
+        else:
+            worklist.pop()
 
-    def report(layer: Layer, kind: str, start: int, end: int) -> None:
-        span = Span(kind, *layer.in_document(start, end))
-        found.setdefault((span.start, KINDS.index(kind), span.end), span)
 
-    worklist = deque([Layer(text)])
-    while worklist:
-        layer = worklist.popleft()
-        for kind, start, end in _matches(layer.text):
-            first, last, codecs = layer.in_document(start, end)
-            if (first, KINDS.index(kind), last) not in found:
-                report(layer, ENCODED + kind if codecs else kind, start, end)
-        unpacked = inflated(layer, room) if layer.parent else ()
-        for inner in chain(unescaped_lines(layer), decoded_base64(layer), unpacked):
-            length = max(len(inner.text or ""), 1)
-            identity = inner.text, inner.in_document(0, length)[:2]
-            if inner.text is None or length > room:
-                report(inner, OVERSIZED, 0, length)
-            elif identity not in seen:
-                seen.add(identity)
-                worklist.append(inner)
-                room -= length
-    return [found[key] for key in sorted(found)]
-
-
-def _scan(max_decoded: int, texts: pa.Array) -> pa.Array:
-    return pa.array([find_secrets(text, max_decoded) for text in texts.to_pylist()], SPANS)
-
-
-def with_secrets(docs: DataFrame, max_decoded: int = MAX_DECODED) -> DataFrame:
+def find_secrets(text: str) -> list[Span]:
+    """The secrets of one text, by start and then in the order of `KINDS`."""
+    document, found = text.encode(), {}
+    for layer in _all_layers(document):
+        for kind, (pattern, shortest) in PATTERNS.items():
+            for match in pattern.finditer(layer.data):
+                if match.end(1) - match.start(1) >= shortest:
+                    found.setdefault((kind, *layer.in_document(*match.span(1))), layer.codecs)
+    if not found:
+        return []
+
+    continuations = np.flatnonzero(np.frombuffer(document, np.uint8) & 0xC0 == 0x80)
+    spans, covered_until = [], dict.fromkeys(PATTERNS, 0)
+    for kind, start, end in sorted(found, key=lambda own: (own[1], -own[2])):
+        if not (codecs := found[kind, start, end]) or end > covered_until[kind]:
+            places = ((start, end) - continuations.searchsorted((start, end))).tolist()
+            spans.append(Span(ENCODED + kind if codecs else kind, *places, list(codecs)))
+            covered_until[kind] = max(covered_until[kind], end)
+    return sorted(spans, key=lambda span: (span.start, KINDS.index(span.kind), span.end))
+
+
+def _scan(texts: pa.Array) -> pa.Array:
+    return pa.array([find_secrets(text) for text in texts.to_pylist()], SPANS)
+
+
+def with_secrets(docs: DataFrame) -> DataFrame:
     """Add `secrets`: each text's spans, with `kind`, `start`, `end` and `codecs`.
 
     Places are code points, the end is exclusive, and an assignment's span is its value. A secret
-    that shows only after decoding has its kind prefixed with `encoded_`; inside base64, its span is
-    the whole encoded run. What would unpack beyond `max_decoded` is not let through unseen but
-    reported as `oversized`. A null or empty text has no spans, and a long one is scanned whole.
-    Rows map one to one, repeated or not, and an input column `secrets` is replaced.
+    that shows only after decoding has its kind prefixed with `encoded_`, and is left out if a span
+    of its kind already covers it. Inside base64 its span is the lines of the run that hold it, and
+    inside a compressed stream all of the stream. A damaged stream is scanned up to the damage.
+
+    A null or empty text has no spans. A text is scanned whole, however long it is, however deep its
+    layers and however much they unpack to. Rows map one to one, repeated or not, and an input
+    column `secrets` is replaced.
     """
-    return docs.withColumn("secrets", text_udf(partial(_scan, max_decoded), SPANS)(text_or_empty()))
+    return docs.withColumn("secrets", text_udf(_scan, SPANS)(text_or_empty()))
 
 
-def _redacted(text: str, spans: list[Span], placeholder: str) -> str:
+def _redacted(text: str, placeholder: str) -> str:
     parts, done = [], 0
-    for span in spans:
+    for span in find_secrets(text):
         if span.start >= done:
             parts += text[done : span.start], placeholder
         done = max(done, span.end)
     return "".join(parts) + text[done:]
 
 
-def redact_secrets(
-    docs: DataFrame, placeholder: str = "[REDACTED]", max_decoded: int = MAX_DECODED
-) -> DataFrame:
+def redact_secrets(docs: DataFrame, placeholder: str = "[REDACTED]") -> DataFrame:
     """Replace the spans of `with_secrets` in `text`, overlapping ones as one. Null stays null."""
 
     def redact(texts: pa.Array) -> pa.Array:
-        scanned = ((text, find_secrets(text, max_decoded)) for text in texts.to_pylist())
-        return pa.array([_redacted(text, spans, placeholder) for text, spans in scanned])
+        return pa.array([_redacted(text, placeholder) for text in texts.to_pylist()])
 
     redacted = text_udf(redact, pa.string())(text_or_empty())
     return docs.withColumn("text", F.when(F.isnotnull("text"), redacted))
