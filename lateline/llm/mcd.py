@@ -2,15 +2,12 @@
 
 The estimate is the mean and covariance of the tightest share of a group's vectors. It is reached by
 the concentration steps of Rousseeuw and Van Driessen (1999): take the vectors nearest to an
-estimate, and estimate from those. The steps find a local minimum, so they start twice: from the
-classical estimate, and from the ball around the median that holds half the vectors. The lower
-determinant wins, unless a tight cluster of outliers has pulled the first out of that ball (Olive
-and Hawkins, 2010).
-
-A step is one pass over all vectors. Each task sums its vectors' moments in thin shells of equal
-distance, and only those sums are shuffled, so a hot group is never gathered or sorted. The identity
-is added to every covariance, which keeps it invertible for tiny groups and constant coordinates:
-scale the vectors so that a difference of 1 is unremarkable.
+estimate, and estimate from those. The steps find a local minimum, so a group is first dealt into
+blocks, and each block is searched from many starts. From the best result, steps over all of the
+group's vectors go on for as long as they lower the determinant.
+
+In such a step each task sums its vectors' moments in thin shells of equal distance, and only those
+sums are shuffled, so a hot group is never gathered or sorted.
 """
 
 import math
@@ -18,215 +15,170 @@ from collections.abc import Callable, Iterator
 from functools import partial
 from itertools import batched, groupby, pairwise
 from operator import itemgetter
-from statistics import NormalDist
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from lateline.llm.batches import packed
-from lateline.scaling.groups import first_per_group
+from lateline.llm.scatter import Estimate, chi_square_quantile, moments_of, tightest_subset
 from lateline.scaling.joins import splittable_join, union_all
 from lateline.storage.scratch import materialize, materialize_result
 
 # A group has converged when a step lowers its log-determinant by less than this.
 TOLERANCE = 0.01
-MAX_STEPS = 20
 # The final estimate is taken from all vectors within this quantile of the converged one.
 REWEIGHTING_QUANTILE = 0.975
+# The random starts that the blocks of a group share, and the fewest that one block gets.
+N_STARTS = 200
+_FEWEST_STARTS = 10
+BLOCK_VECTORS = 2000
 
-_SHELLS_PER_DOUBLING = 32
 _BATCH_ROWS = 256
-
-_ESTIMATES = pa.schema(
-    {
-        "group": pa.string(),
-        "center": pa.list_(pa.float64()),
-        "whitening": pa.list_(pa.float64()),
-        "log_determinant": pa.float64(),
-        "converged": pa.bool_(),
-    }
-)
-_SHELL_SUMS = pa.schema(
-    {
-        "group": pa.string(),
-        "log_determinant": pa.float64(),
-        "shells": pa.list_(pa.int64()),
-        "moments": pa.binary(),
-    }
-)
-
-
-def chi_square_quantile(probability: float, degrees: int) -> float:
-    """The quantile in the approximation of Wilson and Hilferty."""
-    variance = 2 / (9 * degrees)
-    return degrees * NormalDist(1 - variance, math.sqrt(variance)).inv_cdf(probability) ** 3
-
-
-def _shrinkage(share: float, dimensions: int) -> float:
-    """The variance of the central `share` of a normal distribution, over that of all of it."""
-    degrees = dimensions + 2
-    variance = 2 / (9 * degrees)
-    root = (chi_square_quantile(share, dimensions) / degrees) ** (1 / 3)
-    return NormalDist(1 - variance, math.sqrt(variance)).cdf(root) / share
-
-
-def _shell_of(squared_distances: np.ndarray | float) -> np.ndarray:
-    logarithm = np.log2(np.maximum(squared_distances, 2.0**-8))
-    return np.floor(_SHELLS_PER_DOUBLING * logarithm).astype(np.int64)
+_MODEL = ["group", "center", "whitening", "log_determinant"]
+_FLOATS = pa.list_(pa.float64())
+# `cut` is the squared distance within which the support is expected.
+_ESTIMATE = {
+    "group": pa.string(),
+    **dict.fromkeys(["scales", "center", "whitening"], _FLOATS),
+    **dict.fromkeys(["log_determinant", "cut"], pa.float64()),
+}
+_STARTS = pa.schema(_ESTIMATE | {"is_masked": pa.bool_()})
+_SHELL_SUMS = pa.schema(_ESTIMATE | {"shells": pa.list_(pa.int64()), "moments": pa.binary()})
+_STEPS = pa.schema(_ESTIMATE | {"converged": pa.bool_()})
+
+# Shell 0 ends at the cut and is so thin, in the logarithm of the distance. Further out they widen.
+_THINNEST_SHELL = 1e-4
+_SHELLS_PER_E = 6
+# The sums for the final estimate travel under this number, as one more shell.
+_REWEIGHTED = 10**6
 
 
 def _map_runs(
-    rows: DataFrame, reduce: Callable[[Iterator[dict]], dict], result: pa.Schema
+    rows: DataFrame, reduce: Callable[[Iterator[dict]], Iterator[dict]], result: pa.Schema
 ) -> DataFrame:
-    """One row for each run of a task's rows with the same `group`, which are read one by one."""
+    """The rows made of each run of a task's rows with one `group`, which are read one by one."""
 
     def over_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        runs = groupby((row for batch in batches for row in batch.to_pylist()), itemgetter("group"))
-        for some in batched(({"group": group, **reduce(run)} for group, run in runs), _BATCH_ROWS):
+        given = (_row_of(batch, number) for batch in batches for number in range(len(batch)))
+        made = (row for _, run in groupby(given, itemgetter("group")) for row in reduce(run))
+        for some in batched(made, _BATCH_ROWS):
             yield pa.RecordBatch.from_pylist(some, result)
 
     return rows.mapInArrow(over_runs, from_arrow_schema(result))
 
 
-def _into_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pack neighbouring vectors of a group into one row, so that a step joins few rows."""
-    for batch in batches:
-        runs = pc.run_end_encode(batch["group"])
-        values = batch["vector"].flatten().to_numpy()
-        offsets = np.append(0, runs.run_ends) * (len(values) // len(batch))
-        yield pa.record_batch({"group": runs.values, "vectors": packed(values, offsets)})
-
-
-def _shell_sums(dimensions: int, blocks: Iterator[dict]) -> dict:
-    """Per shell, the sums of the products of 1 and the coordinates."""
-    sums = {}
-    for block in blocks:
-        vectors = np.frombuffer(block["vectors"]).reshape(-1, dimensions)
-        whitening = np.reshape(block["whitening"], (dimensions, dimensions))
-        shell = _shell_of(np.square((vectors - block["center"]) @ whitening.T).sum(axis=1))
-        order = np.argsort(shell)
-        extended = np.insert(vectors[order], 0, 1, axis=1)
-        shells, starts = np.unique(shell[order], return_index=True)
-        for number, (start, end) in zip(shells, pairwise([*starts, len(order)])):
-            sums[number] = sums.get(number, 0) + extended[start:end].T @ extended[start:end]
-    moments = np.array(list(sums.values())).tobytes()
-    return {"log_determinant": block["log_determinant"], "shells": list(sums), "moments": moments}
-
-
-def _estimate(moments: np.ndarray, shrinkage: float) -> dict:
-    center = moments[0, 1:] / moments[0, 0]
-    covariance = moments[1:, 1:] / moments[0, 0] - np.outer(center, center)
-    factor = np.linalg.cholesky(covariance / shrinkage + np.eye(len(center)))
+def _row_of(batch: pa.RecordBatch, number: int) -> dict:
+    values = ((name, batch[name][number]) for name in batch.column_names)
     return {
-        "center": center,
-        "whitening": np.linalg.inv(factor).ravel(),
-        "log_determinant": 2 * np.log(np.diag(factor)).sum(),
+        name: own.values.to_numpy() if isinstance(own, pa.ListScalar) else own.as_py()
+        for name, own in values
     }
 
 
-def _next_estimate(dimensions: int, support: float, step: int, parts: Iterator[dict]) -> dict:
-    sums = {}
-    for part in parts:
-        moments = np.frombuffer(part["moments"]).reshape(-1, dimensions + 1, dimensions + 1)
-        for number, own in zip(part["shells"], moments):
-            sums[number] = sums.get(number, 0) + own
-    shells = np.array(sorted(sums))
-    moments = np.array([sums[number] for number in shells])
-    if step == 0:
-        classical = _estimate(moments.sum(axis=0), 1)
-        return {**classical, "log_determinant": math.inf, "converged": False}
-
-    # The shell in which the share is reached counts in proportion.
-    counts = moments[:, 0, 0]
-    weights = np.clip((math.ceil(support * counts.sum()) - counts.cumsum() + counts) / counts, 0, 1)
-    estimate = _estimate(np.tensordot(weights, moments, 1), _shrinkage(support, dimensions))
-    if step < MAX_STEPS and part["log_determinant"] - estimate["log_determinant"] >= TOLERANCE:
-        return {**estimate, "converged": False}
-
-    inside = shells <= _shell_of(chi_square_quantile(REWEIGHTING_QUANTILE, dimensions))
-    reweighted = np.tensordot(np.maximum(weights, inside), moments, 1)
-    shrinkage = _shrinkage(REWEIGHTING_QUANTILE, dimensions)
-    final = _estimate(reweighted, shrinkage)
-    return {**final, "log_determinant": estimate["log_determinant"], "converged": True}
+def _as_row(estimate: Estimate) -> dict:
+    return {**estimate._asdict(), "whitening": estimate.whitening.ravel()}
 
 
-def _total(values: Column) -> Column:
-    return F.aggregate(values, F.lit(0.0), lambda left, right: left + right)
-
-
-def _from_median(point: str) -> Column:
-    return F.sqrt(_total(F.zip_with(point, "median", lambda x, m: (x - m) * (x - m))))
+def _search(dimensions: int, support: float, blocks: Iterator[dict]) -> Iterator[dict]:
+    for block in blocks:
+        n_starts = max(N_STARTS // block["n_blocks"], _FEWEST_STARTS)
+        best = tightest_subset(block["vectors"].reshape(-1, dimensions), support, n_starts)
+        yield {"group": block["group"], **best._asdict(), **_as_row(best.estimate)}
 
 
-def _median_balls(vectors: DataFrame, dimensions: int) -> DataFrame:
-    """Each group's `median` and `radius`. They are rounded, so a group takes only a few counts."""
-    medians = (F.median(F.round(F.col("vector")[number])) for number in range(dimensions))
-    centers = vectors.groupBy("group").agg(F.array(*medians).alias("median"))
-    around = splittable_join(vectors, centers, "group").groupBy("group", "median")
-    return around.agg(F.median(F.ceil(_from_median("vector"))).alias("radius"))
+def _shell_sums(dimensions: int, blocks: Iterator[dict]) -> Iterator[dict]:
+    """Per shell, the moments of the vectors about the present center."""
+    sums, wide = {}, chi_square_quantile(REWEIGHTING_QUANTILE, dimensions)
+    for block in blocks:
+        offsets = block.pop("vectors").reshape(-1, dimensions) - block["center"]
+        squared = np.square(offsets @ block["whitening"].reshape(dimensions, -1).T).sum(axis=1)
+        order = np.argsort(squared)
+        beyond = np.log(np.maximum(squared[order], 1e-12) / block["cut"]) / _THINNEST_SHELL
+        shells, starts = np.unique(np.ceil(_SHELLS_PER_E * np.arcsinh(beyond)), return_index=True)
+        members = {int(n): order[a:b] for n, (a, b) in zip(shells, pairwise([*starts, None]))}
+        for number, own in (members | {_REWEIGHTED: squared <= max(wide, block["cut"])}).items():
+            sums[number] = sums.get(number, 0) + moments_of(offsets[own])
+    yield {**block, "shells": list(sums), "moments": np.array(list(sums.values())).tobytes()}
+
+
+def _next_estimate(dimensions: int, support: float, parts: Iterator[dict]) -> Iterator[dict]:
+    sums = {}
+    for last in parts:
+        moments = np.frombuffer(last["moments"]).reshape(-1, dimensions + 1, dimensions + 1)
+        for number, own in zip(last["shells"], moments):
+            sums[number] = sums.get(number, 0) + own
 
+    def estimate(total: np.ndarray, share: float) -> dict:
+        found = Estimate.of_moments(total, share, last["scales"])
+        return last | _as_row(found._replace(center=last["center"] + found.center))
 
-def _by_start(*tables: DataFrame) -> DataFrame:
-    """All rows, with the number of their table before their group, to fit each start as a group."""
-    return union_all(
-        rows.withColumn("group", F.concat(F.lit(str(start)), "group"))
-        for start, rows in enumerate(tables)
-    )
+    final = estimate(sums.pop(_REWEIGHTED), REWEIGHTING_QUANTILE)
+    shells = sorted(sums)
+    moments = np.array([sums[number] for number in shells])
+    counts = moments[:, 0, 0]
+    # The shell in which the support is reached counts in proportion.
+    weights = np.clip((math.ceil(support * counts.sum()) - counts.cumsum() + counts) / counts, 0, 1)
+    moved = estimate(np.tensordot(weights, moments, 1), support)
+    if last["log_determinant"] - moved["log_determinant"] >= TOLERANCE:
+        edge = np.flatnonzero(weights)[-1]
+        beyond = _THINNEST_SHELL * math.sinh((shells[edge] - 1 + weights[edge]) / _SHELLS_PER_E)
+        yield moved | {"cut": last["cut"] * math.exp(beyond), "converged": False}
+    else:
+        yield final | {"log_determinant": moved["log_determinant"], "converged": True}
 
 
-def _fit(vectors: DataFrame, dimensions: int, support: float) -> DataFrame:
+def _blocks(vectors: DataFrame, fewest: int) -> DataFrame:
+    """The distinct vectors of each large enough group, dealt by their hash into rows."""
     vectors = materialize(vectors.distinct())
-    spread = vectors.repartitionByRange("group", F.xxhash64("vector"))
-    ordered = spread.sortWithinPartitions("group")
-    blocks = materialize(ordered.mapInArrow(_into_blocks, "group string, vectors binary"))
+    sizes = vectors.groupBy("group").count().where(F.col("count") >= fewest)
+    sizes = sizes.select("group", F.ceil(F.col("count") / BLOCK_VECTORS).alias("n_blocks"))
+    block = F.pmod(F.xxhash64("vector"), "n_blocks").alias("block")
+    dealt = splittable_join(vectors, sizes, "group").groupBy("group", "n_blocks", block)
+    blocks = dealt.agg(F.flatten(F.sort_array(F.collect_list("vector"))).alias("vectors"))
+    return blocks.sortWithinPartitions("group")
+
+
+def _fit(vectors: DataFrame, dimensions: int, support: float, fewest: int) -> DataFrame:
+    blocks = materialize_result(lambda: _blocks(vectors, fewest))
+    searched = _map_runs(blocks, partial(_search, dimensions, support), _STARTS).groupBy("group")
+    best = F.min(F.struct("is_masked", "log_determinant", "center", "whitening", "cut"))
+    scales = F.array(*(F.avg(F.col("scales")[number]) for number in range(dimensions)))
+    starts = searched.agg(best.alias("best"), scales.alias("scales")).select("*", "best.*")
+    # The determinant of a block is not that of its group, so the first step counts as a gain.
+    moving = starts.drop("best").withColumn("log_determinant", F.lit(math.inf))
 
-    def take_step(measured: DataFrame, step: int) -> DataFrame:
+    finished = []
+    while True:
+        measured = splittable_join(blocks, moving, "group")
         sums = _map_runs(measured, partial(_shell_sums, dimensions), _SHELL_SUMS)
         gathered = sums.repartition("group").sortWithinPartitions("group")
-        return _map_runs(gathered, partial(_next_estimate, dimensions, support, step), _ESTIMATES)
-
-    in_one_shell = blocks.withColumns(
-        {
-            "center": F.array_repeat(F.lit(0.0), dimensions),
-            "whitening": F.array_repeat(F.lit(0.0), dimensions**2),
-            "log_determinant": F.lit(math.inf),
-        }
-    )
-    balls = materialize(_median_balls(vectors, dimensions))
-    spherical = balls.select(
-        "group",
-        F.col("median").alias("center"),
-        F.lit(np.eye(dimensions).ravel()).alias("whitening"),
-        F.lit(math.inf).alias("log_determinant"),
-    )
-    moving = materialize(_by_start(take_step(in_one_shell, 0), spherical))
-    finished = []
-    for step in range(1, MAX_STEPS + 1):
-        estimates = materialize(take_step(_by_start(blocks, blocks).join(moving, "group"), step))
-        finished.append(estimates.where("converged"))
-        moving = estimates.where("not converged")
-        if moving.isEmpty():
-            break
-    start, group = F.substring("group", 1, 1), F.substr("group", F.lit(2))
-    rivals = union_all(finished).withColumns({"start": start, "group": group}).join(balls, "group")
-    pulled_away = (F.col("start") == "0") & (_from_median("center") > F.col("radius"))
-    merits = [pulled_away, F.round("log_determinant", 6), "start"]
-    return first_per_group(rivals, ["group"], merits, ["center", "whitening", "log_determinant"])
-
-
-def fit_mcd(vectors: DataFrame, dimensions: int, support: float = 0.6) -> DataFrame:
+        step = _map_runs(gathered, partial(_next_estimate, dimensions, support), _STEPS)
+        step = materialize(step)
+        finished.append(step.where("converged"))
+        if (moving := step.where("not converged")).isEmpty():
+            return union_all(finished).select(*_MODEL)
+
+
+def fit_mcd(
+    vectors: DataFrame, dimensions: int, support: float = 0.6, fewest: int = 1
+) -> DataFrame:
     """Each `group`'s robust `center`, and the `whitening` matrix of its covariance, row by row.
 
-    `vectors` has a non-null string `group` and a `vector` of finite doubles. The estimate rests on
-    the tightest `support` of a group's distinct vectors, so that a flood of copies counts once.
+    `vectors` has a non-null string `group` and a `vector` of finite doubles, in any units. The
+    estimate rests on the tightest `support` of a group's distinct vectors, whose `log_determinant`
+    is given too. A flood of copies thus counts once. Groups with less than the `fewest` distinct
+    vectors get no row. No limit on the steps is needed, since the determinant cannot fall for ever.
     """
     if not 0.5 <= support < 1:
         raise ValueError("the support must be at least 0.5 and below 1")
-    return materialize_result(lambda: _fit(vectors.select("group", "vector"), dimensions, support))
+    given = vectors.select("group", "vector")
+    return materialize_result(lambda: _fit(given, dimensions, support, fewest))
+
+
+def _total(values: Column) -> Column:
+    return F.aggregate(values, F.lit(0.0), lambda left, right: left + right)
 
 
 def squared_distance(vector: Column, center: Column, whitening: Column) -> Column:

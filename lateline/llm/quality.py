@@ -1,6 +1,6 @@
 """Reject documents whose statistics are far from those of their language and source.
 
-Two base rules reject texts that are too short or mostly repetition. For the others, seven
+Two base rules reject texts that are too short or mostly repetition. For the others, six
 transformed statistics are compared with a minimum covariance determinant estimate of their group.
 Junk cannot mask itself by widening that estimate, and what is usual in one source, such as digits
 in a source of tables, is no fault there.
@@ -15,45 +15,53 @@ from pyspark.sql import functions as F
 
 from lateline.llm.batches import struct_array, text_udf, with_fields
 from lateline.llm.corpus import text_or_empty
-from lateline.llm.mcd import chi_square_quantile, fit_mcd, squared_distance
+from lateline.llm.mcd import fit_mcd, squared_distance
 from lateline.llm.words import Words, occurs_twice, scrambled
-from lateline.storage.scratch import materialize
+from lateline.scaling.groups import first_per_group
+from lateline.scaling.joins import splittable_join
+from lateline.storage.scratch import materialize, materialize_result
 
 GROUP_BY = ("lang", "source")
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
 REPEAT_WINDOW = 3
-# The share of a normally distributed group that is kept.
-KEPT_QUANTILE = 0.999
+# A word is short up to so many bytes, and an echo if it equals one of so many words before it.
+SHORT_WORD = 3
+ECHO_WINDOW = 16
+# In standard deviations. A normal distribution would need only 5, but the statistics of short texts
+# spread several times as widely as those of the long ones that make up the tightest share.
+MAX_DISTANCE = 9.0
+# An estimate needs so many distinct vectors per statistic.
+VECTORS_PER_DIMENSION = 10
 
 # The bytes that are counted, by statistic. The last are those that continue a UTF-8 character.
 _COUNTED_BYTES = {
     "n_symbols": b"#*$%&|<>",
-    "n_digits": b"0123456789",
     "n_capitals": bytes(range(ord("A"), ord("Z") + 1)),
     "n_marks": b".,;:!?",
     "n_continuations": bytes(range(0x80, 0xC0)),
 }
 STATISTICS = pa.struct(
     dict.fromkeys(
-        ["n_words", "word_chars", "n_symbols", "n_digits", "n_capitals", "n_marks"]
-        + ["n_lines", "n_dup_lines", "n_repeat_words"],
+        ["n_words", "word_chars", "n_symbols", "n_capitals", "n_marks"]
+        + ["n_lines", "n_dup_lines", "n_repeat_words", "n_short_words", "n_echoes", "n_numbers"],
         pa.int64(),
     )
 )
 
-# Shares as (part, whole, unit). Their square roots have about the same spread at any level, and
-# the unit is a difference in that root which is unremarkable between two pieces of prose.
-_SHARES = [
-    ("n_symbols", "word_chars", 0.04),
-    ("n_digits", "word_chars", 0.08),
-    ("n_capitals", "word_chars", 0.05),
-    ("n_marks", "word_chars", 0.04),
-    ("n_dup_lines", "n_lines", 0.15),
-    ("n_repeat_words", "n_words", 0.15),
+# What is counted per word. Rare things are added to common ones, since a statistic that is 0 in
+# most texts has no spread to estimate.
+_RATES = [
+    "word_chars",
+    "n_capitals",
+    "n_marks + n_symbols + n_numbers",
+    "n_lines - n_dup_lines",
+    "n_short_words",
+    "n_echoes",
 ]
-_LOG_WORD_LENGTH_UNIT = 0.1
-DIMENSIONS = len(_SHARES) + 1
+# Rates are compared by their logarithms. This is added first, so that a count of 0 is no extreme.
+_LEAST_RATE = 0.02
+DIMENSIONS = len(_RATES)
 
 
 def _byte_counts(words: Words) -> np.ndarray:
@@ -74,7 +82,22 @@ def _repeated_words(words: Words) -> np.ndarray:
     repeated = first[occurs_twice(words.hash_windows(first, REPEAT_WINDOW) + salts[text])]
     covered = np.zeros(len(words.starts), bool)
     covered[repeated[:, None] + np.arange(REPEAT_WINDOW)] = True
-    return np.diff(np.searchsorted(np.flatnonzero(covered), words.firsts))
+    return covered
+
+
+def _echoes(words: Words) -> np.ndarray:
+    salted = words.hashes + np.repeat(scrambled(np.arange(len(words.counts))), words.counts)
+    is_echo = np.zeros(len(salted), bool)
+    for distance in range(1, ECHO_WINDOW + 1):
+        is_echo[distance:] |= salted[distance:] == salted[:-distance]
+    return is_echo
+
+
+def _numbers(words: Words) -> np.ndarray:
+    digits = np.flatnonzero((words.data >= ord("0")) & (words.data <= ord("9")))
+    has_digit = np.zeros(len(words.starts), bool)
+    has_digit[np.searchsorted(words.ends, digits, "right")] = True
+    return has_digit
 
 
 def _line_counts(text: bytes) -> tuple[int, int]:
@@ -88,9 +111,10 @@ def _statistics(texts: pa.Array) -> pa.Array:
     word_bytes = np.cumulative_sum(words.ends - words.starts, include_initial=True)
     word_chars = np.diff(word_bytes[words.firsts]) - continuations
     lines = np.array([_line_counts(text) for text in texts.cast(pa.binary()).to_pylist()])
-    return struct_array(
-        STATISTICS, words.counts, word_chars, *counts, *lines.T, _repeated_words(words)
-    )
+    is_short = words.ends - words.starts <= SHORT_WORD
+    kinds = _repeated_words(words), is_short, _echoes(words), _numbers(words)
+    of_kinds = (np.diff(np.searchsorted(np.flatnonzero(own), words.firsts)) for own in kinds)
+    return struct_array(STATISTICS, words.counts, word_chars, *counts, *lines.T, *of_kinds)
 
 
 def with_statistics(docs: DataFrame) -> DataFrame:
@@ -98,6 +122,7 @@ def with_statistics(docs: DataFrame) -> DataFrame:
 
     Lines count if they have a word. `n_dup_lines` are those equal to an earlier one, and
     `n_repeat_words` the words in any three consecutive words that occur twice in the text.
+    `n_numbers` are the words with a digit.
     """
     counted = with_fields(docs, text_udf(_statistics, STATISTICS)(text_or_empty()), STATISTICS)
     n_words = F.col("n_words")
@@ -106,26 +131,38 @@ def with_statistics(docs: DataFrame) -> DataFrame:
 
 
 def _vector() -> Column:
-    word_length = F.log(F.try_divide("word_chars", "n_words")) / _LOG_WORD_LENGTH_UNIT
-    shares = (F.sqrt(F.try_divide(part, whole)) / unit for part, whole, unit in _SHARES)
-    return F.array(word_length, *shares)
+    rates = (F.try_divide(F.expr(count), "n_words") for count in _RATES)
+    return F.array(*(F.log(rate + _LEAST_RATE) for rate in rates))
 
 
 def _group(by: Sequence[str]) -> Column:
-    return F.to_json(F.struct(*by))
+    return F.to_json(F.struct(*by), {"ignoreNullFields": "false"})
+
+
+def _fit(counted: DataFrame, by: Sequence[str]) -> DataFrame:
+    ever_wider = F.array(*(_group(by[:n_keys]) for n_keys in range(len(by), 0, -1))).alias("pools")
+    passing = counted.where(~F.col("base_failed")).select(ever_wider, _vector().alias("vector"))
+    pooled = materialize(passing).select("*", F.posexplode("pools").alias("width", "group"))
+    estimates = fit_mcd(pooled, DIMENSIONS, fewest=VECTORS_PER_DIMENSION * DIMENSIONS)
+    offered = splittable_join(pooled.drop("vector").distinct(), estimates, "group")
+    offered = offered.withColumn("group", F.col("pools")[0])
+    return first_per_group(offered, ["group"], ["width"], ["center", "whitening"])
 
 
 def fit_quality_model(counted: DataFrame, by: Sequence[str] = GROUP_BY) -> DataFrame:
-    """One estimate per group, from all rows of `with_statistics` that pass the base rules."""
-    passing = counted.where(~F.col("base_failed"))
-    return fit_mcd(passing.select(_group(by).alias("group"), _vector().alias("vector")), DIMENSIONS)
+    """One estimate per group, from all rows of `with_statistics` that pass the base rules.
+
+    A group that is too small for one takes that of all rows which share its leading columns of
+    `by`, such as its language. If even those are too few, it gets none.
+    """
+    return materialize_result(lambda: _fit(counted, by))
 
 
 def with_verdict(
     counted: DataFrame,
     model: DataFrame,
     by: Sequence[str] = GROUP_BY,
-    quantile: float = KEPT_QUANTILE,
+    max_distance: float = MAX_DISTANCE,
 ) -> DataFrame:
     """Add the Mahalanobis `distance` from the group's estimate, and whether the row is `kept`.
 
@@ -134,32 +171,33 @@ def with_verdict(
     """
     passed = ~F.col("base_failed")
     distance = F.sqrt(squared_distance(_vector(), model["center"], model["whitening"]))
-    limit = chi_square_quantile(quantile, DIMENSIONS) ** 0.5
     return (
         counted.join(model, _group(by) == model["group"], "left")
         .withColumn("distance", F.when(passed, distance))
         .drop(*(model[name] for name in model.columns))
-        .withColumn("kept", passed & F.coalesce(F.col("distance") <= limit, F.lit(True)))
+        .withColumn("kept", passed & F.coalesce(F.col("distance") <= max_distance, F.lit(True)))
     )
 
 
 def judge_quality(
-    docs: DataFrame, by: Sequence[str] = GROUP_BY, quantile: float = KEPT_QUANTILE
+    docs: DataFrame, by: Sequence[str] = GROUP_BY, max_distance: float = MAX_DISTANCE
 ) -> DataFrame:
     """Per input row: `doc_id`, the columns `by`, the statistics, `distance` and `kept`.
 
     Null and empty texts fail the base rules. A null language or source is a value like any other,
-    ids are not looked at, and repeated rows get the same verdict and weigh as one in the fit.
+    ids are not looked at, and repeated rows get the same verdict and weigh as one in the fit. A
+    source with fewer than 60 distinct documents is judged by the estimate of its whole language,
+    and such a language by the base rules alone. Every fit runs until it has converged.
     Great length is no fault. Other columns are ignored, and an empty corpus gives no rows.
     """
     counted = materialize(with_statistics(docs.select("doc_id", "text", *by)).drop("text"))
-    return with_verdict(counted, fit_quality_model(counted, by), by, quantile)
+    return with_verdict(counted, fit_quality_model(counted, by), by, max_distance)
 
 
 def drop_low_quality(
-    docs: DataFrame, by: Sequence[str] = GROUP_BY, quantile: float = KEPT_QUANTILE
+    docs: DataFrame, by: Sequence[str] = GROUP_BY, max_distance: float = MAX_DISTANCE
 ) -> DataFrame:
     """The rows that `judge_quality` keeps, unchanged. Texts are counted twice instead of joined."""
     counted = with_statistics(docs.select("text", *by, F.struct("*").alias("row")))
-    judged = with_verdict(counted, fit_quality_model(counted, by), by, quantile)
+    judged = with_verdict(counted, fit_quality_model(counted, by), by, max_distance)
     return judged.where("kept").select("row.*")

@@ -47,6 +47,19 @@ def prose(seed: int, n_words: int = 120, letters: str = "etaoinshrdlu") -> str:
     return "\n".join(lines)
 
 
+def varied_prose(seed: int, n_words: int = 300) -> str:
+    """Invented words between common ones, in sentences and lines whose lengths vary by text."""
+    chance = random.Random(seed)
+    common = chance.choices(["the", "of", "and", "a", "to", "in"], k=n_words)
+    words = [chance.choice([a, a, b]) for a, b in zip(invented_words(chance, n_words), common)]
+    longest, parts = chance.randint(14, 26), []
+    while words:
+        length = chance.randint(4, longest)
+        parts += " ".join(words[:length]).capitalize(), chance.choice([". ", ". ", ".\n"])
+        del words[:length]
+    return "".join(parts).rstrip()
+
+
 def corpus(spark: SparkSession, texts: Iterable[str | None]) -> DataFrame:
     """Documents of one language and source, numbered from 0."""
     rows = [(number, text, "en", "web", len(text or "")) for number, text in enumerate(texts)]

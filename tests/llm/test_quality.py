@@ -1,12 +1,13 @@
 import random
 from collections import Counter
+from itertools import combinations
 
 import numpy as np
 import pytest
 
-from lateline.llm import mcd, queries
-from lateline.llm.quality import drop_low_quality, with_statistics
-from tests.llm.support import DOCUMENTS, ODD_TEXTS, corpus, prose, runs_of, words_of
+from lateline.llm import mcd, queries, scatter
+from lateline.llm.quality import _vector, drop_low_quality, judge_quality, with_statistics
+from tests.llm.support import DOCUMENTS, ODD_TEXTS, corpus, prose, runs_of, varied_prose, words_of
 from tests.support.builders import frame, read_rows
 from tests.support.compare import assert_same_rows, dicts_of, rows_of
 
@@ -46,16 +47,32 @@ def test_sample_documents_are_judged_as_their_labels_say(spark, sample_dir, samp
 
 def test_what_is_usual_in_one_source_is_junk_in_another(spark):
     def table(seed):
-        chance = random.Random(seed)
-        return " ".join(f"{word} {chance.randrange(10**5)}" for word in prose(seed).split())
+        chance, words = random.Random(seed), varied_prose(seed).split()
+        return " ".join(f"{word} {chance.randrange(10**5)}" for word in words)
 
-    texts = [("web", prose(n)) for n in range(60)] + [(None, table(n)) for n in range(60)]
-    texts += [("alone", prose(0))]
-    outliers = [("web", table(n)) for n in range(8)] + [("web", table(0))] * 99 + [(None, prose(0))]
+    texts = [("web", varied_prose(n)) for n in range(200)] + [(None, table(n)) for n in range(80)]
+    texts += [("too small for an estimate", varied_prose(0))]
+    outliers = [("web", table(n)) for n in range(25)] + [("web", table(0))] * 999
+    outliers += [(None, varied_prose(0)), ("too small for an estimate", table(0))]
     rows = [(n, text, "en", source, 0) for n, (source, text) in enumerate(texts + outliers)]
     assert_same_rows(drop_low_quality(frame(spark, DOCUMENTS, rows)), rows[: len(texts)])
 
 
+def plain_covariance(subset, share):
+    return np.cov(subset.T, bias=True) / scatter.central_variance(share, subset.shape[1])
+
+
+def plain_distances(vectors, subset):
+    offsets = vectors - subset.mean(axis=0)
+    return (offsets @ np.linalg.inv(plain_covariance(subset, 0.6)) * offsets).sum(axis=1)
+
+
+def reweighted(vectors, subset):
+    limit = scatter.chi_square_quantile(0.975, subset.shape[1])
+    inside = vectors[plain_distances(vectors, subset) <= limit]
+    return inside.mean(axis=0), plain_covariance(inside, 0.975)
+
+
 @pytest.mark.usefixtures("as_if_large")
 def test_estimate_recovers_a_distribution_under_a_fifth_of_outliers(spark):
     chance = np.random.default_rng(0)
@@ -67,8 +84,13 @@ def test_estimate_recovers_a_distribution_under_a_fifth_of_outliers(spark):
     (estimate,) = dicts_of(model)
     whitening = np.reshape(estimate["whitening"], (3, 3))
     assert estimate["center"] == pytest.approx([10, -20, 0], abs=1)
-    # Outliers widen the last cut to all clean vectors, whose covariance is then scaled up by 8%.
-    assert np.linalg.inv(whitening.T @ whitening) == pytest.approx(1.08 * covariance, abs=15)
+    # Outliers widen the last cut beyond the share of clean vectors that the scaling allows for.
+    found = np.linalg.inv(whitening.T @ whitening)
+    assert found == pytest.approx(1.05 * np.cov(clean.T), abs=8)
+    subset = clean[:6000]
+    for _ in range(50):
+        subset = vectors[np.argsort(plain_distances(vectors, subset))[:6000]]
+    assert found == pytest.approx(reweighted(vectors, subset)[1], abs=4)
 
     joined = rows.limit(5).join(model, "group")
     squared = mcd.squared_distance(joined.vector, joined.center, joined.whitening)
@@ -85,3 +107,49 @@ def test_tight_cluster_of_a_third_does_not_mask_itself(spark):
     whitening = np.reshape(model.whitening, (7, 7))
     assert np.abs(model.center).max() < 0.5
     assert np.linalg.norm((cluster - model.center) @ whitening.T, axis=1).min() > 10
+
+
+def fitted(spark, **groups: np.ndarray) -> dict[str, dict]:
+    rows = [(name, vector) for name, own in groups.items() for vector in own.tolist()]
+    dimensions = len(rows[0][1])
+    model = mcd.fit_mcd(frame(spark, "group string, vector array<double>", rows), dimensions)
+    found = {row["group"]: row for row in dicts_of(model)}
+    for row in found.values():
+        whitening = np.reshape(row["whitening"], (dimensions, dimensions))
+        row["covariance"] = np.linalg.inv(whitening.T @ whitening)
+    return found
+
+
+def test_small_groups_match_an_exhaustive_search_in_any_units(spark):
+    chance = np.random.default_rng(0)
+    groups = {f"g{n}": chance.standard_t(5, (15, 2)) @ [[10.0**n, 1], [0, 1]] for n in range(-4, 5)}
+    for name, found in fitted(spark, **groups).items():
+        vectors = groups[name]
+        subsets = (vectors[list(own)] for own in combinations(range(15), 9))
+        best = min(subsets, key=lambda own: np.linalg.det(np.cov(own.T)))
+        least = np.linalg.slogdet(plain_covariance(best, 0.6)).logabsdet
+        center, covariance = reweighted(vectors, best)
+        assert found["log_determinant"] == pytest.approx(least)
+        assert found["center"] == pytest.approx(center)
+        assert found["covariance"] == pytest.approx(covariance)
+
+
+def test_singular_groups_are_shrunk_no_further_than_the_condition_requires(spark):
+    along = np.arange(50.0)
+    groups = {"line": np.column_stack([along, along]), "single": np.ones((1, 2))}
+    found = fitted(spark, constant=np.column_stack([along, 0 * along]), **groups)
+    assert np.linalg.cond(found["line"]["covariance"]) == pytest.approx(scatter.MAX_CONDITION)
+    assert len(found) == 3 and all(np.isfinite(row["whitening"]).all() for row in found.values())
+
+
+def test_document_that_breaks_only_a_correlation_is_rejected(spark):
+    def text(seed, capital_every, mark_every):
+        words = enumerate(varied_prose(seed, 600).lower().replace(".", "").split(" "))
+        marked = ((n, word + "." * (n % mark_every == 0)) for n, word in words)
+        return " ".join(word if n % capital_every else word.capitalize() for n, word in marked)
+
+    usual = [text(seed, 6 + seed % 20, 6 + seed % 20) for seed in range(200)]
+    judged = judge_quality(corpus(spark, [*usual, text(0, 10, 20)])).orderBy("doc_id")
+    kept, vectors = zip(*rows_of(judged.select("kept", _vector())))
+    assert kept == (True,) * 200 + (False,)
+    assert (np.abs(vectors[-1] - np.mean(vectors, axis=0)) < 2.5 * np.std(vectors, axis=0)).all()
