@@ -5,6 +5,10 @@
    clusters, so that a document has one cluster however many bands it shares.
 3. Only the texts in clusters are read again, and linked by the exact overlap of their full sets.
 
+Documents that are alike without being copies, such as pages from one template, leave a large bucket
+or cluster in many pieces. Comparing all of those would take quadratic work. So such a bucket joins
+a cluster as a whole, and such a cluster is split by its documents' rarest shingles.
+
 No link is made on an estimate. A pair right at the threshold is missed about once in 100,000 times,
 and more similar ones far less often. Shingles are compared by 64-bit hashes.
 """
@@ -18,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lateline.llm.batches import packed, text_udf, unpacked
-from lateline.llm.components import Forest
+from lateline.llm.components import Forest, links_to_least
 from lateline.llm.corpus import one_row_per_id, text_or_empty
 from lateline.llm.odd_sketches import (
     SKETCH,
@@ -28,6 +32,7 @@ from lateline.llm.odd_sketches import (
     shingle_sets,
     sketch_texts,
 )
+from lateline.llm.prefix_filter import possible_links
 from lateline.llm.tiles import Comparison, connect_within_groups
 from lateline.llm.words import occurs_twice
 from lateline.scaling.joins import splittable_join
@@ -79,6 +84,12 @@ def _link_by_set(min_percent: int, rows: pa.Table, tiles: np.ndarray, forest: Fo
         forest.join(first + some, first + others)
 
 
+def _clusters(to_least: DataFrame, weights: DataFrame) -> DataFrame:
+    """The memberships of the groups that some `links_to_least` make."""
+    others = to_least.toDF("doc_id", "group")
+    return others.union(others.select("group", "group").distinct()).join(weights, "doc_id")
+
+
 def _classes(texts: DataFrame, shingle_words: int, min_percent: int) -> DataFrame:
     block = int(texts.sparkSession.conf.get(BLOCK_SETTING, str(DEFAULT_BLOCK)))
     threshold = min_percent / 100
@@ -96,18 +107,24 @@ def _classes(texts: DataFrame, shingle_words: int, min_percent: int) -> DataFram
         load=lambda _: distinct.select("doc_id", "odd_sketch"),
         link=partial(_link_by_sketch, threshold),
         block_weight=block,
+        link_scattered=lambda members, _: members.select("piece", "main_piece").distinct(),
     )
-    candidates = connect_within_groups(buckets, by_sketch).toDF("doc_id", "group")
+    candidates = materialize_result(lambda: connect_within_groups(buckets, by_sketch))
+    link_by_set = partial(_link_by_set, min_percent)
 
     def load_sets(wanted: DataFrame) -> DataFrame:
         chosen = texts.join(wanted.hint("shuffle_hash"), "doc_id", "left_semi")
         return materialize(chosen.select("doc_id", full_set("text").alias("shingles")))
 
+    def split_and_link(members: DataFrame, sets: DataFrame) -> DataFrame:
+        own = materialize(members.select("doc_id", "group", "weight").join(sets, "doc_id"))
+        to_least = links_to_least(possible_links(own, min_percent))
+        in_parts = Comparison(lambda _: own.select(sets.columns), link_by_set, block)
+        return connect_within_groups(_clusters(to_least, own.select("doc_id", "weight")), in_parts)
+
     places = F.ceil(F.col("n_shingles") / _SHINGLES_PER_PLACE).alias("weight")
-    clusters = candidates.union(candidates.select("group", "group").distinct()).join(
-        distinct.select("doc_id", places), "doc_id"
-    )
-    by_set = Comparison(load_sets, partial(_link_by_set, min_percent), block)
+    clusters = _clusters(candidates, distinct.select("doc_id", places))
+    by_set = Comparison(load_sets, link_by_set, block, split_and_link)
     confirmed = connect_within_groups(clusters, by_set)
 
     members = splittable_join(sketches.drop("bands", "odd_sketch"), firsts, "set_digest", "left")

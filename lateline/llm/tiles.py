@@ -4,7 +4,8 @@ A group is dealt into blocks of bounded weight, and a tile is two blocks. A task
 documents of a tile and sends on only a spanning forest. First each block meets the next, which
 takes linear work and settles small groups as well as large groups of close copies. Only where a
 large group is still in pieces do the documents outside its largest piece meet every block, so no
-connection is missed.
+connection is missed. That too is linear while they fill few blocks. If they fill more, the group is
+scattered, and the caller may know a cheaper way.
 """
 
 from collections.abc import Callable, Iterator
@@ -21,6 +22,7 @@ from lateline.scaling.joins import splittable_join
 from lateline.storage.scratch import materialize
 
 _TILE = ["group", "low_block", "high_block"]
+_FEW_BLOCKS = 2
 
 
 @dataclass(frozen=True)
@@ -29,11 +31,14 @@ class Comparison:
 
     `load` gives `doc_id` and the columns to compare, for at least the ids of a table. `link` gets
     the rows of some tiles with the offsets between the tiles, and joins similar rows in the forest.
+    `link_scattered` gets the members of scattered groups, each with its `piece` and the group's
+    `main_piece`, and what was loaded. It returns links in place of those that tiles would find.
     """
 
     load: Callable[[DataFrame], DataFrame]
     link: Callable[[pa.Table, np.ndarray, Forest], None]
     block_weight: int
+    link_scattered: Callable[[DataFrame, DataFrame], DataFrame] | None = None
 
 
 def _tile_offsets(rows: pa.Table) -> np.ndarray:
@@ -120,6 +125,11 @@ def connect_within_groups(memberships: DataFrame, comparison: Comparison) -> Dat
         return found
 
     in_main, n_rest = F.col("piece") == F.col("main_piece"), F.col("n_rest")
+    scattered = unsettled.where(n_rest > _FEW_BLOCKS)
+    if comparison.link_scattered and not scattered.isEmpty():
+        strewn = splittable_join(large, scattered, "group")
+        found = found.union(comparison.link_scattered(strewn, loaded))
+        unsettled = unsettled.where(n_rest <= _FEW_BLOCKS)
     dealt = splittable_join(large, unsettled, "group").withColumn(
         "block", F.when(in_main, n_rest + dealt_into("n_main")).otherwise(dealt_into("n_rest"))
     )

@@ -5,13 +5,13 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from lateline.llm import odd_sketches, queries
-from lateline.llm.batches import unpacked
+from lateline.llm import near_duplicates, odd_sketches, prefix_filter, queries
+from lateline.llm.batches import packed, unpacked
 from lateline.llm.components import LINKS, TASK_LINKS_SETTING, links_to_least
 from lateline.llm.near_duplicates import BLOCK_SETTING, near_duplicate_classes
 from tests.llm.support import ODD_TEXTS, corpus, invented_words, runs_of, words_of
 from tests.support.builders import frame
-from tests.support.compare import assert_same_rows
+from tests.support.compare import assert_same_rows, rows_of
 
 
 def by_all_pairs(texts, length):
@@ -62,6 +62,53 @@ def test_no_link_is_lost_in_groups_of_many_blocks(spark, settings):
         assert_same_rows(near_duplicate_classes(corpus(spark, texts), shingle_words=2), expected)
 
 
+def test_pairs_compared_among_pages_of_one_template_are_linear(spark, settings, monkeypatch):
+    chance, n, block = random.Random(2), 3000, 10
+    template = invented_words(chance, 164)
+    lists = [template + invented_words(chance, 36) for _ in range(n - 100)]
+    lists += [edited(chance, words, 2) for words in lists[:100]]
+    n_pairs = {}
+
+    def count_pairs(name):
+        link, n_pairs[name] = getattr(near_duplicates, name), spark.sparkContext.accumulator(0)
+        total = n_pairs[name]
+
+        def counting(threshold, rows, tiles, forest):
+            total.add(int((np.diff(tiles) ** 2).sum() // 2))
+            link(threshold, rows, tiles, forest)
+
+        monkeypatch.setattr(near_duplicates, name, counting)
+
+    count_pairs("_link_by_sketch")
+    count_pairs("_link_by_set")
+    with settings({BLOCK_SETTING: block}):
+        found = near_duplicate_classes(corpus(spark, map(" ".join, lists)), shingle_words=2)
+    copies = found.where("not kept").select("doc_id", "component_id")
+    assert_same_rows(copies, [(n - 100 + number, number) for number in range(100)])
+    n_bands = odd_sketches.SAMPLES // odd_sketches.samples_per_band(0.8)
+    assert 0 < n_pairs["_link_by_sketch"].value < 3 * block * n_bands * n
+    assert 0 < n_pairs["_link_by_set"].value < 3 * block * n
+
+
+@pytest.mark.parametrize("few_holders", [1, 4, 64])
+def test_rare_shingles_connect_all_sets_that_are_linked(spark, monkeypatch, few_holders):
+    monkeypatch.setattr(prefix_filter, "FEW_HOLDERS", few_holders)
+    chance = random.Random(few_holders)
+    sets = [
+        set(chance.sample(range(22), 20)) | set(chance.sample(range(22, 34), chance.randint(0, 9)))
+        for _ in range(1200)
+    ]
+    offsets = np.cumsum([0, *map(len, sets)])
+    shingles = packed(np.array([own for each in sets for own in each], np.uint64), offsets)
+    rows = [(n // 6, n, own) for n, own in enumerate(shingles.to_pylist())]
+    given = frame(spark, "group long, doc_id long, shingles binary", rows)
+    least = dict(rows_of(links_to_least(prefix_filter.possible_links(given, 80))))
+    pairs = ((a, b) for b in range(len(sets)) for a in range(b - b % 6, b))
+    linked = [(a, b) for a, b in pairs if 5 * len(sets[a] & sets[b]) >= 4 * len(sets[a] | sets[b])]
+    assert len(linked) > 50 and all(least.get(a, a) == least.get(b, b) for a, b in linked)
+    assert all(a // 6 == b // 6 for a, b in least.items())
+
+
 @pytest.mark.parametrize(("limit", "few_tasks"), [(10, False), (10, True), (1000, True)])
 def test_components_of_a_long_chain_and_a_star(spark, settings, limit, few_tasks):
     chain = random.Random(0).sample(range(-50, 50), 100)

@@ -1,4 +1,5 @@
 import base64
+import random
 from collections import defaultdict
 
 import numpy as np
@@ -8,22 +9,23 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from lateline.llm import queries
 from lateline.llm.corpus import read_documents, tokenizer_file
-from tests.llm.support import corpus, prose
-from tests.support.compare import dicts_of
+from tests.llm.support import corpus, runs_of, varied_prose
+from tests.support.compare import dicts_of, rows_of
 
 
 def test_every_stage_takes_effect_although_tasks_die(spark, tmp_path, monkeypatch):
-    clean = [prose(seed, 600) for seed in range(30)]
-    passage = "\n".join(clean[2].split("\n")[10:15])
+    clean = [varied_prose(seed, 600) for seed in range(100, 200)]
+    head, tail = varied_prose(41), varied_prose(42)
+    passage = "\n".join(clean[2].split("\n")[2:6])
     # The credential is made up for the test.
     secret = base64.b64encode(b"token=madeup-value").decode()
     planted = [
         ("too short", None),
-        (prose(40, 600).replace(" ", " $$$ "), None),
+        (varied_prose(40, 600).replace(" ", " $$$ "), None),
         (clean[0], None),
         (clean[1].replace(".", " changed.", 3), None),
-        (f"{prose(41)}\n{passage}\n{prose(42)}", f"{prose(41)}\n{prose(42)}"),
-        (f"{prose(43, 600)} {secret}", f"{prose(43, 600)} [REDACTED]"),
+        (f"{head}\n{passage}\n{tail}", f"{head}\n{tail}"),
+        (f"{varied_prose(43, 600)} {secret}", f"{varied_prose(43, 600)} [REDACTED]"),
     ]
     given, expected = ([*clean, *texts] for texts in zip(*planted))
     corpus(spark, given).coalesce(2).write.parquet(str(tmp_path / "documents.parquet"))
@@ -44,3 +46,18 @@ def test_every_stage_takes_effect_although_tasks_die(spark, tmp_path, monkeypatc
     tokenizer = Tokenizer.from_file(tokenizer_file(queries.PACKING_TOKENIZER))
     packed = {doc_id: tokenizer.decode(own[:-1]) for doc_id, own in ids.items()}
     assert packed == {doc_id: text for doc_id, text in enumerate(expected) if text}
+
+
+def test_near_dedup_catches_planted_copies_and_keeps_clean_documents(spark):
+    def shingles(words):
+        return set(runs_of([word.lower() for word in words], 5))
+
+    chance = random.Random(0)
+    clean = [varied_prose(seed, chance.randint(100, 800)).split() for seed in range(400)]
+    copies = [[own if chance.random() > 0.01 else "changed" for own in words] for words in clean]
+    docs = corpus(spark, map(" ".join, clean + copies))
+    kept = corpus_pipeline.deduplicate_documents(spark, docs, "").select("doc_id")
+    pairs = enumerate(zip(map(shingles, clean), map(shingles, copies)), len(clean))
+    too_far = [doc_id for doc_id, (a, b) in pairs if 5 * len(a & b) < 4 * len(a | b)]
+    assert sorted(doc_id for (doc_id,) in rows_of(kept)) == [*range(len(clean)), *too_far]
+    assert 0 < len(too_far) < 0.1 * len(copies)
