@@ -1,16 +1,15 @@
-"""Merkle trees over the paragraphs and sections of texts, in built-in functions only.
+"""Merkle trees over the sections, paragraphs and sentences of texts, in built-in functions only.
 
-A paragraph is a line with its line feed, so the paragraphs of a text make up all of it and equal
-roots mean equal texts. A section ends after a blank line, or after a paragraph whose hash says so:
-that gives flat texts sections too, and an edit does not move the boundaries of other sections.
+A paragraph is a line with its line feed, and its sentences make up all of it, so equal roots mean
+equal texts. A section ends after a blank line, or after a paragraph whose hash says so: that gives
+flat texts sections too, and an edit does not move the boundaries of other sections.
 
-A tree is a struct of the `root` and its `sections`. Each has a `hash` and its `paragraphs`, and
-each of those a `hash` and its `chars`. Hashes are SHA-256 in hex, with a prefix for each level.
-A paragraph also lists its `sentences` by 64-bit hashes. They play no part in the root, but narrow
-down an edit inside a paragraph, which may be all of a text.
+Every node has a `hash` and its `chars`. The root has `sections`, those have `paragraphs`, and those
+`sentences`. A sentence's hash is that of its text, and any other that of its children's hashes in
+order. Hashes are SHA-256 in hex, with a prefix for each level.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -18,9 +17,12 @@ from pyspark.sql import functions as F
 from lateline.functions.columns import ColumnOrName, as_column
 from lateline.llm.corpus import one_row_per_id, text_or_empty
 
+LEVELS = ("sections", "paragraphs", "sentences")
+
 # One paragraph in four has a hash below this and ends its section.
 _SECTION_END_BELOW = "4"
-_AFTER_SENTENCE = "(?<=[.!?] |[。！？])"
+_PARAGRAPH = r"[^\n]*+\n|[^\n]++"
+_SENTENCE = r"(?!\z)(?:[^.!?。！？]++|[.!?](?! ))*+(?:[.!?] |[。！？])?"
 
 
 def _let(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -28,87 +30,113 @@ def _let(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
-def _total(numbers: Column) -> Column:
-    return F.aggregate(numbers, F.lit(0).cast("long"), lambda left, right: left + right)
+def _total(items: Column, amount: Callable[[Column], Column]) -> Column:
+    return F.aggregate(items, F.lit(0).cast("long"), lambda so_far, item: so_far + amount(item))
 
 
-def _hash(level: str, content: Column) -> Column:
-    return F.sha2(F.concat(F.lit(f"{level}:"), content), 256)
+def _per_run(
+    items: Column, ends_run: Callable[[Column], Column], combine: Callable[[Column, Column], Column]
+) -> Column:
+    """`combine` the first and last place of each run. A run ends where `ends_run` of the place."""
+    places = F.transform(items, lambda _, place: place)
+    lasts = F.filter(places, lambda place: (place == F.size(items) - 1) | ends_run(place))
 
+    def combined(ends: Column) -> Column:
+        def ending_at(last: Column, run: Column) -> Column:
+            return combine(F.zeroifnull(F.get(ends, run - 1) + 1), last)
 
-def _sections(texts: Column, paragraphs: Column) -> Column:
-    def ends_section(number: Column) -> Column:
-        by_hash = paragraphs[number - 1]["hash"] < _SECTION_END_BELOW
-        blank = F.btrim(texts[number - 1], F.lit(" \t\r\n")) == ""
-        return (number == F.size(texts)) | by_hash | blank
+        return F.transform(ends, ending_at)
 
-    def section(own: Column) -> Column:
-        return F.struct(
-            _hash("section", F.array_join(own["hash"], "")).alias("hash"),
-            _total(own["chars"]).alias("chars"),
-            own.alias("paragraphs"),
-        )
+    return _let(lasts, combined)
 
-    def cut_at(ends: Column) -> Column:
-        def ending_at(end: Column, place: Column) -> Column:
-            start = F.coalesce(F.get(ends, place - 1), F.lit(0))
-            return _let(F.slice(paragraphs, start + 1, end - start), section)
 
-        return F.transform(ends, ending_at)
+def _hash(kind: str, content: Column) -> Column:
+    return F.sha2(F.concat(F.lit(f"{kind}:"), content), 256).alias("hash")
+
+
+def _node(kind: str, level: str, children: Column) -> Column:
+    def above(own: Column) -> Column:
+        chars = _total(own, lambda child: child["chars"]).alias("chars")
+        return F.struct(_hash(kind, F.concat_ws("", own["hash"])), chars, own.alias(level))
 
-    return _let(F.filter(F.sequence(F.lit(1), F.size(texts)), ends_section), cut_at)
+    return _let(children, above)
 
 
 def merkle_tree(text: ColumnOrName) -> Column:
-    """The tree of a text. A null text has that of the empty text: one paragraph of no length."""
+    """The tree of a text. A null text has that of the empty text: a root without sections."""
 
     def sentence(own: Column) -> Column:
-        return F.struct(F.xxhash64(own).alias("hash"), F.length(own).alias("chars"))
+        return F.struct(_hash("sentence", own), F.length(own).alias("chars"))
 
-    def paragraph(own: Column) -> Column:
-        return F.struct(
-            _hash("paragraph", own).alias("hash"),
-            F.length(own).alias("chars"),
-            F.transform(F.split(own, _AFTER_SENTENCE), sentence).alias("sentences"),
-        )
+    def paragraph(line: Column) -> Column:
+        sentences = F.transform(F.regexp_extract_all(line, F.lit(_SENTENCE), 0), sentence)
+        return _node("paragraph", "sentences", sentences)
 
-    def rooted(sections: Column) -> Column:
-        root = _hash("document", F.array_join(sections["hash"], ""))
-        return F.struct(root.alias("root"), sections.alias("sections"))
+    def sections(lines: Column, paragraphs: Column) -> Column:
+        def ends_section(place: Column) -> Column:
+            by_hash = paragraphs[place]["hash"] < _SECTION_END_BELOW
+            return by_hash | ~lines[place].rlike(r"[^ \t\r\n]")
 
-    def with_line_feeds(lines: Column) -> Column:
-        last = F.size(lines) - 1
-        return F.transform(
-            lines, lambda line, at: F.when(at < last, F.concat(line, F.lit("\n"))).otherwise(line)
-        )
+        def section(first: Column, last: Column) -> Column:
+            own = F.transform(F.sequence(first, last), lambda place: paragraphs[place])
+            return _node("section", "paragraphs", own)
 
-    def sections_of(texts: Column) -> Column:
-        return _let(F.transform(texts, paragraph), lambda hashed: _sections(texts, hashed))
+        return _per_run(paragraphs, ends_section, section)
 
-    texts = _let(F.split(text_or_empty(text), "\n"), with_line_feeds)
-    return _let(_let(texts, sections_of), rooted)
+    def sections_of(lines: Column) -> Column:
+        return _let(F.transform(lines, paragraph), lambda hashed: sections(lines, hashed))
 
+    lines = F.regexp_extract_all(text_or_empty(text), F.lit(_PARAGRAPH), 0)
+    return _node("document", "sections", _let(lines, sections_of))
 
-def likeness(tree: ColumnOrName, other: ColumnOrName) -> Column:
-    """From 0 to 1, the share of two texts that lies in sentences which both have.
 
-    Equal roots give 1. A sentence counts once however often it repeats, and wherever it stands.
-    """
+def _counted(node: Column, copies: Column) -> Column:
+    return F.struct(node["hash"].alias("hash"), copies.alias("copies"), node.alias("node"))
 
-    def leaves(of: Column) -> Column:
-        sentences = F.flatten(F.flatten(of["sections"]["paragraphs"])["sentences"])
-        return F.transform(sentences, lambda leaf: F.concat_ws(":", leaf["chars"], leaf["hash"]))
 
-    def chars(labels: Column) -> Column:
-        return _total(F.transform(labels, lambda own: F.substring_index(own, ":", 1).cast("long")))
+def _unmatched_children(parents: Column, level: str) -> Column:
+    """The children of some `_counted` nodes whose copies in the two trees do not cancel out."""
 
-    def share(both: Column) -> Column:
-        sizes = chars(F.array_distinct(both[0])) + chars(F.array_distinct(both[1]))
-        return 2 * chars(F.array_intersect(both[0], both[1])) / sizes
+    def children_of(parent: Column) -> Column:
+        return F.transform(parent["node"][level], lambda child: _counted(child, parent["copies"]))
 
-    tree, other = as_column(tree), as_column(other)
-    differing = _let(F.array(leaves(tree), leaves(other)), share)
-    return F.when(tree["root"] == other["root"], 1.0).otherwise(differing)
+    def balances(nodes: Column) -> Column:
+        def balance(first: Column, last: Column) -> Column:
+            copies = _total(F.sequence(first, last), lambda place: nodes[place]["copies"])
+            return F.when(first == last, nodes[last]).otherwise(_counted(nodes[last].node, copies))
+
+        return _per_run(nodes, lambda at: nodes[at].hash != F.get(nodes, at + 1).hash, balance)
+
+    by_hash = F.sort_array(F.flatten(F.transform(parents, children_of)))
+    return F.filter(_let(by_hash, balances), lambda own: own["copies"] != 0)
+
+
+def _unmatched_weight(nodes: Column, levels_below: Sequence[str]) -> Column:
+    if not levels_below:
+        return _total(nodes, lambda leaf: F.abs(leaf["copies"]) * leaf["node"]["chars"])
+
+    def with_children(own: Column) -> Column:
+        below = _unmatched_weight(_unmatched_children(own, levels_below[0]), levels_below[1:])
+        return _total(own, lambda node: F.abs(node["copies"])) + below
+
+    return _let(nodes, with_children)
+
+
+def likeness(tree: ColumnOrName, other: ColumnOrName) -> Column:
+    """From 0 to 1, the share of two trees' weight that lies in branches which both have.
+
+    A sentence weighs its code points and every other node 1. From the root down, branches with
+    equal hashes are matched one to one, and only the others are opened. So only equal roots give 1:
+    moved sentences leave their paragraphs unmatched, and every surplus copy lowers the likeness.
+    """
+
+    def weight(root: Column) -> Column:
+        return 1 + root["chars"] + _total(root["sections"], lambda own: 1 + F.size(own.paragraphs))
+
+    tree, other, one = as_column(tree), as_column(other), F.lit(1).cast("long")
+    unmatched = _unmatched_weight(F.array(_counted(tree, one), _counted(other, -one)), LEVELS)
+    shared = 1 - unmatched / (weight(tree) + weight(other))
+    return F.when(tree["hash"] == other["hash"], 1.0).otherwise(shared)
 
 
 def _chars_before_edit(node: Column, other: Column, level: str, *below: str) -> Column:
@@ -116,7 +144,7 @@ def _chars_before_edit(node: Column, other: Column, level: str, *below: str) ->
     children, others = node[level], other[level]
 
     def after(n_equal: Column) -> Column:
-        skipped = _total(F.slice(children["chars"], 1, n_equal))
+        skipped = _total(F.slice(children, 1, n_equal), lambda child: child["chars"])
         if not below:
             return skipped
         inside = _chars_before_edit(F.get(children, n_equal), F.get(others, n_equal), *below)
@@ -132,46 +160,65 @@ def first_edit(tree: ColumnOrName, other: ColumnOrName) -> Column:
     Only the first differing section and its first differing paragraph are descended into.
     """
     tree, other = as_column(tree), as_column(other)
-    shared = _chars_before_edit(tree, other, "sections", "paragraphs", "sentences")
-    return F.when(tree["root"] != other["root"], shared)
+    return F.when(tree["hash"] != other["hash"], _chars_before_edit(tree, other, *LEVELS))
 
 
 def with_fingerprint(docs: DataFrame) -> DataFrame:
-    """Add, or replace, the `tree` of each whole text and, as `fingerprint`, its root.
+    """Add, or replace, the `tree` of each whole text and, as `fingerprint`, the hash of its root.
 
     A null text is an empty one. Rows map one to one, whatever their ids and other columns.
     """
     trees = docs.withColumn("tree", merkle_tree("text"))
-    return trees.withColumn("fingerprint", F.col("tree.root"))
+    return trees.withColumn("fingerprint", F.col("tree.hash"))
+
+
+def compare_versions(docs: DataFrame, *versions: str) -> DataFrame:
+    """Each row's `doc_id`, `n_chars` and `fingerprint`, set against other texts of that row.
+
+    For each column x of `versions` there are `x_sha256` of its UTF-8, `x_fingerprint`, the
+    `likeness` as `near_x` and the `first_edit` as `x_differs_at`. A null text is an empty one, and
+    long ones are compared whole. Rows map one to one, and other columns are ignored.
+    """
+    trees = docs.select(
+        "doc_id",
+        merkle_tree("text").alias("tree"),
+        *(merkle_tree(name).alias(f"{name}_tree") for name in versions),
+        *(F.sha2(text_or_empty(name), 256).alias(f"{name}_sha256") for name in versions),
+    )
+    return trees.select(
+        "doc_id",
+        F.col("tree.chars").alias("n_chars"),
+        *(f"{name}_sha256" for name in versions),
+        F.col("tree.hash").alias("fingerprint"),
+        *(F.col(f"{name}_tree.hash").alias(f"{name}_fingerprint") for name in versions),
+        *(likeness("tree", f"{name}_tree").alias(f"near_{name}") for name in versions),
+        *(first_edit("tree", f"{name}_tree").alias(f"{name}_differs_at") for name in versions),
+    )
 
 
 def changed_paragraphs(old: DataFrame, new: DataFrame) -> DataFrame:
     """The `start` and `end`, in code points, of the paragraphs that a document's new version adds.
 
     Both tables have `doc_id` and `text`; null and repeated ids are settled by `one_row_per_id`.
-    Only trees are shuffled, and those with equal roots go no further. A document without an old
-    version is new throughout. Swap the tables to find what was removed.
+    Only trees are shuffled, and a root or section that both versions have is not opened. A document
+    without an old version is new throughout. Swap the tables to find what was removed.
     """
 
-    def trees(docs: DataFrame, name: str) -> DataFrame:
+    def roots(docs: DataFrame, is_new: bool) -> DataFrame:
         texts = one_row_per_id(docs.select("doc_id", "text"))
-        return texts.select("doc_id", merkle_tree("text").alias(name))
-
-    def leaves(tree: str) -> Column:
-        return F.flatten(f"{tree}.sections.paragraphs")
-
-    versions = trees(new, "after").join(trees(old, "before"), "doc_id", "left")
-    paragraphs = versions.where("not after.root <=> before.root").select(
-        "doc_id",
-        F.size(leaves("after")).alias("n_new"),
-        F.posexplode(F.concat(leaves("after"), F.coalesce(leaves("before"), F.array()))),
-    )
-    document = Window.partitionBy("doc_id")
-    placed = paragraphs.withColumns(
-        {
-            "end": F.sum("col.chars").over(document.orderBy("pos")),
-            "last_seen": F.max("pos").over(Window.partitionBy("doc_id", "col.hash")),
-        }
-    )
-    added = placed.where("last_seen < n_new and col.chars > 0")
-    return added.select("doc_id", (F.col("end") - F.col("col.chars")).alias("start"), "end")
+        placed = F.lit(is_new).alias("is_new"), F.lit(0).alias("start")
+        return texts.select("doc_id", *placed, merkle_tree("text").alias("node"))
+
+    def in_one_version(nodes: DataFrame) -> DataFrame:
+        equal = Window.partitionBy("doc_id", "node.hash")
+        alone = F.min("is_new").over(equal) == F.max("is_new").over(equal)
+        return nodes.withColumn("alone", alone).where("alone")
+
+    nodes = roots(old, False).union(roots(new, True)).repartition("doc_id")
+    siblings = Window.partitionBy("doc_id", "is_new", "start").orderBy("place")
+    for level in LEVELS[:2]:
+        opened = F.posexplode(F.col("node")[level]).alias("place", "node")
+        children = in_one_version(nodes).select("doc_id", "is_new", "start", opened)
+        children = children.withColumn("end", F.col("start") + F.sum("node.chars").over(siblings))
+        nodes = children.withColumn("start", F.col("end") - F.col("node.chars"))
+    return in_one_version(nodes).where("is_new").select("doc_id", "start", "end")

@@ -1,6 +1,7 @@
 import hashlib
 import re
-from itertools import takewhile
+from collections import Counter
+from itertools import pairwise, takewhile
 
 import pytest
 
@@ -11,24 +12,38 @@ from tests.support.compare import assert_same_rows, rows_of
 from tests.support.plans import plan
 
 
-def paragraphs_of(text: str | None) -> list[str]:
-    return re.split("(?<=\n)", text or "")
+def sentences_of(text: str | None) -> list[str]:
+    return list(filter(None, re.split("(?<=[.!?] )|(?<=[。！？])|(?<=\n)", text or "")))
 
 
-def sentences_of(text: str | None) -> list[str]:
-    return re.split("(?<=[.!?] )|(?<=[。！？])|(?<=\n)", text or "")
+def plain_nodes(text: str | None) -> list[tuple[str, int]]:
+    """The hash and the weight of every node, the root last."""
+    nodes, sections = [], [[]]
+
+    def node(level, parts, weight=1):
+        digest = hashlib.sha256(f"{level}:{''.join(parts)}".encode()).hexdigest()
+        nodes.append((digest, weight))
+        return digest
+
+    for line in filter(None, re.split("(?<=\n)", text or "")):
+        sentences = [node("sentence", own, len(own)) for own in sentences_of(line)]
+        sections[-1].append(node("paragraph", sentences))
+        if sections[-1][-1] < "4" or not line.strip(" \t\r\n"):
+            sections.append([])
+    node("document", [node("section", own) for own in sections if own])
+    return nodes
 
 
 def plain_root(text: str | None) -> str:
-    def digest(level, parts):
-        return hashlib.sha256(f"{level}:{''.join(parts)}".encode()).hexdigest()
+    return plain_nodes(text)[-1][0]
 
-    sections = [[]]
-    for paragraph in paragraphs_of(text):
-        sections[-1].append(digest("paragraph", paragraph))
-        if sections[-1][-1] < "4" or not paragraph.strip(" \t\r\n"):
-            sections.append([])
-    return digest("document", (digest("section", own) for own in sections if own))
+
+def plain_likeness(text: str | None, other: str | None) -> float:
+    def weight(nodes):
+        return sum(own * copies for (_, own), copies in nodes.items())
+
+    nodes, others = Counter(plain_nodes(text)), Counter(plain_nodes(other))
+    return 2 * weight(nodes & others) / weight(nodes + others)
 
 
 def test_roots_are_those_of_a_plain_tree_and_need_no_python(spark, sample_texts):
@@ -49,12 +64,10 @@ def test_likeness_and_first_edit(spark, between, n_joined):
     pairs = [(None, ""), *((text, other) for other in others), *((other, text) for other in others)]
 
     def expected(a, b):
-        a, b = sentences_of(a), sentences_of(b)
-        if a == b:
+        if (a or "") == (b or ""):
             return 1.0, None
-        shared, total = "".join(set(a) & set(b)), "".join([*set(a), *set(b)])
-        same = takewhile(lambda both: both[0] == both[1], zip(a, b))
-        return pytest.approx(2 * len(shared) / len(total)), sum(len(own) for own, _ in same)
+        same = takewhile(lambda both: both[0] == both[1], zip(sentences_of(a), sentences_of(b)))
+        return pytest.approx(plain_likeness(a, b)), sum(len(own) for own, _ in same)
 
     texts = frame(spark, "a string, b string", pairs)
     trees = texts.select(*(fingerprints.merkle_tree(name).alias(name) for name in "ab"))
@@ -62,6 +75,28 @@ def test_likeness_and_first_edit(spark, between, n_joined):
     assert rows_of(found) == [expected(*pair) for pair in pairs]
 
 
+def test_only_equal_texts_are_wholly_alike(spark, sample_texts):
+    pairs = [("One. Two. Three. ", "Three. One. Two. "), ("One. ", "One. " * 1000), ("a", "b")]
+    pairs += [(a, a[: len(a) // 2] + b[:99]) for a, b in pairwise(sample_texts[:60])]
+    pairs += [*pairwise(ODD_TEXTS), ("a\nb\n", "b\na\n"), ("a\n\n" * 5, "a\n\n" * 6)]
+    rows = [(number, *pair, "extra") for number, pair in enumerate(pairs)]
+    docs = frame(spark, "doc_id long, text string, new string, tree string", rows)
+    found = fingerprints.compare_versions(docs, "new")
+    assert not re.search("EvalPython|InArrow|InPandas", plan(found))
+    for (_, *own, near, _), (text, new) in zip(sorted(rows_of(found)), pairs, strict=True):
+        digest = hashlib.sha256((new or "").encode()).hexdigest()
+        assert own == [len(text or ""), digest, plain_root(text), plain_root(new)]
+        assert near == pytest.approx(plain_likeness(text, new))
+        assert (near == 1) == ((text or "") == (new or ""))
+    assert [round(plain_likeness(*pair), 3) for pair in pairs[:3]] == [0.85, 0.002, 0]
+
+
+def test_sections_that_both_versions_have_are_not_opened(spark):
+    # Were the first section opened, its line would pass for an old copy of the added one.
+    old, new = corpus(spark, ["a\n\n"]), corpus(spark, ["a\n\na\nb"])
+    assert_same_rows(fingerprints.changed_paragraphs(old, new), [(0, 3, 5), (0, 5, 6)])
+
+
 def test_changed_paragraphs_are_located(spark):
     old = corpus(spark, ["a\nb\nc", "same", "gone\nstays\n", None, "emptied"])
     new = corpus(spark, ["a\né🚆\nb\nd", "same", "stays\n", "filled", None, "new\none"])
