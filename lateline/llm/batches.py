@@ -16,10 +16,10 @@ from pyspark.sql.pandas.types import from_arrow_type
 TEXT_BYTES_PER_SLICE = 4 * 1024 * 1024
 
 
-def text_slices(texts: pa.Array) -> Iterator[slice]:
-    """Runs of whole texts, each within `TEXT_BYTES_PER_SLICE` but for its last text."""
+def text_slices(texts: pa.Array, n_bytes: int | None = None) -> Iterator[slice]:
+    """Runs of whole texts, each within `n_bytes` or `TEXT_BYTES_PER_SLICE` but for its last."""
     before = offsets_of(pc.binary_length(texts).to_numpy())[:-1]
-    _, firsts = np.unique(before // TEXT_BYTES_PER_SLICE, return_index=True)
+    _, firsts = np.unique(before // (n_bytes or TEXT_BYTES_PER_SLICE), return_index=True)
     return (slice(*ends) for ends in pairwise([*firsts.tolist(), len(texts)]))
 
 

@@ -4,16 +4,21 @@ A word's script leaves the languages that are written in it. Among those, the wo
 naive Bayes over hashed character n-grams. Viterbi then finds the best labelling of the words when
 every change of language costs a penalty. The model is counted over all labelled rows, and its size
 depends only on the number of languages.
+
+Texts are scored in blocks that shrink as the languages grow in number, and a long text runs through
+many blocks. So beside the model, a task needs about the same memory for any model and any text.
 """
 
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import lru_cache
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,14 +29,15 @@ from lateline.llm.batches import (
     struct_array,
     text_slices,
     text_udf,
+    unpacked,
     with_fields,
 )
 from lateline.llm.corpus import text_or_empty
-from lateline.llm.viterbi import best_labels
+from lateline.llm.viterbi import Trellis
 from lateline.llm.words import GOLDEN, Words
 
 UNDETERMINED = "und"
-# Bounds the model that is sent to the executors, at 1 MB per language.
+# Bounds the model that is sent to the executors, at 0.5 MB per language.
 MAX_LANGUAGES = 256
 SWITCH_PENALTY = 12.0
 
@@ -63,9 +69,19 @@ _HASH_BITS = 18
 _N_GRAMS = 1 << _HASH_BITS
 # The probability that is spread evenly over all n-grams, seen or not.
 _SMOOTHING = 0.01
+# Logarithms are integers, so that sums and ties do not depend on how the texts are batched. An
+# n-gram has so many units to the nat, and a word's score is the mean over the n-gram lengths.
+_GRAM_UNITS = 1024
+_NAT = _GRAM_UNITS * len(_GRAM_LENGTHS)
 # No word counts against a candidate by more than this, so a name or a typo starts no span.
-_MOST_EVIDENCE = 6.0
-_RULED_OUT = -1000.0
+_MOST_EVIDENCE = 6 * _NAT
+_RULED_OUT = -1000 * _NAT
+
+# A text is cut into pieces of at most so many bytes: after white space or, failing that, anywhere.
+PIECE_BYTES = 16_384
+_PIECE = re.compile(rb"(?s).{1,%d}(?:\Z|(?<=\s))|.{1,%d}(?![\x80-\xbf])" % ((PIECE_BYTES,) * 2))
+# A block has about so many bytes of pieces, divided by the number of languages or at least by 8.
+BLOCK_BYTES = 24 * 1024 * 1024
 
 LANGUAGE = pa.struct(
     {
@@ -76,13 +92,14 @@ LANGUAGE = pa.struct(
         ),
     }
 )
+_UNKNOWN = UNDETERMINED, 0.0, []
 
 
 class _Lexicon:
     """The distinct words of some texts, with their `letters`, `scripts` and hashed `grams`.
 
     Word `w` of the texts is entry `entries[w]`. Each row of `grams` has one n-gram per character,
-    from `offsets[e]` on for entry `e`; one that would reach into the next entry is `_N_GRAMS`.
+    `lengths[e]` of them for entry `e`; one that would reach into the next entry is `_N_GRAMS`.
     """
 
     def __init__(self, words: Words) -> None:
@@ -94,15 +111,14 @@ class _Lexicon:
         lowered = pc.utf8_lower(encoded.dictionary.cast(pa.string()))
         padded = "".join([f" {word} " for word in lowered.to_pylist()])
         characters = np.frombuffer(padded.encode("utf-32-le"), "<u4")
-        lengths = pc.utf8_length(lowered).to_numpy() + 2
-        offsets = offsets_of(lengths)
-        self.offsets = offsets[:-1]
+        self.lengths = pc.utf8_length(lowered).to_numpy() + 2
+        offsets = offsets_of(self.lengths)
 
         script = self._scripts_up_to(characters.max(initial=0))[characters]
-        self.letters = np.add.reduceat(script != _NO_LETTER, self.offsets, dtype=np.int64)
-        self.scripts = np.maximum.reduceat(script, self.offsets)
+        self.letters = np.add.reduceat(script != _NO_LETTER, offsets[:-1], dtype=np.int64)
+        self.scripts = np.maximum.reduceat(script, offsets[:-1])
 
-        left = np.repeat(offsets[1:], lengths) - np.arange(len(characters))
+        left = np.repeat(offsets[1:], self.lengths) - np.arange(len(characters))
         hashes, self.grams = np.zeros(len(characters), np.uint64), []
         for length in range(1, max(_GRAM_LENGTHS) + 1):
             hashes = (hashes + np.roll(characters, 1 - length)) * GOLDEN
@@ -128,107 +144,176 @@ class LanguageModel:
     candidate_in_script: np.ndarray
 
     def scores(self, lexicon: _Lexicon) -> np.ndarray:
-        """One row per language, with each entry's log-likelihood relative to its best language."""
-        by_place = (sum(own[grams] for grams in lexicon.grams) for own in self.log_probabilities)
-        scores = np.array([np.add.reduceat(own, lexicon.offsets) for own in by_place])
-        scores *= (lexicon.letters > 0) / np.float32(len(_GRAM_LENGTHS))
-        candidate = self.candidate_in_script[:, lexicon.scripts]
-        best = scores.max(axis=0, where=candidate, initial=-np.inf)
-        return np.where(candidate, np.maximum(scores - best, -_MOST_EVIDENCE), _RULED_OUT)
-
-
-def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """One row per language, with each entry's log-likelihood relative to its best language.
+
+        Only the candidates of an entry's script are looked up.
+        """
+        scores = np.full((len(self.languages), len(lexicon.scripts)), _RULED_OUT, np.int32)
+        scores[:, lexicon.scripts == _NO_LETTER] = 0
+        for script in np.setdiff1d(lexicon.scripts, _NO_LETTER):
+            written = lexicon.scripts == script
+            grams = np.compress(np.repeat(written, lexicon.lengths), lexicon.grams, axis=1)
+            starts = offsets_of(lexicon.lengths[written])[:-1]
+            candidates = np.flatnonzero(self.candidate_in_script[:, script])
+            looked_up = (self.log_probabilities[own].take(grams) for own in candidates)
+            sums = np.array([np.add.reduceat(own.sum(0, np.int32), starts) for own in looked_up])
+            scores[np.ix_(candidates, written)] = np.maximum(sums - sums.max(0), -_MOST_EVIDENCE)
+        return scores
+
+
+class _Pieces:
+    """Some texts cut into `parts`, each with the number of its `text` and its `start` in that."""
+
+    def __init__(self, texts: pa.Array) -> None:
+        data, offsets = unpacked(texts, np.uint8)
+        longer = np.flatnonzero(np.diff(offsets) > PIECE_BYTES)
+        inner = [own.end() for n in longer for own in _PIECE.finditer(data, *offsets[n : n + 2])]
+        cuts = np.union1d(offsets, np.array(inner, np.int64))
+        self.parts = packed(data, cuts).cast(pa.string())
+        self.text = np.searchsorted(offsets, cuts[:-1], "right") - 1
+        before = offsets_of(pc.utf8_length(self.parts).to_numpy())
+        self.start = before[:-1] - before[np.searchsorted(self.text, self.text)]
+
+
+class _Block:
+    """The words of some pieces: the `text` of each, its `letters`, and a column of `scores`."""
+
+    def __init__(self, pieces: _Pieces, rows: slice, model: LanguageModel) -> None:
+        self.words = Words(pieces.parts[rows])
+        self._piece = np.repeat(np.arange(len(self.words.counts)), self.words.counts)
+        self._piece_starts, self.text = pieces.start[rows], pieces.text[rows][self._piece]
+        lexicon = _Lexicon(self.words)
+        self.letters = lexicon.letters.astype(np.uint16)[lexicon.entries]
+        self.scores = model.scores(lexicon).take(lexicon.entries, axis=1)
+
+    def in_text(self, edges: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+        """The starts or ends of the chosen words, in code points of their texts."""
+        continuations = np.flatnonzero(self.words.data & 0xC0 == 0x80)
+        places = np.array([self.words.text_starts[self._piece[chosen]], edges[chosen]])
+        base, own = places - np.searchsorted(continuations, places)
+        return self._piece_starts[self._piece[chosen]] + own - base
+
+
+def _count_features(by_language: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """A task's counts per language: of each n-gram and, numbered after them, of each script."""
-    counts = {}
-    for batch in batches:
-        for language in batch["lang"].unique().to_pylist():
-            if language not in counts:
-                counts[language] = np.zeros(_N_GRAMS + _N_SCRIPTS)
-            texts = batch["text"].filter(pc.equal(batch["lang"], language))
-            for rows in text_slices(texts):
-                lexicon = _Lexicon(Words(texts[rows]))
-                uses = np.bincount(lexicon.entries) * (lexicon.letters > 0)
-                weights = np.repeat(uses, np.diff(lexicon.offsets, append=len(lexicon.grams[0])))
-                for grams in lexicon.grams:
-                    counts[language][:_N_GRAMS] += np.bincount(grams, weights, _N_GRAMS + 1)[:-1]
-                counts[language][_N_GRAMS:] += np.bincount(lexicon.scripts, uses, _N_SCRIPTS)
-    for language, own in counts.items():
-        seen = np.flatnonzero(own)
+    parts = (
+        (language, _Pieces(batch["text"].filter(pc.equal(batch["lang"], language))).parts)
+        for batch in by_language
+        for language in batch["lang"].unique().to_pylist()
+    )
+    for language, own in groupby(parts, itemgetter(0)):
+        counts = np.zeros(_N_GRAMS + _N_SCRIPTS)
+        for texts in (some[rows] for _, some in own for rows in text_slices(some)):
+            lexicon = _Lexicon(Words(texts))
+            uses = np.bincount(lexicon.entries) * (lexicon.letters > 0)
+            weights = np.repeat(uses, lexicon.lengths)
+            for grams in lexicon.grams:
+                counts[:_N_GRAMS] += np.bincount(grams, weights, _N_GRAMS + 1)[:-1]
+            counts[_N_GRAMS:] += np.bincount(lexicon.scripts, uses, _N_SCRIPTS)
+        seen = np.flatnonzero(counts)
         name = pa.repeat(language, len(seen))
-        yield pa.record_batch({"lang": name, "feature": seen, "n": own[seen]})
+        yield pa.record_batch({"lang": name, "feature": seen, "n": counts[seen]})
+
+
+def _profile(totals: pa.Table) -> pa.Table:
+    """One language's row of the model, from its count of each feature."""
+    counts = np.bincount(totals["feature"], totals["n"], _N_GRAMS + _N_SCRIPTS)
+    grams, scripts = (own / own.sum() for own in np.split(counts, [_N_GRAMS]))
+    logarithms = np.append(np.log((1 - _SMOOTHING) * grams + _SMOOTHING / _N_GRAMS), 0)
+    return pa.table(
+        {
+            "lang": totals["lang"][:1],
+            "grams": [np.rint(_GRAM_UNITS * logarithms).astype(np.int16).tobytes()],
+            "written_in": [(scripts >= _MIN_SCRIPT_SHARE).tobytes()],
+        }
+    )
 
 
-def train_language_model(labelled: DataFrame) -> LanguageModel:
+def train_language_model(labelled: DataFrame, max_languages: int = MAX_LANGUAGES) -> LanguageModel:
     """Learn from `text` and `lang`. Rows without a language or a letter add nothing.
 
-    A repeated row counts as often as it occurs. More than `MAX_LANGUAGES` are an error.
+    A repeated row counts as often as it occurs. More than `max_languages` are an error.
     """
     rows = labelled.where(F.isnotnull("lang")).select("lang", text_or_empty().alias("text"))
-    if rows.select("lang").distinct().count() > MAX_LANGUAGES:
-        raise ValueError(f"`lang` has more than {MAX_LANGUAGES} values")
-    counted = rows.mapInArrow(_count_features, "lang string, feature long, n double")
-    totals = counted.groupBy("lang", "feature").agg(F.sum("n").alias("n")).toArrow()
-
-    languages = totals["lang"].unique().sort()
-    counts = np.zeros((len(languages), _N_GRAMS + _N_SCRIPTS), np.float32)
-    language = pc.index_in(totals["lang"], languages).to_numpy()
-    counts[language, totals["feature"].to_numpy()] = totals["n"]
-    grams, scripts = (own / own.sum(axis=1, keepdims=True) for own in np.hsplit(counts, [_N_GRAMS]))
-    written_in = scripts >= _MIN_SCRIPT_SHARE
+    if rows.select("lang").distinct().count() > max_languages:
+        raise ValueError(f"`lang` has more than {max_languages} values")
+    in_turn = rows.sortWithinPartitions("lang")
+    counted = in_turn.mapInArrow(_count_features, "lang string, feature long, n double")
+    totals = counted.groupBy("lang", "feature").agg(F.sum("n").alias("n")).groupBy("lang")
+    profiles = totals.applyInArrow(_profile, "lang string, grams binary, written_in binary")
+    profiles = profiles.toArrow().sort_by("lang")
+    written_in = unpacked(profiles["written_in"], np.bool_)[0].reshape(-1, _N_SCRIPTS)
     return LanguageModel(
-        languages.to_pylist(),
-        np.pad(np.log((1 - _SMOOTHING) * grams + _SMOOTHING / _N_GRAMS), [(0, 0), (0, 1)]),
+        profiles["lang"].to_pylist(),
+        unpacked(profiles["grams"], np.int16)[0].reshape(-1, _N_GRAMS + 1),
         written_in | ~written_in.any(axis=0),
     )
 
 
-def _spans(words: Words, text: np.ndarray, labels: np.ndarray, names: pa.Array) -> pa.Array:
-    """Each text's runs of words with one label, in code points."""
-    changes = np.diff(text * len(names) + labels, prepend=-1, append=-1) != 0
-    first, last = np.flatnonzero(changes[:-1]), np.flatnonzero(changes[1:])
-    continuations = np.flatnonzero(words.data & 0xC0 == 0x80)
+def _identify_some(
+    model: LanguageModel, penalty: int, block_bytes: int, texts: pa.Array
+) -> pa.Array:
+    """One pass over the blocks finds the runs of a language. A second weighs and places them."""
+    if not pc.any(pc.match_substring_regex(texts, r"[^\t-\r ]")).as_py():
+        return pa.array([_UNKNOWN] * len(texts), LANGUAGE)
+    pieces, n_languages = _Pieces(texts), len(model.languages)
+    block_of = lru_cache(maxsize=1)(lambda rows: _Block(pieces, rows, model))
+
+    def blocks() -> Iterator[_Block]:
+        made = map(block_of, text_slices(pieces.parts, block_bytes))
+        return (block for block in made if len(block.text))
+
+    trellis, word_letters = Trellis(n_languages, penalty), []
+    n_words = np.zeros(len(texts), np.int64)
+    for block in blocks():
+        trellis.extend(block.scores, block.text)
+        word_letters.append(block.letters)
+        n_words += np.bincount(block.text, minlength=len(texts))
+    first, label = trellis.runs()
+    last = np.append(first[1:], n_words.sum()) - 1
+    text = np.searchsorted(offsets_of(n_words), first, "right") - 1
+    letters, evidence = np.zeros((2, n_languages, len(texts)), np.int64)
+    run_letters = np.add.reduceat(np.concatenate(word_letters), first, dtype=np.int32)
+    np.add.at(letters, (label, text), run_letters)
+    winner, total = letters.argmax(axis=0), letters.sum(axis=0)
 
-    def code_points(byte: np.ndarray) -> np.ndarray:
-        return byte - np.searchsorted(continuations, byte)
+    starts, ends, done = [], [], 0
+    for block in blocks():
+        word = np.arange(done, done := done + len(block.text))
+        run = np.searchsorted(first, word, "right") - 1
+        won = block.scores * (label[run] == winner[block.text])
+        heads = np.flatnonzero(np.diff(block.text, prepend=-1))
+        evidence[:, block.text[heads]] += np.add.reduceat(won, heads, axis=1, dtype=np.int64)
+        starts.append(block.in_text(block.words.starts, word == first[run]))
+        ends.append(block.in_text(block.words.ends, word == last[run]))
+    odds = np.exp((evidence - evidence.max(axis=0)) / _NAT)
+    certainty = odds[winner, np.arange(len(texts))] / odds.sum(axis=0)
 
-    base = code_points(words.text_starts[text[first]])
+    names = pa.array([*model.languages, UNDETERMINED])
     spans = struct_array(
         LANGUAGE["lang_spans"].type.value_type,
-        code_points(words.starts[first]) - base,
-        code_points(words.ends[last]) - base,
-        names.take(labels[first]),
+        *map(np.concatenate, (starts, ends)),
+        names.take(np.where(total[text] > 0, label, n_languages)),
     )
-    return pa.ListArray.from_arrays(np.searchsorted(first, words.firsts), spans)
-
-
-def _identify(shared: Broadcast, switch_penalty: float, texts: pa.Array) -> pa.Array:
-    model, words, n_texts = shared.value, Words(texts), len(texts)
-    n_languages = len(model.languages)
-    if not n_languages or not len(words.starts):
-        return pa.array([(UNDETERMINED, 0.0, [])] * n_texts, LANGUAGE)
-    lexicon = _Lexicon(words)
-    scores = model.scores(lexicon).take(lexicon.entries, axis=1)
-    labels = best_labels(scores, words.counts, switch_penalty)
-
-    text = np.repeat(np.arange(n_texts), words.counts)
-    letters = np.bincount(
-        labels * n_texts + text, lexicon.letters[lexicon.entries], n_languages * n_texts
-    ).reshape(n_languages, n_texts)
-    winner, total = letters.argmax(axis=0), letters.sum(axis=0)
-    won = labels == winner[text]
-    evidence = np.array([np.bincount(text, own * won, n_texts) for own in scores])
-    odds = np.exp(evidence - evidence.max(axis=0))
-    certainty = odds[winner, np.arange(n_texts)] / odds.sum(axis=0)
-
-    names = pa.array([*model.languages, UNDETERMINED])
     return struct_array(
         LANGUAGE,
         names.take(np.where(total > 0, winner, n_languages)),
         certainty * letters.max(axis=0) / np.maximum(total, 1),
-        _spans(words, text, np.where(total[text] > 0, labels, n_languages), names),
+        pa.ListArray.from_arrays(np.searchsorted(first, offsets_of(n_words)), spans),
     )
 
 
+def identify(model: LanguageModel, switch_penalty: float, texts: pa.Array) -> pa.Array:
+    """The `LANGUAGE` of each of some non-null texts."""
+    if not model.languages:
+        return pa.array([_UNKNOWN] * len(texts), LANGUAGE)
+    penalty = round(min(switch_penalty * _NAT, 2**30))
+    block_bytes = max(BLOCK_BYTES // max(len(model.languages), 8), 1)
+    # Texts of less than a block are scored only once.
+    parts = (texts[rows] for rows in text_slices(texts, block_bytes * 3 // 4 + 1))
+    return pa.concat_arrays([_identify_some(model, penalty, block_bytes, own) for own in parts])
+
+
 def with_language(
     docs: DataFrame, model: LanguageModel, switch_penalty: float = SWITCH_PENALTY
 ) -> DataFrame:
@@ -237,9 +322,10 @@ def with_language(
     The prediction is the language with most letters, the first by name on a tie, and depends on
     `text` alone. The score is its share of the letters times the probability that those words are
     in it. A null text, a text without a letter, and any text under a model that has learned no
-    language get `und` and 0. Long texts are labelled whole. Rows map one to one, repeated or not,
-    and input columns with the names of the added ones are replaced.
+    language get `und` and 0. Long texts are labelled whole; a run of more than `PIECE_BYTES`
+    without white space counts as several words. Rows map one to one, repeated or not, and input
+    columns with the names of the added ones are replaced.
     """
     shared = broadcast_model(docs.sparkSession, model)
-    identify = text_udf(partial(_identify, shared, switch_penalty), LANGUAGE)
-    return with_fields(docs, identify(text_or_empty()), LANGUAGE)
+    identified = text_udf(lambda texts: identify(shared.value, switch_penalty, texts), LANGUAGE)
+    return with_fields(docs, identified(text_or_empty()), LANGUAGE)

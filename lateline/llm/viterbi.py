@@ -1,4 +1,9 @@
-"""Label many sequences at once, when every change of label has the same cost."""
+"""Label many sequences at once, when every change of label has the same cost.
+
+A best path changes only from the label that leads at that point. So instead of a table of labels
+times items, it is enough to keep each item's leading label and the item from which its path has had
+that label. Scores can thus be given block by block and then forgotten.
+"""
 
 from itertools import pairwise
 
@@ -7,7 +12,9 @@ import numpy as np
 from lateline.llm.batches import enumerate_runs, offsets_of
 
 
-def _best_so_far(scores: np.ndarray, lengths: np.ndarray, penalty: float) -> np.ndarray:
+def _best_so_far(
+    scores: np.ndarray, lengths: np.ndarray, penalty: float, before_first: np.ndarray
+) -> np.ndarray:
     """For each label and item, how far the best path that ends so lies behind the best of all."""
     sequence, step = enumerate_runs(lengths)
     # Laid out step by step with the longest sequences first, each step is one slice.
@@ -18,6 +25,7 @@ def _best_so_far(scores: np.ndarray, lengths: np.ndarray, penalty: float) -> np.
     paths[:, place] = scores
 
     behind = np.zeros((len(scores), len(lengths)), scores.dtype)
+    behind[:, rank[0]] = before_first
     for start, end in pairwise(step_starts.tolist()):
         carried = np.maximum(behind[:, : end - start], -penalty)
         behind = paths[:, start:end]
@@ -26,24 +34,44 @@ def _best_so_far(scores: np.ndarray, lengths: np.ndarray, penalty: float) -> np.
     return paths.take(place, axis=1)
 
 
-def best_labels(scores: np.ndarray, lengths: np.ndarray, penalty: float) -> np.ndarray:
-    """The label of each item on its sequence's best path, which keeps its label on a tie.
+class Trellis:
+    """The best paths through consecutive sequences.
 
-    `scores` has one row per label and one column per item of consecutive sequences.
+    Among equally good paths, a sequence ends with the least label, and each label reaches as far
+    back as it can.
     """
-    behind = _best_so_far(scores, lengths, penalty)
-    n_items = scores.shape[1]
-    # Going back, a path leaves its label at the first item where that has fallen too far behind.
-    exits = np.append(-1, np.flatnonzero(behind < -penalty))
-
-    label_from = np.full(n_items, -1)
-    offsets = offsets_of(lengths)
-    first, last = offsets[:-1], offsets[1:] - 1
-    while (unfinished := last >= first).any():
-        first, last = first[unfinished], last[unfinished]
-        label = behind[:, last].argmax(axis=0)
-        row = label * n_items
-        last = np.maximum(exits[np.searchsorted(exits, row + last) - 1] - row, first - 1)
-        label_from[last + 1] = label
-    starts = np.flatnonzero(label_from >= 0)
-    return np.repeat(label_from[starts], np.diff(starts, append=n_items))
+
+    def __init__(self, n_labels: int, penalty: float) -> None:
+        self._penalty = penalty
+        self._n_items, self._sequence = 0, -1
+        self._behind, self._since = np.zeros((2, n_labels), np.int32)
+        self._leaders, self._leaders_since, self._firsts = [], [], []
+
+    def extend(self, scores: np.ndarray, sequences: np.ndarray) -> None:
+        """Add some items: a column of scores for each, and the number of its sequence."""
+        opens = np.diff(sequences, prepend=self._sequence) != 0
+        lengths = np.diff(np.union1d(np.flatnonzero(opens), [0, len(opens)]))
+        behind = _best_so_far(scores, lengths, self._penalty, self._behind * ~opens[0])
+
+        items = np.arange(self._n_items, self._n_items + len(opens), dtype=np.int32)
+        changes = opens | (np.column_stack([self._behind, behind[:, :-1]]) < -self._penalty)
+        since = np.maximum.accumulate(np.where(changes, items, self._since[:, None]), axis=1)
+        leaders = behind.argmax(axis=0)
+        self._leaders.append(leaders.astype(np.min_scalar_type(len(scores))))
+        self._leaders_since.append(since[leaders, items - self._n_items])
+        self._firsts.append(items[opens])
+        self._behind, self._since = behind[:, -1].copy(), since[:, -1].copy()
+        self._n_items, self._sequence = self._n_items + len(opens), sequences[-1]
+
+    def runs(self) -> tuple[np.ndarray, np.ndarray]:
+        """The first item and the label of each run of one label, on the best path of each."""
+        leaders, since, first = map(
+            np.concatenate, (self._leaders, self._leaders_since, self._firsts)
+        )
+        last, ends = np.append(first[1:], self._n_items) - 1, []
+        while len(last):
+            ends.append(last)
+            unfinished = since[last] > first
+            first, last = first[unfinished], since[last][unfinished] - 1
+        ends = np.sort(np.concatenate(ends))
+        return since[ends], leaders[ends]

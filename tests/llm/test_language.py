@@ -1,15 +1,24 @@
+import math
+import random
+import re
+import tracemalloc
 import zlib
-from itertools import pairwise, product
+from collections import Counter
+from itertools import groupby, pairwise, product
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
-from lateline.llm import queries
-from lateline.llm.language import train_language_model, with_language
-from lateline.llm.viterbi import best_labels
+from lateline.llm import language, queries
+from lateline.llm.corpus import read_documents
+from lateline.llm.language import LanguageModel, identify, train_language_model, with_language
+from lateline.llm.viterbi import Trellis
+from lateline.llm.words import GOLDEN
 from tests.llm.support import column_by_id, corpus, prose
 from tests.support.builders import frame, read_rows
-from tests.support.compare import dicts_of, rows_of
+from tests.support.compare import assert_same_rows, dicts_of, rows_of
 
 ALPHABETS = {"north": "etaoinshr", "south": "etaoulmcé", "east": "оеаинтсрв"}
 
@@ -22,11 +31,16 @@ def model(spark):
 
 
 @pytest.mark.parametrize("penalty", [0, 2, 5, 100])
-def test_viterbi_finds_a_best_path_of_every_sequence(penalty):
+@pytest.mark.parametrize("block", [1, 4, 1000])
+def test_viterbi_finds_a_best_path_of_every_sequence(penalty, block):
     chance = np.random.default_rng(penalty)
     lengths = chance.integers(0, 7, 60)
     scores = chance.integers(-5, 1, (3, lengths.sum())).astype(np.float32)
-    labels = best_labels(scores, lengths, penalty)
+    trellis, sequences = Trellis(3, penalty), np.repeat(np.arange(60), lengths)
+    for at in range(0, lengths.sum(), block):
+        trellis.extend(scores[:, at : at + block], sequences[at : at + block])
+    firsts, labels = trellis.runs()
+    labels = np.repeat(labels, np.diff(firsts, append=lengths.sum()))
 
     def worth(path, start):
         switches = sum(a != b for a, b in pairwise(path))
@@ -67,10 +81,92 @@ def test_texts_without_letters_and_in_unknown_scripts(spark, model):
     for docs in (corpus(spark, texts), corpus(spark, texts).coalesce(1)):
         found = rows_of(with_language(docs, model).select("lang_pred", "score"))
         assert found[:5] == [("und", 0.0)] * 4 + [("east", 1.0)]
-        assert all(language in model.languages for language, _ in found[5:])
+        assert all(name in model.languages for name, _ in found[5:])
 
 
 def test_model_without_training_rows_determines_nothing(spark):
     docs = corpus(spark, ["some words"])
     found = with_language(docs, train_language_model(docs.limit(0)))
     assert column_by_id(found, "lang_pred") == ["und"]
+
+
+def grams_of(word: str) -> list[int]:
+    padded, grams = f" {word.lower()} ", []
+    for start in range(len(padded)):
+        state = 0
+        for length, character in enumerate(padded[start : start + 4], 1):
+            state = (state + ord(character)) * int(GOLDEN) % 2**64
+            grams += [state >> 46] * (length > 1)
+    return grams
+
+
+def word_by_word(text: str, counts: dict[str, Counter], totals: dict[str, int]) -> list[tuple]:
+    """The spans of a text, from a whole path per language. There are 3,072 units to the nat."""
+    words, paths = list(re.finditer(r"\S+", text)), dict.fromkeys(sorted(counts), (0, []))
+    for word in words:
+        scores = {}
+        for name in ["east"] if re.search("[а-я]", word[0].lower()) else ["north", "south"]:
+            shares = (counts[name][gram] / totals[name] for gram in grams_of(word[0]))
+            scores[name] = sum(round(1024 * math.log(0.99 * own + 0.01 / 2**18)) for own in shares)
+        scores = {name: max(own - max(scores.values()), -6 * 3072) for name, own in scores.items()}
+        lead, leading = max(paths.values(), key=lambda path: path[0])
+        for name, path in paths.items():
+            worth, labels = max(path, (lead - 12 * 3072, leading), key=lambda own: own[0])
+            paths[name] = worth + scores.get(name, -1000 * 3072), [*labels, name]
+    labelled = zip(max(paths.values(), key=lambda path: path[0])[1], words)
+    runs = (list(run) for _, run in groupby(labelled, lambda own: own[0]))
+    return [(run[0][1].start(), run[-1][1].end(), run[0][0]) for run in runs]
+
+
+@pytest.mark.parametrize("block_bytes", [1, 200_000, language.BLOCK_BYTES])
+def test_labels_are_those_of_a_plain_model_in_blocks_of_any_size(model, monkeypatch, block_bytes):
+    monkeypatch.setattr(language, "BLOCK_BYTES", block_bytes)
+    counts, chance = {}, random.Random(0)
+    for name, letters in ALPHABETS.items():
+        words = " ".join(prose(n, 200, letters) for n in range(20)).split()
+        counts[name] = Counter(gram for word in words for gram in grams_of(word))
+    totals = {name: own.total() for name, own in counts.items()}
+    kinds = [*ALPHABETS.values(), "etao"]
+    texts = [
+        " ".join(prose(n + at, chance.randint(1, 9), chance.choice(kinds)) for at in range(n))
+        for n in [*range(1, 25), 1500, 3]
+    ]
+    for text, found in zip(texts, identify(model, 12, pa.array(texts)).to_pylist(), strict=True):
+        spans, letters = word_by_word(text, counts, totals), Counter()
+        for start, end, name in spans:
+            letters[name] += sum(map(str.isalpha, text[start:end]))
+        assert rows_of(found["lang_spans"]) == spans
+        assert found["lang_pred"] == max(sorted(letters), key=letters.get)
+
+
+def test_ties_go_to_the_first_language_by_name(spark, model):
+    rows = [(prose(0), "twin b"), (prose(0), "twin a")]
+    twins = train_language_model(frame(spark, "text string, lang string", rows))
+    assert rows_of(identify(twins, 12, pa.array([prose(1)])).to_pylist())[0][:2] == ("twin a", 0.5)
+    halves = identify(model, 12, pa.array(["shrin оеаин", "оеаин shrin"]))
+    assert halves.field("lang_pred").to_pylist() == ["east", "east"]
+    with pytest.raises(ValueError, match="more than 1"):
+        train_language_model(frame(spark, "text string, lang string", rows), max_languages=1)
+
+
+def test_labels_of_held_out_documents_change_no_prediction(spark, tiny_dir, tmp_path):
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    wrong = {"lang": F.when(held_out, "xx").otherwise(F.col("lang")), "source": F.lit("other")}
+    relabelled = read_documents(spark, tiny_dir).withColumns(wrong)
+    relabelled.write.parquet(f"{tmp_path}/documents.parquet")
+    assert_same_rows(queries.languages(spark, str(tmp_path)), queries.languages(spark, tiny_dir))
+
+
+@pytest.mark.parametrize("shape", ["ordinary texts", "one text", "one word"])
+def test_memory_is_bounded_under_many_languages(sample_texts, shape):
+    whole = " ".join(sample_texts)[:400_000]
+    texts = {"ordinary texts": sample_texts[:160], "one text": [whole], "one word": ["語" * 10**6]}
+    tracemalloc.start()
+    logarithms = np.random.default_rng(0).integers(-17_000, 0, (176, 2**18 + 1), np.int16)
+    everywhere = np.ones((176, len(language.SCRIPT_RANGES) + 2), bool)
+    model = LanguageModel([f"{n:03}" for n in range(176)], logarithms, everywhere)
+    found = identify(model, 12, pa.array(texts[shape]))
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert found[-1]["lang_spans"][-1]["end"].as_py() == len(texts[shape][-1].rstrip())
+    assert peak < logarithms.nbytes + 100_000_000 < 200_000_000
