@@ -1,4 +1,6 @@
+import math
 import zlib
+from collections import Counter
 from itertools import groupby, pairwise, product
 
 import numpy as np
@@ -71,3 +73,22 @@ def test_similar_documents_are_neighbours_and_only_the_last_sequence_is_padded(s
     joined = b"".join(piece["ids"] for piece in in_order) + padding
     assert b"".join(sequence["ids"] for sequence in sequences) == joined
     assert {len(sequence["ids"]) for sequence in sequences} == {4096}
+
+
+def split_mix(number: int) -> float:
+    """The SplitMix64 hash of a number, as a signed fraction."""
+    mixed = (number + 0x9E3779B97F4A7C15) % 2**64
+    for shift, multiplier in (30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB), (31, 1):
+        mixed = (mixed ^ mixed >> shift) * multiplier % 2**64
+    return mixed / 2**63 - 2 * (mixed >= 2**63)
+
+
+def test_curve_keys_are_those_of_a_plain_projection(spark, path, sample_texts):
+    texts, cells = [*sample_texts[:30], ""], []
+    for encoded in Tokenizer.from_file(path).encode_batch(texts):
+        counts = Counter([*encoded.ids, 0]).items()
+        point = [sum(n**0.5 * split_mix(7 * own + axis) for own, n in counts) for axis in range(7)]
+        cells.append([int(256 * (own / math.hypot(*point) + 1)) for own in point])
+    found = pack_along_curve(corpus(spark, texts), path).where("start = 0")
+    keys = hilbert_keys(np.array(cells), 9).tolist()
+    assert_same_rows(found.select("doc_id", "curve_key"), enumerate(keys))
