@@ -28,27 +28,47 @@ def _recounted(docs: DataFrame) -> DataFrame:
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop null, short and repetitive texts, and the outliers of each language and source."""
+    """Drop null, empty, short and repetitive texts, and the outliers of each language and source.
+
+    A null language or source is a value like any other, and great length is no fault. Ids are not
+    looked at: repeated rows all stay or all go. Other columns pass through, whatever their names.
+    """
     return drop_low_quality(docs)
 
 
 def deduplicate_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first of the documents that share 80% of their five-word shingles."""
+    """Keep the first of the documents that share 80% of their five-word shingles.
+
+    The first is the least id. Long texts are compared whole, and null and empty ones all stay.
+    A row without an id goes, and of rows with one id the least text stays. Other columns stay too.
+    """
     return drop_near_duplicates(docs, shingle_words=5, min_percent=80)
 
 
 def deduplicate_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove later occurrences of 20 words or more, and the documents that lose every word."""
+    """Remove later occurrences of 20 words or more, and the documents that lose every word.
+
+    Later means a greater id, or further on in one text of any length. Null and empty texts stay.
+    Ids are settled as in the stage before. `n_chars` is counted anew; other columns pass through.
+    """
     return _recounted(drop_repeated_passages(docs, window=20))
 
 
 def remove_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Redact plain and encoded credentials. Every document stays."""
+    """Redact plain and encoded credentials. Every row stays, also a repeated one.
+
+    A null text stays null, and the others are scanned whole, to any depth of encoding. `n_chars` is
+    counted anew, and other columns pass through.
+    """
     return _recounted(redact_secrets(docs))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut the documents into pieces of 1,024-token sequences, each with its ids and their CRC."""
+    """Cut the documents into pieces of 1,024-token sequences, each with its ids and their CRC.
+
+    A null or empty text is just its end token, and a long one spans many sequences. Documents that
+    tie on the curve go by id. Ids are settled as in the second stage; other columns are ignored.
+    """
     pieces = pack_along_curve(docs, tokenizer_file(PACKING_TOKENIZER))
     return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
