@@ -37,14 +37,13 @@ VECTORS_PER_DIMENSION = 10
 # The bytes that are counted, by statistic. The last are those that continue a UTF-8 character.
 _COUNTED_BYTES = {
     "n_symbols": b"#*$%&|<>",
-    "n_capitals": bytes(range(ord("A"), ord("Z") + 1)),
     "n_marks": b".,;:!?",
     "n_continuations": bytes(range(0x80, 0xC0)),
 }
 STATISTICS = pa.struct(
     dict.fromkeys(
-        ["n_words", "word_chars", "n_symbols", "n_capitals", "n_marks"]
-        + ["n_lines", "n_dup_lines", "n_repeat_words", "n_short_words", "n_echoes", "n_numbers"],
+        ["n_words", "word_chars", "n_symbols", "n_marks", "n_lines", "n_dup_lines"]
+        + ["n_repeat_words", "n_short_words", "n_echoes", "n_numbers", "n_capitalized"],
         pa.int64(),
     )
 )
@@ -53,7 +52,7 @@ STATISTICS = pa.struct(
 # most texts has no spread to estimate.
 _RATES = [
     "word_chars",
-    "n_capitals",
+    "n_capitalized",
     "n_marks + n_symbols + n_numbers",
     "n_lines - n_dup_lines",
     "n_short_words",
@@ -93,11 +92,11 @@ def _echoes(words: Words) -> np.ndarray:
     return is_echo
 
 
-def _numbers(words: Words) -> np.ndarray:
-    digits = np.flatnonzero((words.data >= ord("0")) & (words.data <= ord("9")))
-    has_digit = np.zeros(len(words.starts), bool)
-    has_digit[np.searchsorted(words.ends, digits, "right")] = True
-    return has_digit
+def _with_any_of(words: Words, first: str, last: str) -> np.ndarray:
+    places = np.flatnonzero((words.data >= ord(first)) & (words.data <= ord(last)))
+    has_one = np.zeros(len(words.starts), bool)
+    has_one[np.searchsorted(words.ends, places, "right")] = True
+    return has_one
 
 
 def _line_counts(text: bytes) -> tuple[int, int]:
@@ -112,7 +111,8 @@ def _statistics(texts: pa.Array) -> pa.Array:
     word_chars = np.diff(word_bytes[words.firsts]) - continuations
     lines = np.array([_line_counts(text) for text in texts.cast(pa.binary()).to_pylist()])
     is_short = words.ends - words.starts <= SHORT_WORD
-    kinds = _repeated_words(words), is_short, _echoes(words), _numbers(words)
+    kinds = _repeated_words(words), is_short, _echoes(words)
+    kinds += _with_any_of(words, "0", "9"), _with_any_of(words, "A", "Z")
     of_kinds = (np.diff(np.searchsorted(np.flatnonzero(own), words.firsts)) for own in kinds)
     return struct_array(STATISTICS, words.counts, word_chars, *counts, *lines.T, *of_kinds)
 
@@ -122,7 +122,8 @@ def with_statistics(docs: DataFrame) -> DataFrame:
 
     Lines count if they have a word. `n_dup_lines` are those equal to an earlier one, and
     `n_repeat_words` the words in any three consecutive words that occur twice in the text.
-    `n_numbers` are the words with a digit.
+    `n_numbers` are the words with a digit and `n_capitalized` those with one of A-Z, so that a
+    single long number or key counts only once.
     """
     counted = with_fields(docs, text_udf(_statistics, STATISTICS)(text_or_empty()), STATISTICS)
     n_words = F.col("n_words")
