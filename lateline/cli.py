@@ -14,7 +14,7 @@ from lateline.plans.poll_files import alerts_from_poll_files
 from lateline.reporter import Reporter
 from lateline.session import build_session
 from lateline.sources.csv_files import timetable_records
-from lateline.sources.files import archive_files, logged_responses, response_files, watch_files
+from lateline.sources.files import archive_files, logged_polls, response_files, watch_files
 
 _PARSERS = {int: int, float: float, date: date.fromisoformat}
 
@@ -36,7 +36,7 @@ def alert_from_files(
     """
     reporter = Reporter(watch_files(spark, watches), output_dir, threshold_s, zone)
     if poll_log:
-        polls = logged_responses(spark, poll_log, responses)
+        polls = logged_polls(spark, poll_log, responses)
     else:
         polls = response_files(spark, responses)
     return reporter.run(archive_files(spark, archives), polls, force=force)

@@ -16,6 +16,7 @@ from lateline.operators.updates import flatten_updates
 from lateline.scaling.crowding import collapse_floods
 from lateline.scaling.joins import once_per_setting, union_all
 from lateline.scaling.threads import side_by_side
+from lateline.sources.files import fetch_bodies
 from lateline.sources.realtime import decode_responses, failure_cause
 from lateline.storage.outbox import Outbox, new_responses
 from lateline.storage.scratch import cached
@@ -44,8 +45,11 @@ def payloads(report: DataFrame, decoded: DataFrame, watches: DataFrame) -> DataF
 def decode_unjudged(responses: DataFrame, outbox: Outbox) -> DataFrame:
     """The polls that an outbox has not judged, decoded where they are read.
 
-    Copies change no alert, so they stay unless they are a flood.
+    Copies change no alert, so they stay unless they are a flood. `responses` may also be
+    `logged_polls`, of which only the unjudged have their bodies fetched.
     """
+    if "content" not in responses.columns:
+        return decode_responses(fetch_bodies(new_responses(responses, outbox)))
     polls = responses.select("snapshot_id", "feed_id", "captured_at", "http_status", "content")
     return decode_responses(collapse_floods(new_responses(polls, outbox), ["snapshot_id"]))
 

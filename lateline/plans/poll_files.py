@@ -6,7 +6,7 @@ from lateline.functions.delays import LATE_S
 from lateline.operators.alerts import publish_alerts
 from lateline.operators.schedule import WatchedLines
 from lateline.plans.inputs import Inputs
-from lateline.sources.files import logged_responses, watch_files
+from lateline.sources.files import logged_polls, watch_files
 from lateline.storage.outbox import Outbox
 
 
@@ -25,7 +25,7 @@ def alerts_from_poll_files(
     def lines() -> WatchedLines:
         return WatchedLines.of(inputs.timetable, watch_files(spark, watches))
 
-    polls = logged_responses(spark, poll_log, responses)
+    polls = logged_polls(spark, poll_log, responses)
     publish_alerts(polls, lines, outbox, threshold_s, inputs.zone)
     return outbox.alerts("cause").select(
         "watch_id", "snapshot_id", "kind", "cause", "report", "payload"

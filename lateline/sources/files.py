@@ -5,9 +5,10 @@ reads each path once, so its files need names that never recur, such as a full t
 alone cannot tell of a poll that left no bytes; for that, a poller also keeps a log.
 """
 
+import math
 from collections.abc import Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from functools import partial
+from functools import cache
 from itertools import batched
 
 import pyarrow as pa
@@ -29,6 +30,8 @@ _WATCH_FILE = "LINE_NAME string, LINE_STOPS array<string>"
 POLL_LOG = "snapshot_id bigint, feed_id string, captured_at timestamp, http_status int, body string"
 # So many body files are fetched at the same time, which hides an object store's latency.
 _BODIES_AT_ONCE = 16
+# A log does not tell the size of its bodies. So many of a megabyte make a task of the usual size.
+_BODIES_PER_TASK = 256
 
 
 def _feed_files(spark: SparkSession, folder: str, streaming: bool) -> DataFrame:
@@ -80,25 +83,12 @@ def _read_if_present(files: FileSystem, root: str, name: str | None) -> bytes |
         return None
 
 
-def logged_responses(
-    spark: SparkSession, log: str, folder: str, streaming: bool = False
-) -> DataFrame:
-    """The polls in a log of JSON lines, with their bodies, in the shape of `rt_responses`.
+def logged_polls(spark: SparkSession, log: str, folder: str, streaming: bool = False) -> DataFrame:
+    """The polls in a log of JSON lines: `rt_responses` with a `folder` and `body` for `content`.
 
-    Every logged poll counts: `http_status` is null without an answer, and `content` if `body` names
-    no file inside `folder`. Tasks fetch the bodies, which are thus neither listed nor shuffled, so
-    a poller must write a body before its line. A faulty line is an error.
+    Every logged poll counts, and its `http_status` is null without an answer. A poller must write a
+    body before its line. A faulty line is an error.
     """
-    address = Folder(spark, folder).uri()
-
-    @F.arrow_udf("binary")
-    def content(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        read = partial(_read_if_present, *FileSystem.from_uri(address))
-        with ThreadPoolExecutor(_BODIES_AT_ONCE) as pool:
-            for names in batches:
-                for some in batched(names.to_pylist(), _BODIES_AT_ONCE):
-                    yield pa.array(list(pool.map(read, some)), pa.binary())
-
     reader = file_stream(spark) if streaming else spark.read
     polls = reader.json(str(log), POLL_LOG, mode="FAILFAST", recursiveFileLookup=True)
     keys = "snapshot_id", "feed_id", "captured_at"
@@ -106,10 +96,36 @@ def logged_responses(
         *(_required(key, F.lit("a line of the poll log")) for key in keys),
         F.col("captured_at").alias("received_at"),
         "http_status",
-        content("body").alias("content"),
+        F.lit(Folder(spark, folder).uri()).alias("folder"),
+        "body",
     )
 
 
+def _contents(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+    opened = cache(FileSystem.from_uri)
+
+    def read(place: tuple[str, str | None]) -> bytes | None:
+        return _read_if_present(*opened(place[0]), place[1])
+
+    with ThreadPoolExecutor(_BODIES_AT_ONCE) as pool:
+        for folders, names in batches:
+            for some in batched(zip(folders.to_pylist(), names.to_pylist()), _BODIES_AT_ONCE):
+                yield pa.array(list(pool.map(read, some)), pa.binary())
+
+
+def fetch_bodies(polls: DataFrame) -> DataFrame:
+    """Each of some `logged_polls` once, with its `content`: null if it names no file in its folder.
+
+    A log is tiny beside its bodies, so its rows are first dealt to all cores. The tasks then fetch
+    the bodies, which are thus neither listed nor shuffled. Filter the polls before this step.
+    """
+    n_cores = polls.sparkSession.sparkContext.defaultParallelism
+    n_tasks = max(n_cores, math.ceil(polls.count() / _BODIES_PER_TASK))
+    dealt = polls.repartition(n_tasks, "snapshot_id").dropDuplicates(["snapshot_id"])
+    content = F.arrow_udf(_contents, "binary")("folder", "body")
+    return dealt.withColumn("content", content).drop("folder", "body")
+
+
 def watch_files(spark: SparkSession, path: str) -> DataFrame:
     """The watches in a JSON file or a folder of them, one per file. A faulty file is an error.
 

@@ -2,18 +2,21 @@
 
 import json
 import os
+import re
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from lateline import cli
 from lateline.operators.alerts import decode_unjudged
 from lateline.reporter import Reporter
 from lateline.sources import files
-from lateline.storage.outbox import Outbox
+from lateline.storage.outbox import ALERTS, Outbox
 from lateline.storage.timetables import NOTICES, OUTCOMES, TimetableStore
 from tests.support.builders import MORNING, calls, entity, message, timetable_files, zipped
 from tests.support.compare import assert_same_rows, rows_of, run_sql
+from tests.support.plans import plan
 
 
 def report_of(minutes: int) -> tuple[str]:
@@ -150,3 +153,26 @@ def test_unusable_timetable_is_stored_and_shown_until_it_is_mended(spark, polled
     (polled / "archives/rail/timetable.zip").write_bytes(archive())
     run_on_files(polled)
     assert store.notices().isEmpty()
+
+
+def test_one_log_file_is_fetched_by_many_tasks_and_no_old_body_again(spark, polled):
+    def log(numbers):
+        poll = {"feed_id": "rail", "captured_at": MORNING.isoformat(), "http_status": 200}
+        lines = (json.dumps(poll | {"snapshot_id": n, "body": f"{n}.pb"}) for n in numbers)
+        (polled / "log.json").write_text("\n".join(lines))
+        return files.logged_polls(spark, polled / "log.json", str(polled / "responses"))
+
+    outbox = Outbox(spark, polled / "out/alerts")
+    decoded = decode_unjudged(log([*range(200), 7]), outbox)
+    per_task = [n for _, n in rows_of(decoded.groupBy(F.spark_partition_id()).count())]
+    assert sum(per_task) == 200 and len(per_task) >= min(spark.sparkContext.defaultParallelism, 8)
+    assert not re.search(r"\) Exchange\nInput.*content", plan(decoded))
+
+    outbox.add(outbox.read(ALERTS), decoded)
+    # A folder in the place of an old body would fail the task that opened it.
+    (polled / "responses/7.pb").mkdir()
+    for number in range(200, 700):
+        (polled / f"responses/{number}.pb").hardlink_to(polled / "responses/rail/1.pb")
+    for n_polls in 210, 700:
+        fetched = decode_unjudged(log(range(n_polls)), outbox).select("snapshot_id", "n_updates")
+        assert_same_rows(fetched.dropna().drop("n_updates"), zip(range(200, n_polls)))
