@@ -12,14 +12,7 @@ from pyspark.sql import functions as F
 
 from lateline.functions.delays import LATE_S
 from lateline.functions.ids import station_id
-from lateline.operators.editions import (
-    EDITION_ORDER,
-    as_editions,
-    as_one_timetable,
-    changed_archives,
-    newer_than,
-    newest_per_feed,
-)
+from lateline.operators.editions import EDITION_ORDER, as_one_timetable, bodies_of, usable
 from lateline.operators.report import POLLED_TRIP, delay_report, late_arrivals
 from lateline.operators.schedule import (
     WATCH_TRIP,
@@ -30,6 +23,7 @@ from lateline.operators.schedule import (
 )
 from lateline.scaling.groups import first_per_group
 from lateline.scaling.joins import splittable_join
+from lateline.scaling.repeats import one_row_per
 from lateline.sources.archives import open_archives
 from lateline.sources.tables import Timetable
 from lateline.sources.tasks import ship_with_tasks
@@ -38,45 +32,49 @@ from lateline.storage.scratch import broadcast_if_small, materialize
 
 ship_with_tasks(__name__)
 
+_BYTES = ["feed_id", "digest"]
 _SPAN = ["valid_from", "valid_until"]
 _CALL = ["src_pos", "trip_id", "station_id", "arrival_time"]
 _WATCH_STATION = ["watch_id", "station_id"]
 
 
 def _size_changes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Of each feed's usable downloads in order, those that do not announce the size then held."""
-    feed_id = size = None
+    """Of each feed's offers in order, the first and those that do not announce the size held."""
+    held = None
     for batch in batches:
         changes = []
-        for row in batch.to_pylist():
-            if row["feed_id"] != feed_id:
-                feed_id, size = row["feed_id"], row["stored_length"]
-            changes.append((row["content_length"] or 0) != size)
+        for row in batch.select(["feed_id", "content_length", "stored_length"]).to_pylist():
+            changes.append((row["feed_id"], row["content_length"] or 0) != held)
             if changes[-1]:
-                size = row["byte_length"]
+                held = row["feed_id"], row["stored_length"]
         yield batch.filter(pa.array(changes, pa.bool_()))
 
 
 def load_in_turn(downloads: DataFrame, history: EditionHistory) -> None:
-    """Add the editions that refreshing after each download, in order of time, would load.
+    """Give each feed the editions that refreshing after each download, in order of time, loads.
 
-    A download changes nothing if it is unusable, announces its feed's current size, or is not newer
-    than the archive that its feed has loaded.
+    A download changes nothing if it is unusable or announces the size that its feed then has. That
+    depends on the downloads before it, which may arrive after it. So every usable one is kept, the
+    same bytes unpacked only once, and a feed's decisions are made again whenever it gains one.
     """
-    current = materialize(newest_per_feed(history.loads()))
-    newer = newer_than(downloads, current)
-    resized_feeds = broadcast_if_small(changed_archives(newer, current).select("feed_id"))
-    verdicts, records = open_archives(newer.join(resized_feeds, "feed_id", "left_semi"))
-    sizes = (
-        verdicts.where(F.isnull("problem"))
-        .join(newer.select("archive_id", "content_length"), "archive_id")
-        .join(current.select("feed_id", "stored_length"), "feed_id", "left")
+    listed = downloads.withColumn("digest", F.sha2("content", 256)).drop("content")
+    listed = materialize(listed.dropDuplicates(["archive_id"]))
+    earlier = materialize(history.offers().join(listed, "feed_id", "left_semi"))
+    listed = listed.join(earlier, "archive_id", "left_anti")
+    unknown = listed.join(earlier, _BYTES, "left_anti")
+    firsts = first_per_group(unknown, _BYTES, EDITION_ORDER, ["archive_id"])
+    verdicts, records = open_archives(one_row_per(bodies_of(firsts, downloads), "archive_id"))
+
+    opened = usable(verdicts).join(firsts, ["feed_id", "archive_id"])
+    opened = opened.selectExpr(
+        *_BYTES, "byte_length stored_length", "archive_id filed_as", "fetched_at filed_at"
     )
+    contents = opened.union(earlier.select(opened.columns).distinct())
+    added = materialize(splittable_join(listed, contents, _BYTES))
     # Each decision depends on the one before, so a feed's sizes stream through one task in order.
-    in_turn = sizes.repartition("feed_id").sortWithinPartitions("feed_id", *EDITION_ORDER)
-    loaded = broadcast_if_small(in_turn.mapInArrow(_size_changes, sizes.schema))
-    chosen = records.transform(lambda rows: rows.join(loaded, "archive_id", "left_semi"))
-    history.add(as_editions(loaded, chosen))
+    offers = earlier.unionByName(added).repartition("feed_id")
+    in_turn = offers.sortWithinPartitions("feed_id", *EDITION_ORDER)
+    history.add(added, records, in_turn.mapInArrow(_size_changes, offers.schema))
 
 
 def _as_of(polled: DataFrame, dated: DataFrame, keys: list[str]) -> DataFrame:

@@ -4,13 +4,11 @@ Each reads all the files of its input that it has not seen yet and returns its r
 interval as `every`, such as "1 minute", it keeps following new files instead.
 """
 
-import sys
-
 from pyspark.sql import DataFrame, SparkSession
 
 from lateline.functions.delays import LATE_S
 from lateline.plans.inputs import Inputs
-from lateline.scaling.joins import union_all
+from lateline.sources.tables import BYTES_PER_BATCH
 from lateline.storage.scratch import new_folder
 from lateline.streaming.delays import (
     AllClear,
@@ -43,15 +41,15 @@ def stream_refresh_and_alert(
     output_dir: str | None = None,
     every: str | None = None,
     threshold_s: int = LATE_S,
+    download_bytes_per_batch: int = BYTES_PER_BATCH,
 ) -> DataFrame:
     """Take in downloads and responses together, and judge each poll by its time's timetable."""
     inputs = Inputs(spark, data_dir)
     output_dir = output_dir or new_folder(spark, "refresh_and_alert")
-    job = RefreshingAlerts(spark, output_dir, inputs.watches, threshold_s, inputs.zone)
+    downloads = inputs.stream("feed_archives", download_bytes_per_batch)
+    job = RefreshingAlerts(spark, output_dir, inputs.watches, downloads, threshold_s, inputs.zone)
     job.history.begin_with(inputs.stored_editions)
-    # A backlog of responses is split into batches, but no download may lag behind them.
-    downloads = inputs.stream("feed_archives", bytes_per_batch=sys.maxsize)
-    return job.run(union_all([downloads, inputs.stream("rt_responses")]), every)
+    return job.run(inputs.stream("rt_responses"), every)
 
 
 def stream_ingest_updates(

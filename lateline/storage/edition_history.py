@@ -7,13 +7,17 @@ from pyspark.sql import functions as F
 
 from lateline.functions.times import day_number
 from lateline.scaling.crowding import crowded_groups
+from lateline.scaling.joins import union_all
 from lateline.scaling.series import Series
 from lateline.sources.tables import Timetable
-from lateline.storage.scratch import broadcast_if_small
-from lateline.storage.store import Store, Table
+from lateline.storage.scratch import broadcast_if_small, materialize
+from lateline.storage.store import Store, Table, replace_by
 from lateline.storage.timetables import FEEDS, TIMETABLE, Editions
 
-LOADS = Table("loads", FEEDS.schema)
+# An edition's records are filed under the id and time of the first download that had its bytes.
+_EDITION = f"{FEEDS.schema}, filed_as bigint, filed_at timestamp"
+OFFERS = Table("offers", f"{_EDITION}, content_length bigint, digest string")
+LOADS = Table("loads", _EDITION, merge=replace_by("feed_id"))
 RECORDS = {
     name: Table(name, f"fetched_at timestamp, {own.schema}", day=partial(day_number, "fetched_at"))
     for name, own in TIMETABLE.items()
@@ -21,9 +25,12 @@ RECORDS = {
 
 
 class EditionHistory(Store):
-    """An edition is in force from its `fetched_at` until that of its feed's next."""
+    """All usable downloads are on offer, and those that are loaded are the feed's editions.
 
-    tables = (LOADS, *RECORDS.values())
+    An edition is in force from its `fetched_at` until that of its feed's next.
+    """
+
+    tables = (OFFERS, LOADS, *RECORDS.values())
 
     def begin_with(self, editions: Editions) -> None:
         """Give an empty store the editions that were in force before any download."""
@@ -32,13 +39,18 @@ class EditionHistory(Store):
             return rows.withColumn("fetched_at", F.lit(None).cast("timestamp"))
 
         if not self.commits():
-            self.add(Editions(undated(editions.feeds), editions.timetable.transform(undated)))
+            feeds = materialize(union_all([self.offers(), undated(editions.feeds)]))
+            self.add(feeds, editions.timetable.transform(undated), feeds)
 
-    def add(self, editions: Editions) -> None:
-        """Store further editions, any number per feed."""
-        records = {RECORDS[name]: rows for name, rows in editions.timetable.by_name().items()}
+    def add(self, offers: DataFrame, records: Timetable, loads: DataFrame) -> None:
+        """Store further offers and records, and replace the loads of each feed among `loads`."""
+        tables = {RECORDS[name]: rows for name, rows in records.by_name().items()}
         with self.commit() as commit:
-            commit.write_all({LOADS: editions.feeds, **records})
+            commit.write_all({OFFERS: offers, LOADS: loads, **tables})
+
+    def offers(self) -> DataFrame:
+        """One row per usable download, and one without an `archive_id` per feed begun with."""
+        return self.read(OFFERS)
 
     def loads(self) -> DataFrame:
         """One row per edition, with its archive and that archive's size."""
@@ -60,10 +72,13 @@ class EditionHistory(Store):
             .where("valid_from < valid_until")
         )
         edition = F.struct("feed_id", "archive_id").alias("edition")
-        validity = in_force.select(edition, "valid_from", "valid_until")
+        filed = in_force.selectExpr(
+            "feed_id", "filed_as archive_id", "filed_at fetched_at", "valid_from", "valid_until"
+        )
+        validity = filed.select(edition, "valid_from", "valid_until")
 
         def dated(name: str) -> DataFrame:
-            rows = self.written_on_days_of(RECORDS[name], in_force).select("*", edition)
+            rows = self.written_on_days_of(RECORDS[name], filed).select("*", edition)
             return rows.join(validity, "edition").drop("edition")
 
         return Editions(in_force, Timetable.build(dated))

@@ -10,6 +10,7 @@ from lateline.operators.as_of import load_in_turn, report_as_of
 from lateline.operators.editions import ROW_COUNTS, feed_summary, load_newer_editions
 from lateline.operators.replay import editions_in_force
 from lateline.operators.updates import flatten_updates
+from lateline.scaling.joins import union_all
 from lateline.storage.edition_history import EditionHistory
 from lateline.storage.outbox import Outbox
 from lateline.storage.scratch import cached
@@ -29,12 +30,24 @@ class TimetableEditions(StreamJob, TimetableStore):
         return summary.select("feed_id", "archive_id", "fetched_at", *ROW_COUNTS)
 
 
+class DownloadIntake(StreamJob, EditionHistory):
+    """Keeps the history of editions, in whatever order and batches the downloads come."""
+
+    def absorb(self, batch: DataFrame) -> None:
+        load_in_turn(batch, self)
+
+    def result(self) -> DataFrame:
+        """The editions."""
+        return self.loads()
+
+
 class RefreshingAlerts(StreamJob, Outbox):
-    """The whole run as a standing service, on the union of a download and a response stream.
+    """The whole run as a standing service, on a stream of responses and one of `downloads`.
 
-    A batch first loads its downloads into `history`. Each new response is then judged against all
-    feeds' rows as they stood when it was captured, a download of that very instant included. Each
-    of the two commits is safe to repeat.
+    A batch of responses waits until `history` has caught up with the downloads, which it does in
+    batches and with a checkpoint of its own. Each new response is then judged against all feeds'
+    rows as they stood when it was captured, a download of that very instant included. A download
+    that arrives later still counts for the polls that are judged after it.
     """
 
     def __init__(
@@ -42,19 +55,23 @@ class RefreshingAlerts(StreamJob, Outbox):
         spark: SparkSession,
         path: str,
         watches: DataFrame,
+        downloads: DataFrame,
         threshold_s: int = LATE_S,
         zone: str = TIME_ZONE,
     ) -> None:
         super().__init__(spark, path)
-        self.history = EditionHistory(spark, f"{self.path}/timetable")
+        self.history = DownloadIntake(spark, f"{self.path}/timetable")
         self.watches = watches
+        self.downloads = downloads
         self.threshold_s = threshold_s
         self.zone = zone
 
+    def transform(self, source: DataFrame) -> DataFrame:
+        # The ids of the downloads only start a batch when no response does.
+        return union_all([source, self.downloads.select("archive_id")])
+
     def absorb(self, batch: DataFrame) -> None:
-        with cached(batch.where(F.isnotnull("archive_id"))) as downloads:
-            if downloads.count():
-                load_in_turn(downloads, self.history)
+        self.history.start(self.downloads).awaitTermination()
         with cached(decode_unjudged(batch.where(F.isnotnull("snapshot_id")), self)) as decoded:
             instant = F.unix_micros("captured_at")
             first, last = decoded.select(F.min(instant), F.max(instant)).first()

@@ -2,6 +2,7 @@
 
 import random
 from datetime import date
+from functools import partial
 from unittest import mock
 
 import pytest
@@ -13,6 +14,7 @@ from lateline.plans.catalog import JOBS
 from lateline.sources.schemas import TABLE_SCHEMAS
 from lateline.sources.tables import Tables
 from lateline.storage import store
+from lateline.storage.edition_history import EditionHistory
 from lateline.storage.filesystem import Folder
 from lateline.streaming.delays import (
     FIRST_ALERTS,
@@ -91,6 +93,34 @@ def test_downloads_and_responses_in_several_batches_with_stops(spark, messy_dir,
     assert_right_result(JOBS[name](spark, data_dir, str(tmp_path / "output")), name, messy_dir)
 
 
+def test_downloads_that_come_newest_first_give_the_rows_of_time_order(spark, messy_dir, tmp_path):
+    name, output_dir = "stream_refresh_and_alert", str(tmp_path / "output")
+    standing = {each: read_rows(messy_dir, each) for each in TABLE_SCHEMAS}
+    downloads = sorted(standing.pop("feed_archives"), key=lambda row: row["fetched_at"])
+    # Some bytes are fetched again, under an announced size that has them loaded again.
+    again = {"fetched_at": downloads[15]["fetched_at"], "content_length": 1}
+    repeats = [row | again | {"archive_id": 100 + row["archive_id"]} for row in downloads[:8]]
+    data_dir = write_tables(tmp_path / "data", feed_archives=downloads[20:], **standing)
+    add_file(data_dir, "feed_archives", downloads[10:20] + repeats)
+    add_file(data_dir, "feed_archives", downloads[:10])
+    found = JOBS[name](spark, data_dir, output_dir, download_bytes_per_batch=1)
+    assert_right_result(found, name, data_dir)
+    history = EditionHistory(spark, f"{output_dir}/timetable")
+    assert len(history.commits()) == 1 + 3
+    assert not history.loads().where("filed_as <> archive_id").isEmpty()
+
+
+def test_judged_polls_stay_as_they_are_when_a_download_comes_late(spark, messy_dir, tmp_path):
+    standing = {each: read_rows(messy_dir, each) for each in TABLE_SCHEMAS}
+    downloads = standing.pop("feed_archives")
+    data_dir = write_tables(tmp_path / "data", **standing)
+    run = partial(JOBS["stream_refresh_and_alert"], spark, data_dir, str(tmp_path / "output"))
+    before = rows_of(run())
+    add_file(data_dir, "feed_archives", downloads)
+    assert_same_rows(run(), before)
+    assert not EditionHistory(spark, tmp_path / "output/timetable").loads().dropna().isEmpty()
+
+
 def test_cost_of_a_batch_does_not_follow_the_number_of_commits(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(store, "COMMITS_PER_LEVEL", 3)
     job = StationDisruptions(spark, tmp_path)
