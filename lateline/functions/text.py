@@ -12,6 +12,7 @@ STOP_LINE = "- **{}**: Arrival: {}, Delay: +{} min\n"
 ERROR_MESSAGE = "❌ Error fetching real-time data: {}"
 BAD_DOWNLOAD_MESSAGE = "❌ Error downloading or extracting GTFS files: {}"
 MISSING_FILES_MESSAGE = "❌ Required GTFS files are missing."
+DIGEST_MESSAGE = "🚄 **{} on {}**: {} of {} runs were late."
 
 # The most characters that a chat webhook accepts in one post.
 CHUNK_LIMIT = 2000

@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lateline.analytics import arrivals, delivery, feed_quality, history, sketches
+from lateline.analytics import arrivals, delivery, feed_quality, history, incidents, sketches
 from lateline.analytics.delay_tables import FinalDelayStore, ObservationStore
+from lateline.analytics.digests import DigestStore
 from lateline.analytics.screening import ScreenedUpdates
 from lateline.functions.delays import LATE_S
 from lateline.operators.updates import as_stop_updates
@@ -123,3 +124,21 @@ def screen_updates(spark: SparkSession, data_dir: str, output_dir: str | None =
     store = ScreenedUpdates(spark, output_dir or new_folder(spark, "screen_updates"))
     store.screen(inputs.stop_updates, inputs.read("stop_times"), inputs.zone)
     return store.problems()
+
+
+def nightly_digest(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, threshold_s: int = LATE_S
+) -> DataFrame:
+    """Add the new polls to a screened history, and keep a digest per watch and day up to date."""
+    inputs = Inputs(spark, data_dir)
+    store = DigestStore(spark, output_dir or new_folder(spark, "nightly_digest"))
+    polled = inputs.stop_updates, inputs.responses
+    store.add_night(*polled, inputs.timetable, inputs.watches, threshold_s, inputs.zone)
+    return store.digests()
+
+
+def incident_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell how many runs each logged incident hit, and how much delay it added to the usual."""
+    inputs = Inputs(spark, data_dir)
+    log = inputs.read("incident_log")
+    return incidents.incident_impact(inputs.stop_updates, inputs.timetable, log)

@@ -33,6 +33,10 @@ TABLE_SCHEMAS = {
         f"{_SERVICE}, {' string, '.join(WEEKDAYS)} string, start_date string, end_date string"
     ),
     "calendar_dates": f"{_SERVICE}, date string, exception_type string",
+    "incident_log": (
+        "incident_id bigint, feed_id string, line_name string, station_ids array<string>, "
+        "started_at timestamp, ended_at timestamp, cause string"
+    ),
     "line_watches": "watch_id bigint, line_name string, stop_names array<string>",
     "stored_archives": "feed_id string, stored_length bigint, stored_at timestamp",
     "feed_archives": (

@@ -26,6 +26,7 @@ PLAIN = {
     "feed_health": plain_polls.feed_health,
     "flatten_updates": plain_polls.flatten_updates,
     "merge_latest_delays": plain_polls.merge_latest_delays,
+    "nightly_digest": plain_polls.nightly_digest,
     "quiet_schedule_preview": plain_polls.quiet_schedule_preview,
     "refresh_and_alert": plain_polls.refresh_and_alert,
     "replay_alerts_by_edition": plain_polls.replay_alerts_by_edition,
@@ -49,6 +50,9 @@ def _is_error_text(text: str) -> bool:
 
 def _payload_fits(row: dict) -> bool:
     ((key, content),) = json.loads(row["payload"]).items()
+    if "kind" not in row:
+        told = (str(row[name]) for name in ("service_date", "n_runs", "n_late_runs"))
+        return key == "content" and all(part in content for part in told)
     fits = content == row["report"] if row["kind"] == "delay" else _is_error_text(content)
     return key == "content" and fits
 

@@ -217,6 +217,25 @@ class Messy:
             for name, rows in (("calendar", patterns), ("calendar_dates", exceptions))
         }
 
+    def incidents(self) -> dict[str, list[dict]]:
+        def entry(incident_id: int) -> dict:
+            start = self.instant()
+            length = timedelta(minutes=self.pick([-15, 0, 15, 60, 600, 10_000, 10**8]))
+            stations = self.random.choices([*STATIONS, None], k=self.upto(4))
+            return {
+                "incident_id": incident_id,
+                "feed_id": self.feed(),
+                "line_name": self.mostly(self.pick(["S1", "S2"]), [None, "s1"]),
+                "station_ids": self.mostly(stations, [None, [], [None]], 0.3),
+                "started_at": self.mostly(start, [None]),
+                "ended_at": self.mostly(start + length, [None, self.instant()], 0.3),
+                "cause": self.pick([None, "Signal fault"]),
+            }
+
+        entries = list(map(entry, self.random.sample(range(100), 70)))
+        twice = [row | {"incident_id": -1 - row["incident_id"]} for row in entries[::4]]
+        return {"incident_log": entries + twice}
+
     def tables(self) -> dict[str, list[dict]]:
         downloads = []
         for archive_id in self.random.sample(range(100), 30):
@@ -249,7 +268,8 @@ class Messy:
 def write_messy_tables(data_dir: Path, seed: int) -> str:
     """Write the tables for a seed, each shuffled over two files."""
     messy = Messy(seed)
-    for name, rows in (messy.tables() | Messy(seed).calendars()).items():
+    tables = messy.tables() | Messy(seed).calendars() | Messy(seed).incidents()
+    for name, rows in tables.items():
         shuffled = messy.random.sample(rows, len(rows))
         add_file(data_dir, name, shuffled[::2])
         add_file(data_dir, name, shuffled[1::2])

@@ -99,6 +99,34 @@ def update_history(data_dir):
     return arrow_table("stop_updates", [u for poll in polls(data_dir) for u in poll["updates"]])
 
 
+def screened_history(data_dir):
+    """The clean and the quarantined updates of the history and of the responses that it lacks."""
+    past = read_rows(data_dir, "stop_updates")
+    held = {u["snapshot_id"] for u in past}
+    added = [u for u in update_history(data_dir).to_pylist() if u["snapshot_id"] not in held]
+    updates = {(u["snapshot_id"], u["entity_pos"], u["update_pos"]): u for u in past + added}
+    whole = arrow_table("stop_updates", list(updates.values()))
+    faulty = {row[:3] for row in rows_of(run_sql("screen_updates", data_dir, stop_updates=whole))}
+    return [whole.filter([(key in faulty) == bad for key in updates]) for bad in (False, True)]
+
+
+def nightly_digest(data_dir):
+    clean, _ = screened_history(data_dir)
+    stations = set(rows_of(run_sql("watched_stations", data_dir)))
+    trips = set(rows_of(run_sql("line_trip_ids", data_dir)))
+    days, watch_ids = {}, {watch_id for watch_id, _ in trips}
+    for row in rows_of(run_sql("final_delays", data_dir, stop_updates=clean)):
+        day, trip, station, _, delay_s = row[:5]
+        for own in watch_ids:
+            if (own, trip) in trips and (own, station) in stations:
+                days.setdefault((own, day), []).append((-delay_s, trip, station))
+    for (watch_id, day), arrivals in days.items():
+        n_runs = len({trip for _, trip, _ in arrivals})
+        n_late = len({trip for lead_s, trip, _ in arrivals if lead_s <= -120})
+        lead_s, *worst = min(arrivals)
+        yield watch_id, date.fromisoformat(day), n_runs, n_late, -lead_s, *worst
+
+
 def snapshot_errors(data_dir):
     return [(poll["snapshot_id"],) for poll in polls(data_dir) if poll["failed"]]
 
