@@ -2,7 +2,8 @@
 
 Bytes are decoded in place and never move, so all levels share one map back to their source. A new
 escape can only arise around the bytes that the last level made, so only those are searched again.
-A tower such as `%252525...41` thus costs time in proportion to its height.
+A tower such as `%252525...41` thus costs time in proportion to its height. The bytes are copied out
+once for each height at which a tower ends, and n bytes have room for about sqrt(n) heights.
 """
 
 import html

@@ -11,7 +11,7 @@ through it in overlapping windows.
 
 import re
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from itertools import chain
 from typing import NamedTuple, Self
 
@@ -24,7 +24,7 @@ from xxhash import xxh3_128_digest
 from lateline.llm.batches import text_udf
 from lateline.llm.corpus import text_or_empty
 from lateline.llm.escapes import unescaped_levels
-from lateline.llm.layers import SHORTEST, Decoded, SpanMap, decoded_base64, wide_texts
+from lateline.llm.layers import SHORTEST, SpanMap, decoded_base64, wide_texts
 from lateline.llm.unpacking import Stream, compressed_streams
 
 # By kind: a pattern whose last group is the secret, and the least length of that group.
@@ -47,6 +47,8 @@ DECODERS = unescaped_levels, decoded_base64, wide_texts
 # The new bytes in a window, and those that it repeats from the window before.
 WINDOW_BYTES = 4 * 1024 * 1024
 OVERLAP_BYTES = 256 * 1024
+# Bytes that are no raw deflate break its rules long before so many have been read.
+_BEYOND_CHANCE_BYTES = 128
 
 _PLACE = {"start": pa.int64(), "end": pa.int64()}
 SPANS = pa.list_(pa.struct({"kind": pa.string(), **_PLACE, "codecs": pa.list_(pa.string())}))
@@ -81,6 +83,8 @@ class _Layer:
     entries: Sequence[int] = ()
     # From this layer outwards to its window. Few are needed, since all levels of escapes share one.
     maps: tuple[SpanMap, ...] = ()
+    # The decoder of escapes gives all levels itself, so its layers are not handed to it again.
+    is_unescaped: bool = False
 
     def in_window(self, start: int, end: int) -> tuple[int, int]:
         for source_of in self.maps:
@@ -90,9 +94,23 @@ class _Layer:
     def in_document(self, start: int, end: int) -> tuple[int, int]:
         return self.window.span or self.in_window(start, end)
 
-    def inner(self, decoded: Decoded) -> Self:
-        codecs, maps = self.codecs + decoded.codecs, (decoded.source_of, *self.maps)
-        return _Layer(decoded.data, self.window, codecs, decoded.entries, maps)
+    def decoded(self) -> Iterator[Self]:
+        for decode in DECODERS:
+            unescapes = decode is unescaped_levels
+            for found in () if unescapes and self.is_unescaped else decode(self.data):
+                codecs, maps = self.codecs + found.codecs, (found.source_of, *self.maps)
+                yield _Layer(found.data, self.window, codecs, found.entries, maps, unescapes)
+
+
+def _could_hide_a_secret(stream: Stream, layer: _Layer) -> bool:
+    """Any bytes pass for raw deflate for a while, so a short one must end where its source does."""
+    if stream.size < SHORTEST:
+        return False
+    if stream.codec != "deflate" or stream.end - stream.start >= _BEYOND_CHANCE_BYTES:
+        return True
+    if not stream.complete or stream.end == len(layer.data):
+        return stream.complete
+    return layer.in_window(0, stream.end) != layer.in_window(0, stream.end + 1)
 
 
 def _is_put_off(stream: Stream, layer: _Layer) -> bool:
@@ -124,13 +142,12 @@ def _unpacked(stream: Stream, layer: _Layer, windows: dict[tuple, _Window]) -> I
 def _inner_layers(layer: _Layer, windows: dict[tuple, _Window]) -> Iterator[_Layer]:
     rest = bytearray(layer.data)
     for stream in compressed_streams(layer.data, layer.entries) if layer.codecs else ():
-        if not _is_put_off(stream, layer) and stream.size >= SHORTEST:
+        if not _is_put_off(stream, layer) and _could_hide_a_secret(stream, layer):
             yield from _unpacked(stream, layer, windows)
         if stream.complete and stream.codec != "deflate":
             # Whatever looks like an escape in there is none.
             rest[stream.start : stream.end] = b"," * (stream.end - stream.start)
-    rest = bytes(rest)
-    for inner in (layer.inner(decoded) for decode in DECODERS for decoded in decode(rest)):
+    for inner in replace(layer, data=bytes(rest)).decoded():
         if len(inner.data) >= SHORTEST:
             identity = xxh3_128_digest(inner.data), inner.in_window(0, len(inner.data))
             if identity not in layer.window.seen:
