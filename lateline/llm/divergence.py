@@ -34,7 +34,8 @@ SHARD_TERMS_SETTING = "spark.lateline.llm.termsPerShard"
 DEFAULT_SHARD_TERMS = 8192
 BLOCK_SOURCES_SETTING = "spark.lateline.llm.sourcesPerBlock"
 DEFAULT_BLOCK_SOURCES = 128
-# A task merges its partial counts whenever it holds so many.
+# A task counts so much text at a time, and merges its partial counts whenever it holds so many.
+_SLICE_BYTES = 1024 * 1024
 _HELD_COUNTS = 1_000_000
 
 _GROUP = ["lang", "source"]
@@ -66,7 +67,7 @@ def _count_terms(docs: pa.RecordBatch) -> pa.Table:
 
 def _partial_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     held = []
-    for docs in (batch[rows] for batch in batches for rows in text_slices(batch["text"])):
+    for docs in (own[rows] for own in batches for rows in text_slices(own["text"], _SLICE_BYTES)):
         held.append(_count_terms(docs))
         if sum(map(len, held)) > _HELD_COUNTS:
             held = [_summed(pa.concat_tables(held), [*_GROUP, "term"])]
@@ -74,6 +75,9 @@ def _partial_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
                 yield from held.pop().to_batches()
     if held:
         yield from _summed(pa.concat_tables(held), [*_GROUP, "term"]).to_batches()
+    # The worker outlives the task, and would keep its freed memory while the executor aggregates.
+    held.clear()
+    pa.default_memory_pool().release_unused()
 
 
 def term_counts(docs: DataFrame, min_documents: int = MIN_DOCUMENTS) -> DataFrame:
