@@ -61,12 +61,14 @@ class ReplyTrees:
         """From logs with `conv_id`, `turn`, `role` and `text`: each row replies to the one before.
 
         Every row with a `conv_id` is a turn, also if it is repeated. Null turns come last, and rows
-        that tie are ordered by role and a hash of the text. A null role or text is empty.
+        that tie are ordered by role and a hash of the text. A null role or text is empty. The turns
+        of a crowded conversation are numbered in slices, by many tasks.
         """
         rows = _with_bodies(turns, F.col("conv_id").alias("tree_id"), "turn")
         order = [F.isnull("turn"), F.zeroifnull("turn"), "role", "body_id"]
-        place = F.row_number().over(Window.partitionBy("tree_id").orderBy(*order))
-        links = rows.select(*_BODY, place.alias("message_id")).withColumns(
+        in_order = Series(["tree_id"], order, crowded_groups(rows, ["tree_id"]))
+        numbered = in_order.with_number(rows.drop("text"), "message_id")
+        links = numbered.select(*_BODY, "message_id").withColumns(
             {"parent_id": F.col("message_id") - 1, "score": F.lit(None).cast("decimal(28, 9)")}
         )
         return cls(links, rows.select(*_BODY, "role", "text"))

@@ -110,6 +110,22 @@ def test_null_tied_and_repeated_turns_all_stay(spark):
     assert found.keys() == {1, 2} and found[2]["loss_mask"] == found[2]["learned"] == []
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_crowded_conversation_is_numbered_in_slices(spark):
+    rows = [(1, turn // 2 - 9, "user", f"text {turn // 2}") for turn in range(400)]
+    rows += [(1, None, "assistant", "no turn"), (1, None, "user", "last"), (2, 7, "user", "alone")]
+    written = []
+    with inspected_writes(written.append):
+        trees = ReplyTrees.of_turns(frame(spark, TURNS, rows[::-1]))
+    (sliced,) = written
+    assert max(size for _, size in rows_of(sliced.groupBy("_slice").count())) < len(rows) / 4
+
+    linked = trees.links.join(trees.bodies.distinct(), ["tree_id", "body_id"])
+    expected = [(1, place + 1, place, row[3]) for place, row in enumerate(rows[:-1])]
+    found = linked.select("tree_id", "message_id", "parent_id", "text")
+    assert_same_rows(found, [*expected, (2, 1, 0, "alone")])
+
+
 def test_no_messages_give_no_conversations(spark):
     assert read_back(frame(spark, TURNS, [])) == {}
     assert format_conversations(ReplyTrees.of_messages(frame(spark, MESSAGES, []))).isEmpty()
