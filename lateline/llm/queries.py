@@ -68,7 +68,7 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         spelled = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
         return F.array_join(spelled, ",")
 
-    return with_secrets(read_documents(spark, data_dir)).select(
+    return with_secrets(read_documents(spark, data_dir), whole_matches=True).select(
         "doc_id",
         *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in PATTERNS),
         F.sha2(listed(of_kinds(*PATTERNS)), 256).alias("base_sha256"),

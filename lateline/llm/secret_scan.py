@@ -12,6 +12,7 @@ through it in overlapping windows.
 import re
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field, replace
+from functools import partial
 from itertools import chain
 from typing import NamedTuple, Self
 
@@ -165,14 +166,15 @@ def _all_layers(document: bytes) -> Iterator[_Layer]:
             worklist.pop()
 
 
-def find_secrets(text: str) -> list[Span]:
+def find_secrets(text: str, whole_matches: bool = False) -> list[Span]:
     """The secrets of one text, by start and then in the order of `KINDS`."""
     document, found = text.encode(), {}
     for layer in _all_layers(document):
         for kind, (pattern, shortest) in PATTERNS.items():
             for match in pattern.finditer(layer.data):
                 if match.end(1) - match.start(1) >= shortest:
-                    found.setdefault((kind, *layer.in_document(*match.span(1))), layer.codecs)
+                    span = match.span(0 if whole_matches else 1)
+                    found.setdefault((kind, *layer.in_document(*span)), layer.codecs)
     if not found:
         return []
 
@@ -186,23 +188,25 @@ def find_secrets(text: str) -> list[Span]:
     return sorted(spans, key=lambda span: (span.start, KINDS.index(span.kind), span.end))
 
 
-def _scan(texts: pa.Array) -> pa.Array:
-    return pa.array([find_secrets(text) for text in texts.to_pylist()], SPANS)
+def _scan(whole_matches: bool, texts: pa.Array) -> pa.Array:
+    return pa.array([find_secrets(text, whole_matches) for text in texts.to_pylist()], SPANS)
 
 
-def with_secrets(docs: DataFrame) -> DataFrame:
+def with_secrets(docs: DataFrame, whole_matches: bool = False) -> DataFrame:
     """Add `secrets`: each text's spans, with `kind`, `start`, `end` and `codecs`.
 
-    Places are code points, the end is exclusive, and an assignment's span is its value. A secret
-    that shows only after decoding has its kind prefixed with `encoded_`, and is left out if a span
-    of its kind already covers it. Inside base64 its span is the lines of the run that hold it, and
-    inside a compressed stream all of the stream. A damaged stream is scanned up to the damage.
+    Places are code points, the end is exclusive, and an assignment's span is its value or, with
+    `whole_matches`, everything from its key word on. A secret that shows only after decoding has
+    its kind prefixed with `encoded_`, and is left out if a span of its kind already covers it.
+    Inside base64 its span is the lines of the run that hold it, and inside a compressed stream all
+    of the stream. A damaged stream is scanned up to the damage.
 
     A null or empty text has no spans. A text is scanned whole, however long it is, however deep its
     layers and however much they unpack to. Rows map one to one, repeated or not, and an input
     column `secrets` is replaced.
     """
-    return docs.withColumn("secrets", text_udf(_scan, SPANS)(text_or_empty()))
+    scan = text_udf(partial(_scan, whole_matches), SPANS)
+    return docs.withColumn("secrets", scan(text_or_empty()))
 
 
 def _redacted(text: str, placeholder: str) -> str:
