@@ -18,6 +18,7 @@ from lateline.operators.updates import UPDATE_KEY, aligned_updates, explode_trip
 from lateline.scaling.crowding import crowded_groups, either
 from lateline.scaling.groups import last_per_group
 from lateline.scaling.joins import splittable_join, union_all
+from lateline.scaling.portions import tasks_for
 from lateline.scaling.series import Series
 from lateline.sources.realtime import MARK_FIELDS, STOP_MARKS, TRIP_MARKS, decode_responses
 from lateline.sources.tables import Timetable
@@ -25,6 +26,8 @@ from lateline.storage.scratch import broadcast_if_small, materialize
 
 # Absolute times outside this range of epoch seconds are placeholders or milliseconds.
 CREDIBLE_EPOCH_S = (1, 4_000_000_000)
+# The calls of a trip are searched as a list if there are no more than about so many.
+_LISTED_CALLS = 1000
 
 
 def _visits(stop_times: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -43,22 +46,73 @@ def _visits(stop_times: DataFrame) -> tuple[DataFrame, DataFrame]:
     return stops.drop("revisited"), broadcast_if_small(numbered)
 
 
-def with_arrivals(aligned: DataFrame, stop_times: DataFrame, zone: str = TIME_ZONE) -> DataFrame:
-    """Add `call_pos`, `scheduled_arrival` and `expected_arrival` to some `aligned_updates`.
-
-    Unlike the live board, this counts from the run's own `start_date`, so night trips get their
-    times; tells a trip's visits to one station apart by sequence; and believes absolute times.
-    All three are null for an update without a valid date or a matching call.
-    """
+def _with_joined_visit(aligned: DataFrame, stop_times: DataFrame) -> DataFrame:
+    """Add each update's `visit` by joins that spread a trip of any size over many tasks."""
     first_visits, numbered_visits = _visits(stop_times)
     numbered_visits = numbered_visits.withColumnRenamed("stop_sequence", "sequence_text")
-    matched = (
+    return (
         splittable_join(aligned, first_visits, TRIP_STATION, "left")
         .withColumn("sequence_text", F.col("stop_sequence").cast("string"))
         .join(numbered_visits, [*TRIP_STATION, "sequence_text"], "left")
-        .withColumn("day", calendar_date("start_date"))
+        .select(*aligned.columns, F.coalesce("numbered_visit", "first_visit").alias("visit"))
+    )
+
+
+def _with_listed_visit(aligned: DataFrame, calls: DataFrame) -> DataFrame:
+    """Add each update's `visit` from a list of its trip's calls. Both come partitioned by trip."""
+    # No station has a colon in its id.
+    numbered = F.concat("station_id", F.lit(":"), F.col("stop_sequence").cast("string"))
+    call = F.struct("src_pos", "arrival_s", "station_id", numbered.alias("numbered"))
+    trips = calls.groupBy("trip_id").agg(F.sort_array(F.collect_list(call)).alias("calls"))
+    parts = "src_pos", "arrival_s", "station_id", "numbered"
+    lists = trips.select("trip_id", *(F.col("calls")[part].alias(f"all_{part}") for part in parts))
+    place = F.coalesce(
+        F.nullifzero(F.array_position("all_numbered", numbered)),
+        F.nullifzero(F.array_position("all_station_id", F.col("station_id"))),
+    )
+    matched = aligned.join(lists.hint("shuffle_hash"), "trip_id", "left")
+    matched = matched.withColumn("visit_no", place.cast("int"))
+    found = (F.element_at(f"all_{part}", F.col("visit_no")).alias(part) for part in parts[:2])
+    visit = F.when(F.isnotnull("visit_no"), F.struct(*found))
+    return matched.select(*aligned.columns, visit.alias("visit"))
+
+
+def _with_visit(aligned: DataFrame, stop_times: DataFrame, distinct: bool) -> DataFrame:
+    """Add the `visit` that each update is about, or null.
+
+    The updates of an ordinary trip are shuffled once and stay side by side, so they compress well.
+    """
+
+    def wanted(rows: DataFrame) -> DataFrame:
+        return rows.distinct() if distinct else rows
+
+    n_tasks = tasks_for(aligned, stop_times)
+    long = crowded_groups(stop_times.dropna(subset="trip_id"), ["trip_id"], _LISTED_CALLS)
+    crowded = either(crowded_groups(aligned, ["trip_id"]), long)
+    updates, calls = (
+        (rows if crowded is None else rows.where(~crowded)).repartition(n_tasks, "trip_id")
+        for rows in (aligned, parsed_calls(stop_times))
     )
-    call = F.when(F.isnotnull("day"), F.coalesce("numbered_visit", "first_visit"))
+    ordinary = _with_listed_visit(wanted(updates), calls)
+    if crowded is None:
+        return ordinary
+    others = _with_joined_visit(wanted(aligned.where(crowded)), stop_times.where(crowded))
+    return ordinary.unionByName(others)
+
+
+def with_arrivals(
+    aligned: DataFrame, stop_times: DataFrame, zone: str = TIME_ZONE, distinct: bool = False
+) -> DataFrame:
+    """Add `call_pos`, `scheduled_arrival` and `expected_arrival` to some `aligned_updates`.
+
+    Unlike the live board, this counts from the run's own `start_date`, so night trips get their
+    times; tells a trip's visits to one station apart by sequence; and believes absolute times.
+    All three are null for an update without a valid date or a matching call. With `distinct`,
+    copies are dropped in the same shuffle.
+    """
+    matched = _with_visit(aligned, stop_times, distinct)
+    matched = matched.withColumn("day", calendar_date("start_date"))
+    call = F.when(F.isnotnull("day"), F.col("visit"))
     scheduled = after_midnight("day", call["arrival_s"])
     credible = call.isNotNull() & F.col("arrival.time").between(*CREDIBLE_EPOCH_S)
     announced = local_time(F.timestamp_seconds(F.when(credible, F.col("arrival.time"))), zone)
@@ -76,7 +130,7 @@ def service_day_arrivals(
     """The scheduled and expected arrival of every distinct update that matches a call."""
     sent = "stop_sequence", "start_date", "arrival"
     updates = aligned_updates(stop_updates).select(*UPDATE_KEY, *TRIP_STATION, *sent)
-    timed = with_arrivals(updates.dropna(subset=TRIP_STATION).distinct(), stop_times, zone)
+    timed = with_arrivals(updates.dropna(subset=TRIP_STATION), stop_times, zone, distinct=True)
     return timed.where(F.isnotnull("call_pos")).drop(*sent)
 
 

@@ -15,13 +15,17 @@ _PROBES_PER_LIMIT = 100
 _MOST_CROWDED = 10_000
 
 
-def crowded_groups(rows: DataFrame, keys: Sequence[str]) -> Column | None:
+def crowded_groups(
+    rows: DataFrame, keys: Sequence[str], at_most: int | None = None
+) -> Column | None:
     """A condition that holds for the rows of crowded groups, or None if there are none.
 
     This runs one small job. The estimate only chooses the plan and never changes a result.
     `rows` may be any cheap table whose groups are at least as large as those to be ordered.
+    `at_most` lowers the limit, for a step that needs smaller groups than a window does.
     """
     limit = int(rows.sparkSession.conf.get(GROUP_LIMIT_SETTING, str(DEFAULT_GROUP_LIMIT)))
+    limit = min(limit, at_most or limit)
     share = min(1.0, _PROBES_PER_LIMIT / limit)
     group = F.xxhash64(*keys)
     sizes = rows.select(*keys).sample(share, seed=0).groupBy(group.alias("group")).count()

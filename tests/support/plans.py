@@ -26,6 +26,13 @@ def final_plan(rows: DataFrame) -> str:
     return plan(rows)
 
 
+def shuffled_columns(job: Callable[[], DataFrame]) -> list[set[str]]:
+    """The columns of each shuffle in the plan of a job's result, if Spark broadcasts nothing."""
+    with changed_settings(SparkSession.active(), {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        inputs = re.findall(r"\(\d+\) Exchange\nInput \[\d+\]: (.*)", plan(job()))
+    return [set(re.findall(r"(\w+)#", listed)) for listed in inputs]
+
+
 def assert_scalable(rows: DataFrame) -> None:
     """The plan has no cross join, no Python per row and no group handed whole to Python."""
     assert not _UNSCALABLE.search(rows._jdf.queryExecution().sparkPlan().toString())
