@@ -21,7 +21,6 @@ import pyarrow.csv as arrow_csv
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lateline.scaling.threads import side_by_side
 from lateline.sources.schemas import FILE_NAMES, NEEDED_COLUMNS, TIMETABLE_COLUMNS
 from lateline.sources.tables import Timetable
 from lateline.sources.tasks import in_place_of_content, ship_with_tasks, spread_if_small
@@ -249,12 +248,11 @@ def open_archives(
     records from 1. Columns are found by header name and stay text; only an empty or missing field
     is null.
     """
-    found = materialize(_one_pass(archives, tables), partition_by=["part"])
+    # Filing the rows by part would make each task sort all that it unpacks.
+    found = materialize(_one_pass(archives, tables))
     # As tables of their own the verdicts have a known size, so no record is shuffled to meet them.
-    verdicts, rejected = side_by_side(
-        lambda: materialize(_verdicts(found)),
-        lambda: broadcast_if_small(_verdicts(found).dropna(subset="problem").select("archive_id")),
-    )
+    verdicts = materialize(_verdicts(found))
+    rejected = broadcast_if_small(verdicts.dropna(subset="problem").select("archive_id"))
 
     def records(table: str) -> DataFrame:
         rows = _part(found, table, "src_pos", values=TIMETABLE_COLUMNS[table])
