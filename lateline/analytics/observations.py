@@ -9,7 +9,9 @@ final delays.
 from pyspark.sql import DataFrame
 
 from lateline.operators.updates import NEWS_ORDER, aligned_updates
+from lateline.scaling.crowding import crowded_groups
 from lateline.scaling.groups import last_per_group
+from lateline.scaling.portions import tasks_for
 
 RUN = ["start_date", "trip_id"]
 RUN_STATION = [*RUN, "station_id"]
@@ -22,5 +24,18 @@ def forecasts(stop_updates: DataFrame) -> DataFrame:
 
 
 def observations(stop_updates: DataFrame, *details: str) -> DataFrame:
-    """Per run and station, the last forecast's `delay_s` and any further of its columns."""
-    return last_per_group(forecasts(stop_updates), RUN_STATION, NEWS_ORDER, ["delay_s", *details])
+    """Per run and station, the last forecast's `delay_s` and any further of its columns.
+
+    Picking the last one sorts all rows of a task, so the runs are first dealt to tasks of bounded
+    size. The forecasts of a crowded run are reduced where they are read instead.
+    """
+
+    def last_of(rows: DataFrame) -> DataFrame:
+        return last_per_group(rows, RUN_STATION, NEWS_ORDER, ["delay_s", *details])
+
+    sent, n_tasks = forecasts(stop_updates), tasks_for(stop_updates)
+    crowded = crowded_groups(aligned_updates(stop_updates).dropna(subset=RUN), RUN)
+    if crowded is None:
+        return last_of(sent.repartition(n_tasks, *RUN))
+    ordinary = sent.where(~crowded).repartition(n_tasks, *RUN)
+    return last_of(ordinary).unionByName(last_of(sent.where(crowded)))
