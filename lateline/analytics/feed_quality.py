@@ -10,9 +10,10 @@ from lateline.operators.updates import UPDATE_KEY, aligned_updates, board_update
 from lateline.scaling.crowding import collapse_floods, crowded_groups
 from lateline.scaling.joins import splittable_join, union_all
 from lateline.scaling.series import Series
+from lateline.scaling.sieves import likely_in
 from lateline.sources.realtime import decode_responses
 from lateline.sources.tables import Timetable
-from lateline.storage.scratch import broadcast_if_small
+from lateline.storage.scratch import materialize
 
 # A poll that takes longer than this to be stored comes after the next one is due.
 STORED_LATE_S = 15 * 60
@@ -68,18 +69,19 @@ def _unmatched_pairs(sent: DataFrame, timetable: Timetable) -> DataFrame:
 def unmatched_realtime_ids(stop_updates: DataFrame, timetable: Timetable) -> DataFrame:
     """Per feed, the ids for which updates find no call, why not, how often and when.
 
-    Each pair of ids is judged once, and only the updates of unmatched pairs are then counted.
+    Each pair of ids is judged once, and only the updates of unmatched pairs are then counted. The
+    others are sieved out before any shuffle, however many the unmatched pairs are.
     """
     updates = board_updates(stop_updates)
-    unmatched = _unmatched_pairs(updates.select(*TRIP_STATION).distinct(), timetable)
+    unmatched = materialize(_unmatched_pairs(updates.select(*TRIP_STATION).distinct(), timetable))
+    suspects = likely_in(collapse_floods(updates, UPDATE_KEY), unmatched, TRIP_STATION)
     culprit = (
         F.when(F.col("problem") == "missing_id", "")
         .when(F.col("problem") == "unknown_station", F.col("station_id"))
         .otherwise(F.col("trip_id"))
     )
     return (
-        collapse_floods(updates, UPDATE_KEY)
-        .join(broadcast_if_small(unmatched), TRIP_STATION)
+        splittable_join(suspects, unmatched, TRIP_STATION)
         .groupBy("feed_id", "problem", culprit.alias("unmatched_id"))
         .agg(
             F.count_distinct(*UPDATE_KEY).alias("n_updates"),
