@@ -100,11 +100,11 @@ class DigestStore(Store):
             digests = daily_digests(whole_days, timetable, watches, threshold_s)
             changes = {
                 SNAPSHOTS: union_all([past_ids, decoded.select("snapshot_id", "error")]),
-                HISTORY: clean.hint("rebalance", "start_date"),
                 QUARANTINE: judged.where("size(problems) > 0"),
                 DIGESTS: digests.subtract(self.digests()),
             }
             with self.commit() as commit:
+                commit.write_days(HISTORY, clean, "start_date")
                 commit.write_all(changes)
 
     def digests(self) -> DataFrame:

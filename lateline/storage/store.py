@@ -25,6 +25,8 @@ from lateline.storage.filesystem import Folder
 # So many commits of one level are rewritten as one of the next. The content of a million commits
 # thus lies in at most 75, and a row has been rewritten at most four times.
 COMMITS_PER_LEVEL = 16
+# Up to so many days are filed by reading the rows once for each, in place of shuffling them.
+DAYS_WRITTEN_APART = 32
 
 Merge = Callable[[DataFrame], DataFrame]
 
@@ -90,6 +92,24 @@ class Commit:
         schema = StructType.fromDDL(table.schema)
         return rows.sparkSession.read.schema(schema).parquet(self.folder(table)).to(schema)
 
+    def write_days(self, table: Table, rows: DataFrame, date: str) -> None:
+        """Write rows that are cheap to read to a table that is filed by day alone.
+
+        Each value of the column `date` must stand for one day, and each day have one such value.
+        Unless the days are many, each is copied straight to its folder, with no shuffle or sort.
+        """
+        filed, _ = table.filed(rows)
+        days = filed.select(date, "day").distinct().take(DAYS_WRITTEN_APART + 1)
+        if not 0 < len(days) <= DAYS_WRITTEN_APART:
+            self.write(table, rows.hint("rebalance", date))
+            return
+
+        def write_day(value: object, day: int) -> None:
+            own = filed.where(F.col(date).eqNullSafe(value)).drop("day")
+            own.write.parquet(f"{self.folder(table)}/day={day}")
+
+        side_by_side(*(partial(write_day, *day) for day in days))
+
     def write_all(self, tables: Mapping[Table, DataFrame]) -> None:
         """Write several tables at the same time."""
         side_by_side(*(partial(self.write, table, rows) for table, rows in tables.items()))
