@@ -61,6 +61,14 @@ def live_board(watched: DataFrame, schedule: DataFrame) -> DataFrame:
     return with_times(with_times(attach_schedule(watched, schedule), "arrival"), "departure")
 
 
+def at_every_platform(board: DataFrame, stops: DataFrame) -> DataFrame:
+    """Repeat a board of stations for each of a station's `watched_stops`, in the `BOARD_COLUMNS`.
+
+    This multiplies the rows, so it comes after all steps that shuffle them.
+    """
+    return board.join(stops, ["watch_id", "station_id"]).select(*BOARD_COLUMNS)
+
+
 def next_departures(
     watched: DataFrame, schedule: DataFrame, n: int = 3, zone: str = TIME_ZONE
 ) -> DataFrame:

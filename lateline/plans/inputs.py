@@ -8,14 +8,15 @@ from pyspark.sql import DataFrame
 from lateline.analytics.delay_tables import FinalDelayStore
 from lateline.analytics.observations import RUN_STATION, observations
 from lateline.functions.times import TIME_ZONE
-from lateline.operators.board import watched_updates
+from lateline.operators.board import distinct_updates_at, watched_updates
 from lateline.operators.report import watched_arrivals
-from lateline.operators.schedule import WatchedLines, line_schedule, watched_stations
+from lateline.operators.schedule import WatchedLines, line_schedule, watched_stations, watched_stops
 from lateline.operators.updates import UPDATE_KEY, board_updates
 from lateline.scaling.crowding import collapse_floods
 from lateline.scaling.threads import side_by_side
 from lateline.sources.realtime import decode_responses
 from lateline.sources.tables import Tables
+from lateline.storage.scratch import broadcast_if_small
 from lateline.storage.timetables import Editions
 
 TIME_ZONE_SETTING = "spark.lateline.timeZone"
@@ -42,6 +43,11 @@ class Inputs(Tables):
         """The stations of each watch."""
         return watched_stations(self.read("stops"), self.watches)
 
+    @cached_property
+    def platforms(self) -> DataFrame:
+        """The stop rows of each watch: a station's own, and those of its platforms."""
+        return broadcast_if_small(watched_stops(self.read("stops"), self.watches))
+
     @cached_property
     def lines(self) -> WatchedLines:
         """The watches with their stations and schedules."""
@@ -73,6 +79,12 @@ class Inputs(Tables):
         """The history's updates at each watch's stations. Copies stay, unless they are a flood."""
         return watched_updates(collapse_floods(self.updates, UPDATE_KEY), self.stations)
 
+    @cached_property
+    def distinct_watched(self) -> DataFrame:
+        """Each update once per watch of its station, and not yet once per row of `platforms`."""
+        updates = distinct_updates_at(self.updates, self.stations)
+        return watched_updates(updates, self.stations.select("watch_id", "station_id"))
+
     def for_report(self) -> tuple[DataFrame, DataFrame]:
         """The `watched_arrivals` and the schedule, from one scan each, run at the same time."""
         arrivals = partial(watched_arrivals, self.updates, self.stations)

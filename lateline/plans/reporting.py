@@ -85,10 +85,8 @@ def update_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def live_board(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the scheduled and real times of every update at every watched platform."""
     inputs = Inputs(spark, data_dir)
-    stops = broadcast_if_small(schedule.watched_stops(inputs.timetable.stops, inputs.watches))
-    calls = schedule.line_schedule(inputs.timetable, inputs.watches, schedule.stations_of(stops))
-    watched = board.watched_updates(board.distinct_updates_at(inputs.updates, stops), stops)
-    return board.live_board(watched, calls).select(*board.BOARD_COLUMNS)
+    rows = board.live_board(inputs.distinct_watched, inputs.lines.schedule)
+    return board.at_every_platform(rows, inputs.platforms)
 
 
 def next_departures(spark: SparkSession, data_dir: str, n: int = 3) -> DataFrame:

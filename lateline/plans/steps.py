@@ -153,8 +153,9 @@ def delayed_trip_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rows_of_delayed_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """List all board rows of the delayed trips, the punctual ones too."""
-    rows = reporting.live_board(spark, data_dir)
-    return report.rows_of_delayed_trips(rows, delayed_trip_ids(spark, data_dir))
+    inputs = Inputs(spark, data_dir)
+    rows = report.rows_of_delayed_trips(inputs.distinct_watched, delayed_trip_ids(spark, data_dir))
+    return board.at_every_platform(board.live_board(rows, inputs.lines.schedule), inputs.platforms)
 
 
 def earliest_per_stop(spark: SparkSession, data_dir: str) -> DataFrame:
