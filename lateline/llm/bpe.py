@@ -23,12 +23,13 @@ from tokenizers import Tokenizer
 from lateline.llm.batches import (
     broadcast_model,
     offsets_of,
+    packed,
     struct_array,
     text_udf,
     unpacked,
     with_fields,
 )
-from lateline.llm.chunks import concatenated, distinct_chunks
+from lateline.llm.chunks import as_strings, concatenated, distinct_chunk_array
 from lateline.llm.corpus import text_or_empty
 from lateline.llm.merges import MERGED_AWAY, Merges
 
@@ -36,6 +37,9 @@ from lateline.llm.merges import MERGED_AWAY, Merges
 BYTE_LEVEL_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 # All Unicode versions and regex engines agree on the classes of Latin letters and punctuation.
 _WELL_KNOWN = r"\t-\r -~\xa0-\u024f\u2010-\u2027"
+# Most chunks are Latin letters, perhaps after a space or line break and before a punctuation mark.
+_MARKS = ",.:;!?"
+_PLAIN_CHUNK = rf"\A[ \n]?[A-Za-z\xc0-\xd6\xd8-\xf6\xf8-\x{{24f}}]+[{_MARKS}]?\z"
 
 _IDS = pa.list_(pa.int32())
 _ROUND_TRIP = pa.struct({"ids": _IDS, "decoded": pa.string()})
@@ -69,6 +73,16 @@ def _word_pattern(definition: dict) -> str:
     raise ValueError("expected a plain byte-level BPE tokenizer")
 
 
+def _plain_words(chunks: pa.Array) -> pa.ListArray:
+    """The words of plain chunks: a line break and a mark stand alone, and a space does not."""
+    data, offsets = unpacked(chunks, np.uint8)
+    firsts, lasts = offsets[:-1], offsets[1:] - 1
+    broken, marked = data[firsts] == ord("\n"), np.isin(data[lasts], list(_MARKS.encode()))
+    cuts = np.sort(np.concatenate([offsets, firsts[broken] + 1, lasts[marked]]), kind="stable")
+    words = packed(data, cuts).view(pa.string())
+    return pa.ListArray.from_arrays(offsets_of(1 + broken + marked), words)
+
+
 class Bpe:
     """The encoder and decoder of a `tokenizers` file whose words end before white space."""
 
@@ -82,6 +96,12 @@ class Bpe:
         added = "|".join(map(re.escape, sorted(self._added, key=len, reverse=True))) or "(?!)"
         self._around_added = re.compile(f"({added})")
         self._unusual = re.compile(f"[^{_WELL_KNOWN}]|{added}")
+        # Plain chunks need no pattern, unless the tokenizer could see anything else in them.
+        self._splits_plainly = (
+            self._pattern.pattern == BYTE_LEVEL_PATTERN
+            and parsed["normalizer"] is None
+            and not any(regex.fullmatch(rf"[\s\p{{L}}{_MARKS}]*", token) for token in self._added)
+        )
 
         vocabulary, suffix = parsed["model"]["vocab"], parsed["model"]["end_of_word_suffix"] or ""
         pairs = (m.split(" ") if isinstance(m, str) else m for m in parsed["model"]["merges"])
@@ -125,7 +145,7 @@ class Bpe:
                 words += (self._bytes_of(word).decode() for word, _ in split)
         return words
 
-    def _words(self, chunks: list[str]) -> pa.ListArray:
+    def _matched_words(self, chunks: list[str]) -> pa.ListArray:
         """The words of each chunk. The usual chunks are normalized in one call."""
         unusual = {at: chunk for at, chunk in enumerate(chunks) if self._unusual.search(chunk)}
         usual = "\0".join(["" if at in unusual else chunk for at, chunk in enumerate(chunks)])
@@ -134,6 +154,15 @@ class Bpe:
             words[at] = self._unusual_words(chunk)
         return pa.array(words, pa.list_(pa.string()))
 
+    def _words(self, chunks: pa.Array) -> pa.ListArray:
+        """The words of each chunk. Only those that are not plain are matched one by one."""
+        if not self._splits_plainly:
+            return self._matched_words(as_strings(chunks))
+        plain = pc.match_substring_regex(chunks, _PLAIN_CHUNK).to_numpy(zero_copy_only=False)
+        others = self._matched_words(as_strings(chunks.filter(~plain)))
+        places = np.where(plain, np.cumsum(plain), plain.sum() + np.cumsum(~plain)) - 1
+        return pa.concat_arrays([_plain_words(chunks.filter(plain)), others]).take(places)
+
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
         data, offsets = unpacked(words, np.uint8)
         symbols = data.astype(np.int64)
@@ -153,7 +182,7 @@ class Bpe:
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of non-null texts. An added token that a text spells out gets its own id."""
-        chunks, chunks_of_text = distinct_chunks(texts, b"\t\n\v\f\r ")
+        chunks, chunks_of_text = distinct_chunk_array(texts, b"\t\n\v\f\r ")
         words = self._words(chunks)
         distinct = words.values.dictionary_encode()
         words_of_chunk = pa.ListArray.from_arrays(words.offsets, distinct.indices)

@@ -9,21 +9,34 @@ from lateline.llm.batches import packed, unpacked
 _IN_WIDE_SPACES = [0x80, 0x81, 0x9A, 0xC2]
 
 
-def distinct_chunks(texts: pa.Array, spaces: bytes) -> tuple[list[str], pa.ListArray]:
+def distinct_chunk_array(texts: pa.Array, spaces: bytes) -> tuple[pa.Array, pa.ListArray]:
     """The distinct chunks of non-null texts, and for each text the numbers of its chunks.
 
     A chunk starts with one of `spaces`, but never amid a run of them or after other white space.
     """
     data, offsets = unpacked(texts, np.uint8)
-    is_space = np.isin(np.arange(256), list(spaces))[data]
-    after_word = np.flatnonzero(is_space[1:] & ~is_space[:-1]) + 1
+    is_space = np.zeros(len(data), bool)
+    for space in spaces:
+        is_space |= data == space
+    after_word = np.flatnonzero(is_space[1:] > is_space[:-1]) + 1
     is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[after_word] = ~np.isin(data[after_word - 2], _IN_WIDE_SPACES)
+    is_cut[after_word] = ~np.isin(np.arange(256), _IN_WIDE_SPACES).take(data.take(after_word - 2))
     is_cut[offsets] = True
     cuts = np.flatnonzero(is_cut)
     chunks = packed(data, cuts).dictionary_encode()
     numbers = pa.ListArray.from_arrays(np.searchsorted(cuts, offsets), chunks.indices)
-    return chunks.dictionary.cast(pa.string()).to_numpy(zero_copy_only=False).tolist(), numbers
+    return chunks.dictionary.cast(pa.string()), numbers
+
+
+def as_strings(chunks: pa.Array) -> list[str]:
+    """Like `to_pylist`, but faster."""
+    return chunks.to_numpy(zero_copy_only=False).tolist()
+
+
+def distinct_chunks(texts: pa.Array, spaces: bytes) -> tuple[list[str], pa.ListArray]:
+    """The `distinct_chunk_array` with its chunks as Python strings."""
+    chunks, numbers = distinct_chunk_array(texts, spaces)
+    return as_strings(chunks), numbers
 
 
 def concatenated(parts: pa.ListArray, numbers: pa.ListArray) -> pa.ListArray:

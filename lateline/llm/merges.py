@@ -4,14 +4,21 @@ import heapq
 from itertools import pairwise
 
 import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 
 from lateline.llm.batches import offsets_of
 
 MERGED_AWAY = -1
 # Merging in lockstep is quadratic in a fragment's length, so longer ones are merged with a heap.
 _LONGEST_IN_LOCKSTEP = 128
+# So many fragments are merged together, which keeps their arrays in the processor's cache.
+_FRAGMENTS_AT_ONCE = 8192
+_SLOT_BITS = 19
+
+
+def _slots(pairs: np.ndarray) -> np.ndarray:
+    """Each pair's place in a hash table, by Fibonacci hashing."""
+    spread = pairs.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+    return (spread >> np.uint64(64 - _SLOT_BITS)).view(np.int64)
 
 
 class Merges:
@@ -22,8 +29,21 @@ class Merges:
         self._pairs = lefts << 32 | rights
         self._rank_of = {(left, right): rank for rank, (left, right, _) in enumerate(merges)}
 
+        # A slot holds its pair of lowest rank. Those that it crowds out are searched for in order.
+        slots, firsts, _, counts = np.unique_all(_slots(self._pairs))
+        self._rank_in_slot = np.full(1 << _SLOT_BITS, len(merges), np.min_scalar_type(len(merges)))
+        self._rank_in_slot[slots] = firsts
+        self._crowds_out = np.zeros(len(merges) + 1, bool)
+        self._crowds_out[firsts] = counts > 1
+        self._ordered_pairs, self._ordered_ranks = np.unique(self._pairs, return_index=True)
+
     def apply(self, ids: np.ndarray, offsets: np.ndarray) -> None:
         """Merge within each fragment, in place. A token stays at its first byte's place."""
+        for first in range(0, len(offsets) - 1, _FRAGMENTS_AT_ONCE):
+            own = offsets[first : first + _FRAGMENTS_AT_ONCE + 1]
+            self._apply_at_once(ids[own[0] : own[-1]], own - own[0])
+
+    def _apply_at_once(self, ids: np.ndarray, offsets: np.ndarray) -> None:
         lengths = np.diff(offsets)
         short = lengths <= _LONGEST_IN_LOCKSTEP
         self._in_lockstep(ids, np.flatnonzero(np.repeat(short, lengths)), lengths[short])
@@ -31,8 +51,12 @@ class Merges:
             ids[start:end] = self._with_heap(ids[start:end].tolist())
 
     def _ranks(self, lefts: np.ndarray, rights: np.ndarray) -> np.ndarray:
-        found = pc.index_in(lefts << 32 | rights, pa.array(self._pairs))
-        return found.fill_null(len(self._pairs)).to_numpy().astype(np.int64)
+        pairs, none = lefts << 32 | rights, len(self._pairs)
+        ranks = self._rank_in_slot.take(_slots(pairs)).astype(np.int64)
+        unsure = np.flatnonzero(self._crowds_out.take(ranks))
+        places = self._ordered_pairs.searchsorted(pairs[unsure])
+        ranks[unsure] = self._ordered_ranks.take(places, mode="clip")
+        return np.where(self._pairs.take(ranks, mode="clip") == pairs, ranks, none)
 
     def _in_lockstep(self, ids: np.ndarray, places: np.ndarray, lengths: np.ndarray) -> None:
         """Each pass does one merge in every unfinished fragment; `places` are their tokens."""
